@@ -1,0 +1,68 @@
+"""K-means on sparse vectors of length 1, given as rows ``(point, feature, value)``.
+
+Centres are a table like the points, so neither the number of features nor of points is limited by
+one machine. Sums are order-independent and seeds are chosen by rule: unlike with MLlib's sampled
+seeds, the clusters do not depend on how the input is partitioned.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linernotes.functions.numbers import stable_sum
+from linernotes.operators.skew import skew_join
+from linernotes.sources.scratch import materialise, materialise_measured
+
+
+def _nearest(vectors: DataFrame, clusters: DataFrame, k: int) -> DataFrame:
+    """One of Lloyd's iterations: move each point to the nearest mean of the given clusters."""
+    value, cluster = F.col("value"), F.col("cluster")
+    totals = (
+        vectors.join(clusters, "point")
+        .groupBy("feature")
+        .agg(
+            F.array(*[stable_sum(F.when(cluster == i, value).otherwise(0)) for i in range(k)]),
+            F.array(*[F.sum(F.when(cluster == i, value * value)) for i in range(k)]),
+        )
+        .toDF("feature", "sums", "squares")
+    )
+    # The squares of a unit vector add up to 1, so those of a cluster add up to its size.
+    sizes_and_norms = [
+        F.struct(F.rint(F.sum(F.col("squares")[i])), F.sum(F.col("sums")[i] ** 2)) for i in range(k)
+    ]
+    totals, measures = materialise_measured(totals, F.array(*sizes_and_norms))
+    costs = [
+        F.struct(
+            (round(norm / size**2, 9) - 2 * stable_sum(value * F.col("sums")[i] / size)).alias("cost"),
+            F.lit(i).alias("cluster"),
+        )
+        for i, (size, norm) in enumerate(measures)
+        if size
+    ]
+    nearest = F.array_min(F.array(*costs))["cluster"].alias("cluster")
+    return skew_join(vectors, totals, "feature", "left").fillna(0).groupBy("point").agg(nearest)
+
+
+def kmeans(vectors: DataFrame, seeds: DataFrame, k: int, iterations: int) -> DataFrame:
+    """``(point, cluster, distance)``, starting from the clusters that ``seeds`` gives all points.
+
+    ``distance`` is Euclidean, to the mean of the point's final cluster.
+    """
+    clusters = seeds
+    for _ in range(iterations):
+        clusters = _nearest(vectors, clusters, k)
+    members = materialise(vectors.join(clusters, "point"))
+    sizes = members.groupBy("cluster").agg(F.count_distinct("point").alias("size"))
+    means = (
+        skew_join(members.groupBy("cluster", "feature").agg(F.sum("value").alias("sum")), sizes, "cluster")
+        .select("cluster", "feature", (F.col("sum") / F.col("size")).alias("mean"))
+    )
+    norms = means.groupBy("cluster").agg(F.sum(F.col("mean") ** 2).alias("norm"))
+    products = (
+        skew_join(members, means, ["cluster", "feature"], "left")
+        .groupBy("point", "cluster")
+        .agg(F.sum(F.col("value") * F.col("mean")).alias("product"))
+    )
+    squared = F.greatest(F.round(1 - 2 * F.col("product") + F.col("norm"), 13), F.lit(0.0))
+    return skew_join(products, norms, "cluster", "left").select(
+        "point", "cluster", F.round(F.sqrt(squared), 9).alias("distance")
+    )

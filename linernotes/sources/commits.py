@@ -4,7 +4,7 @@ Each write goes to a hidden folder that is then renamed into place. Like a strea
 this needs a file system with atomic renames, and one writer per table at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,20 +89,19 @@ class UpsertTable:
         self._commits.append(rows.select(*self.schema.names, number.alias(_COMMIT)), label)
 
     def read(
-        self, labels: Sequence[str] | None = None, matching: DataFrame | None = None
+        self,
+        labels: Sequence[str] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """The table that the labelled commits add up to; by default the current one.
 
-        ``matching`` holds values of key columns. Other rows are dropped before any shuffle.
+        ``narrow`` selects rows by their key columns, before the commits are merged.
         """
         labels = self.labels() if labels is None else labels
 
         def rows_of(commits: Sequence[str]) -> DataFrame:
-            rows = self._commits.read(commits)
-            if matching is not None:
-                rows = skew_join(rows, matching, matching.columns, "left_semi")
             # Structs are equal when their fields are null alike, so null is a key like any other.
-            return rows.withColumn("_key", F.struct(*self.keys))
+            return narrow(self._commits.read(commits)).withColumn("_key", F.struct(*self.keys))
 
         rows = rows_of(labels)
         if len(labels) > 1:

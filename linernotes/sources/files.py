@@ -33,7 +33,7 @@ def describe_files(texts: DataFrame) -> DataFrame:
 def scan_json_dir(
     spark: SparkSession, location: str, declared: StructType, schema_mode: SchemaMode = "extended"
 ) -> DataFrame:
-    """Read the JSON lines of a folder and its subfolders. A line that is no JSON fails the job."""
+    """Read the JSON lines of a folder and its subfolders."""
     reader = spark.read.options(recursiveFileLookup=True)
     if schema_mode == "declared":
         return reader.json(location, schema=declared)

@@ -6,6 +6,8 @@ columnar, and tells the optimiser its real size, so iterative plans keep sound e
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -31,6 +33,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that feed several writes. Blocks that are lost are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a stored copy."""
     path = scratch_path(rows.sparkSession, "table")

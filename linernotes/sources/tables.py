@@ -29,6 +29,16 @@ def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [table(spark, data_dir, name) for name in names]
 
 
+def harvest_inputs(data_dir: str) -> dict[str, str]:
+    """The arguments that point a harvest job at a folder of snapshots."""
+    return {
+        "inbox": table_path(data_dir, "inbox_files"),
+        "layout": "table",
+        "playlists": table_path(data_dir, "playlists"),
+        "catalog": table_path(data_dir, "artist_catalog"),
+    }
+
+
 def stream_parquet(
     spark: SparkSession, location: str, schema: StructType, **options: str
 ) -> DataFrame:

@@ -36,12 +36,13 @@ class Topic(ABC):
         self,
         messages: DataFrame,
         label: str,
-        route: Sequence[Column | str],
-        order: Sequence[str],
+        route: Sequence[Column | str] = (),
+        order: Sequence[str] = (),
     ) -> None:
         """Send the messages. Those equal in ``route`` reach one partition, in ``order``.
 
-        ``label`` names this send, so that a transport can recognise a repeat of it.
+        Without a route they are sent from where they are, with no shuffle. ``label`` names this
+        send, so that a transport can recognise a repeat of it.
         """
 
 
@@ -75,18 +76,19 @@ class FolderTopic(Topic):
         self,
         messages: DataFrame,
         label: str,
-        route: Sequence[Column | str],
-        order: Sequence[str],
+        route: Sequence[Column | str] = (),
+        order: Sequence[str] = (),
     ) -> None:
         log = AppendTable(self.spark, self.path, MESSAGE)
         first_offset = len(log.labels()) * _OFFSETS_PER_COMMIT
-        routed = _with_key(messages).repartition(self.partitions, *route)
+        if route:
+            messages = messages.repartition(self.partitions, *route).sortWithinPartitions(*order)
         envelope = {
             "partition_id": F.spark_partition_id().cast("long"),
             "msg_offset": F.monotonically_increasing_id() % _OFFSETS_PER_COMMIT + first_offset,
             "sent_at": F.now(),
         }
-        log.append(routed.sortWithinPartitions(*order).withColumns(envelope), label)
+        log.append(_with_key(messages).withColumns(envelope), label)
 
 
 class KafkaTopic(Topic):
@@ -110,8 +112,8 @@ class KafkaTopic(Topic):
         self,
         messages: DataFrame,
         label: str,
-        route: Sequence[Column | str],
-        order: Sequence[str],
+        route: Sequence[Column | str] = (),
+        order: Sequence[str] = (),
     ) -> None:
         options = {"topic": self.name, "kafka.acks": "all", **self.options}
         rows = to_kafka_rows(messages, route, order, self.partitions)
@@ -145,7 +147,7 @@ def to_kafka_rows(
     columns = [utf8("msg_key").alias("key"), utf8("msg_value").alias("value")]
     if headers:
         columns.append(F.array(*headers).alias("headers"))
-    if partitions:
+    if route and partitions:
         messages = messages.repartition(*route).sortWithinPartitions(*order)
         columns.append(F.pmod(F.hash(*route), F.lit(partitions)).alias("partition"))
     return _with_key(messages).select(*columns)
