@@ -57,10 +57,11 @@ def heavy_ids(id_messages: DataFrame, share: float = 0.002, error: float = 0.000
             F.count("*").alias("total"),
         )
     )
-    merged = groups.agg(
+    # Grouping by a constant gives no row for no input, where Spark could not merge the sketches.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters)).alias("sketch"),
         F.sum("total").alias("total"),
-    ).where(F.col("total") > 0)
+    )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))
     return merged.select(F.inline(leaders).alias("id", "deliveries"), "total").where(
         F.col("deliveries") >= (share - error) * F.col("total")
