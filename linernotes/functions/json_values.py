@@ -12,6 +12,9 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 _MEMBERS = "map<string, variant>"
 _ELEMENTS = "array<variant>"
 
+_STRING_PATTERN = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+"'
+_INTEGER_PATTERN = "-?(?:0|[1-9][0-9]{0,17})"
+
 
 def json_encode(record: Column) -> Column:
     """A struct as one JSON object, with nulls at any depth written out."""
@@ -49,6 +52,23 @@ def conform(value: Column, kind: DataType) -> Column:
     return F.when(F.schema_of_variant(value) == type_name, value.try_cast(kind))
 
 
+def regular_pattern(kind: DataType) -> str:
+    """A pattern for one line of JSON that has exactly the declared members and types, in order.
+
+    Text that matches needs no parsing to be found valid. Valid text in another layout won't match.
+    """
+
+    def or_null(inner: DataType) -> str:
+        return f"(?:{regular_pattern(inner)}|null)"
+
+    if isinstance(kind, StructType):
+        return r"\{" + ", ?".join(f'"{f.name}": ?{or_null(f.dataType)}' for f in kind) + r"\}"
+    if isinstance(kind, ArrayType):
+        element = or_null(kind.elementType)
+        return rf"\[(?:{element}(?:, ?{element})*+)?\]"
+    return {"string": _STRING_PATTERN, "bigint": _INTEGER_PATTERN}[kind.simpleString()]
+
+
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the variant ``name``: the parsed ``text`` if it is one complete JSON object, else null.
 

@@ -21,21 +21,26 @@ def _seniority(end: str) -> Column:
     )
 
 
-def _with_volumes(edges: DataFrame) -> DataFrame:
-    volumes = edges.groupBy("src").agg(F.sum("weight").cast("double"))
-    with_source = skew_join(edges, volumes.toDF("src", "src_volume"), "src", "left")
-    return skew_join(with_source, volumes.toDF("dst", "dst_volume"), "dst", "left")
+def _wishes(graph: DataFrame, edge_ends: int) -> tuple[DataFrame, float]:
+    """Each cluster with the ``leader`` it would join, if any, and the graph's modularity."""
+    weight = F.col("weight")
+    volumes = graph.groupBy("src").agg(F.sum(weight).cast("double"))
+    for end in ("src", "dst"):
+        graph = skew_join(graph, volumes.toDF(end, f"{end}_volume"), end, "left")
+    gain = weight.cast("double") * edge_ends - F.col("src_volume") * F.col("dst_volume")
+    worthwhile = (gain > 0) & (_seniority("src") < _seniority("dst"))
+    clusters = graph.groupBy(F.col("src").alias("node"), "src_volume").agg(
+        F.max_by("dst", F.when(worthwhile, F.struct(gain, _seniority("dst")))).alias("leader"),
+        F.sum(F.when(F.col("src") == F.col("dst"), weight).otherwise(0)).alias("inside"),
+    )
+    modularity = F.sum(F.col("inside") / edge_ends - (F.col("src_volume") / edge_ends) ** 2)
+    return materialise_measured(clusters, modularity)
 
 
-def _moves(graph: DataFrame, edge_ends: float) -> DataFrame:
-    """``(node, leader)``: the clusters that join another. One that is asked to lead stays put."""
-    gain = F.col("weight") * edge_ends - F.col("src_volume") * F.col("dst_volume")
-    wishes = (
-        graph.where((gain > 0) & (_seniority("src") < _seniority("dst")))
-        .groupBy(F.col("src").alias("node"))
-        .agg(F.max_by("dst", F.struct(gain, _seniority("dst"))).alias("leader"))
-    )
-    return wishes.join(wishes.select(F.col("leader").alias("node")).distinct(), "node", "left_anti")
+def _moves(wishes: DataFrame) -> DataFrame:
+    """``(node, leader)`` for the wishes that are granted: a cluster asked to lead stays put."""
+    willing = wishes.where(F.col("leader").isNotNull()).select("node", "leader")
+    return willing.join(willing.select(F.col("leader").alias("node")).distinct(), "node", "left_anti")
 
 
 def modularity_communities(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -44,27 +49,19 @@ def modularity_communities(edges: DataFrame, tolerance: float = 0.01) -> DataFra
     Merging ends once a level raises modularity by less than ``tolerance``. A level that would
     lower it is not applied.
     """
-    weight = F.col("weight")
-    inside = F.sum(F.when(F.col("src") == F.col("dst"), weight).otherwise(0))
-    expected = F.sum(weight * F.col("src_volume")) / F.sum(weight)
-    summary = F.struct(
-        F.coalesce(F.sum(weight), F.lit(0)).cast("double").alias("edge_ends"),
-        F.coalesce((inside - expected) / F.sum(weight), F.lit(0.0)).alias("modularity"),
-    )
-    unit_edges = edges.select("src", "dst", F.lit(1).cast("long").alias("weight"))
-    graph, (edge_ends, modularity) = materialise_measured(_with_volumes(unit_edges), summary)
-    levels = []
+    edge_ends = edges.count()
+    if not edge_ends:
+        return edges.select("src", "dst").toDF("node", "group")
+    graph = edges.select("src", "dst", F.lit(1).cast("long").alias("weight"))
+    wishes, modularity = _wishes(graph, edge_ends)
+    members = wishes.select("node", F.col("node").alias("group"))
     while True:
-        moves = materialise(_moves(graph, edge_ends))
+        moves = _moves(wishes)
         contracted = follow(follow(graph, "src", moves), "dst", moves)
-        merged = contracted.groupBy("src", "dst").agg(F.sum(weight).alias("weight"))
-        graph, (_, improved) = materialise_measured(_with_volumes(merged), summary)
+        graph = materialise(contracted.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        wishes, improved = _wishes(graph, edge_ends)
         if improved > modularity:
-            levels.append(moves)
+            members = follow(members, "group", moves)
         if improved <= modularity + tolerance:
-            break
+            return members
         modularity = improved
-    members = edges.select(F.col("src").alias("node")).distinct().withColumn("group", F.col("node"))
-    for moves in levels:
-        members = follow(members, "group", moves)
-    return members

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.operators.groups import top_per_group
-from linernotes.operators.skew import fan_out, skew_join
+from linernotes.operators.skew import exploded, fan_out, skew_join
 from linernotes.sources.scratch import materialise, materialise_measured
 
 LONG_BASKET = 1_000
@@ -66,8 +66,13 @@ class Baskets:
 
     def _holding(self, pairs: DataFrame, baskets: DataFrame) -> DataFrame:
         """The baskets that hold each pair, found from those of its rarer item."""
-        with_first = skew_join(fan_out(pairs, "a", "b"), self._members(baskets, "a"), "a")
-        return with_first.join(self._members(baskets, "b"), ["basket", "b"], "left_semi")
+        return self._extend(self._members(fan_out(baskets, "basket"), "a"), pairs, baskets, "b")
+
+    def _extend(self, held: DataFrame, sets: DataFrame, baskets: DataFrame, name: str) -> DataFrame:
+        """From the baskets that hold all items of a set but ``name``, those that hold that too."""
+        known = [column for column in sets.columns if column != name]
+        further = exploded(self._members(baskets, name))
+        return skew_join(held, sets, known).join(further, ["basket", name], "left_semi")
 
     def _short_pairs(self) -> DataFrame:
         # Each item takes its partners along as one array, so that no pair is ever shuffled.
@@ -137,9 +142,7 @@ class Baskets:
         paths = skew_join(pairs, pairs.toDF("b", "c"), "b")
         candidates = materialise(skew_join(paths, pairs.toDF("a", "c"), ["a", "c"], "left_semi"))
         holding_two = self._holding(candidates.select("a", "b").distinct(), self._baskets)
-        holding_three = skew_join(holding_two, candidates, ["a", "b"]).join(
-            self._members(self._baskets, "c"), ["basket", "c"], "left_semi"
-        )
+        holding_three = self._extend(holding_two, candidates, self._baskets, "c")
         counts = holding_three.groupBy("a", "b", "c").agg(F.sum("weight").alias("shared"))
         return counts.where(F.col("shared") >= self.min_shared)
 

@@ -96,15 +96,13 @@ def with_running(rows: DataFrame, ordering: Ordering, **columns: Running) -> Dat
         *[running.aggregate(running.value).alias(name) for name, running in carried.items()]
     )
     from_other_chunks = totals.withColumns(
-        {name: running.over(F.col(name), ordering.by, [_CHUNK]) for name, running in carried.items()}
-    )
-    complete = {
-        name: running.combine(F.col(carry), running.over(running.value, chunk_key, ordering.order))
-        for carry, (name, running) in zip(carried, columns.items())
-    }
-    return chunked.join(from_other_chunks, chunk_key, "left").withColumns(complete).select(
-        *rows.columns, *columns
+        {name: run.over(F.col(name), ordering.by, [_CHUNK]) for name, run in carried.items()}
     )
+    complete = [
+        run.combine(F.col(carry), run.over(run.value, chunk_key, ordering.order)).alias(name)
+        for carry, (name, run) in zip(carried, columns.items())
+    ]
+    return chunked.join(from_other_chunks, chunk_key, "left").select(*rows.columns, *complete)
 
 
 def fixed_size_batches(rows: DataFrame, ordering: Ordering, value: str, size: int) -> DataFrame:

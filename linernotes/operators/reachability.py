@@ -2,8 +2,9 @@
 
 from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.operators.skew import skew_join
@@ -11,44 +12,80 @@ from linernotes.sources.scratch import materialise, materialise_counted, materia
 
 # Hops that are planned as one job. The edges are shuffled or broadcast once for all of them.
 HOPS_PER_PASS = 12
+# Walks that meet are merged before they can outnumber the edges by more than this.
+_WALKS_PER_EDGE = 64
 
 
-def _steps(edges: DataFrame) -> DataFrame:
-    """The edges with length 1, and a step of length 0 that lets a walk rest where it arrived."""
-    tags = [name for name in edges.columns if name not in ("src", "dst")]
-    step, rest = (
-        F.struct(F.col(origin).alias("node"), F.lit(length).alias("length"))
-        for origin, length in (("src", 1), ("dst", 0))
-    )
-    return materialise(edges.select(*tags, "dst", F.inline(F.array(step, rest))).distinct())
+class _Graph(NamedTuple):
+    """Steps ``(node, dst, length)``: the distinct edges, and one of length 0 to rest at each node.
+
+    Walks multiply only where they can both part and meet, so by at most ``branching`` per hop: the
+    smaller of the greatest in-degree and out-degree. In a hierarchy that is small, and several hops
+    need no shuffle between them.
+    """
+
+    steps: DataFrame
+    branching: int
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> "_Graph":
+        """Store the steps and measure their branching."""
+        distinct = edges.select("src", "dst").distinct()
+        ends = distinct.select(F.posexplode(F.array("src", "dst")).alias("inward", "node"))
+        rests = ends.groupBy("node").agg(
+            F.sum("inward").alias("in_degree"), F.sum(1 - F.col("inward")).alias("out_degree")
+        )
+        steps = distinct.select(F.col("src").alias("node"), "dst", F.lit(1).alias("length"))
+        steps = steps.unionByName(
+            rests.withColumns({"dst": F.col("node"), "length": F.lit(0)}), allowMissingColumns=True
+        )
+        branching = F.coalesce(F.least(F.max("in_degree"), F.max("out_degree")), F.lit(0))
+        steps, branching = materialise_measured(steps, branching)
+        return cls(steps.select("node", "dst", "length"), branching)
+
+    def edges(self) -> DataFrame:
+        """The steps that move."""
+        return self.steps.where(F.col("length") == 1).drop("length")
+
+    def both_ways(self) -> "_Graph":
+        """The graph beside its reverse; the column ``forward`` tells them apart."""
+
+        def way(forward: bool, origin: str, target: str) -> Column:
+            ends = F.col(origin).alias("node"), F.col(target).alias("dst")
+            return F.struct(F.lit(forward).alias("forward"), *ends)
+
+        ways = F.array(way(True, "node", "dst"), way(False, "dst", "node"))
+        return self._replace(steps=self.steps.select(F.inline(ways), "length"))
+
+    def merges_after(self, hop: int) -> bool:
+        """Whether the walks must be merged after this hop of a pass, counted from 1."""
+        safe = [n for n in range(HOPS_PER_PASS) if self.branching**n <= _WALKS_PER_EDGE]
+        return hop % len(safe) == 0
 
 
 def _walk(
-    edges: DataFrame,
-    start: DataFrame,
-    keep_best: Callable[[DataFrame], DataFrame],
-    hops_per_pass: int,
+    graph: _Graph, start: DataFrame, keep_best: Callable[[DataFrame], DataFrame], hops_per_pass: int
 ) -> DataFrame:
-    """Move the rows of ``start`` along the edges until a hop improves nothing.
-
-    Columns of ``edges`` besides its ends must match the walking row's.
-    """
-    steps = _steps(edges)
-    on = [name for name in steps.columns if name in start.columns]
-    frontier = reached = start.withColumn("hops", F.lit(0))
+    """Move the rows of ``start`` along the edges until a hop improves nothing."""
+    on = [name for name in graph.steps.columns if name in start.columns]
+    hops, length = F.col("hops"), F.col("length")
     moved = [F.col("dst").alias("node") if name == "node" else name for name in start.columns]
-    moved.append((F.col("hops") + F.col("length")).alias("hops"))
+    moved.append((hops + length).alias("hops"))
+    frontier = reached = start.withColumn("hops", F.lit(0))
     walked = 0
     while True:
-        for _ in range(hops_per_pass - 1):
-            frontier = keep_best(skew_join(frontier, steps, on).select(*moved))
-        arrivals = skew_join(frontier, steps, on).select(*moved)
-        walked += hops_per_pass
-        best = keep_best(reached.unionByName(arrivals))
-        reached, furthest = materialise_measured(best, F.max("hops"))
+        for hop in range(1, hops_per_pass + 1):
+            # A walk that has rested once has been continued already, and only rests from then on.
+            allowed = f"length = 0 OR hops = {walked}"
+            frontier = skew_join(frontier, graph.steps, on).where(allowed).select(*moved)
+            walked += 1
+            if hop < hops_per_pass and graph.merges_after(hop):
+                frontier = keep_best(frontier)
+        best = keep_best(reached.unionByName(frontier))
+        reached, furthest = materialise_measured(best, F.max(hops))
         if furthest != walked:
             return reached
-        frontier = reached.where(F.col("hops") == walked)
+        frontier = reached.where(hops == walked)
 
 
 def fewest_hops(
@@ -62,46 +99,40 @@ def fewest_hops(
     def keep_best(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*start.columns).agg(F.min("hops").alias("hops"))
 
-    return _walk(edges, start, keep_best, hops_per_pass)
+    return _walk(_Graph.of(edges), start, keep_best, hops_per_pass)
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    backward = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return edges.withColumn("forward", F.lit(True)).unionByName(
-        backward.withColumn("forward", F.lit(False))
-    )
-
-
-def _trim(edges: DataFrame) -> DataFrame:
-    """Drop the edges of nodes that no long walk both enters and leaves; they lie on no cycle."""
-    steps = _both_ways(edges)
-    ends = steps.select("forward", F.col("dst").alias("src")).distinct()
-    for _ in range(HOPS_PER_PASS - 1):
-        onward = skew_join(ends, steps, ["forward", "src"])
-        ends = onward.select("forward", F.col("dst").alias("src")).distinct()
-    inner = materialise(ends.groupBy("src").count().where(F.col("count") == 2).select("src"))
-    from_inner = skew_join(edges, inner, "src", "left_semi")
-    return skew_join(from_inner, inner.toDF("dst"), "dst", "left_semi").select("src", "dst")
+def _trim(graph: _Graph) -> DataFrame:
+    """The edges between nodes that long walks both enter and leave. No others lie on a cycle."""
+    edges = graph.both_ways().edges()
+    ends = edges.select("forward", F.col("dst").alias("node"))
+    for hop in range(1, HOPS_PER_PASS):
+        ends = ends.distinct() if graph.merges_after(hop) else ends
+        ends = skew_join(ends, edges, ends.columns).selectExpr("forward", "dst AS node")
+    ways = ends.groupBy("node").agg((F.some("forward") & ~F.every("forward")).alias("both_ways"))
+    inner = materialise(ways.where("both_ways").select("node"))
+    leaving = skew_join(graph.edges(), inner, "node", "left_semi")
+    return skew_join(leaving, inner.toDF("dst"), "dst", "left_semi").selectExpr("node AS src", "dst")
 
 
-def _extreme_marks(edges: DataFrame) -> DataFrame:
+def _least_marks(graph: _Graph) -> DataFrame:
     """For each node, the least mark among the nodes that reach it and among those it reaches."""
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    both_ways = graph.both_ways()
     # A hash in front puts the marks in random order, so that long chains split in the middle.
-    start = nodes.select(
-        F.explode(F.array(F.lit(True), F.lit(False))).alias("forward"),
-        "node",
-        F.concat_ws(":", F.xxhash64("node"), "node").alias("mark"),
-    )
+    mark = F.concat_ws(":", F.xxhash64("node"), "node").alias("mark")
+    start = both_ways.steps.where(F.col("length") == 0).select("forward", "node", mark)
 
     def keep_best(rows: DataFrame) -> DataFrame:
         least = rows.groupBy("forward", "node").agg(F.min(F.struct("mark", "hops")).alias("least"))
         return least.select("forward", "node", "least.*")
 
-    marks = _walk(_both_ways(edges), start, keep_best, HOPS_PER_PASS)
-    return marks.groupBy("node").agg(
-        F.max(F.when(F.col("forward"), F.col("mark"))).alias("upstream"),
-        F.max(F.when(~F.col("forward"), F.col("mark"))).alias("downstream"),
+    return (
+        _walk(both_ways, start, keep_best, HOPS_PER_PASS)
+        .groupBy("node")
+        .agg(
+            F.max(F.when(F.col("forward"), F.col("mark"))).alias("upstream"),
+            F.max(F.when(~F.col("forward"), F.col("mark"))).alias("downstream"),
+        )
     )
 
 
@@ -112,11 +143,11 @@ def cyclic_groups(edges: DataFrame) -> DataFrame:
     nodes that differ are cut. Where the two marks are one node, its group is complete. The rest is
     split again. This is the colouring method of Orzan (2004), run in both directions.
     """
-    groups = [edges.select(F.col("src").alias("node"), F.lit("").alias("group")).limit(0)]
-    remaining, count = materialise_counted(_trim(materialise(edges.distinct())))
+    remaining, count = materialise_counted(_trim(_Graph.of(edges)))
+    groups = [remaining.limit(0).toDF("node", "group")]
     complete = F.col("upstream") == F.col("downstream")
     while count:
-        marks = _extreme_marks(remaining)
+        marks = _least_marks(_Graph.of(remaining))
         marked = skew_join(remaining, marks.withColumnRenamed("node", "src"), "src")
         alike = skew_join(
             marked, marks.withColumnRenamed("node", "dst"), ["dst", "upstream", "downstream"]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.numbers import floor_div
-from linernotes.operators.skew import skew_join
+from linernotes.operators.skew import exploded, fan_out, skew_join
 from linernotes.sources.scratch import materialise
 
 _TEXT_SEGMENTS = 6
@@ -46,7 +46,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     still_open = F.least(size_a - F.col("skipped_a"), size_b - F.col("skipped_b"))
     needed = share_of(size_a + size_b, overlap_of_sum)
     candidates = (
-        skew_join(leading("a", 2 * overlap_of_sum), leading("b", threshold), "item")
+        skew_join(leading("a", 2 * overlap_of_sum), exploded(leading("b", threshold)), "item")
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b"))))
         .where(still_open >= needed)
         .select("a", "b", "size_a", "size_b")
@@ -62,26 +62,25 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _edit_keys(text: Column, min_length: int) -> Column:
-    """Keys of which two texts share one if they are equal, or long enough and one edit apart.
+def _with_edit_keys(texts: DataFrame, name: str, min_length: int) -> DataFrame:
+    """Distinct texts with keys. Two share one if they are equal, or long and one edit apart.
 
     The shorter text of such a pair is cut into segments, and the edit lies in one of them. What
     stands before and after that segment is then the same in both texts.
     """
-    length = F.length(text)
-
-    def keys_if_shorter_has(shorter: Column) -> Column:
-        def without(segment: Column) -> Column:
-            before = (shorter * segment / _TEXT_SEGMENTS).cast("int")
-            after = shorter - (shorter * (segment + 1) / _TEXT_SEGMENTS).cast("int")
-            return F.xxhash64(shorter, segment, F.left(text, before), F.right(text, after))
-
-        return F.transform(F.sequence(F.lit(0), F.lit(_TEXT_SEGMENTS - 1)), without)
-
+    length, shorter, segment = F.length(name), F.col("shorter"), F.col("segment")
+    lengths = F.when(length > min_length, F.array(length, length - 1)).otherwise(F.array(length))
+    segments = F.sequence(F.lit(0), F.when(length < min_length, 0).otherwise(_TEXT_SEGMENTS - 1))
+    before = (shorter * segment / _TEXT_SEGMENTS).cast("int")
+    after = shorter - (shorter * (segment + 1) / _TEXT_SEGMENTS).cast("int")
+    key = F.when(length < min_length, F.xxhash64(name)).otherwise(
+        F.xxhash64(shorter, segment, F.left(name, before), F.right(name, after))
+    )
     return (
-        F.when(length < min_length, F.array(F.xxhash64(text)))
-        .when(length == min_length, keys_if_shorter_has(length))
-        .otherwise(F.concat(keys_if_shorter_has(length), keys_if_shorter_has(length - 1)))
+        fan_out(texts.toDF(name).distinct(), name)
+        .withColumn("shorter", F.explode(lengths))
+        .withColumn("segment", F.explode(segments))
+        .select(name, key.alias("key"))
     )
 
 
@@ -91,12 +90,9 @@ def near_texts(left: DataFrame, right: DataFrame, min_length: int) -> DataFrame:
     Equal texts have distance 0. Texts of at least ``min_length`` characters also match, with
     distance 1, if one character is inserted, deleted or replaced.
     """
-
-    def keyed(texts: DataFrame, name: str) -> DataFrame:
-        distinct = texts.toDF(name).distinct()
-        return distinct.withColumn("key", F.explode(_edit_keys(F.col(name), min_length)))
-
-    candidates = skew_join(keyed(left, "left"), keyed(right, "right"), "key").drop("key").distinct()
+    keyed_left = _with_edit_keys(left, "left", min_length)
+    keyed_right = _with_edit_keys(right, "right", min_length)
+    candidates = skew_join(keyed_left, exploded(keyed_right), "key").drop("key").distinct()
     long_enough = F.least(F.length("left"), F.length("right")) >= min_length
     distance = F.col("distance")
     return candidates.withColumn("distance", F.levenshtein("left", "right", 1)).where(

@@ -21,6 +21,14 @@ def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
+def exploded(rows: DataFrame) -> DataFrame:
+    """Keep a join with these rows from broadcasting either side.
+
+    Spark sizes exploded rows by the arrays that they came from, and can take many for few.
+    """
+    return rows.hint("merge")
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

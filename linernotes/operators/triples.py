@@ -1,6 +1,6 @@
 """Patterns and joins over a graph of ``(s, p, o, lang)`` statements. Entities are in column ``s``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes import vocabulary as V
@@ -8,6 +8,11 @@ from linernotes.operators.reachability import fewest_hops
 from linernotes.operators.skew import skew_join
 
 
+def says_human() -> Column:
+    """Whether a statement calls its subject a human."""
+    return (F.col("p") == V.INSTANCE_OF) & (F.col("o") == V.HUMAN)
+
+
 def triple_pattern(triples: DataFrame, predicate: str, target: str | None = None) -> DataFrame:
     """``(s, o)`` of the statements with the predicate and, if given, the object."""
     matches = triples.where(F.col("p") == predicate).select("s", "o")

@@ -5,6 +5,7 @@ It has one fact per combination of its values, and a column is null only where i
 """
 
 import operator
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -36,51 +37,70 @@ FIELDS = ("id", *OWN_FIELDS, *LINKED_FIELDS)
 FACTS_PER_TASK = 100_000
 
 
+def _describes() -> Column:
+    """Whether a statement gives its subject a value of some field."""
+    p = F.col("p")
+    predicates = [*OWN_FIELDS.values(), *LINKED_FIELDS.values()]
+    return p.isin(predicates) & ((p != V.LABEL) | (F.col("lang") == V.ENGLISH))
+
+
+def combinations(counts: Iterable[Column]) -> Column:
+    """The number of facts that fields with these numbers of values multiply out to."""
+    return reduce(operator.mul, [F.greatest(count, F.lit(1)) for count in counts])
+
+
+def entity_tests(triples: DataFrame) -> DataFrame:
+    """Whether each entity is ``human``, a ``citizen`` and ``artistic``, and about how many ``facts``."""
+    p = F.col("p")
+    classes = graph.subclass_closure(triples).select(F.col("node").alias("o"))
+    artistic = skew_join(triples.where(p == V.OCCUPATION), classes, "o", "left_semi")
+    multiplied = (V.ARTIST_ID, *OWN_FIELDS.values(), *LINKED_FIELDS.values())
+    return (
+        triples.where(p.isin(V.INSTANCE_OF, V.COUNTRY, V.ARTIST_ID) | _describes())
+        .unionByName(artistic)
+        .groupBy("s")
+        .agg(
+            F.some(graph.says_human()).alias("human"),
+            F.some(p == V.COUNTRY).alias("citizen"),
+            F.some(p == V.OCCUPATION).alias("artistic"),
+            combinations(F.count_if(p == code).cast("double") for code in multiplied).alias("facts"),
+        )
+    )
+
+
 def eligible_links(triples: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """``(s, id)`` for the entities that qualify; only for the given ids, if any are given."""
-    links = graph.values_join(triples, ids)
-    humans = graph.exists_semi_join(links, triples, V.INSTANCE_OF, V.HUMAN)
-    citizens = graph.exists_semi_join(humans, triples, V.COUNTRY)
-    return graph.occupation_filter(citizens, triples, graph.subclass_closure(triples))
+    """The stored ``(s, id, facts)`` of the entities that qualify; only for ``ids`` if given."""
+    eligible = entity_tests(triples).where("human AND citizen AND artistic").select("s", "facts")
+    return materialise(skew_join(graph.values_join(triples, ids), eligible, "s"))
 
 
 def field_values(triples: DataFrame, links: DataFrame) -> DataFrame:
-    """The distinct ``(s, field, value)`` of the linked entities, before they are multiplied out."""
-    predicates = OWN_FIELDS | LINKED_FIELDS
+    """``(s, field, value)`` for the linked entities, before they are multiplied out. Rows repeat."""
     p = F.col("p")
-    wanted = p.isin(*predicates.values()) & ((p != V.LABEL) | (F.col("lang") == V.ENGLISH))
-    statements = skew_join(triples.where(wanted), links.select("s").distinct(), "s", "left_semi")
-    field = F.coalesce(*[F.when(p == code, name) for name, code in predicates.items()])
+    entities = links.select("s").distinct()
+    statements = skew_join(triples.where(_describes()), entities, "s", "left_semi")
+    fields = OWN_FIELDS | LINKED_FIELDS
+    field = F.coalesce(*[F.when(p == code, name) for name, code in fields.items()])
     own = statements.where(p.isin(*OWN_FIELDS.values()))
     linked = graph.label_objects(statements.where(p.isin(*LINKED_FIELDS.values())), triples)
     return (
         links.select("s", F.lit("id").alias("field"), F.col("id").alias("value"))
         .union(own.select("s", field, "o"))
         .union(linked.select("s", field, "label"))
-        .distinct()
     )
 
 
-def value_counts(values: DataFrame) -> DataFrame:
-    """One row per entity with the number of its values in each field."""
-    counts = [F.count_if(F.col("field") == name).alias(name) for name in FIELDS]
-    return values.groupBy("s").agg(*counts)
-
-
-def fact_count(number_type: str = "long") -> Column:
-    """The number of facts that a row of ``value_counts`` multiplies out to."""
-    return reduce(operator.mul, [F.greatest(name, F.lit(1)).cast(number_type) for name in FIELDS])
-
-
 def _combine_in_place(values: DataFrame) -> DataFrame:
-    lists = [F.collect_list(F.when(F.col("field") == n, F.col("value"))).alias(n) for n in FIELDS]
-    rows = fan_out(values, "s").groupBy("s").agg(*lists)
+    field, value = F.col("field"), F.col("value")
+    sets = [F.collect_set(F.when(field == name, value)).alias(name) for name in FIELDS]
+    rows = values.groupBy("s").agg(*sets)
     for name in FIELDS:
         rows = rows.withColumn(name, F.explode_outer(name))
     return rows
 
 
 def _combine_across_tasks(values: DataFrame) -> DataFrame:
+    values = materialise(values.distinct())
     rows = values.select("s").distinct()
     for name in FIELDS:
         rows = graph.optional(rows, values.where(F.col("field") == name).drop("field"), name)
@@ -98,13 +118,10 @@ def artist_facts(
 
     The living have their age in ``current_year``, by default this year.
     """
-    values = materialise(field_values(triples, materialise(eligible_links(triples, ids))))
-    sprawling = value_counts(values).where(fact_count("double") > facts_per_task).select("s")
-    if sprawling.isEmpty():
-        combined = _combine_in_place(values)
-    else:
-        combined = _combine_in_place(skew_join(values, sprawling, "s", "left_anti")).unionByName(
-            _combine_across_tasks(materialise(skew_join(values, sprawling, "s", "left_semi")))
-        )
+    links = eligible_links(triples, ids)
+    sprawls = F.col("facts") > facts_per_task
+    facts = _combine_in_place(field_values(triples, links.where(~sprawls)))
+    if not links.where(sprawls).isEmpty():
+        facts = facts.unionByName(_combine_across_tasks(field_values(triples, links.where(sprawls))))
     age = age_in_years(F.col("birth"), F.col("death"), current_year)
-    return combined.withColumns({"human": F.col("s"), "age": age}).select(*FACT_COLUMNS)
+    return facts.withColumns({"human": F.col("s"), "age": age}).select(*FACT_COLUMNS)

@@ -12,7 +12,6 @@ from linernotes.plans.enrich.biography import (
     field_values,
 )
 from linernotes.plans.view.current import current_facts
-from linernotes.sources.scratch import materialise
 
 
 def fact_changes(landed_facts: DataFrame, triples: DataFrame) -> DataFrame:
@@ -21,7 +20,7 @@ def fact_changes(landed_facts: DataFrame, triples: DataFrame) -> DataFrame:
     Fields are compared as sets of values, so the facts are never multiplied out. Age is left out
     because it changes by itself.
     """
-    links = materialise(eligible_links(triples, landed_facts))
+    links = eligible_links(triples, landed_facts)
     described = field_values(triples, links).where(F.col("field") != "id")
     new = (
         skew_join(described, links, "s")

@@ -45,9 +45,9 @@ def csv_documents(facts: DataFrame, key: str) -> DataFrame:
 
 
 def parse_results(documents: DataFrame) -> DataFrame:
-    """Add ``head`` and ``bindings`` to ``(doc_id, run_id, body)``, or the ``problem`` with it.
+    """The ``facts`` of each ``(doc_id, run_id, body)``, or the ``problem`` with it.
 
-    Only unreadable documents keep their body.
+    ``head`` and ``bindings`` are JSON text. Only unreadable documents keep their body.
     """
     parsed = with_json_object(fan_out(documents, "doc_id"), "body", "document").withColumn(
         "bindings", elements(member(member(F.col("document"), "results"), "bindings"))
@@ -57,11 +57,13 @@ def parse_results(documents: DataFrame) -> DataFrame:
         .when(F.col("document").isNull(), "malformed")
         .when(~F.coalesce(F.forall("bindings", is_object), F.lit(False)), "no_bindings")
     )
+    facts = F.transform("bindings", lambda binding: F.struct(*bindings.decode_binding(binding)))
     return parsed.withColumn("problem", problem).select(
         "doc_id",
         "run_id",
         F.to_json(member(F.col("document"), "head")).alias("head"),
-        "bindings",
+        F.btrim(F.get_json_object("body", "$.results.bindings"), F.lit("[]")).alias("bindings"),
+        facts.alias("facts"),
         F.size("bindings").alias("binding_count"),
         F.octet_length("body").alias("bytes"),
         "problem",
@@ -83,14 +85,10 @@ def _in_run_order(parsed: DataFrame, name: str, amount: str) -> DataFrame:
 def merged_facts(parsed: DataFrame) -> DataFrame:
     """The bindings of each run as facts, repeats kept, numbered by ``seq`` in document order."""
     rows = _in_run_order(parsed, "first_seq", "binding_count").select(
-        "*", F.posexplode("bindings").alias("position", "binding")
-    )
-    return rows.select(
-        "run_id",
-        (F.col("first_seq") + F.col("position")).alias("seq"),
-        "doc_id",
-        *bindings.decode_binding(F.col("binding")),
+        "*", F.posexplode("facts").alias("position", "fact")
     )
+    seq = F.col("first_seq") + F.col("position")
+    return rows.select("run_id", seq.alias("seq"), "doc_id", "fact.*")
 
 
 def merged_documents(parsed: DataFrame, bytes_per_part: int = BYTES_PER_PART) -> DataFrame:
@@ -99,10 +97,9 @@ def merged_documents(parsed: DataFrame, bytes_per_part: int = BYTES_PER_PART) ->
     A run too large for one document is given in several, which ``part`` puts in order.
     """
     placed = _in_run_order(parsed, "bytes_before", "bytes")
-    listed = F.array_join(F.transform("bindings", lambda binding: F.to_json(binding)), ",")
     parts = placed.groupBy(
         "run_id", floor_div(F.col("bytes_before"), bytes_per_part).alias("part")
-    ).agg(join_non_blank(ordered_list(listed, "doc_id"), ",").alias("bindings"))
+    ).agg(join_non_blank(ordered_list("bindings", "doc_id"), ",").alias("bindings"))
     heads = (
         parsed.where(F.col("problem").isNull())
         .groupBy("run_id")

@@ -19,33 +19,11 @@ def _of(predicate: str, column: str = "o") -> Column:
     return F.when(F.col("p") == predicate, F.col(column))
 
 
-def _is_human() -> Column:
-    return (F.col("p") == V.INSTANCE_OF) & (F.col("o") == V.HUMAN)
-
-
-def entity_traits(triples: DataFrame) -> DataFrame:
-    """``(s, typed, human, citizen, artistic)`` for entities with a type, country or occupation."""
-    p = F.col("p")
-    classes = graph.subclass_closure(triples).select(F.col("node").alias("o"))
-    artistic = skew_join(triples.where(p == V.OCCUPATION), classes, "o", "left_semi")
-    return (
-        triples.where(p.isin(V.INSTANCE_OF, V.COUNTRY))
-        .unionByName(artistic)
-        .groupBy("s")
-        .agg(
-            F.some(p == V.INSTANCE_OF).alias("typed"),
-            F.some(_is_human()).alias("human"),
-            F.some(p == V.COUNTRY).alias("citizen"),
-            F.some(p == V.OCCUPATION).alias("artistic"),
-        )
-    )
-
-
 def funnel(playlists: DataFrame, triples: DataFrame) -> DataFrame:
     """For each credited artist, how far its best entity gets through the query's three tests."""
     human, citizen, artistic = F.col("human"), F.col("citizen"), F.col("artistic")
     passed = F.when(human & citizen & artistic, 3).when(human & citizen, 2).when(human, 1)
-    tested = skew_join(graph.values_join(triples), entity_traits(triples), "s", "left")
+    tested = skew_join(graph.values_join(triples), biography.entity_tests(triples), "s", "left")
     best = tested.withColumn("passed", passed.otherwise(0)).groupBy("id").agg(
         F.count("*").alias("entities"),
         F.get(F.lit(list(_OUTCOMES)), F.max("passed")).alias("outcome"),
@@ -57,13 +35,13 @@ def funnel(playlists: DataFrame, triples: DataFrame) -> DataFrame:
 
 def fanout_forecast(triples: DataFrame) -> DataFrame:
     """The number of facts that each linked entity would give, without making them."""
-    counts = biography.value_counts(biography.field_values(triples, graph.values_join(triples)))
-    return counts.select(
-        F.col("s").alias("entity"),
-        F.col("genre").alias("genres"),
-        F.col("instrument").alias("instruments"),
-        F.col("pseudonym").alias("pseudonyms"),
-        biography.fact_count().alias("fact_rows"),
+    values = biography.field_values(triples, graph.values_join(triples)).distinct()
+    counts = {name: F.count_if(F.col("field") == name) for name in biography.FIELDS}
+    return values.groupBy(F.col("s").alias("entity")).agg(
+        counts["genre"].alias("genres"),
+        counts["instrument"].alias("instruments"),
+        counts["pseudonym"].alias("pseudonyms"),
+        biography.combinations(counts.values()).alias("fact_rows"),
     )
 
 
@@ -109,7 +87,7 @@ def life_date_problems(triples: DataFrame, current_year: int) -> DataFrame:
             f"over_{V.OLDEST_AGE}": greatest_age > V.OLDEST_AGE,
         }
     )
-    considered = F.some(_is_human()) & F.some(F.col("p") == V.ARTIST_ID)
+    considered = F.some(graph.says_human()) & F.some(F.col("p") == V.ARTIST_ID)
     return (
         triples.where(F.col("p").isin(V.INSTANCE_OF, V.ARTIST_ID, V.BIRTH, V.DEATH))
         .groupBy(F.col("s").alias("human"))
@@ -123,7 +101,7 @@ def non_human_acts(triples: DataFrame) -> DataFrame:
     acts = (
         triples.where(F.col("p") == V.INSTANCE_OF)
         .groupBy("s")
-        .agg(F.some(_is_human()).alias("human"))
+        .agg(F.some(graph.says_human()).alias("human"))
         .where(~F.col("human"))
         .select("s")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linernotes.functions import json_values
 from linernotes.operators import records
+from linernotes.operators.skew import skew_join
 from linernotes.plans.harvest import catalog, jobs, playlists, requests
 from linernotes.plans.harvest.catalog import follower_total
 from linernotes.schemas import ARTIST_RECORD
@@ -31,10 +32,19 @@ def harvest_artists(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("request_id", F.col("msg_value").alias("id"))
         .agg(F.count("*").alias("appearances"))
     )
-    sent = catalog.decode_records(artists.read("request_id long, reply_id long")).select(
-        "request_id", "id", "reply_id", "name", "popularity", follower_total()
-    )
-    return counts.join(sent.hint("merge"), ["request_id", "id"], "left")
+    return counts.join(_sent_records(artists), ["request_id", "id"], "left")
+
+
+def _sent_records(topic: FolderTopic) -> DataFrame:
+    """The messages of the artist topic. A record that many requests sent is decoded once."""
+    sent = topic.read("request_id long, reply_id long")
+    decoded = catalog.decode_records(sent.select("reply_id", "msg_value").distinct())
+    fields = decoded.select("id", "reply_id", "name", "popularity", follower_total())
+    return skew_join(sent.select("request_id", "reply_id"), fields, "reply_id", "left")
+
+
+def _named(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.playlist_lookup(*tables(spark, data_dir, "inbox_files", "playlists"))
 
 
 def harvest_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +112,8 @@ def split_trim_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def playlist_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The playlists that each request names, with the place of their credits in the request."""
-    return requests.playlist_lookup(*tables(spark, data_dir, "inbox_files", "playlists"))
+    """The playlists that each request names, with their artist ids in order."""
+    return _named(spark, data_dir)
 
 
 def playlist_artist_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +123,7 @@ def playlist_artist_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_playlist_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id lists of each request's playlists, end to end and numbered."""
-    named = playlist_lookup(spark, data_dir)
-    return requests.appearances(named, table(spark, data_dir, "playlists"))
+    return requests.appearances(_named(spark, data_dir))
 
 
 def distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +139,7 @@ def last_record_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all requested artists."""
-    ids = union_playlist_ids(spark, data_dir)
+    ids = requests.request_artists(_named(spark, data_dir))
     found = catalog.artist_lookup(ids, table(spark, data_dir, "artist_catalog"))
     return found.select("id", "reply_id", "name", "popularity", follower_total(), "genres")
 
@@ -151,8 +160,7 @@ def sink_json_create(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id list of every request with appearances, after it is written as text."""
     location = scratch_path(spark, "ids")
-    lists = requests.id_lists(playlist_lookup(spark, data_dir), table(spark, data_dir, "playlists"))
-    files.sink_id_list(lists, location)
+    files.sink_id_list(requests.id_lists(_named(spark, data_dir)), location)
     return _stored_id_lists(spark, location)
 
 

@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.functions.arrays import ordered_list
+from linernotes.functions.numbers import floor_div
 from linernotes.functions.text import is_playlist_uri, quoted, split_trim_list
 from linernotes.operators.ordering import SERIALS_PER_CHUNK, Ordering, fixed_size_batches
 from linernotes.operators.records import skip_empty_payloads
 from linernotes.operators.skew import fan_out, skew_join
 from linernotes.plans.harvest.playlists import credited_ids
+from linernotes.sources.scratch import materialise
 from linernotes.vocabulary import CATALOG_BATCH_SIZE
 
+TOKENS_PER_TASK = 64
+
 
 def request_tokens(requests: DataFrame) -> DataFrame:
     """``(request_id, pos, token)`` for every token, empty and repeated ones included."""
@@ -22,40 +26,29 @@ def request_tokens(requests: DataFrame) -> DataFrame:
     return skip_empty_payloads(requests, "body").select("request_id", tokens)
 
 
-def _with_credits(tokens: DataFrame, playlists: DataFrame) -> DataFrame:
-    """Add the number of ``credits`` on the playlist that a token names; null if it names none."""
-    sizes = playlists.select(
-        F.col("playlist_id").alias("token"),
-        F.coalesce(F.array_size(credited_ids()), F.lit(0)).alias("credits"),
-    )
-    return skew_join(tokens, sizes, "token", "left")
-
-
 def playlist_lookup(requests: DataFrame, playlists: DataFrame) -> DataFrame:
-    """``(request_id, pos, playlist_id, credits, first_seq)`` for the tokens that name a playlist.
+    """``(request_id, pos, playlist_id, ids)`` for each token that names a playlist.
 
-    ``first_seq`` counts the request's appearances before this playlist.
+    The rows of a long request are spread over several tasks.
     """
-    found = _with_credits(request_tokens(requests), playlists).where(F.col("credits").isNotNull())
-    so_far = F.sum("credits").over(Window.partitionBy("request_id").orderBy("pos"))
-    return found.select(
-        "request_id",
-        "pos",
-        F.col("token").alias("playlist_id"),
-        "credits",
-        (so_far - F.col("credits")).alias("first_seq"),
-    )
+    tokens = request_tokens(requests).withColumnRenamed("token", "playlist_id")
+    ids = F.coalesce(credited_ids(), F.array()).alias("ids")
+    named = skew_join(tokens, playlists.select("playlist_id", ids), "playlist_id")
+    spread = fan_out(named, "request_id", floor_div(F.col("pos"), TOKENS_PER_TASK))
+    return spread.select("request_id", "pos", "playlist_id", "ids")
 
 
-def _with_ids(named: DataFrame, playlists: DataFrame) -> DataFrame:
-    ids = playlists.select("playlist_id", credited_ids().alias("ids"))
-    joined = skew_join(named.where(F.col("credits") > 0), ids, "playlist_id")
-    return fan_out(joined, "request_id", "pos")
+def _with_first_seq(named: DataFrame) -> DataFrame:
+    """Add the number of the request's appearances before each playlist."""
+    so_far = F.sum("credits").over(Window.partitionBy("request_id").orderBy("pos"))
+    sizes = named.select("request_id", "pos", F.size("ids").alias("credits"))
+    places = sizes.select("request_id", "pos", (so_far - F.col("credits")).alias("first_seq"))
+    return named.join(places, ["request_id", "pos"], "left")
 
 
-def appearances(named: DataFrame, playlists: DataFrame) -> DataFrame:
+def appearances(named: DataFrame) -> DataFrame:
     """``(request_id, seq, playlist_id, id)``: the credits of the named playlists, end to end."""
-    credits = _with_ids(named, playlists).select("*", F.posexplode("ids").alias("credit_no", "id"))
+    credits = _with_first_seq(named).select("*", F.posexplode("ids").alias("credit_no", "id"))
     seq = F.col("first_seq") + F.col("credit_no")
     return credits.select("request_id", seq.alias("seq"), "playlist_id", "id")
 
@@ -67,10 +60,15 @@ def distinct_ids(appeared: DataFrame) -> DataFrame:
     )
 
 
-def id_lists(named: DataFrame, playlists: DataFrame) -> DataFrame:
+def request_artists(named: DataFrame) -> DataFrame:
+    """The distinct ``(request_id, id)`` pairs, where order and counts are not needed."""
+    return named.select("request_id", F.explode("ids").alias("id")).distinct()
+
+
+def id_lists(named: DataFrame) -> DataFrame:
     """``(request_id, id_list)``: a request's appearances in the form that enrichment reads."""
     parts = ordered_list(F.array_join("ids", ", "), "pos")
-    by_request = _with_ids(named, playlists).groupBy("request_id")
+    by_request = skip_empty_payloads(named, "ids").groupBy("request_id")
     return by_request.agg(quoted(F.array_join(parts, ", ")).alias("id_list"))
 
 
@@ -96,10 +94,10 @@ def catalog_batches(
     """Deal each request's distinct ids into lookups of ``size``; only the last may be shorter."""
     named = playlist_lookup(requests, playlists)
     # A request with many appearances is numbered in as many chunks as it takes to keep them small.
-    chunks = F.ceil(F.sum("credits").over(Window.partitionBy("request_id")) / SERIALS_PER_CHUNK)
-    ids = (
-        _with_ids(named.withColumn("chunks", chunks), playlists)
-        .withColumn("id", F.explode(F.array_distinct("ids")))
+    chunks = F.ceil(F.sum(F.size("ids")) / SERIALS_PER_CHUNK).alias("chunks")
+    sized = skew_join(named, named.groupBy("request_id").agg(chunks), "request_id", "left")
+    ids = materialise(
+        sized.withColumn("id", F.explode("ids"))
         .select("request_id", F.pmod(F.xxhash64("id"), "chunks").alias("chunk"), "id")
         .distinct()
     )
@@ -116,23 +114,23 @@ def run_report(
     requests: DataFrame, playlists: DataFrame, catalog: DataFrame, facts: DataFrame
 ) -> DataFrame:
     """Count each request's tokens, playlists and artists, and the artists with records or facts."""
-    tokens = _with_credits(skip_empty_payloads(request_tokens(requests), "token"), playlists)
-    by_token = tokens.groupBy("request_id").agg(
-        F.count("*").alias("tokens"),
-        F.count("credits").alias("playlists_found"),
-        F.sum("credits").alias("appearances"),
-    )
+    tokens = skip_empty_payloads(request_tokens(requests), "token")
+    named = playlist_lookup(requests, playlists)
     catalogued = catalog.select("id", F.lit(True).alias("catalogued")).distinct()
     with_facts = facts.select("id", F.lit(True).alias("with_facts")).distinct()
-    artists = distinct_ids(appearances(playlist_lookup(requests, playlists), playlists))
-    by_artist = (
-        skew_join(artists, catalogued.join(with_facts, "id", "full"), "id", "left")
-        .groupBy("request_id")
-        .agg(
+    known = catalogued.join(with_facts, "id", "full")
+    artists = skew_join(request_artists(named), known, "id", "left")
+    report = requests.select("request_id")
+    for counts in (
+        tokens.groupBy("request_id").agg(F.count("*").alias("tokens")),
+        named.groupBy("request_id").agg(
+            F.count("*").alias("playlists_found"), F.sum(F.size("ids")).alias("appearances")
+        ),
+        artists.groupBy("request_id").agg(
             F.count("*").alias("artists"),
             F.count("catalogued").alias("catalogued"),
             F.count("with_facts").alias("with_facts"),
-        )
-    )
-    counts = requests.select("request_id").join(by_token, "request_id", "left")
-    return counts.join(by_artist, "request_id", "left").fillna(0)
+        ),
+    ):
+        report = report.join(counts, "request_id", "left")
+    return report.fillna(0)

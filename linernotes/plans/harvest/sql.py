@@ -85,8 +85,8 @@ SPLIT_TRIM_LIST = f"WITH {TOKENS_CTE} SELECT * FROM tokens"
 
 PLAYLIST_LOOKUP = f"""
 WITH {CREDITS_CTE}, {TOKENS_CTE}
-SELECT request_id, pos, playlist_id, count(id)::INT AS credits,
-       (sum(count(id)) OVER (PARTITION BY request_id ORDER BY pos) - count(id))::BIGINT AS first_seq
+SELECT request_id, pos, playlist_id,
+       coalesce(list(id ORDER BY item_pos, artist_pos) FILTER (id IS NOT NULL), []) AS ids
 FROM tokens JOIN playlists ON token = playlist_id LEFT JOIN credits USING (playlist_id)
 GROUP BY request_id, pos, playlist_id"""
 

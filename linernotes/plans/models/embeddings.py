@@ -14,7 +14,7 @@ from linernotes.functions.numbers import stable_sum
 from linernotes.operators import triples as graph
 from linernotes.operators.skew import fan_out, skew_join
 from linernotes.plans.harvest.playlists import credit_counts, credited_ids
-from linernotes.plans.network.collaborations import collaboration_edges
+from linernotes.plans.network.collaborations import both_directions, collaboration_edges
 from linernotes.sources.scratch import materialise
 
 # One hash gives the signs of all dimensions, so there can be at most 64.
@@ -24,19 +24,17 @@ SMOOTHING_STEPS = 2
 _FACT_PREDICATES = (V.GENRE, V.INSTRUMENT, V.COUNTRY, V.BIRTHPLACE, V.OCCUPATION)
 
 
-def _neighbours(playlists: DataFrame) -> DataFrame:
+def _neighbours(playlists: DataFrame, artists: DataFrame) -> DataFrame:
     """``(src, dst, weight)`` in both directions, and from each artist to itself."""
     ids = F.col("ids")
     adjacent = F.arrays_zip(ids.alias("src"), F.slice(ids, 2, F.size(ids)).alias("dst"))
     steps = playlists.select(credited_ids().alias("ids")).select(F.inline(adjacent)).dropna()
-    together = collaboration_edges(playlists)
+    counted = steps.groupBy(F.least("src", "dst"), F.greatest("src", "dst")).count()
     return (
-        steps.union(steps.select("dst", "src"))
-        .union(credit_counts(playlists).select("id", "id"))
-        .withColumn("weight", F.lit(1))
-        .union(together)
-        .groupBy("src", "dst")
-        .agg(F.sqrt(F.sum("weight")).alias("weight"))
+        both_directions(counted.toDF("a", "b", "weight"))
+        .union(collaboration_edges(playlists))
+        .union(artists.select("id", "id", F.lit(1)))
+        .withColumn("weight", F.sqrt("weight"))
     )
 
 
@@ -62,7 +60,7 @@ def _starting_vectors(artists: DataFrame, triples: DataFrame) -> DataFrame:
 def artist_vectors(playlists: DataFrame, triples: DataFrame) -> DataFrame:
     """``(id, embedding)`` for each credited artist. Vectors have length 1; compare them by product."""
     artists = materialise(credit_counts(playlists))
-    neighbours = materialise(fan_out(_neighbours(playlists), "dst", "src"))
+    neighbours = materialise(fan_out(_neighbours(playlists, artists), "dst", "src"))
     vectors = _starting_vectors(artists, triples)
     # A much credited artist is next to everyone, so it passes on less.
     passed_on = F.col("weight") / F.sqrt("credits")

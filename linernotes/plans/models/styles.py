@@ -1,44 +1,79 @@
 """Grouping playlists into styles by the catalogue genres of their artists."""
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linernotes.operators.kmeans import kmeans
 from linernotes.operators.skew import skew_join
 from linernotes.plans.harvest.catalog import catalog_genres
 from linernotes.plans.harvest.playlists import playlist_members
-from linernotes.sources.scratch import materialise
+from linernotes.sources.scratch import materialise, materialise_counted
 
+# Genres are hashed for training, so that the centres have a fixed size. Distances use the genres.
+_GENRE_FEATURES = 2**12
+_PLAYLISTS_PER_TASK = 20_000
+_ITERATIONS = 10
+_SEED = 1
 
-def _genre_vectors(playlists: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each playlist's artists per genre, scaled to length 1, with its most counted genre."""
-    tagged = skew_join(playlist_members(playlists), catalog_genres(catalog), "id")
-    playlist = Window.partitionBy("playlist_id")
-    count = F.col("count")
+
+def _assign(tagged: DataFrame, styles: int) -> DataFrame:
+    """Add the k-means ``cluster`` to rows whose ``genres`` repeat once per artist."""
+    tagged, count = materialise_counted(tagged)
+    if not count:
+        return tagged.withColumn("cluster", F.lit(0))
+    # K-means samples its seeds by partition. This layout depends on the rows alone, not on files.
+    laid_out = tagged.repartition(count // _PLAYLISTS_PER_TASK + 1, "playlist_id")
+    hasher = HashingTF(inputCol="genres", outputCol="counts", numFeatures=_GENRE_FEATURES)
+    counted = hasher.transform(laid_out.sortWithinPartitions("playlist_id"))
+    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counted)
+    kmeans = KMeans(k=styles, maxIter=_ITERATIONS, seed=_SEED, predictionCol="cluster")
+    return kmeans.fit(vectors).transform(vectors).select(*tagged.columns, "cluster")
+
+
+def _unit_vectors(assigned: DataFrame) -> DataFrame:
+    """A row per playlist and genre with its ``value``; one row of each playlist ``is_main``."""
+    playlist, count = Window.partitionBy("playlist_id"), F.col("count")
     return (
-        tagged.groupBy("playlist_id", "genre")
+        assigned.select("playlist_id", "cluster", F.explode("genres").alias("genre"))
+        .groupBy("playlist_id", "cluster", "genre")
         .count()
-        .select(
-            F.col("playlist_id").alias("point"),
-            F.col("genre").alias("feature"),
-            (count / F.sqrt(F.sum(count * count).over(playlist))).alias("value"),
-            F.min_by("genre", F.struct(-count, "genre")).over(playlist).alias("main_genre"),
+        .withColumn("value", count / F.sqrt(F.sum(count * count).over(playlist)))
+        .withColumn("is_main", F.row_number().over(playlist.orderBy(count.desc(), "genre")) == 1)
+    )
+
+
+def _distances(vectors: DataFrame) -> DataFrame:
+    """Each playlist's main genre, and its distance from the mean vector of its cluster."""
+    sums = vectors.groupBy("cluster", "genre").agg(
+        F.sum("value").alias("sum"), F.count_if("is_main").alias("playlists")
+    )
+    clusters = sums.groupBy("cluster").agg(
+        F.sum("playlists").alias("size"), F.sum(F.col("sum") ** 2).alias("squares")
+    )
+    products = (
+        skew_join(vectors, sums, ["cluster", "genre"], "left")
+        .groupBy("playlist_id", "cluster")
+        .agg(
+            F.max_by("genre", "is_main").alias("main_genre"),
+            F.sum(F.col("value") * F.col("sum")).alias("product"),
         )
     )
+    size = F.col("size")
+    squared = 1 - 2 * F.col("product") / size + F.col("squares") / size**2
+    # The last decimals would only show the order in which the sums were taken.
+    distance = F.sqrt(F.greatest(F.round(squared, 12), F.lit(0.0)))
+    return skew_join(products, clusters, "cluster", "left").select(
+        "playlist_id", "main_genre", "cluster", F.round(distance, 9).alias("distance")
+    )
 
 
-def playlist_styles(
-    playlists: DataFrame, catalog: DataFrame, styles: int = 12, iterations: int = 4
-) -> DataFrame:
-    """Each playlist's main genre, its ``cluster`` and its distance from that cluster's mean.
-
-    The most common main genres seed a cluster each, and all other playlists the last.
-    """
-    vectors = materialise(_genre_vectors(playlists, catalog))
-    mains = vectors.where(F.col("feature") == F.col("main_genre")).select("point", "main_genre")
-    common = mains.groupBy("main_genre").count().orderBy(F.desc("count"), "main_genre")
-    leading = [row["main_genre"] for row in common.take(styles - 1)]
-    seeded = [F.when(F.col("main_genre") == genre, place) for place, genre in enumerate(leading)]
-    seeds = mains.select("point", F.coalesce(*seeded, F.lit(styles - 1)).alias("cluster"))
-    clusters = kmeans(vectors.drop("main_genre"), seeds, styles, iterations if leading else 0)
-    return mains.join(clusters, "point").withColumnRenamed("point", "playlist_id")
+def playlist_styles(playlists: DataFrame, catalog: DataFrame, styles: int = 12) -> DataFrame:
+    """Cluster the playlists that have any genre, by their artists per genre scaled to length 1."""
+    tagged = (
+        skew_join(playlist_members(playlists), catalog_genres(catalog), "id", "left")
+        .groupBy("playlist_id")
+        .agg(F.collect_list("genre").alias("genres"))
+        .where(F.size("genres") > 0)
+    )
+    return _distances(materialise(_unit_vectors(_assign(tagged, styles))))

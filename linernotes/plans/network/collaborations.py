@@ -33,18 +33,22 @@ def collaborating_pairs(playlists: DataFrame) -> DataFrame:
     )
 
 
+def both_directions(pairs: DataFrame) -> DataFrame:
+    """Each ``(a, b, weight)`` as two edges ``(src, dst, weight)``."""
+
+    def edge(source: str, target: str) -> Column:
+        return F.struct(F.col(source).alias("src"), F.col(target).alias("dst"))
+
+    return pairs.select(F.inline(F.array(edge("a", "b"), edge("b", "a"))), "weight")
+
+
 def collaboration_edges(playlists: DataFrame) -> DataFrame:
     """The stored network ``(src, dst, weight)``, in both directions, weighted by shared items.
 
     A line-up is turned into edges once, however many items have it.
     """
-
-    def edge(source: str, target: str) -> Column:
-        return F.struct(F.col(source).alias("src"), F.col(target).alias("dst"))
-
     pairs = ordered_pairs(_line_ups(playlists).groupBy("line_up").count(), "line_up")
-    weighted = pairs.groupBy("a", "b").agg(F.sum("count").alias("weight"))
-    return materialise(weighted.select(F.inline(F.array(edge("a", "b"), edge("b", "a"))), "weight"))
+    return materialise(both_directions(pairs.groupBy("a", "b").agg(F.sum("count").alias("weight"))))
 
 
 def components(playlists: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from linernotes.sources.scratch import materialise_measured
 
 # Member names are kept (group 1); of other strings only the quotes are (groups 2 and 3).
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_NAME_OR_STRING = rf'("{_STRING_BODY}":)|("){_STRING_BODY}(")'
+_NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
 # Everything up to the next number (group 1), and that number.
 _UP_TO_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"0-9-]++)*+)[0-9-][0-9.eE+-]*+'
 
@@ -19,8 +19,8 @@ _LEVELS_PER_PASS = 4
 
 
 def _shape(document: Column) -> Column:
-    """The document's JSON with all strings emptied and all numbers zeroed."""
-    without_strings = F.regexp_replace(F.to_json(document), _NAME_OR_STRING, "$1$2$3")
+    """Valid JSON text with all strings emptied and all numbers zeroed."""
+    without_strings = F.regexp_replace(document, _NAME_OR_STRING, "$1$2$3")
     return F.regexp_replace(without_strings, _UP_TO_NUMBER, r"$1\0")
 
 
@@ -62,7 +62,7 @@ def json_schema(messages: DataFrame) -> DataFrame:
     parsed = with_json_object(distinct_messages(messages, "sent_at", "msg_value"), "msg_value", "doc")
     shapes = (
         parsed.where(F.col("doc").isNotNull())
-        .groupBy(_shape(F.col("doc")).alias("text"))
+        .groupBy(_shape(F.col("msg_value")).alias("text"))
         .agg(F.count("*").alias("n"), F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
     )
     pending = shapes.select(

@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from linernotes.schemas import ARTIST_RECORD, FACT_LINE, FACT_VARIABLES, ORIGIN
 
-# How the columns of JSON lines are found: the declared ones only, which needs no pass over the
-# files; the declared ones and whatever else the lines hold; or by inference alone.
+# How the columns of JSON lines are found. "declared" reads only the declared ones, and needs no
+# pass over the files. "extended" adds whatever else the lines hold. "inferred" also takes the types
+# from the lines, and falls back on a declared column only if no line has it.
 SchemaMode = Literal["declared", "extended", "inferred"]
 
 # Line breaks would end a line of an id list file early. No real id holds one.
@@ -37,12 +38,11 @@ def scan_json_dir(
     reader = spark.read.options(recursiveFileLookup=True)
     if schema_mode == "declared":
         return reader.json(location, schema=declared)
-    inferred = reader.json(location).drop(ORIGIN)
-    if schema_mode == "inferred":
-        return inferred
-    known = {name.lower() for name in declared.names}
-    unknown = [field for field in inferred.schema if field.name.lower() not in known]
-    return reader.json(location, schema=StructType(declared.fields + unknown))
+    inferred = reader.json(location).drop(ORIGIN).schema
+    preferred, other = (inferred, declared) if schema_mode == "inferred" else (declared, inferred)
+    taken = {name.lower() for name in preferred.names}
+    further = [field for field in other if field.name.lower() not in taken]
+    return reader.json(location, schema=StructType(preferred.fields + further))
 
 
 def scan_json_glob(

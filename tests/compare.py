@@ -1,8 +1,10 @@
 """Comparing DataFrames with expected rows and with DuckDB."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -65,3 +67,23 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         types = connection.from_arrow(result).types
         assert types == expected.types, f"{types} != {expected.types}"
         assert_rows(result, expected.to_arrow_table())
+
+
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of SQL over the snapshot tables."""
+    with connect(data_dir) as connection:
+        return rows_of(connection.sql(sql).to_arrow_table())
+
+
+def json_lines(folder: Path) -> list[dict]:
+    """The lines of all data files below a folder, parsed without Spark."""
+    texts = [part.read_text(encoding="utf-8") for part in sorted(folder.rglob("part-*"))]
+    return [json.loads(line) for text in texts for line in text.split("\n") if line]
+
+
+def one_edit_apart(a: str, b: str) -> bool:
+    """Whether inserting, deleting or replacing one character turns one text into the other."""
+    shorter, longer = sorted((a, b), key=len)
+    if len(shorter) + 1 == len(longer):
+        return any(longer[:i] + longer[i + 1 :] == shorter for i in range(len(longer)))
+    return len(a) == len(b) and sum(x != y for x, y in zip(a, b)) == 1
