@@ -90,13 +90,14 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., Any]) -> N
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="linernotes", description="Music metadata jobs for Spark.")
+    parser = argparse.ArgumentParser(
+        prog="linernotes", description="Music metadata jobs for Spark."
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in JOBS:
-        description = inspect.getdoc(job)
-        command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
-        )
+        name, description = job.__name__.replace("_", "-"), inspect.getdoc(job)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         _add_options(command, job)
     return parser

@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.operators.ordering import Ordering, max_before, min_after, time_chunk, with_running
+from linernotes.operators.ordering import Ordering, max_before, min_after, with_running
 
 
 def asof_join(
@@ -33,6 +33,7 @@ def asof_join(
         nearest, comes_second = max_before(record), record.isNull()
     else:
         nearest, comes_second = min_after(record), record.isNotNull()
-    ordering = Ordering([key], [time, comes_second], time_chunk(time))
+    # The hash lets even the probes of one key and instant be cut into chunks.
+    ordering = Ordering([key], [time, comes_second, F.xxhash64(*probes.columns)])
     matched = with_running(timeline, ordering, match=nearest)
     return matched.where(record.isNull()).select(*probes.columns, "match")

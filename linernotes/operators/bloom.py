@@ -24,7 +24,9 @@ def _word_no(value: str, blocks: int) -> Column:
 
 def _bits(value: str) -> Column:
     digest = F.xxhash64(F.lit("bits"), value)
-    places = [F.shiftright(digest, 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_VALUE)]
+    places = [
+        F.shiftright(digest, 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_VALUE)
+    ]
     bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
     return reduce(lambda a, b: a.bitwiseOR(b), bits)
 
@@ -46,7 +48,9 @@ def build_filter(rows: DataFrame, value: str) -> DataFrame:
         F.sequence(F.lit(0), F.lit(_WORDS_PER_BLOCK - 1)),
         lambda place: F.coalesce(F.try_element_at("by_place", place), F.lit(0)),
     )
-    return sparse.select(F.lit(blocks).cast("long").alias("blocks"), "block_no", dense.alias("words"))
+    return sparse.select(
+        F.lit(blocks).cast("long").alias("blocks"), "block_no", dense.alias("words")
+    )
 
 
 def probe_filter(rows: DataFrame, value: str, bloom: DataFrame, name: str) -> DataFrame:

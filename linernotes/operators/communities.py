@@ -40,7 +40,9 @@ def _wishes(graph: DataFrame, edge_ends: int) -> tuple[DataFrame, float]:
 def _moves(wishes: DataFrame) -> DataFrame:
     """``(node, leader)`` for the wishes that are granted: a cluster asked to lead stays put."""
     willing = wishes.where(F.col("leader").isNotNull()).select("node", "leader")
-    return willing.join(willing.select(F.col("leader").alias("node")).distinct(), "node", "left_anti")
+    return willing.join(
+        willing.select(F.col("leader").alias("node")).distinct(), "node", "left_anti"
+    )
 
 
 def modularity_communities(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:

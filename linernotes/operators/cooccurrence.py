@@ -79,7 +79,9 @@ class Baskets:
         firsts = self._baskets.where(~self._is_long()).select(
             "*", F.posexplode("item_nos").alias("position", "a")
         )
-        ahead = fan_out(firsts.select("a", "weight", _later("item_nos", "position").alias("ahead")), "a")
+        ahead = fan_out(
+            firsts.select("a", "weight", _later("item_nos", "position").alias("ahead")), "a"
+        )
         pairs = ahead.select("a", F.explode("ahead").alias("b"), "weight")
         return pairs.groupBy("a", "b").agg(F.sum("weight").alias("shared"))
 
@@ -108,15 +110,14 @@ class Baskets:
             F.col("item_no").alias("partner"),
             F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("strip"),
         )
-        met = fan_out(left, "basket", "strip").join(right.hint("merge"), ["basket", "strip"])
+        met = fan_out(left, "basket", "strip").join(exploded(right), ["basket", "strip"])
         return (
             met.where(F.col("item_no") != F.col("partner"))
             .groupBy("item_no", "partner")
             .agg(F.sum("weight").alias("shared"))
             .where(F.col("shared") >= self.min_shared)
-            .select(
-                F.least("item_no", "partner").alias("a"), F.greatest("item_no", "partner").alias("b")
-            )
+            .select(F.least("item_no", "partner"), F.greatest("item_no", "partner"))
+            .toDF("a", "b")
         )
 
     def pairs(self, nearest: int | None = None) -> DataFrame:

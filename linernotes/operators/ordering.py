@@ -6,19 +6,16 @@ contribute, and a second window inside the chunk adds the rest.
 """
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.functions.arrays import ordered_list
-from linernotes.functions.dates import period_no
 from linernotes.functions.numbers import floor_div
 from linernotes.sources.scratch import materialise
 
 SERIALS_PER_CHUNK = 16_384
-TIME_PER_CHUNK = timedelta(hours=1)
 
 _CHUNK = "_chunk"
 
@@ -40,11 +37,6 @@ def serial_chunk(serial: str) -> Column:
     return floor_div(F.col(serial), SERIALS_PER_CHUNK)
 
 
-def time_chunk(instant: str) -> Column:
-    """Chunks for an order that starts with a timestamp."""
-    return period_no(F.col(instant), TIME_PER_CHUNK)
-
-
 class Running(NamedTuple):
     """An aggregate over the rows of a group on one side of the current row."""
 

@@ -111,8 +111,8 @@ def _trim(graph: _Graph) -> DataFrame:
         ends = skew_join(ends, edges, ends.columns).selectExpr("forward", "dst AS node")
     ways = ends.groupBy("node").agg((F.some("forward") & ~F.every("forward")).alias("both_ways"))
     inner = materialise(ways.where("both_ways").select("node"))
-    leaving = skew_join(graph.edges(), inner, "node", "left_semi")
-    return skew_join(leaving, inner.toDF("dst"), "dst", "left_semi").selectExpr("node AS src", "dst")
+    leaving = skew_join(graph.edges(), inner, "node", "left_semi").toDF("src", "dst")
+    return skew_join(leaving, inner.toDF("dst"), "dst", "left_semi").select("src", "dst")
 
 
 def _least_marks(graph: _Graph) -> DataFrame:

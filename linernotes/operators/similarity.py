@@ -56,7 +56,9 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         candidates = skew_join(candidates, ordered.toDF(name, f"items_{name}"), name, "left")
     shared = F.col("shared")
     return (
-        candidates.withColumn("shared", F.size(F.array_intersect("items_a", "items_b")).cast("long"))
+        candidates.withColumn(
+            "shared", F.size(F.array_intersect("items_a", "items_b")).cast("long")
+        )
         .where(shared >= needed)
         .select("a", "b", "shared", (shared / (size_a + size_b - shared)).alias("similarity"))
     )

@@ -1,4 +1,4 @@
-"""Patterns and joins over a graph of ``(s, p, o, lang)`` statements. Entities are in column ``s``."""
+"""Patterns and joins over ``(s, p, o, lang)`` statements. Entities are in the column ``s``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -50,11 +50,15 @@ def combinations(counts: Iterable[Column]) -> Column:
 
 
 def entity_tests(triples: DataFrame) -> DataFrame:
-    """Whether each entity is ``human``, a ``citizen`` and ``artistic``, and about how many ``facts``."""
+    """Whether each entity is ``human``, a ``citizen`` and ``artistic``.
+
+    ``facts`` estimates the number of its facts from the number of its statements.
+    """
     p = F.col("p")
     classes = graph.subclass_closure(triples).select(F.col("node").alias("o"))
     artistic = skew_join(triples.where(p == V.OCCUPATION), classes, "o", "left_semi")
     multiplied = (V.ARTIST_ID, *OWN_FIELDS.values(), *LINKED_FIELDS.values())
+    counts = [F.count_if(p == code).cast("double") for code in multiplied]
     return (
         triples.where(p.isin(V.INSTANCE_OF, V.COUNTRY, V.ARTIST_ID) | _describes())
         .unionByName(artistic)
@@ -63,7 +67,7 @@ def entity_tests(triples: DataFrame) -> DataFrame:
             F.some(graph.says_human()).alias("human"),
             F.some(p == V.COUNTRY).alias("citizen"),
             F.some(p == V.OCCUPATION).alias("artistic"),
-            combinations(F.count_if(p == code).cast("double") for code in multiplied).alias("facts"),
+            combinations(counts).alias("facts"),
         )
     )
 
@@ -75,7 +79,7 @@ def eligible_links(triples: DataFrame, ids: DataFrame | None = None) -> DataFram
 
 
 def field_values(triples: DataFrame, links: DataFrame) -> DataFrame:
-    """``(s, field, value)`` for the linked entities, before they are multiplied out. Rows repeat."""
+    """``(s, field, value)`` of the linked entities, with repeats, not yet multiplied out."""
     p = F.col("p")
     entities = links.select("s").distinct()
     statements = skew_join(triples.where(_describes()), entities, "s", "left_semi")
@@ -122,6 +126,8 @@ def artist_facts(
     sprawls = F.col("facts") > facts_per_task
     facts = _combine_in_place(field_values(triples, links.where(~sprawls)))
     if not links.where(sprawls).isEmpty():
-        facts = facts.unionByName(_combine_across_tasks(field_values(triples, links.where(sprawls))))
+        facts = facts.unionByName(
+            _combine_across_tasks(field_values(triples, links.where(sprawls)))
+        )
     age = age_in_years(F.col("birth"), F.col("death"), current_year)
     return facts.withColumns({"human": F.col("s"), "age": age}).select(*FACT_COLUMNS)

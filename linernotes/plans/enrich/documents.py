@@ -17,7 +17,7 @@ BYTES_PER_PART = 8 * 1024 * 1024
 
 
 def bindings_documents(facts: DataFrame, key: str) -> DataFrame:
-    """One bindings document ``doc`` of distinct facts per key, with its bindings and terms counted."""
+    """One document ``doc`` of distinct facts per key, with its bindings and terms counted."""
     terms = sum(F.col(name).isNotNull().cast("int") for name in FACT_COLUMNS)
     encoded = F.sort_array(F.collect_list(bindings.encode_binding()))
     return (

@@ -63,7 +63,8 @@ ARTIST_FACTS = f"WITH RECURSIVE {FACTS_CTE} SELECT * FROM facts"
 
 ENRICH_ID_FILES = f"""
 WITH RECURSIVE {FACTS_CTE}, {LOOKUPS_CTE}
-SELECT DISTINCT file_id, batch_no::BIGINT AS batch_no, {FACT_LIST} FROM asked JOIN facts USING (id)"""
+SELECT DISTINCT file_id, batch_no::BIGINT AS batch_no, {FACT_LIST}
+FROM asked JOIN facts USING (id)"""
 
 GRAPH_REQUEST_BATCHES = f"""
 WITH {LOOKUPS_CTE}
@@ -82,7 +83,8 @@ bound AS (
     SELECT doc_id, run_id, generate_subscripts(bindings, 1) AS pos, unnest(bindings) AS b FROM lists
     WHERE len(list_filter(bindings, lambda x: json_type(x) IS DISTINCT FROM 'OBJECT')) = 0)
 SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY doc_id, pos) - 1 AS seq, doc_id,
-       b ->> '$.human.value' AS human, b ->> '$.id.value' AS id, b ->> '$.knownAs.value' AS known_as,
+       b ->> '$.human.value' AS human, b ->> '$.id.value' AS id,
+       b ->> '$.knownAs.value' AS known_as,
        try_cast(regexp_extract(b ->> '$.age.value', '^-?[0-9]{1,18}$') AS BIGINT) AS age,
        b ->> '$.gender.value' AS gender, b ->> '$.genre.value' AS genre,
        b ->> '$.instrument.value' AS instrument, b ->> '$.pseudonym.value' AS pseudonym,

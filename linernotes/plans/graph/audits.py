@@ -69,7 +69,7 @@ def unlabelled_terms(triples: DataFrame) -> DataFrame:
 
 
 def life_date_problems(triples: DataFrame, current_year: int) -> DataFrame:
-    """``(human, problem)`` where dates make a linked human's age missing, ambiguous or impossible."""
+    """``(human, problem)`` for linked humans whose age is missing, ambiguous or impossible."""
     birth, death = _of(V.BIRTH), _of(V.DEATH)
     birth_year, death_year = year_of_datetime(birth), year_of_datetime(death)
     # The extreme years give the extreme ages, so births and deaths need not be paired.

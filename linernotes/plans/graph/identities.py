@@ -57,7 +57,9 @@ def entity_names(triples: DataFrame) -> DataFrame:
 def links_by_name(catalog: DataFrame, triples: DataFrame) -> DataFrame:
     """Propose unlinked entities for unlinked artists whose names are equal or one edit apart."""
     links = graph.values_join(triples)
-    unlinked = latest_records(catalog, "name").join(links.select("id").distinct(), "id", "left_anti")
+    unlinked = latest_records(catalog, "name").join(
+        links.select("id").distinct(), "id", "left_anti"
+    )
     artists = normalised(unlinked.select("id", "name"))
     typed = graph.exists_semi_join(entity_names(triples).drop("p"), triples, V.INSTANCE_OF)
     entities = normalised(skew_join(typed, links.select("s").distinct(), "s", "left_anti"))

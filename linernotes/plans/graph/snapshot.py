@@ -20,14 +20,11 @@ def predicate_profile(dump: DataFrame, statements: DataFrame) -> DataFrame:
             F.max("count").alias("max_per_subject"),
         )
     )
-    return (
-        dump.groupBy("p")
-        .agg(F.count("*").alias("input_rows"))
-        .join(by_subject, "p")
-        .join(statements.groupBy("p").agg(F.count_distinct("o").alias("objects")), "p")
-        .select(
-            "p", "input_rows", "statements", "subjects", "objects", "multi_valued", "max_per_subject"
-        )
+    rows = dump.groupBy("p").agg(F.count("*").alias("input_rows"))
+    objects = statements.groupBy("p").agg(F.count_distinct("o").alias("objects"))
+    profile = rows.join(by_subject, "p").join(objects, "p")
+    return profile.select(
+        "p", "input_rows", "statements", "subjects", "objects", "multi_valued", "max_per_subject"
     )
 
 

@@ -9,7 +9,7 @@ from linernotes.functions.json_values import json_encode
 from linernotes.operators.groups import last_record_per_key
 from linernotes.operators.skew import skew_join
 from linernotes.schemas import ARTIST_RECORD, TABLES
-from linernotes.sources.commits import AppendTable, UpsertTable, new_label
+from linernotes.sources.commits import HistoryTable, UpsertTable, new_label
 
 _REPLY = TABLES["artist_catalog"]
 
@@ -44,8 +44,7 @@ def record_messages(records: DataFrame) -> DataFrame:
 
 def decode_records(messages: DataFrame) -> DataFrame:
     """Add the fields of the record that ``record_messages`` put in ``msg_value``."""
-    decoded = messages.withColumn("_record", F.from_json("msg_value", ARTIST_RECORD))
-    return decoded.select(*messages.columns, "_record.*")
+    return messages.select("*", F.inline(F.array(F.from_json("msg_value", ARTIST_RECORD))))
 
 
 class CatalogTable:
@@ -56,7 +55,7 @@ class CatalogTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._accepted = AppendTable(spark, f"{folder}/accepted", _REPLY)
+        self._accepted = HistoryTable(spark, f"{folder}/accepted", _REPLY)
         schema = StructType(list(_REPLY)).add("replies", "long")
         self._records = UpsertTable(spark, f"{folder}/records", schema, ["id"])
 

@@ -1,16 +1,22 @@
 """Expanding requests ``(request_id, body)``, whose bodies list playlist URIs between commas.
 
-A playlist that is named twice is expanded twice. Windows here run over the tokens of one request
-file, never over its far more numerous appearances.
+Every credit of a named playlist is an appearance. A playlist that is named twice is expanded twice,
+and requests never affect each other.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.functions.arrays import ordered_list
 from linernotes.functions.numbers import floor_div
 from linernotes.functions.text import is_playlist_uri, quoted, split_trim_list
-from linernotes.operators.ordering import SERIALS_PER_CHUNK, Ordering, fixed_size_batches
+from linernotes.operators.ordering import (
+    SERIALS_PER_CHUNK,
+    Ordering,
+    fixed_size_batches,
+    sum_before,
+    with_running,
+)
 from linernotes.operators.records import skip_empty_payloads
 from linernotes.operators.skew import fan_out, skew_join
 from linernotes.plans.harvest.playlists import credited_ids
@@ -26,6 +32,10 @@ def request_tokens(requests: DataFrame) -> DataFrame:
     return skip_empty_payloads(requests, "body").select("request_id", tokens)
 
 
+def _token_run() -> Column:
+    return floor_div(F.col("pos"), TOKENS_PER_TASK)
+
+
 def playlist_lookup(requests: DataFrame, playlists: DataFrame) -> DataFrame:
     """``(request_id, pos, playlist_id, ids)`` for each token that names a playlist.
 
@@ -34,21 +44,15 @@ def playlist_lookup(requests: DataFrame, playlists: DataFrame) -> DataFrame:
     tokens = request_tokens(requests).withColumnRenamed("token", "playlist_id")
     ids = F.coalesce(credited_ids(), F.array()).alias("ids")
     named = skew_join(tokens, playlists.select("playlist_id", ids), "playlist_id")
-    spread = fan_out(named, "request_id", floor_div(F.col("pos"), TOKENS_PER_TASK))
+    spread = fan_out(named, "request_id", _token_run())
     return spread.select("request_id", "pos", "playlist_id", "ids")
 
 
-def _with_first_seq(named: DataFrame) -> DataFrame:
-    """Add the number of the request's appearances before each playlist."""
-    so_far = F.sum("credits").over(Window.partitionBy("request_id").orderBy("pos"))
-    sizes = named.select("request_id", "pos", F.size("ids").alias("credits"))
-    places = sizes.select("request_id", "pos", (so_far - F.col("credits")).alias("first_seq"))
-    return named.join(places, ["request_id", "pos"], "left")
-
-
 def appearances(named: DataFrame) -> DataFrame:
     """``(request_id, seq, playlist_id, id)``: the credits of the named playlists, end to end."""
-    credits = _with_first_seq(named).select("*", F.posexplode("ids").alias("credit_no", "id"))
+    in_request_order = Ordering(["request_id"], ["pos"], _token_run())
+    placed = with_running(named, in_request_order, first_seq=sum_before(F.size("ids")))
+    credits = placed.select("*", F.posexplode("ids").alias("credit_no", "id"))
     seq = F.col("first_seq") + F.col("credit_no")
     return credits.select("request_id", seq.alias("seq"), "playlist_id", "id")
 

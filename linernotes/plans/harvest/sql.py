@@ -27,7 +27,8 @@ tokens AS (
 APPEARANCES_CTE = f"""{CREDITS_CTE}, {RECORDS_CTE}, {TOKENS_CTE},
 appeared AS (
     SELECT request_id,
-           row_number() OVER (PARTITION BY request_id ORDER BY pos, item_pos, artist_pos) - 1 AS seq,
+           row_number() OVER (
+               PARTITION BY request_id ORDER BY pos, item_pos, artist_pos) - 1 AS seq,
            playlist_id, id
     FROM tokens JOIN credits ON token = playlist_id)"""
 

@@ -39,7 +39,9 @@ def _neighbours(playlists: DataFrame, artists: DataFrame) -> DataFrame:
 
 
 def _unit_sums(rows: DataFrame, artist: str, terms: list[Column]) -> DataFrame:
-    sums = rows.groupBy(F.col(artist).alias("id")).agg(F.array(*map(stable_sum, terms)).alias("sum"))
+    sums = rows.groupBy(F.col(artist).alias("id")).agg(
+        F.array(*map(stable_sum, terms)).alias("sum")
+    )
     length = F.sqrt(F.aggregate("sum", F.lit(0.0), lambda total, x: total + x * x))
     measured = sums.withColumn("length", F.explode(F.array(F.greatest(length, F.lit(1e-12)))))
     return measured.select("id", F.transform("sum", lambda x: x / F.col("length")).alias("vector"))
@@ -48,7 +50,8 @@ def _unit_sums(rows: DataFrame, artist: str, terms: list[Column]) -> DataFrame:
 def _starting_vectors(artists: DataFrame, triples: DataFrame) -> DataFrame:
     statements = triples.where(F.col("p").isin(*_FACT_PREDICATES))
     coded = statements.select("s", F.xxhash64("p", "o").alias("code")).distinct()
-    facts = skew_join(coded, graph.values_join(triples, artists), "s").select("id", "code").distinct()
+    links = graph.values_join(triples, artists)
+    facts = skew_join(coded, links, "s").select("id", "code").distinct()
     # A fact that many artists have says little about any of them.
     rarity = facts.groupBy("code").agg((1 / F.log2(F.count("*") + 1)).alias("weight"))
     own = artists.select("id", F.xxhash64("id").alias("code"), F.lit(1.0).alias("weight"))
@@ -58,7 +61,7 @@ def _starting_vectors(artists: DataFrame, triples: DataFrame) -> DataFrame:
 
 
 def artist_vectors(playlists: DataFrame, triples: DataFrame) -> DataFrame:
-    """``(id, embedding)`` for each credited artist. Vectors have length 1; compare them by product."""
+    """``(id, embedding)`` for each credited artist. Vectors have length 1."""
     artists = materialise(credit_counts(playlists))
     neighbours = materialise(fan_out(_neighbours(playlists, artists), "dst", "src"))
     vectors = _starting_vectors(artists, triples)

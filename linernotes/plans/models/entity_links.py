@@ -46,7 +46,9 @@ def _entity_groups(triples: DataFrame, names: DataFrame, links: DataFrame) -> Da
     named = names.groupBy("s", "name").agg(F.some(p == V.LABEL).alias("is_label"))
     entities = skew_join(named, traits.join(owners, "s", "full"), "s", "left").fillna(False)
     genres = graph.label_objects(graph.triple_pattern(triples, V.GENRE), triples)
-    by_genre = skew_join(entities, genres.select("s", F.col("label").alias("genre")).distinct(), "s")
+    by_genre = skew_join(
+        entities, genres.select("s", F.col("label").alias("genre")).distinct(), "s"
+    )
     return (
         entities.unionByName(by_genre, allowMissingColumns=True)
         .groupBy("name", "genre", *_ENTITY_CLUES, F.col("first_id").isNotNull().alias("is_linked"))
@@ -70,7 +72,9 @@ def _candidates(artists: DataFrame, triples: DataFrame, links: DataFrame) -> Dat
     key = F.struct("name", "genre").alias("key")
     groups = _entity_groups(triples, names, links).select("*", key)
     # A link to the artist itself is left out of the clues, or training would just look it up.
-    taken = F.col("is_linked") & ((F.col("first_id") != F.col("id")) | (F.col("last_id") != F.col("id")))
+    taken = F.col("is_linked") & (
+        (F.col("first_id") != F.col("id")) | (F.col("last_id") != F.col("id"))
+    )
     return (
         skew_join(probes.select("id", "distance", key), groups, "key")
         .groupBy("id", "s")
@@ -98,7 +102,9 @@ def _learned_confidence(candidates: DataFrame, links: DataFrame) -> Column:
     clues = [F.col(clue).cast("double") for clue in _CLUES]
     regression = LogisticRegression(weightCol="count", regParam=_RIDGE_PENALTY)
     model = regression.fit(examples.withColumn("features", array_to_vector(F.array(*clues))))
-    margin = sum((clue * float(w) for clue, w in zip(clues, model.coefficients)), F.lit(model.intercept))
+    margin = sum(
+        (clue * float(w) for clue, w in zip(clues, model.coefficients)), F.lit(model.intercept)
+    )
     return F.round(1 / (1 + F.exp(-margin)), _DECIMALS)
 
 
@@ -111,7 +117,9 @@ def learn_links(catalog: DataFrame, triples: DataFrame) -> DataFrame:
     visible, hidden = links.where(~is_held_out()), links.where(is_held_out())
     artists = latest_records(catalog, "name", "genres").drop("reply_id")
     candidates = materialise(_candidates(artists, triples, visible))
-    scored = candidates.select("id", "s", _learned_confidence(candidates, visible).alias("confidence"))
+    scored = candidates.select(
+        "id", "s", _learned_confidence(candidates, visible).alias("confidence")
+    )
     chosen = best_per_group(
         scored.where(F.col("confidence") >= LEAST_CONFIDENCE), ["id"], [F.desc("confidence"), "s"]
     )

@@ -45,7 +45,9 @@ def predict_genres(playlists: DataFrame, catalog: DataFrame, facts: DataFrame) -
 
     An artist that gets no vote is given the most common genre, with confidence 0.
     """
-    labels = distinct_values(facts, "genre").groupBy("id").agg(F.collect_list("genre").alias("genres"))
+    labels = distinct_values(facts, "genre").groupBy("id").agg(
+        F.collect_list("genre").alias("genres")
+    )
     training = labels.where(~is_held_out())
     contexts = materialise(_contexts(playlists, catalog))
     weight = F.when(F.col("is_tag"), TAG_WEIGHT).otherwise(1)

@@ -48,7 +48,8 @@ def predict_popularity(catalog: DataFrame, playlists: DataFrame) -> DataFrame:
         return artists.select("id", "popularity", F.lit((LOWEST + HIGHEST) / 2).alias("predicted"))
     hasher = HashingTF(inputCol="genres", outputCol="genre_counts", numFeatures=_GENRE_FEATURES)
     inputs = ["following", "presence", "uncounted", "presence_alone", "genre_counts"]
-    rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(hasher.transform(artists))
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    rows = assembler.transform(hasher.transform(artists))
     regression = LinearRegression(labelCol="popularity", solver="normal", regParam=_RIDGE_PENALTY)
     predictions = regression.fit(rows.where(trains)).transform(rows.where(~trains))
     bounded = F.least(F.greatest("prediction", F.lit(LOWEST)), F.lit(HIGHEST))

@@ -12,7 +12,8 @@ from linernotes.sources.scratch import materialise, materialise_counted
 
 # Genres are hashed for training, so that the centres have a fixed size. Distances use the genres.
 _GENRE_FEATURES = 2**12
-_PLAYLISTS_PER_TASK = 20_000
+_PLAYLISTS_PER_TASK = 100_000
+_FEWEST_TASKS = 8
 _ITERATIONS = 10
 _SEED = 1
 
@@ -23,7 +24,7 @@ def _assign(tagged: DataFrame, styles: int) -> DataFrame:
     if not count:
         return tagged.withColumn("cluster", F.lit(0))
     # K-means samples its seeds by partition. This layout depends on the rows alone, not on files.
-    laid_out = tagged.repartition(count // _PLAYLISTS_PER_TASK + 1, "playlist_id")
+    laid_out = tagged.repartition(max(count // _PLAYLISTS_PER_TASK, _FEWEST_TASKS), "playlist_id")
     hasher = HashingTF(inputCol="genres", outputCol="counts", numFeatures=_GENRE_FEATURES)
     counted = hasher.transform(laid_out.sortWithinPartitions("playlist_id"))
     vectors = Normalizer(inputCol="counts", outputCol="features").transform(counted)

@@ -14,13 +14,11 @@ from linernotes.sources.scratch import materialise
 
 
 def _line_ups(playlists: DataFrame) -> DataFrame:
-    """``(playlist_id, line_up)`` per item with several artists; the line-up is distinct and sorted."""
+    """The ``line_up`` of each item with several credits: its distinct artists, sorted."""
     shared = F.filter("items.track.artists", lambda artists: F.size(artists) > 1)
     line_up = F.sort_array(F.array_distinct(F.array_compact(F.col("artists.id"))))
-    return (
-        playlists.select("playlist_id", F.explode(shared).alias("artists"))
-        .select("playlist_id", line_up.alias("line_up"))
-    )
+    items = playlists.select("playlist_id", F.explode(shared).alias("artists"))
+    return items.select("playlist_id", line_up.alias("line_up"))
 
 
 def collaborating_pairs(playlists: DataFrame) -> DataFrame:
@@ -29,7 +27,9 @@ def collaborating_pairs(playlists: DataFrame) -> DataFrame:
     return (
         ordered_pairs(line_ups, "line_up")
         .groupBy(F.col("a").alias("id_a"), F.col("b").alias("id_b"))
-        .agg(F.sum("count").alias("shared_items"), F.count_distinct("playlist_id").alias("playlists"))
+        .agg(
+            F.sum("count").alias("shared_items"), F.count_distinct("playlist_id").alias("playlists")
+        )
     )
 
 
@@ -80,7 +80,9 @@ def separation(playlists: DataFrame) -> DataFrame:
     credited = materialise(credit_counts(playlists))
     source = credited.orderBy(F.desc("credits"), "id").limit(1).select(F.col("id").alias("node"))
     distances = fewest_hops(edges, source)
-    one_further = distances.select(F.col("node").alias("src"), (F.col("hops") + 1).alias("distance"))
+    one_further = distances.select(
+        F.col("node").alias("src"), (F.col("hops") + 1).alias("distance")
+    )
     steps = (
         skew_join(edges, one_further, "src")
         .groupBy(F.col("dst").alias("id"), "distance")

@@ -7,13 +7,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.functions.arrays import names_where
 from linernotes.functions.dates import micros
+from linernotes.functions.numbers import floor_div
 from linernotes.functions.text import is_filled
 from linernotes.operators.asof import asof_join
-from linernotes.operators.messages import id_appearances
-from linernotes.operators.ordering import Ordering, max_before, serial_chunk, with_running
-from linernotes.plans.harvest.catalog import follower_total
+from linernotes.operators.messages import distinct_messages, id_appearances
+from linernotes.operators.ordering import (
+    Ordering,
+    max_before,
+    rows_before,
+    serial_chunk,
+    with_running,
+)
+from linernotes.plans.harvest.catalog import follower_total, latest_records
+from linernotes.plans.view.current import current_records
 from linernotes.schemas import MESSAGE_KEY
+from linernotes.vocabulary import GRAPH_BATCH_SIZE
 
 
 def delivery_audit(
@@ -61,3 +71,43 @@ def appearances_with_records(id_messages: DataFrame, landed_artists: DataFrame)
     return asof_join(id_appearances(id_messages), records, "id", "sent_at").select(
         *MESSAGE_KEY, "id", "match.line_id", "match.popularity", "match.followers"
     )
+
+
+def window_waits(id_messages: DataFrame, size: int = GRAPH_BATCH_SIZE) -> DataFrame:
+    """Per partition, how long the full windows took to fill and how many ids are still waiting.
+
+    A window's time runs from its earliest message to its latest.
+    """
+    placed = with_running(
+        distinct_messages(id_messages, F.unix_micros("sent_at").alias("sent")),
+        Ordering(["partition_id"], ["msg_offset"], serial_chunk("msg_offset")),
+        position=rows_before(),
+    )
+    seconds = (F.max("sent") - F.min("sent")) / micros(timedelta(seconds=1))
+    windows = placed.groupBy("partition_id", floor_div(F.col("position"), size)).agg(
+        F.when(F.count("*") == size, seconds).alias("seconds"),
+        (F.count("*") % size).alias("waiting"),
+    )
+    return windows.groupBy("partition_id").agg(
+        F.count("seconds").alias("full_windows"),
+        F.avg("seconds").alias("mean_fill_seconds"),
+        F.max("seconds").alias("max_fill_seconds"),
+        F.sum("waiting").alias("waiting_ids"),
+    )
+
+
+def stale_records(catalog: DataFrame, landed_artists: DataFrame) -> DataFrame:
+    """The catalogued artists whose last landed record is 'missing' or 'outdated', and in what."""
+    fields = ("followers", "genres", "name", "popularity")
+    values = F.struct(follower_total(), *fields[1:])
+    latest = latest_records(catalog, values.alias("latest"))
+    landed = current_records(landed_artists, values.alias("landed"))
+    differing = names_where(
+        {name: ~F.col("latest")[name].eqNullSafe(F.col("landed")[name]) for name in fields}
+    )
+    status = F.when(F.col("landed").isNull(), "missing").otherwise("outdated")
+    return (
+        latest.join(landed, "id", "left")
+        .where(~F.col("latest").eqNullSafe(F.col("landed")))
+        .select("id", "reply_id", status.alias("status"), differing.alias("differing"))
+    )

@@ -59,11 +59,15 @@ def json_schema(messages: DataFrame) -> DataFrame:
 
     Messages are first reduced to their few distinct shapes, and only those are taken apart.
     """
-    parsed = with_json_object(distinct_messages(messages, "sent_at", "msg_value"), "msg_value", "doc")
+    parsed = with_json_object(
+        distinct_messages(messages, "sent_at", "msg_value"), "msg_value", "doc"
+    )
     shapes = (
         parsed.where(F.col("doc").isNotNull())
         .groupBy(_shape(F.col("msg_value")).alias("text"))
-        .agg(F.count("*").alias("n"), F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
+        .agg(
+            F.count("*").alias("n"), F.min("sent_at").alias("first"), F.max("sent_at").alias("last")
+        )
     )
     pending = shapes.select(
         F.struct(F.sha2("text", 256).alias("digest"), "n", "first", "last").alias("shape"),

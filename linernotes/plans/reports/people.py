@@ -29,7 +29,9 @@ def demographics_cube(facts: DataFrame, landed_artists: DataFrame) -> DataFrame:
         "decade": decade_of_datetime(F.col("birth")),
     }
     cells = facts.select(
-        "id", *[F.coalesce(value, F.lit("unknown")).alias(name) for name, value in dimensions.items()]
+        "id", *[
+            F.coalesce(value, F.lit("unknown")).alias(name) for name, value in dimensions.items()
+        ]
     ).distinct()
     # Null stands for a dimension that is summed over. Each id then counts once in each group.
     for name in dimensions:

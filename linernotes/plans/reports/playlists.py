@@ -13,7 +13,7 @@ from linernotes.plans.view.landings import distinct_values
 
 
 def artist_profiles(playlists: DataFrame, catalog: DataFrame, facts: DataFrame) -> DataFrame:
-    """How popular, how old and how well described each playlist's artists are, each weighing one."""
+    """How popular, how old and how well described each playlist's distinct artists are."""
     is_female = (null_if_empty(F.col("gender")) == "female").cast("int")
     people = facts.groupBy("id").agg(
         F.lit(True).alias("described"),

@@ -72,3 +72,13 @@ def appearances_with_record_asof(spark: SparkSession, data_dir: str) -> DataFram
 def infer_artist_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths and types that occur in the artist topic's JSON."""
     return drift.json_schema(table(spark, data_dir, "artist_messages"))
+
+
+def id_window_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long ids wait for their window to fill, which tells what timeout is worth setting."""
+    return deliveries.window_waits(table(spark, data_dir, "id_messages"))
+
+
+def stale_artist_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artists whose landed record is not the catalogue's latest, and should be sent again."""
+    return deliveries.stale_records(*tables(spark, data_dir, "artist_catalog", "landed_artists"))

@@ -166,3 +166,27 @@ SELECT path,
        count(DISTINCT (partition_id, msg_offset)) AS messages,
        min(sent_at) AS first_seen, max(sent_at) AS last_seen
 FROM nodes WHERE path IS NOT NULL GROUP BY ALL"""
+
+ID_WINDOW_WAITS = """
+WITH placed AS (
+    SELECT *, row_number() OVER (PARTITION BY partition_id ORDER BY msg_offset) - 1 AS place
+    FROM (SELECT DISTINCT * FROM id_messages)),
+windows AS (
+    SELECT partition_id, count(*) AS size, epoch_us(max(sent_at) - min(sent_at)) / 1e6 AS took
+    FROM placed GROUP BY partition_id, place // 60)
+SELECT partition_id, count(*) FILTER (size = 60) AS full_windows,
+       avg(took) FILTER (size = 60) AS mean_fill_seconds,
+       max(took) FILTER (size = 60) AS max_fill_seconds,
+       coalesce(max(size) FILTER (size < 60), 0) AS waiting_ids
+FROM windows GROUP BY partition_id"""
+
+STALE_ARTIST_RECORDS = f"""
+WITH {RECORDS_CTE}, {CURRENT_RECORDS_CTE}
+SELECT r.id, reply_id, if(c.id IS NULL, 'missing', 'outdated') AS status,
+       list_sort(list_distinct([
+           if(r.followers.total IS DISTINCT FROM c.followers.total, 'followers', NULL),
+           if(r.genres IS DISTINCT FROM c.genres, 'genres', NULL),
+           if(r.name IS DISTINCT FROM c.name, 'name', NULL),
+           if(r.popularity IS DISTINCT FROM c.popularity, 'popularity', NULL)])) AS differing
+FROM records r LEFT JOIN current_records c ON c.id = r.id
+WHERE c.id IS NULL OR len(differing) > 0"""

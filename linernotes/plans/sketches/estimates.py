@@ -49,13 +49,11 @@ def heavy_ids(id_messages: DataFrame, share: float = 0.002, error: float = 0.000
     """
     counters = math.ceil(_COUNTER_ERROR / error)
     reported = math.ceil(1 / (share - 2 * error))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("id"), F.lit(counters))
     groups = (
         _ids(id_messages)
         .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("id"), F.lit(counters)).alias("sketch"),
-            F.count("*").alias("total"),
-        )
+        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
     )
     # Grouping by a constant gives no row for no input, where Spark could not merge the sketches.
     merged = groups.groupBy(F.lit("all")).agg(

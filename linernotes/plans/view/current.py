@@ -6,18 +6,10 @@ from pyspark.sql import functions as F
 from linernotes.functions.arrays import sorted_set
 from linernotes.functions.text import null_if_empty
 from linernotes.operators.groups import best_per_group, last_record_per_key
-from linernotes.operators.ordering import (
-    Ordering,
-    max_before,
-    min_after,
-    rows_before,
-    time_chunk,
-    with_running,
-)
+from linernotes.operators.ordering import Ordering, max_before, min_after, rows_before, with_running
 from linernotes.operators.skew import skew_join
 from linernotes.plans.harvest.catalog import follower_total
 from linernotes.plans.view.build import PROFILE_COLUMNS, VERSION_COLUMNS, view_record
-from linernotes.sources.scratch import materialise
 
 # Among the profiles that an artist has at once, the first in this order is the one shown.
 _PROFILE_PRECEDENCE = ("human", "known_as", "birth", "death", "gender", "birthplace", "age")
@@ -62,7 +54,7 @@ def version_history(landed_artists: DataFrame) -> DataFrame:
     lines = landed_artists.where(F.col("id").isNotNull()).select(
         "id", F.col("landed_at").alias("valid_from"), "line_id", values
     )
-    timeline = Ordering(["id"], ["valid_from"], time_chunk("valid_from"))
+    timeline = Ordering(["id"], ["valid_from"])
     moments = with_running(
         last_record_per_key(lines, ["id", "valid_from"], ["line_id"]).drop("line_id"),
         timeline,
@@ -70,7 +62,7 @@ def version_history(landed_artists: DataFrame) -> DataFrame:
     )
     starts = moments.where(~F.col("previous.values").eqNullSafe(F.col("values"))).drop("previous")
     periods = with_running(
-        materialise(starts),
+        starts,
         timeline,
         earlier=rows_before(),
         valid_to=min_after(F.col("valid_from")),

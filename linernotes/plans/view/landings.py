@@ -36,7 +36,7 @@ def pseudonym_lists(facts: DataFrame, separator: str = " | ") -> DataFrame:
 
 
 def _variety(rows: DataFrame, columns: Sequence[str], count: str) -> DataFrame:
-    """Per id, the count of distinct rows over the columns, and for each column whether it varies."""
+    """Per id, the count of distinct rows over the columns, and whether each column varies."""
     # Inside a struct, null is a value that can be the minimum.
     varies = [(F.min(F.struct(name)) != F.max(F.struct(name))).alias(name) for name in columns]
     distinct = rows.where(F.col("id").isNotNull()).select("id", *columns).distinct()

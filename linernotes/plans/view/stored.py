@@ -7,7 +7,8 @@ from pyspark.sql.types import StructField, StructType
 from linernotes.operators.skew import skew_join
 from linernotes.plans.view.build import PROFILE_COLUMNS, VERSION_COLUMNS, artist_view
 from linernotes.schemas import ARTIST_RECORD, FACT
-from linernotes.sources.commits import AppendTable, UpsertTable, new_label
+from linernotes.sources.commits import HistoryTable, UpsertTable, new_label
+from linernotes.sources.scratch import cached
 
 _VERSION = StructType([ARTIST_RECORD[name] for name in VERSION_COLUMNS])
 _FACT = StructType([FACT[name] for name in (*PROFILE_COLUMNS, "genre", "instrument")])
@@ -37,7 +38,7 @@ class StoredView:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._ingredients = AppendTable(spark, f"{folder}/ingredients", _INGREDIENT)
+        self._ingredients = HistoryTable(spark, f"{folder}/ingredients", _INGREDIENT)
         schema = _view_of(self._ingredients.read([])).schema
         self._view = UpsertTable(spark, f"{folder}/view", schema, ["id"])
 
@@ -46,8 +47,11 @@ class StoredView:
         load = artists.select("id", F.struct(*_VERSION.names).alias("version")).unionByName(
             facts.select("id", F.struct(*_FACT.names).alias("fact")), allowMissingColumns=True
         )
-        unseen = _filter_by(load.distinct(), self._ingredients.read(), "left_anti")
-        self._ingredients.append(unseen, label or new_label())
+        with cached(load.distinct()) as distinct:
+            known = _filter_by(
+                self._ingredients.read(), distinct.select("id").distinct(), "left_semi"
+            )
+            self._ingredients.append(_filter_by(distinct, known, "left_anti"), label or new_label())
         accepted = self._ingredients.labels()
         pending = accepted[len(self._view.labels()) :]
         for commit in pending:
@@ -74,7 +78,9 @@ class StoredView:
 
 def view_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare two views as bags of rows, and count per id the rows that were removed and added."""
-    sides = before.withColumn("_new", F.lit(False)).unionByName(after.withColumn("_new", F.lit(True)))
+    sides = before.withColumn("_new", F.lit(False)).unionByName(
+        after.withColumn("_new", F.lit(True))
+    )
     copies = sides.groupBy(*after.columns).agg(
         F.count_if(~F.col("_new")).alias("_before"), F.count_if("_new").alias("_after")
     )

@@ -60,7 +60,7 @@ MESSAGE = _struct(
 )
 MESSAGE_KEY = ("partition_id", "msg_offset")
 
-# The member of a landed JSON line that names the message it came from. It is not part of the record.
+# The member of a landed JSON line that names its message. It is not part of the record.
 ORIGIN = "_origin"
 
 TABLES = {

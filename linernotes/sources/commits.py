@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from linernotes.operators.skew import skew_join
 from linernotes.sources import filesystem
 
+COMMITS_PER_BUNDLE = 32
+
 _COMMIT = "_commit"
 
 
@@ -37,33 +39,71 @@ class AppendTable:
         self.schema = _as_struct(schema)
         self.file_format = file_format
 
-    def _folders(self) -> dict[str, str]:
+    def _numbers(self) -> dict[str, int]:
         names = (name.partition("-") for name in filesystem.list_names(self.spark, self.path))
-        return {
-            label: f"{self.path}/{number}-{label}" for number, _, label in names if number.isdigit()
-        }
+        return {label: int(number) for number, _, label in names if number.isdigit()}
 
     def labels(self, before: str | None = None) -> list[str]:
         """The labels in the order of their commits, up to ``before`` if that is committed."""
-        labels = list(self._folders())
+        labels = list(self._numbers())
         return labels[: labels.index(before)] if before in labels else labels
 
+    def next_number(self) -> int:
+        """The number that the next commit gets. It keeps rising when old commits are removed."""
+        return max(self._numbers().values(), default=-1) + 1
+
     def append(self, rows: DataFrame, label: str) -> None:
         """Add all the rows or none. Nothing happens if the label is committed already."""
-        labels = self.labels()
-        if label in labels:
-            return
-        pending = f"{self.path}/_pending-{new_label()}"
-        rows.write.format(self.file_format).save(pending)
-        filesystem.rename(self.spark, pending, f"{self.path}/{len(labels):09d}-{label}")
+        if label not in self.labels():
+            self._write(rows, f"{self.next_number():09d}-{label}")
 
     def read(self, labels: Sequence[str] | None = None) -> DataFrame:
         """The rows of the labelled commits, or of all."""
-        folders = self._folders()
-        paths = [folders[label] for label in (folders if labels is None else labels)]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).where(F.lit(False))
-        return self.spark.read.schema(self.schema).format(self.file_format).load(paths)
+        numbers = self._numbers()
+        chosen = numbers if labels is None else labels
+        folders = self._cover({numbers[label]: f"{numbers[label]:09d}-{label}" for label in chosen})
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).format(self.file_format)
+        return reader.load([f"{self.path}/{folder}" for folder in folders])
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        pending = f"{self.path}/_pending-{new_label()}"
+        rows.write.format(self.file_format).save(pending)
+        filesystem.rename(self.spark, pending, f"{self.path}/{folder}")
+
+    def _cover(self, commits: dict[int, str]) -> list[str]:
+        """The folders to read for the commits, which are given by number and folder."""
+        return list(commits.values())
+
+
+class HistoryTable(AppendTable):
+    """An append table that is read again at every commit, and must not crumble into small files.
+
+    Runs of 32, 1,024, ... commits are also written as one bundle, which reads use in their place.
+    """
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        if label in self.labels():
+            return
+        super().append(rows, label)
+        end, span = self.next_number(), COMMITS_PER_BUNDLE
+        while end % span == 0:
+            bundle = self.read(self.labels()[-span:]).hint("rebalance")
+            self._write(bundle, f"bundle-{end - span}-{end}")
+            span *= COMMITS_PER_BUNDLE
+
+    def _cover(self, commits: dict[int, str]) -> list[str]:
+        bundles = {
+            name: range(*map(int, name.split("-")[1:]))
+            for name in filesystem.list_names(self.spark, self.path)
+            if name.startswith("bundle-")
+        }
+        folders = dict(commits)
+        for name, numbers in sorted(bundles.items(), key=lambda bundle: len(bundle[1])):
+            if all(number in commits for number in numbers):
+                folders |= dict.fromkeys(numbers, name)
+        return sorted(set(folders.values()))
 
 
 class UpsertTable:
@@ -77,16 +117,16 @@ class UpsertTable:
     ) -> None:
         self.schema = _as_struct(schema)
         self.keys = list(keys)
-        self._commits = AppendTable(spark, path, StructType(list(self.schema)).add(_COMMIT, "long"))
+        self._log = HistoryTable(spark, path, StructType(list(self.schema)).add(_COMMIT, "long"))
 
     def labels(self, before: str | None = None) -> list[str]:
         """The labels in the order of their commits, up to ``before`` if that is committed."""
-        return self._commits.labels(before)
+        return self._log.labels(before)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Replace the rows of these keys. Nothing happens if the label is committed already."""
-        number = F.lit(len(self.labels())).cast("long")
-        self._commits.append(rows.select(*self.schema.names, number.alias(_COMMIT)), label)
+        number = F.lit(self._log.next_number()).cast("long")
+        self._log.append(rows.select(*self.schema.names, number.alias(_COMMIT)), label)
 
     def read(
         self,
@@ -101,7 +141,7 @@ class UpsertTable:
 
         def rows_of(commits: Sequence[str]) -> DataFrame:
             # Structs are equal when their fields are null alike, so null is a key like any other.
-            return narrow(self._commits.read(commits)).withColumn("_key", F.struct(*self.keys))
+            return narrow(self._log.read(commits)).withColumn("_key", F.struct(*self.keys))
 
         rows = rows_of(labels)
         if len(labels) > 1:

@@ -1,11 +1,15 @@
 """Folder operations on whichever file system Spark is set up to reach."""
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
 def _open(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -22,11 +26,15 @@ def require_absent(spark: SparkSession, location: str) -> None:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is missing."""
+    """The sorted names in a folder, which must hold no commas; none if the folder is missing."""
     filesystem, path = _open(spark, folder)
     if not filesystem.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
+    # The paths are fetched as one text, since every call into the JVM takes its time.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(path))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    names = listing.replace(f"{filesystem.makeQualified(path).toString()}/", "")
+    return sorted(names.split(",")) if names else []
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -41,3 +49,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     filesystem, path = _open(spark, source)
     if not filesystem.rename(path, _open(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this run made."""
+    filesystem, path = _open(spark, folder)
+    filesystem.delete(path, True)

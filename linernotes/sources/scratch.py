@@ -8,29 +8,34 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def _shared_folder(spark: SparkSession) -> str:
-    """This application's own subfolder of the checkpoint folder."""
+    """The folder that the session names. Only a local session may do without one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="linernotes-"))
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="linernotes-"))
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new location in the shared folder."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    """A new location in this application's part of the shared folder."""
+    return f"{_shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
@@ -43,10 +48,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialised within the block when it ends."""
+    made: list[str] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for path in made:
+            filesystem.remove(spark, path)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a stored copy."""
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
+    _made_in_block.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

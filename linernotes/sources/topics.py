@@ -80,7 +80,7 @@ class FolderTopic(Topic):
         order: Sequence[str] = (),
     ) -> None:
         log = AppendTable(self.spark, self.path, MESSAGE)
-        first_offset = len(log.labels()) * _OFFSETS_PER_COMMIT
+        first_offset = log.next_number() * _OFFSETS_PER_COMMIT
         if route:
             messages = messages.repartition(self.partitions, *route).sortWithinPartitions(*order)
         envelope = {

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linernotes.functions.numbers import floor_div
 from linernotes.operators.skew import fan_out
-from linernotes.sources.commits import AppendTable
-from linernotes.sources.scratch import cached
+from linernotes.sources.commits import HistoryTable
+from linernotes.sources.scratch import cached, short_lived_tables
 from linernotes.sources.topics import open_topic
 
 # The interval at which a micro-batch starts as soon as there are messages.
@@ -34,7 +34,8 @@ def start_batches(
 
     def labelled(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{batch_id}")
+        with short_lived_tables(batch.sparkSession):
+            handle(batch, f"{query_id}-{batch_id}")
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (
@@ -86,7 +87,7 @@ class SeenOffsets:
 
     def __init__(self, spark: SparkSession, state: str) -> None:
         schema = "partition_id long, word_no long, word long"
-        self._words = AppendTable(spark, f"{state}/offsets", schema)
+        self._words = HistoryTable(spark, f"{state}/offsets", schema)
 
     def first_deliveries(self, batch: DataFrame, label: str) -> DataFrame:
         """The batch's messages that no earlier batch held, once each, whatever their order."""

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linernotes.functions.dates import micros, period_no
 from linernotes.functions.text import null_if_empty
 from linernotes.operators.skew import skew_join
-from linernotes.sources.commits import AppendTable, UpsertTable
+from linernotes.sources.commits import HistoryTable, UpsertTable
 from linernotes.sources.topics import open_topic
 from linernotes.streaming.batches import AT_ONCE, SeenOffsets, start_batches
 
@@ -58,13 +58,14 @@ class BurstLog:
 
     def __init__(self, spark: SparkSession, state: str) -> None:
         self._seen = SeenOffsets(spark, state)
-        self._pieces = AppendTable(spark, f"{state}/pieces", _PIECE)
+        self._pieces = HistoryTable(spark, f"{state}/pieces", _PIECE)
         self._bursts = UpsertTable(spark, f"{state}/bursts", _BURST, ["partition_id", "started"])
 
     def update(self, messages: DataFrame, label: str) -> None:
         """Take in a batch of id messages, and find the bursts again from its earliest one on."""
         self._pieces.append(_pieces(self._seen.first_deliveries(messages, label)), label)
-        earliest = self._pieces.read([label]).groupBy("partition_id").agg(F.min("first").alias("since"))
+        arrived = self._pieces.read([label])
+        earliest = arrived.groupBy("partition_id").agg(F.min("first").alias("since"))
         reopened = (
             self._stored(self._bursts.labels(before=label))
             .join(earliest, "partition_id")

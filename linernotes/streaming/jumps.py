@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linernotes.operators.groups import last_record_per_key
 from linernotes.operators.messages import artist_records
-from linernotes.operators.ordering import Ordering, max_before, time_chunk, with_running
+from linernotes.operators.ordering import Ordering, max_before, with_running
 from linernotes.operators.records import struct_field
 from linernotes.operators.skew import skew_join
 from linernotes.schemas import MESSAGE_KEY
@@ -47,7 +47,7 @@ class FollowerSteps:
             settled = last_record_per_key(history.where(~F.col("revised")), ["id"], _ORDER)
             steps = with_running(
                 revised.distinct().unionByName(settled),
-                Ordering(["id"], _ORDER, time_chunk("sent_at")),
+                Ordering(["id"], _ORDER),
                 previous=max_before(F.struct(*_ORDER, "followers")),
             )
             before = F.col("previous.followers")

@@ -15,20 +15,21 @@ from linernotes.operators.asof import asof_join
 from linernotes.operators.messages import artist_records, id_appearances
 from linernotes.operators.skew import skew_join
 from linernotes.schemas import MESSAGE_KEY
-from linernotes.sources.commits import AppendTable, UpsertTable
+from linernotes.sources.commits import HistoryTable, UpsertTable
 from linernotes.streaming.batches import AT_ONCE, follow_topics, messages_of, start_batches
 
 PATIENCE = timedelta(minutes=10)
 
 _APPEARANCE = (*MESSAGE_KEY, "id", "sent_at")
-_ANSWER = "partition_id long, msg_offset long, id string, sent_at timestamp, record_sent_at timestamp"
+_ANSWER = """partition_id long, msg_offset long, id string, sent_at timestamp,
+    record_sent_at timestamp"""
 
 
 class RecordWatch:
     """When records were sent, and for each id message the first record that answered it."""
 
     def __init__(self, spark: SparkSession, state: str) -> None:
-        self._records = AppendTable(spark, f"{state}/records", "id string, sent_at timestamp")
+        self._records = HistoryTable(spark, f"{state}/records", "id string, sent_at timestamp")
         self._answers = UpsertTable(spark, f"{state}/answers", _ANSWER, _APPEARANCE)
 
     def update(self, messages: DataFrame, label: str) -> None:

@@ -155,7 +155,8 @@ def playlists_to_artist_view_stream(
 def _all_windows(spark: SparkSession, data_dir: str, timeout: timedelta | None) -> DataFrame:
     work = scratch_path(spark, "windows")
     topic, output = table_path(data_dir, "id_messages"), f"{work}/closed"
-    windows.window_ids(spark, topic, output, work, timeout=timeout, interval=None).awaitTermination()
+    service = windows.window_ids(spark, topic, output, work, timeout=timeout, interval=None)
+    service.awaitTermination()
     closed = AppendTable(spark, output, windows.WINDOW).read()
     return closed.unionByName(windows.open_windows(spark, work))
 

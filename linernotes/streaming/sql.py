@@ -83,7 +83,8 @@ LAND_FACT_MESSAGES = CSV_PAYLOAD_ROWS
 
 LAND_TOPICS = f"""
 WITH {_ARTISTS_CTE}
-SELECT id, count(*) FILTER (is_artist) AS artist_lines, count(*) FILTER (NOT is_artist) AS fact_lines
+SELECT id, count(*) FILTER (is_artist) AS artist_lines,
+       count(*) FILTER (NOT is_artist) AS fact_lines
 FROM (SELECT id, true AS is_artist FROM sent_records
       UNION ALL SELECT id, false FROM ({CSV_PAYLOAD_ROWS}))
 GROUP BY id"""

@@ -11,7 +11,7 @@ from linernotes.operators.groups import top_per_group
 from linernotes.operators.records import skip_empty_payloads
 from linernotes.operators.skew import skew_join
 from linernotes.plans.harvest.catalog import latest_records
-from linernotes.sources.commits import AppendTable, UpsertTable
+from linernotes.sources.commits import HistoryTable, UpsertTable
 from linernotes.sources.topics import open_topic
 from linernotes.streaming.batches import AT_ONCE, SeenOffsets, start_batches
 
@@ -26,7 +26,7 @@ class TrendingChart:
 
     def __init__(self, spark: SparkSession, state: str) -> None:
         self._seen = SeenOffsets(spark, state)
-        self._counts = AppendTable(spark, f"{state}/counts", "slot long, id string, count long")
+        self._counts = HistoryTable(spark, f"{state}/counts", "slot long, id string, count long")
         chart = "first_slot long, rank int, id string, appearances long"
         self._chart = UpsertTable(spark, f"{state}/chart", chart, ["first_slot"])
 

@@ -59,7 +59,8 @@ def playlist(playlist_id: str, *tracks: Sequence[str | None]) -> tuple:
 def record(id: str | None, name: str | None = None, followers: int | None = None, **others) -> dict:
     """An artist record with all its fields, in the order of the tables."""
     fields = dict.fromkeys(TABLES["artist_catalog"].names[1:])
-    return fields | {"id": id, "name": name, "followers": {"href": None, "total": followers}} | others
+    given = {"id": id, "name": name, "followers": {"href": None, "total": followers}}
+    return fields | given | others
 
 
 def artist_triples(entity: str, id: str, *others: Sequence[str]) -> list[tuple]:
@@ -116,7 +117,9 @@ def _playlists(random: Random) -> list[tuple]:
         (URIS[0], None),
         (URIS[1], []),
         (URIS[2], hollow + playlist("", [GOOD_IDS[0], None, GOOD_IDS[0]])[1]),
-        playlist(URIS[3], [GOOD_IDS[0], "chain0"], *[[f"chain{i}", f"chain{i + 1}"] for i in range(14)]),
+        playlist(
+            URIS[3], [GOOD_IDS[0], "chain0"], *[[f"chain{i}", f"chain{i + 1}"] for i in range(14)]
+        ),
         *[playlist(uri, *copied, *tracks()[: n % 3]) for n, uri in enumerate(URIS[4:27])],
         *[playlist(uri, *tracks()) for uri in URIS[27:65]],
     ]
@@ -167,7 +170,9 @@ def _triples(random: Random) -> list[tuple]:
 def _id_files(random: Random) -> list[tuple]:
     listed = [f'"{", ".join(random.choices(IDS, k=size))}"' for size in (1, 59, 130)]
     exact = [f'"{", ".join(random.choices(GOOD_IDS, k=size))}"' for size in (60, 120)]
-    odd = [None, "", '""', '"""', ", ", GOOD_IDS[5], f'""{GOOD_IDS[5]},  {GOOD_IDS[6]}"\n', '"nobody"']
+    odd = [
+        None, "", '""', '"""', ", ", GOOD_IDS[5], f'""{GOOD_IDS[5]},  {GOOD_IDS[6]}"\n', '"nobody"'
+    ]
     return list(enumerate(listed + exact + odd))
 
 
@@ -188,14 +193,16 @@ def _messages(random: Random, values: Iterable[str | None], pace: int) -> list[t
 def _artist_values(random: Random) -> list[str | None]:
     whole = json.dumps(record(GOOD_IDS[0], "Whole", 7))
     mistyped = [
-        {"popularity": "12"}, {"popularity": 1.5}, {"followers": 9}, {"followers": {"total": "9"}},
-        {"followers": {"total": 2**63 - 1}}, {"followers": {"total": -(2**63)}}, {"popularity": 2**64},
-        {"name": 5}, {"name": {"a": [1]}}, {"genres": "rock"}, {"genres": [1, "pop", []]}, {"id": 7},
-        {"images": {}}, {"images": [1, "x"]}, {"extra": {"a.b": [[{"c": [[None, True, 'x":1']]}]]}},
+        *[{"popularity": value} for value in ("12", 1.5, 2**64)],
+        *[{"followers": {"total": total}} for total in ("9", 2**63 - 1, -(2**63))],
+        *[{"followers": 9}, {"id": 7}, {"name": 5}, {"name": {"a": [1]}}],
+        *[{"genres": "rock"}, {"genres": [1, "pop", []]}, {"images": {}}, {"images": [1, "x"]}],
+        {"extra": {"a.b": [[{"c": [[None, True, 'x":1']]}]]}},
     ]
     broken = [
-        None, "", " ", "null", "{}", "[]", "7", f"[{whole}]", json.dumps(whole), whole[:-1],
-        whole + " x", whole + whole, f"{whole},{whole}", whole + "]", "{'id': 'a'}", f"\n {whole}\r\n",
+        *[None, "", " ", "null", "{}", "[]", "7", "{'id': 'a'}"],
+        *[f"[{whole}]", json.dumps(whole), whole[:-1], f"\n {whole}\r\n"],
+        *[whole + rest for rest in (" x", whole, f",{whole}", "]")],
     ]
     return [
         *[json.dumps(sent, ensure_ascii=random.random() < 0.5) for sent in _records(random, 120)],
@@ -214,9 +221,10 @@ def _fact_values(random: Random) -> list[str | None]:
 
     good = f"Q1,{GOOD_IDS[0]},Name,30,,,,,,,"
     bodies = [
-        "", f"\n\n{good}\n\r\n{good}", f"\r\n{good},\r\n{good[:-1]}\r\n \r\n{good}\r\n",
-        f'\r\n{good}\r\n{good}"open', f'\r\n{good}in"side"', f'\r\n{good}"done"more', f"x\r\n{good}",
-        f"\r\n{good}lone\rreturn\r\n", f'\r\n{good}""""\r\n""\r\n{good}\\',
+        *["", f"\n\n{good}\n\r\n{good}", f"x\r\n{good}"],
+        f"\r\n{good},\r\n{good[:-1]}\r\n \r\n{good}\r\n",
+        *[f'\r\n{good}\r\n{good}"open', f'\r\n{good}in"side"', f'\r\n{good}"done"more'],
+        *[f"\r\n{good}lone\rreturn\r\n", f'\r\n{good}""""\r\n""\r\n{good}\\'],
         *[f"\r\nQ1,a,,{age},,,,,,," for age in ("+1", " 1", "1.0", "-0", "9" * 18, "1" * 19, "٣")],
     ]
     return [
@@ -266,7 +274,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "fact_messages": _messages(random, _fact_values(random), pace=5),
         "result_documents": _result_documents(random),
         "landed_artists": [
-            (n, random.choice(moments), *sent.values()) for n, sent in enumerate(_records(random, 150))
+            (n, random.choice(moments), *sent.values())
+            for n, sent in enumerate(_records(random, 150))
         ],
         "landed_facts": [
             (random.randrange(4), random.choice(moments), *random.choice(facts)) for _ in range(200)

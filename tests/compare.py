@@ -55,7 +55,7 @@ def assert_rows(
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows"
+    assert len(actual_rows) == len(expected_rows), (len(actual_rows), len(expected_rows))
 
 
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:

@@ -24,9 +24,10 @@ def test_options_get_the_types_and_defaults_of_their_parameters():
     options = parse("window-ids --id-topic a --output b --state c --size 5 --timeout 90".split())
     assert (options.size, options.timeout) == (5, timedelta(seconds=90))
 
-    watch = "watch-inbox --inbox a --playlists b --catalog c --id-topic d --artist-topic e --state f"
-    assert parse(watch.split()).interval == "2 minutes"
-    assert parse([*watch.split(), "--once"]).interval is None
+    places = ("inbox", "playlists", "catalog", "id-topic", "artist-topic", "state")
+    watch = ["watch-inbox", *[f"--{name}=somewhere" for name in places]]
+    assert parse(watch).interval == "2 minutes"
+    assert parse([*watch, "--once"]).interval is None
 
 
 def test_a_service_runs_once(spark, tmp_path, awkward_dir):

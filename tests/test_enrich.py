@@ -82,15 +82,21 @@ def test_id_files_are_enriched_into_a_new_folder_without_unbound_variables(spark
 
 def test_a_run_is_merged_under_its_first_readable_head(spark, tmp_path):
     # The cut-off body and the error reply are made up for the test.
-    replies = [result_document("first"), result_document("second", "Ł\n"), result_document("x", "b", "b")]
-    bodies = ['{"head": {', *[json.dumps(reply, indent=1) for reply in replies], '{"error": "busy"}']
+    replies = [
+        result_document("first"), result_document("second", "Ł\n"), result_document("x", "b", "b")
+    ]
+    bodies = [
+        '{"head": {', *[json.dumps(reply, indent=1) for reply in replies], '{"error": "busy"}'
+    ]
     rows = [(number * 10_000, 7, body) for number, body in enumerate(bodies)]
     results = table_path(write_tables(tmp_path, {"result_documents": rows}), "result_documents")
     jobs.merge_results(spark, results, f"{tmp_path}/out")
 
     merged = {"run_id": 7, "part": 0} | result_document("first", "Ł\n", "b", "b")
     assert json_lines(tmp_path / "out" / "merged") == [merged]
-    reported = [(line["problem"], line["body"]) for line in json_lines(tmp_path / "out" / "unreadable")]
+    reported = [
+        (line["problem"], line["body"]) for line in json_lines(tmp_path / "out" / "unreadable")
+    ]
     assert_rows(reported, [("malformed", bodies[0]), ("no_bindings", bodies[-1])])
     with pytest.raises(FileExistsError):
         jobs.merge_results(spark, results, f"{tmp_path}/out")
@@ -108,7 +114,9 @@ def test_a_large_run_is_merged_in_ordered_parts(spark):
 
 def test_exported_documents_decode_to_exactly_the_landed_facts(spark, data_dir):
     decoded = []
-    for file_id, bindings, terms, doc in rows_of(queries.encode_bindings_documents(spark, data_dir)):
+    for file_id, bindings, terms, doc in rows_of(
+        queries.encode_bindings_documents(spark, data_dir)
+    ):
         facts = list(decoded_facts(doc))
         assert (bindings, terms) == (len(facts), sum(v is not None for f in facts for v in f))
         decoded += [(file_id, *fact) for fact in facts]

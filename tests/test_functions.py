@@ -28,7 +28,9 @@ def test_request_tokens_lose_only_outer_white_space(spark):
 
 
 def test_id_lists_lose_quotes_but_no_other_character(spark):
-    cases = [('"a, b"', ["a", "b"]), ("a, b", ["a", "b"]), ('"a,  b, "', ["a", " b", ""]), ('""', None)]
+    cases = [
+        ('"a, b"', ["a", "b"]), ("a, b", ["a", "b"]), ('"a,  b, "', ["a", " b", ""]), ('""', None)
+    ]
     assert_maps(spark, text.unwrap_split_list, cases)
 
 
@@ -116,7 +118,9 @@ def test_a_very_long_csv_message_is_read_whole(spark):
 
 def test_only_one_complete_json_object_parses(spark):
     complete = ["{}", ' {"a": [1]}\n']
-    others = [None, "", "null", "[{}]", '"{}"', '{"a": 1', "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}"]
+    others = [
+        None, "", "null", "[{}]", '"{}"', '{"a": 1', "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}"
+    ]
     texts = spark.createDataFrame([(value,) for value in complete + others], "text string")
     parsed = json_values.with_json_object(texts, "text", "json").where("json IS NOT NULL")
     assert_rows(parsed.select("text"), [(value,) for value in complete])

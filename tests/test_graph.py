@@ -29,7 +29,9 @@ def normalised(rows):
             yield key, " ".join(words)
 
 
-def test_a_load_replaces_the_stored_graph_and_jobs_can_read_it(spark, tmp_path, awkward_dir, sample_dir):
+def test_a_load_replaces_the_stored_graph_and_jobs_can_read_it(
+    spark, tmp_path, awkward_dir, sample_dir
+):
     graph = tmp_path / "graph"
     for source in (awkward_dir, sample_dir):
         load_graph(spark, table_path(source, "triples"), str(graph))
@@ -41,7 +43,9 @@ def test_a_load_replaces_the_stored_graph_and_jobs_can_read_it(spark, tmp_path,
 
 def test_the_closure_takes_any_predicate_and_root(spark):
     triples = [("b", "part of", "a", None), ("c", "P279", "a", None), ("x", "P106", "b", None)]
-    found = hierarchy.class_holders(spark.createDataFrame(triples, TABLES["triples"]), "part of", "a")
+    found = hierarchy.class_holders(
+        spark.createDataFrame(triples, TABLES["triples"]), "part of", "a"
+    )
     assert_rows(found, [("a", 0, 0), ("b", 1, 1)])
 
 

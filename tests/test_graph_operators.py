@@ -81,7 +81,9 @@ def test_separate_cliques_are_separate_communities(spark):
 
 
 def test_communities_do_not_depend_on_how_edges_are_stored(spark):
-    edges = undirected([(a, b) for a, b in random_edges(40, 50) if a != b] + list(combinations("wxyz", 2)))
+    edges = undirected(
+        [(a, b) for a, b in random_edges(40, 50) if a != b] + list(combinations("wxyz", 2))
+    )
     results = [
         modularity_communities(spark.createDataFrame(rows, EDGE).repartition(tasks))
         for rows, tasks in ((edges, 1), (edges[::-1], 5))

@@ -30,7 +30,9 @@ def inputs(tmp_path):
     }
     folder = write_tables(tmp_path, snapshots)
     (tmp_path / "inbox").mkdir()
-    return [f"{folder}/inbox", table_path(folder, "playlists"), table_path(folder, "artist_catalog")]
+    return [
+        f"{folder}/inbox", table_path(folder, "playlists"), table_path(folder, "artist_catalog")
+    ]
 
 
 def outputs(folder):
@@ -106,7 +108,8 @@ def test_harvested_files_feed_the_enricher_and_are_never_overwritten(spark, tmp_
 
 
 def test_catalogue_loads_may_overlap_repeat_and_stop(spark, tmp_path, awkward_dir):
-    replies, stored = table(spark, awkward_dir, "artist_catalog"), CatalogTable(spark, str(tmp_path))
+    replies = table(spark, awkward_dir, "artist_catalog")
+    stored = CatalogTable(spark, str(tmp_path))
     stored.merge(replies.where("reply_id >= 80"))
     with crash_after_commit(1):
         stored.merge(replies.where("reply_id < 30"))
@@ -124,7 +127,9 @@ def test_catalogue_lookups_hold_every_id_once_and_only_the_last_is_short(spark,
     for numbered in batches.values():
         assert set(numbered) == set(range(len(numbered)))
         assert all(len(numbered[number]) == 49 for number in range(len(numbered) - 1))
-    dealt = [(request, id) for request, own in batches.items() for ids in own.values() for id in ids]
+    dealt = [
+        (request, id) for request, own in batches.items() for ids in own.values() for id in ids
+    ]
     assert_rows(dealt, [row[:2] for row in fetch(data_dir, sql.DISTINCT_IDS)])
 
 

@@ -19,7 +19,8 @@ from linernotes.sources.tables import tables
 from tests.compare import assert_rows, fetch, rows_of
 
 ARTISTS_IN_ORDER = f"""
-WITH {CREDITS_CTE} SELECT playlist_id, list(id ORDER BY item_pos, artist_pos) FROM credits GROUP BY ALL"""
+WITH {CREDITS_CTE}
+SELECT playlist_id, list(id ORDER BY item_pos, artist_pos) FROM credits GROUP BY ALL"""
 LABELS = "SELECT id, list(DISTINCT genre) FROM landed_facts WHERE genre <> '' GROUP BY id"
 POPULARITY = f"WITH {RECORDS_CTE} SELECT id, popularity FROM records"
 TAGS = f"""
@@ -34,7 +35,9 @@ def held_out(id):
 
 
 def playlist_artists(data_dir):
-    return {playlist: list(dict.fromkeys(ids)) for playlist, ids in fetch(data_dir, ARTISTS_IN_ORDER)}
+    return {
+        playlist: list(dict.fromkeys(ids)) for playlist, ids in fetch(data_dir, ARTISTS_IN_ORDER)
+    }
 
 
 def credited(data_dir):
@@ -56,7 +59,9 @@ def test_predicted_genres(spark, data_dir, sample_dir):
 
 
 def test_held_out_genres_do_not_reach_the_model(spark, sample_dir):
-    playlists, catalog, facts = tables(spark, sample_dir, "playlists", "artist_catalog", "landed_facts")
+    playlists, catalog, facts = tables(
+        spark, sample_dir, "playlists", "artist_catalog", "landed_facts"
+    )
     without = predict_genres(playlists.repartition(5), catalog, facts.where(~is_held_out()))
     assert_rows(predict_genres(playlists, catalog, facts).drop("hit"), without.drop("hit"))
 
@@ -85,7 +90,9 @@ def test_recommendations(spark, data_dir, sample_dir):
     hidden = {playlist: ids.pop() for playlist, ids in visible.items() if len(ids) >= 10}
     presence = Counter(id for ids in visible.values() for id in ids)
     offered = defaultdict(dict)
-    for playlist, rank, id, hidden_id in rows_of(queries.recommend_playlist_artists(spark, data_dir)):
+    for playlist, rank, id, hidden_id in rows_of(
+        queries.recommend_playlist_artists(spark, data_dir)
+    ):
         assert hidden_id == hidden.get(playlist) and id in presence and id not in visible[playlist]
         offered[playlist][id] = rank
     for playlist, ids in visible.items():
@@ -104,7 +111,9 @@ def test_playlist_styles(spark, data_dir, sample_dir):
         playlist: Counter(genre for id in ids for genre in tags.get(id, ()))
         for playlist, ids in playlist_artists(data_dir).items()
     }
-    names, mains, clusters, distances = zip(*rows_of(queries.cluster_playlists_by_genre(spark, data_dir)))
+    names, mains, clusters, distances = zip(
+        *rows_of(queries.cluster_playlists_by_genre(spark, data_dir))
+    )
     vectors = np.array([[counts[name][genre] for genre in genres] for name in names], float)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     means = np.array([vectors[np.equal(clusters, cluster)].mean(axis=0) for cluster in clusters])

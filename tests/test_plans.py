@@ -47,7 +47,9 @@ def test_a_hot_key_is_split_even_against_an_aggregated_side(spark, how):
 
 
 def test_top_rows_are_chosen_before_the_shuffle(spark):
-    ranked = top_per_group(spark.range(9).selectExpr("id", "id % 2 AS key"), ["key"], [F.desc("id")], 3)
+    ranked = top_per_group(
+        spark.range(9).selectExpr("id", "id % 2 AS key"), ["key"], [F.desc("id")], 3
+    )
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(ranked))
 
 

@@ -35,7 +35,9 @@ def test_frequent_pairs_and_triples(spark, long_basket):
     for sets, names in ((pairs, "ab"), (baskets.triples(pairs), "abc")):
         described = baskets.describe(sets, *names).select("shared", *[f"item_{n}" for n in names])
         found = [(sorted(items), shared) for shared, *items in rows_of(described)]
-        assert_rows(found, [entry for entry in shared_counts(rows, len(names)).items() if entry[1] >= 4])
+        assert_rows(
+            found, [entry for entry in shared_counts(rows, len(names)).items() if entry[1] >= 4]
+        )
 
 
 @pytest.mark.parametrize("long_basket", [10, 1_000])

@@ -12,7 +12,8 @@ from linernotes.sources.files import sink_parquet_overwrite
 from tests.compare import fetch, rows_of
 
 DISTINCT_IDS = """
-SELECT level, if(level = 'all', 'all', date_trunc(replace(level, 'all', 'day'), sent_at)::DATE::TEXT),
+SELECT level,
+       if(level = 'all', 'all', date_trunc(replace(level, 'all', 'day'), sent_at)::DATE::TEXT),
        count(DISTINCT msg_value)
 FROM (SELECT *, unnest(['day', 'week', 'all']) AS level FROM id_messages WHERE msg_value <> '')
 GROUP BY ALL"""
@@ -62,7 +63,9 @@ def test_quantiles_are_values_near_the_right_rank(spark, data_dir):
     assert {row[0]: row[1] for row in result} == {genre: len(v) for genre, v in followers.items()}
     for genre, count, *quantiles in result:
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
-            ranks = range(bisect_left(followers[genre], value), bisect_right(followers[genre], value))
+            ranks = range(
+                bisect_left(followers[genre], value), bisect_right(followers[genre], value)
+            )
             assert any(abs(rank + 1 - share * count) <= 0.005 * count + 1 for rank in ranks)
 
 

@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from linernotes.sources import files, topics
-from linernotes.sources.commits import AppendTable, UpsertTable
-from linernotes.sources.scratch import materialise, scratch_path
+from linernotes.sources import commits, files, filesystem, topics
+from linernotes.sources.commits import AppendTable, HistoryTable, UpsertTable
+from linernotes.sources.scratch import materialise, scratch_path, short_lived_tables
 from tests.awkward import START, TEXTS
 from tests.compare import assert_rows, json_lines, rows_of
 
@@ -16,9 +16,16 @@ PAIR = "key string, value long"
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
-    stored = materialise(spark.range(3))
-    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
-    assert all(folder in path for path in stored.inputFiles())
+    folder = spark.conf.get("spark.checkpoint.dir")
+    assert all(folder in path for path in materialise(spark.range(3)).inputFiles())
+
+
+def test_a_block_removes_only_the_tables_made_within_it(spark):
+    kept = materialise(spark.range(3))
+    with short_lived_tables(spark):
+        passing = materialise(spark.range(3)).inputFiles()
+    assert not any(filesystem.exists(spark, path) for path in passing)
+    assert kept.count() == 3
 
 
 def test_a_cluster_must_name_a_shared_folder():
@@ -56,6 +63,16 @@ def test_a_commit_happens_whole_and_once(spark, tmp_path):
     assert_rows(table.read(), [(1,), (2,)])
 
 
+def test_a_long_history_is_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "COMMITS_PER_BUNDLE", 2)
+    table = HistoryTable(spark, f"{tmp_path}/table", "id long")
+    for number in [0, 1, 1, 2, 3, 4, 5, 6]:
+        table.append(spark.range(number, number + 1), str(number))
+    assert_rows(table.read(), [(number,) for number in range(7)])
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
+    assert_rows(table.read(["1", "2", "3", "4"]), [(1,), (2,), (3,), (4,)])
+
+
 def test_an_upsert_replaces_all_rows_of_its_keys_null_included(spark, tmp_path):
     table = UpsertTable(spark, f"{tmp_path}/table", PAIR, ["key"])
     first = [("a", 1), ("a", 2), ("b", 3), ("b", 3), (None, 4)]
@@ -68,7 +85,9 @@ def test_an_upsert_replaces_all_rows_of_its_keys_null_included(spark, tmp_path):
 
 def test_a_folder_topic_keeps_each_route_in_order_across_sends(spark, tmp_path):
     topic = topics.open_topic(spark, f"{tmp_path}/topic?partitions=2")
-    messages = spark.range(40).selectExpr("id % 5 AS sender", "id AS seq", "string(id) AS msg_value")
+    messages = spark.range(40).selectExpr(
+        "id % 5 AS sender", "id AS seq", "string(id) AS msg_value"
+    )
     for label, part in (("early", "seq < 20"), ("late", "seq >= 20"), ("early", "seq < 20")):
         topic.publish(messages.where(part).orderBy(F.desc("seq")), label, ["sender"], ["seq"])
 

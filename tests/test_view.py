@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from linernotes.plans.view import jobs, sql
 from linernotes.plans.view.stored import StoredView
@@ -24,7 +23,9 @@ def folders(root):
 
 @pytest.mark.parametrize("schema_mode", ["declared", "extended", "inferred"])
 def test_rows_are_versions_times_profiles(spark, tmp_path, schema_mode):
-    land(tmp_path / "artists" / "loose.json", record("a", "Ann", 1), record("a", "Ann", 1, images=[]))
+    land(
+        tmp_path / "artists" / "loose.json", record("a", "Ann", 1), record("a", "Ann", 1, images=[])
+    )
     land(tmp_path / "artists" / "day" / "1.json", record("a", "Ann", 2), record("b"), record("c"))
     land(
         tmp_path / "facts" / "1.json",
@@ -36,7 +37,9 @@ def test_rows_are_versions_times_profiles(spark, tmp_path, schema_mode):
     view = jobs.build_view(spark, *folders(tmp_path), schema_mode)
     expected = [("a", "Ann", ["pop", "rock"], p, n) for p in ("Here", "There") for n in (1, 2)]
     expected += [("b", None, [], None, None), ("c", None, None, None, None)]
-    assert_rows(view.select("id", "known_as", "wikidata_genres", "birthplace", "followers"), expected)
+    assert_rows(
+        view.select("id", "known_as", "wikidata_genres", "birthplace", "followers"), expected
+    )
 
 
 def test_unknown_fields_pass_through_and_each_build_replaces_the_view(spark, tmp_path):
@@ -54,7 +57,9 @@ def test_a_batch_run_after_a_stopped_one_gives_the_same_view(spark, tmp_path, aw
     def run():
         graph = table_path(awkward_dir, "triples")
         places = {"graph": graph, "landing": f"{tmp_path}/landing", "view": f"{tmp_path}/view"}
-        return jobs.playlists_to_view(spark, **harvest_inputs(awkward_dir), **places, current_year=2021)
+        return jobs.playlists_to_view(
+            spark, **harvest_inputs(awkward_dir), **places, current_year=2021
+        )
 
     land(tmp_path / "landing" / "run-stopped" / "artists" / "part-0.json", record("left behind"))
     assert_matches_sql(run(), sql.PLAYLISTS_TO_ARTIST_VIEW, awkward_dir)
@@ -65,7 +70,7 @@ def test_a_refreshed_view_equals_a_rebuild_after_stops_and_repeats(spark, tmp_pa
     view = StoredView(spark, str(tmp_path))
 
     def load(number):
-        return artists.where(F.col("line_id") % 3 == number), facts.where(F.col("file_id") % 3 == number)
+        return artists.where(f"line_id % 3 = {number}"), facts.where(f"file_id % 3 = {number}")
 
     view.merge(*load(0))
     with crash_after_commit(1):
