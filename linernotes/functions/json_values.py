@@ -21,6 +21,12 @@ def json_encode(record: Column) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
+def merge_objects(first: Column, second: Column) -> Column:
+    """The members of two encoded, non-empty JSON objects in one. The first may be null."""
+    opening = F.regexp_replace(first, r"\}\z", ",")
+    return F.concat(F.coalesce(opening, F.lit("{")), F.substr(second, F.lit(2)))
+
+
 def is_object(value: Column) -> Column:
     """Whether the variant is a JSON object."""
     return F.try_variant_get(value, "$", "struct<>").isNotNull()

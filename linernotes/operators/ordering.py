@@ -15,7 +15,7 @@ from linernotes.functions.arrays import ordered_list
 from linernotes.functions.numbers import floor_div
 from linernotes.sources.scratch import materialise
 
-SERIALS_PER_CHUNK = 16_384
+ROWS_PER_CHUNK = 16_384
 
 _CHUNK = "_chunk"
 
@@ -23,8 +23,8 @@ _CHUNK = "_chunk"
 class Ordering(NamedTuple):
     """Groups ``by`` non-null columns, each ascending in ``order``.
 
-    ``chunk`` must never decrease along the order. Without one, Spark's range partitioning finds
-    chunks of even size, at the price of storing the rows once.
+    ``chunk`` must never decrease along the order. Without one, a distributed sort finds chunks of
+    bounded size, at the price of storing the rows once.
     """
 
     by: Sequence[str]
@@ -34,7 +34,7 @@ class Ordering(NamedTuple):
 
 def serial_chunk(serial: str) -> Column:
     """Chunks of bounded size for an order that starts with a unique integer."""
-    return floor_div(F.col(serial), SERIALS_PER_CHUNK)
+    return floor_div(F.col(serial), ROWS_PER_CHUNK)
 
 
 class Running(NamedTuple):
@@ -74,9 +74,9 @@ def min_after(value: Column) -> Running:
 def _chunked(rows: DataFrame, ordering: Ordering) -> DataFrame:
     if ordering.chunk is not None:
         return rows.withColumn(_CHUNK, ordering.chunk)
-    # Range bounds come from a sample, so the chunk numbers are stored before they are read twice.
-    ranges = rows.repartitionByRange(*ordering.by, *ordering.order)
-    return materialise(ranges.withColumn(_CHUNK, F.spark_partition_id()))
+    # A sort picks its ranges by sampling, so the chunks are stored before they are read twice.
+    chunk = floor_div(F.monotonically_increasing_id(), ROWS_PER_CHUNK)
+    return materialise(rows.orderBy(*ordering.by, *ordering.order).withColumn(_CHUNK, chunk))
 
 
 def with_running(rows: DataFrame, ordering: Ordering, **columns: Running) -> DataFrame:

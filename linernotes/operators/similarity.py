@@ -79,7 +79,7 @@ def _with_edit_keys(texts: DataFrame, name: str, min_length: int) -> DataFrame:
         F.xxhash64(shorter, segment, F.left(name, before), F.right(name, after))
     )
     return (
-        fan_out(texts.toDF(name).distinct(), name)
+        fan_out(texts.toDF(name).distinct())
         .withColumn("shorter", F.explode(lengths))
         .withColumn("segment", F.explode(segments))
         .select(name, key.alias("key"))

@@ -21,6 +21,12 @@ def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Shuffle a scan before costly parsing, but only if it has too few splits to use every core."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
+
+
 def exploded(rows: DataFrame) -> DataFrame:
     """Keep a join with these rows from broadcasting either side.
 

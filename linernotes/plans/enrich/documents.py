@@ -9,7 +9,7 @@ from linernotes.functions.json_values import elements, is_object, member, with_j
 from linernotes.functions.numbers import floor_div
 from linernotes.functions.text import is_filled, join_non_blank
 from linernotes.operators.ordering import Ordering, serial_chunk, sum_before, with_running
-from linernotes.operators.skew import fan_out, skew_join
+from linernotes.operators.skew import skew_join, spread
 from linernotes.schemas import FACT_COLUMNS
 
 # A run's merged document continues in a further part once it has grown to this size.
@@ -49,7 +49,7 @@ def parse_results(documents: DataFrame) -> DataFrame:
 
     ``head`` and ``bindings`` are JSON text. Only unreadable documents keep their body.
     """
-    parsed = with_json_object(fan_out(documents, "doc_id"), "body", "document").withColumn(
+    parsed = with_json_object(spread(documents), "body", "document").withColumn(
         "bindings", elements(member(member(F.col("document"), "results"), "bindings"))
     )
     problem = (

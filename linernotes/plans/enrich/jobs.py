@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.plans.enrich import documents
 from linernotes.plans.enrich.biography import artist_facts
-from linernotes.plans.enrich.lookups import file_lookups, lookup_facts, lookup_ids
+from linernotes.plans.enrich.lookups import file_lookups, id_tokens, lookup_facts
 from linernotes.sources import filesystem
 from linernotes.sources.files import from_variable_names, sink_json_create, to_variable_names
 from linernotes.sources.inputs import IdListLayout, read_id_lists
@@ -28,9 +28,9 @@ def enrich_files(
     the lookup that found it. Returns the facts as stored.
     """
     filesystem.require_absent(spark, output)
-    lookups = file_lookups(read_id_lists(spark, id_files, layout), batch_size)
-    facts = artist_facts(read_table(spark, graph, "triples"), lookup_ids(lookups), current_year)
-    lines = to_variable_names(lookup_facts(lookups, facts))
+    lists = read_id_lists(spark, id_files, layout)
+    facts = artist_facts(read_table(spark, graph, "triples"), id_tokens(lists), current_year)
+    lines = to_variable_names(lookup_facts(file_lookups(lists, batch_size), materialise(facts)))
     return from_variable_names(sink_json_create(lines, output, keep_nulls=False))
 
 

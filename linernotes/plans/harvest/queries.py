@@ -8,7 +8,7 @@ from linernotes.operators import records
 from linernotes.operators.skew import skew_join
 from linernotes.plans.harvest import catalog, jobs, playlists, requests
 from linernotes.plans.harvest.catalog import follower_total
-from linernotes.schemas import ARTIST_RECORD
+from linernotes.schemas import ARTIST_RECORD, ORIGIN
 from linernotes.sources import files
 from linernotes.sources.commits import new_label
 from linernotes.sources.scratch import scratch_path
@@ -53,8 +53,8 @@ def harvest_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.harvest_files(
         spark, **harvest_inputs(data_dir), id_output=f"{work}/ids", record_output=f"{work}/records"
     )
-    dumped = spark.read.json(f"{work}/records", schema="request_id long")
-    counts = dumped.groupBy("request_id").agg(F.count("*").alias("records"))
+    dumped = spark.read.json(f"{work}/records", schema=f"{ORIGIN} struct<request_id: long>")
+    counts = dumped.groupBy(f"{ORIGIN}.request_id").agg(F.count("*").alias("records"))
     return _stored_id_lists(spark, f"{work}/ids").join(counts, "request_id", "left")
 
 

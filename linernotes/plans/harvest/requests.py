@@ -11,7 +11,7 @@ from linernotes.functions.arrays import ordered_list
 from linernotes.functions.numbers import floor_div
 from linernotes.functions.text import is_playlist_uri, quoted, split_trim_list
 from linernotes.operators.ordering import (
-    SERIALS_PER_CHUNK,
+    ROWS_PER_CHUNK,
     Ordering,
     fixed_size_batches,
     sum_before,
@@ -98,7 +98,7 @@ def catalog_batches(
     """Deal each request's distinct ids into lookups of ``size``; only the last may be shorter."""
     named = playlist_lookup(requests, playlists)
     # A request with many appearances is numbered in as many chunks as it takes to keep them small.
-    chunks = F.ceil(F.sum(F.size("ids")) / SERIALS_PER_CHUNK).alias("chunks")
+    chunks = F.ceil(F.sum(F.size("ids")) / ROWS_PER_CHUNK).alias("chunks")
     sized = skew_join(named, named.groupBy("request_id").agg(chunks), "request_id", "left")
     ids = materialise(
         sized.withColumn("id", F.explode("ids"))

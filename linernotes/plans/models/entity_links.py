@@ -72,9 +72,8 @@ def _candidates(artists: DataFrame, triples: DataFrame, links: DataFrame) -> Dat
     key = F.struct("name", "genre").alias("key")
     groups = _entity_groups(triples, names, links).select("*", key)
     # A link to the artist itself is left out of the clues, or training would just look it up.
-    taken = F.col("is_linked") & (
-        (F.col("first_id") != F.col("id")) | (F.col("last_id") != F.col("id"))
-    )
+    only_its_own = (F.col("first_id") == F.col("id")) & (F.col("last_id") == F.col("id"))
+    taken = F.col("is_linked") & ~only_its_own
     return (
         skew_join(probes.select("id", "distance", key), groups, "key")
         .groupBy("id", "s")
@@ -89,23 +88,29 @@ def _candidates(artists: DataFrame, triples: DataFrame, links: DataFrame) -> Dat
 
 
 def _learned_confidence(candidates: DataFrame, links: DataFrame) -> Column:
-    """Fit a logistic regression on the linked artists' candidates, as a column expression."""
-    examples = materialise(
+    """Fit a logistic regression on the linked artists' candidates, as a column expression.
+
+    Without both right and wrong examples, only a unique, equal name is trusted.
+    """
+    # Examples with equal clues are one weighted row, of at most 512. In a fixed order and a single
+    # partition they give the very same coefficients every time.
+    examples, labels = materialise_measured(
         candidates.join(links.select("id").distinct(), "id", "left_semi")
         .join(links.withColumn("label", F.lit(1.0)), ["id", "s"], "left")
         .fillna(0.0, "label")
         .groupBy(*_CLUES, "label")
         .count()
+        .repartition(1)
+        .sortWithinPartitions(*_CLUES, "label"),
+        F.collect_set("label"),
     )
-    if examples.select("label").distinct().count() < 2:
+    if len(labels) < 2:
         return F.when(F.col("is_exact") & ~F.col("has_twin"), LEAST_CONFIDENCE).otherwise(0.0)
     clues = [F.col(clue).cast("double") for clue in _CLUES]
     regression = LogisticRegression(weightCol="count", regParam=_RIDGE_PENALTY)
     model = regression.fit(examples.withColumn("features", array_to_vector(F.array(*clues))))
-    margin = sum(
-        (clue * float(w) for clue, w in zip(clues, model.coefficients)), F.lit(model.intercept)
-    )
-    return F.round(1 / (1 + F.exp(-margin)), _DECIMALS)
+    weighted = [clue * float(weight) for clue, weight in zip(clues, model.coefficients)]
+    return F.round(1 / (1 + F.exp(-sum(weighted) - model.intercept)), _DECIMALS)
 
 
 def learn_links(catalog: DataFrame, triples: DataFrame) -> DataFrame:
@@ -117,12 +122,9 @@ def learn_links(catalog: DataFrame, triples: DataFrame) -> DataFrame:
     visible, hidden = links.where(~is_held_out()), links.where(is_held_out())
     artists = latest_records(catalog, "name", "genres").drop("reply_id")
     candidates = materialise(_candidates(artists, triples, visible))
-    scored = candidates.select(
-        "id", "s", _learned_confidence(candidates, visible).alias("confidence")
-    )
-    chosen = best_per_group(
-        scored.where(F.col("confidence") >= LEAST_CONFIDENCE), ["id"], [F.desc("confidence"), "s"]
-    )
+    scored = candidates.withColumn("confidence", _learned_confidence(candidates, visible))
+    likely = scored.where(F.col("confidence") >= LEAST_CONFIDENCE).drop(*_CLUES)
+    chosen = best_per_group(likely, ["id"], [F.desc("confidence"), "s"])
     verdicts = (
         skew_join(hidden.toDF("linked", "id"), chosen, "id", "left")
         .groupBy("id")

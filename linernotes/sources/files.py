@@ -66,6 +66,11 @@ def read_fact_lines(
     return from_variable_names(scan_json_dir(spark, folder, FACT_LINE, schema_mode))
 
 
+def origin_object(*columns: str) -> Column:
+    """A JSON object with the columns under the member that readers of landed lines skip."""
+    return F.to_json(F.struct(F.struct(*columns).alias(ORIGIN)))
+
+
 def to_variable_names(facts: DataFrame) -> DataFrame:
     """Give the fact columns the names that they have in JSON text."""
     return facts.withColumnsRenamed(FACT_VARIABLES)

@@ -8,7 +8,7 @@ from linernotes.functions.text import is_artist_id
 from linernotes.operators.groups import last_record_per_key
 from linernotes.operators.messages import artist_records, csv_payload_rows
 from linernotes.operators.records import struct_field
-from linernotes.operators.skew import skew_join
+from linernotes.operators.skew import skew_join, spread
 from linernotes.plans.view.build import VERSION_COLUMNS
 from linernotes.plans.view.stored import StoredView
 from linernotes.schemas import MESSAGE_KEY
@@ -83,12 +83,12 @@ def maintain_view(
     view = StoredView(spark, stored_view)
 
     def merge(batch: DataFrame, label: str) -> None:
+        records = artist_records(spread(messages_of(batch, "artists")), *VERSION_COLUMNS)
+        facts = csv_payload_rows(spread(messages_of(batch, "facts")))
         # Of a message's followers only the count tells versions apart.
         count_only = F.col("followers").withField("href", F.lit(None).cast("string"))
-        artists = artist_records(messages_of(batch, "artists"), *VERSION_COLUMNS).withColumn(
-            "followers", F.when(F.col("followers.total").isNotNull(), count_only)
-        )
-        view.merge(artists, csv_payload_rows(messages_of(batch, "facts")), label)
+        followers = F.when(F.col("followers.total").isNotNull(), count_only)
+        view.merge(records.withColumn("followers", followers), facts, label)
 
     messages = follow_topics(spark, artists=artist_topic, facts=fact_topic)
     return start_batches(messages, state, merge, interval)

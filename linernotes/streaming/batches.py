@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linernotes.functions.numbers import floor_div
-from linernotes.operators.skew import fan_out
 from linernotes.sources.commits import HistoryTable
 from linernotes.sources.scratch import cached, short_lived_tables
 from linernotes.sources.topics import open_topic
@@ -105,6 +104,6 @@ class SeenOffsets:
             .groupBy(*key)
             .agg(F.bit_or("word").alias("word"))
         )
-        messages = fan_out(batch.distinct(), *batch.columns).select("*", word_no)
+        messages = batch.distinct().select("*", word_no)
         is_new = F.coalesce("word", F.lit(0)).bitwiseAND(bit) == 0
         return messages.join(earlier, key, "left").where(is_new).select(*batch.columns)

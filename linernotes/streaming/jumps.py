@@ -10,7 +10,7 @@ from linernotes.operators.groups import last_record_per_key
 from linernotes.operators.messages import artist_records
 from linernotes.operators.ordering import Ordering, max_before, with_running
 from linernotes.operators.records import struct_field
-from linernotes.operators.skew import skew_join
+from linernotes.operators.skew import skew_join, spread
 from linernotes.schemas import MESSAGE_KEY
 from linernotes.sources.commits import UpsertTable
 from linernotes.sources.scratch import cached
@@ -33,7 +33,7 @@ class FollowerSteps:
 
     def update(self, messages: DataFrame, label: str) -> None:
         """Take in a batch of artist messages."""
-        counts = struct_field(artist_records(messages, "followers"), "followers", "total")
+        counts = struct_field(artist_records(spread(messages), "followers"), "followers", "total")
         with cached(counts.dropna().distinct()) as arrived:
             since = arrived.groupBy("id").agg(F.min("sent_at").alias("since"))
             stored = self._steps.read(

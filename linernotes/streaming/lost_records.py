@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linernotes.functions.dates import micros
 from linernotes.operators.asof import asof_join
 from linernotes.operators.messages import artist_records, id_appearances
-from linernotes.operators.skew import skew_join
+from linernotes.operators.skew import skew_join, spread
 from linernotes.schemas import MESSAGE_KEY
 from linernotes.sources.commits import HistoryTable, UpsertTable
 from linernotes.streaming.batches import AT_ONCE, follow_topics, messages_of, start_batches
@@ -38,7 +38,7 @@ class RecordWatch:
         if earliest is None:
             return
         in_reach = F.col("sent_at") >= F.timestamp_micros(F.lit(earliest - micros(PATIENCE)))
-        sent = artist_records(messages_of(messages, "artists")).select("id", "sent_at")
+        sent = artist_records(spread(messages_of(messages, "artists"))).select("id", "sent_at")
         self._records.append(sent.distinct(), label)
 
         recorded = self._records.read([label]).select("id").distinct()

@@ -96,7 +96,7 @@ def test_harvested_files_feed_the_enricher_and_are_never_overwritten(spark, tmp_
     ids, records = f"{tmp_path}/ids", f"{tmp_path}/records"
     jobs.harvest_files(spark, *inputs, ids, records)
     (dumped,) = json_lines(tmp_path / "records")
-    assert {name: dumped[name] for name in ANN} == ANN
+    assert dumped.pop("_origin")["reply_id"] == 2 and dumped == ANN
 
     graph = table_path(str(tmp_path), "triples")
     facts = enrich_files(spark, ids, graph, f"{tmp_path}/facts", layout="lines")
