@@ -19,6 +19,7 @@ from linernotes.session import build_session
 from linernotes.streaming import (
     artists,
     bursts,
+    chain,
     jumps,
     landing,
     lost_records,
@@ -45,7 +46,7 @@ JOBS: Sequence[Callable[..., Any]] = (
     sketches.summarise_graph_ids,
     services.watch_inbox,
     services.enrich_ids,
-    services.run_services,
+    chain.run_services,
     landing.land_artists,
     landing.land_facts,
     windows.window_ids,

@@ -16,15 +16,17 @@ from linernotes.sources.scratch import materialise, materialise_measured
 LONG_BASKET = 1_000
 
 
-def _later(values: str, position: str) -> Column:
-    return F.slice(values, F.col(position) + 2, F.size(values))
+def ordered_pairs(rows: DataFrame, values: str, *route: str) -> DataFrame:
+    """Each row once per pair ``a``, ``b`` of elements of its array, ``a`` standing before ``b``.
 
-
-def ordered_pairs(rows: DataFrame, values: str) -> DataFrame:
-    """Each row once per pair ``a``, ``b`` of elements of its array, ``a`` standing before ``b``."""
+    Each ``a`` is sent to a task, by the ``route`` columns or at random, with its partners as one
+    array. So the pairs of a long array are made by many tasks, and are not shuffled to get there.
+    """
     others = [name for name in rows.columns if name != values]
     firsts = rows.select("*", F.posexplode(values).alias("_position", "a"))
-    return firsts.select(*others, "a", F.explode(_later(values, "_position")).alias("b"))
+    ahead = F.slice(values, F.col("_position") + 2, F.size(values)).alias("_ahead")
+    sent = fan_out(firsts.select(*others, "a", ahead), *route)
+    return sent.select(*others, "a", F.explode("_ahead").alias("b"))
 
 
 class Baskets:
@@ -75,14 +77,8 @@ class Baskets:
         return skew_join(held, sets, known).join(further, ["basket", name], "left_semi")
 
     def _short_pairs(self) -> DataFrame:
-        # Each item takes its partners along as one array, so that no pair is ever shuffled.
-        firsts = self._baskets.where(~self._is_long()).select(
-            "*", F.posexplode("item_nos").alias("position", "a")
-        )
-        ahead = fan_out(
-            firsts.select("a", "weight", _later("item_nos", "position").alias("ahead")), "a"
-        )
-        pairs = ahead.select("a", F.explode("ahead").alias("b"), "weight")
+        short = self._baskets.where(~self._is_long()).drop("basket")
+        pairs = ordered_pairs(short, "item_nos", "a")
         return pairs.groupBy("a", "b").agg(F.sum("weight").alias("shared"))
 
     def _long_pairs(self, nearest: int | None) -> DataFrame:

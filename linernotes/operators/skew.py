@@ -9,8 +9,9 @@ _KEY_HASH = "_key_hash"
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The session's number of shuffle partitions or, where that is not set, of cores."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(configured or spark.sparkContext.defaultParallelism)
 
 
 def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:

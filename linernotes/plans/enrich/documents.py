@@ -50,21 +50,21 @@ def parse_results(documents: DataFrame) -> DataFrame:
     ``head`` and ``bindings`` are JSON text. Only unreadable documents keep their body.
     """
     parsed = with_json_object(spread(documents), "body", "document").withColumn(
-        "bindings", elements(member(member(F.col("document"), "results"), "bindings"))
+        "listed", elements(member(member(F.col("document"), "results"), "bindings"))
     )
     problem = (
         F.when(~is_filled(F.col("body")), "empty")
         .when(F.col("document").isNull(), "malformed")
-        .when(~F.coalesce(F.forall("bindings", is_object), F.lit(False)), "no_bindings")
+        .when(~F.coalesce(F.forall("listed", is_object), F.lit(False)), "no_bindings")
     )
-    facts = F.transform("bindings", lambda binding: F.struct(*bindings.decode_binding(binding)))
+    facts = F.transform("listed", lambda binding: F.struct(*bindings.decode_binding(binding)))
     return parsed.withColumn("problem", problem).select(
         "doc_id",
         "run_id",
         F.to_json(member(F.col("document"), "head")).alias("head"),
         F.btrim(F.get_json_object("body", "$.results.bindings"), F.lit("[]")).alias("bindings"),
         facts.alias("facts"),
-        F.size("bindings").alias("binding_count"),
+        F.size("listed").alias("binding_count"),
         F.octet_length("body").alias("bytes"),
         "problem",
         F.when(F.col("problem").isNotNull(), F.col("body")).alias("body"),

@@ -44,8 +44,7 @@ def playlist_lookup(requests: DataFrame, playlists: DataFrame) -> DataFrame:
     tokens = request_tokens(requests).withColumnRenamed("token", "playlist_id")
     ids = F.coalesce(credited_ids(), F.array()).alias("ids")
     named = skew_join(tokens, playlists.select("playlist_id", ids), "playlist_id")
-    spread = fan_out(named, "request_id", _token_run())
-    return spread.select("request_id", "pos", "playlist_id", "ids")
+    return fan_out(named.select(*tokens.columns, "ids"), "request_id", _token_run())
 
 
 def appearances(named: DataFrame) -> DataFrame:

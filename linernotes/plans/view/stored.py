@@ -30,6 +30,10 @@ def _filter_by(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
     return skew_join(rows.select("*", key), others.select(key), "_match", how).drop("_match")
 
 
+def _with_ids_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return _filter_by(rows, others.select("id").distinct(), "left_semi")
+
+
 class StoredView:
     """A folder with the view, and the distinct versions and facts that it is made of.
 
@@ -47,22 +51,19 @@ class StoredView:
         load = artists.select("id", F.struct(*_VERSION.names).alias("version")).unionByName(
             facts.select("id", F.struct(*_FACT.names).alias("fact")), allowMissingColumns=True
         )
-        with cached(load.distinct()) as distinct:
-            known = _filter_by(
-                self._ingredients.read(), distinct.select("id").distinct(), "left_semi"
-            )
-            self._ingredients.append(_filter_by(distinct, known, "left_anti"), label or new_label())
-        accepted = self._ingredients.labels()
-        pending = accepted[len(self._view.labels()) :]
-        for commit in pending:
-            touched = self._touched([commit])
-            earlier = self._ingredients.read(accepted[: accepted.index(commit)])
-            known = _filter_by(earlier, touched, "left_semi")
-            self._view.upsert(_view_of(known.unionByName(self._ingredients.read([commit]))), commit)
+        with cached(load.distinct()) as offered:
+            known = _with_ids_of(self._ingredients.read(), offered)
+            self._ingredients.append(_filter_by(offered, known, "left_anti"), label or new_label())
+        pending = self._ingredients.labels()[len(self._view.labels()) :]
+        for accepted in pending:
+            self._rebuild(accepted)
         return pending
 
-    def _touched(self, labels: list[str]) -> DataFrame:
-        return self._ingredients.read(labels).select("id").distinct()
+    def _rebuild(self, label: str) -> None:
+        """Replace the rows of the ids in one accepted load."""
+        news = self._ingredients.read([label])
+        earlier = self._ingredients.read(self._ingredients.labels(before=label))
+        self._view.upsert(_view_of(_with_ids_of(earlier, news).unionByName(news)), label)
 
     def read(self) -> DataFrame:
         """The view as a full rebuild would give it."""
@@ -70,17 +71,15 @@ class StoredView:
 
     def changes(self, labels: list[str]) -> DataFrame:
         """What the commits that ``merge`` returned did to the rows of each non-null id."""
-        touched = self._touched(labels)
+        touched = self._ingredients.read(labels)
         earlier = self._view.labels(before=labels[0]) if labels else []
-        before = self._view.read(earlier, lambda rows: skew_join(rows, touched, "id", "left_semi"))
-        return view_changes(before, self._view.read(labels).where(F.col("id").isNotNull()))
+        before = self._view.read(earlier, lambda rows: _with_ids_of(rows, touched))
+        return view_changes(before, self._view.read(labels)).where(F.col("id").isNotNull())
 
 
 def view_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare two views as bags of rows, and count per id the rows that were removed and added."""
-    sides = before.withColumn("_new", F.lit(False)).unionByName(
-        after.withColumn("_new", F.lit(True))
-    )
+    sides = before.withColumn("_new", F.lit(False)).union(after.withColumn("_new", F.lit(True)))
     copies = sides.groupBy(*after.columns).agg(
         F.count_if(~F.col("_new")).alias("_before"), F.count_if("_new").alias("_after")
     )

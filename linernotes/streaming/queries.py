@@ -18,6 +18,7 @@ from linernotes.sources.topics import FolderTopic
 from linernotes.streaming import (
     artists,
     bursts,
+    chain,
     jumps,
     landing,
     lost_records,
@@ -143,7 +144,7 @@ def playlists_to_artist_view_stream(
     spark: SparkSession, data_dir: str, current_year: int = SNAPSHOT_YEAR
 ) -> DataFrame:
     """The view after the connected services have worked off all requests."""
-    return services.run_services(
+    return chain.run_services(
         spark,
         **harvest_inputs(data_dir),
         graph=table_path(data_dir, "triples"),

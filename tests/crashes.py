@@ -10,15 +10,22 @@ from linernotes.sources import filesystem
 
 
 @contextmanager
-def crash_after_commit(number: int) -> Iterator[None]:
-    """Make the job in the block fail right after its commit of this number, counted from 1."""
+def failing_commit(number: int) -> Iterator[None]:
+    """Raise an error right after the block's commit of this number, counted from 1."""
     rename, commits = filesystem.rename, count(1)
 
-    def rename_and_crash(*arguments) -> None:
+    def rename_and_fail(*arguments) -> None:
         rename(*arguments)
         if next(commits) == number:
             raise OSError("staged crash")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="staged crash"):
-        patch.setattr(filesystem, "rename", rename_and_crash)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(filesystem, "rename", rename_and_fail)
+        yield
+
+
+@contextmanager
+def crash_after_commit(number: int) -> Iterator[None]:
+    """Expect the job in the block to end with the error of a ``failing_commit``."""
+    with failing_commit(number), pytest.raises(Exception, match="staged crash"):
         yield

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives the same columns and rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from linernotes.plans.enrich import sql as enrich
@@ -21,9 +23,25 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The outcome of each selected comparison. Small queries mostly wait, so they run together."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    }
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_query_matches_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
