@@ -10,104 +10,135 @@ from pyspark.sql import functions as F
 from linernotes.operators.skew import skew_join
 from linernotes.sources.scratch import materialise, materialise_counted, materialise_measured
 
-# Hops that are planned as one job. The edges are shuffled or broadcast once for all of them.
-HOPS_PER_PASS = 12
+# Moves that are planned as one job. The edges are shuffled or broadcast once for all of them.
+MOVES_PER_PASS = 12
 # Walks that meet are merged before they can outnumber the edges by more than this.
 _WALKS_PER_EDGE = 64
+# The lengths of the jumps that a deep graph gets, one after each pass from the second on.
+_JUMP_LENGTHS = tuple(8**power for power in range(1, 7))
 
 
 class _Graph(NamedTuple):
-    """Steps ``(node, dst, length)``: the distinct edges, and one of length 0 to rest at each node.
+    """Steps ``(node, dst, length)``: the edges, any jumps, and one of length 0 to rest at a node.
 
-    Walks multiply only where they can both part and meet, so by at most ``branching`` per hop: the
-    smaller of the greatest in-degree and out-degree. In a hierarchy that is small, and several hops
-    need no shuffle between them.
+    Walks multiply only where they can both part and meet, so by at most ``branching`` per move: the
+    smaller of the greatest in-degree and out-degree. In a hierarchy that is small, and several
+    moves need no shuffle between them.
     """
 
     steps: DataFrame
     branching: int
+    longest: int
 
     @classmethod
     def of(cls, edges: DataFrame) -> "_Graph":
-        """Store the steps and measure their branching."""
-        distinct = edges.select("src", "dst").distinct()
-        ends = distinct.select(F.posexplode(F.array("src", "dst")).alias("inward", "node"))
-        rests = ends.groupBy("node").agg(
+        """The graph of the distinct edges."""
+        return cls._stored(edges.selectExpr("src AS node", "dst", "1 AS length").distinct(), 1)
+
+    @classmethod
+    def _stored(cls, moving: DataFrame, longest: int) -> "_Graph":
+        ends = moving.select(F.posexplode(F.array("node", "dst")).alias("inward", "node"))
+        degrees = ends.groupBy("node").agg(
             F.sum("inward").alias("in_degree"), F.sum(1 - F.col("inward")).alias("out_degree")
         )
-        steps = distinct.select(F.col("src").alias("node"), "dst", F.lit(1).alias("length"))
-        steps = steps.unionByName(
-            rests.withColumns({"dst": F.col("node"), "length": F.lit(0)}), allowMissingColumns=True
+        rests = degrees.selectExpr("*", "node AS dst", "0 AS length")
+        steps, branching = materialise_measured(
+            moving.unionByName(rests, allowMissingColumns=True),
+            F.least(F.max("in_degree"), F.max("out_degree")),
         )
-        branching = F.coalesce(F.least(F.max("in_degree"), F.max("out_degree")), F.lit(0))
-        steps, branching = materialise_measured(steps, branching)
-        return cls(steps.select("node", "dst", "length"), branching)
+        return cls(steps.select(*moving.columns), branching or 0, longest)
+
+    def edges(self, length: int = 1) -> DataFrame:
+        """The steps of one length."""
+        return self.steps.where(F.col("length") == length).drop("length")
+
+    def with_jumps(self, length: int) -> "_Graph":
+        """Add at most one jump to each node, made of the longest steps so far.
+
+        Jumps follow real paths, so they change no result. They let walks cover a chain or a tree
+        in a number of passes that is logarithmic in its depth.
+        """
+        arriving = self.edges(self.longest).where(F.col("node") != F.col("dst"))
+        jumps = one_each = arriving.groupBy("dst").agg(F.min("node").alias("node"))
+        for _ in range(length // self.longest - 1):
+            chained = skew_join(jumps.toDF("dst", "via"), one_each.toDF("via", "node"), "via")
+            jumps = chained.select("dst", "node")
+        moving = self.steps.where(F.col("length") > 0)
+        return self._stored(moving.unionByName(jumps.withColumn("length", F.lit(length))), length)
 
-    def edges(self) -> DataFrame:
-        """The steps that move."""
-        return self.steps.where(F.col("length") == 1).drop("length")
+    def merges_after(self, move: int) -> bool:
+        """Whether the walks must be merged after this move of a pass, counted from 1."""
+        safe = [n for n in range(MOVES_PER_PASS) if self.branching**n <= _WALKS_PER_EDGE]
+        return move % len(safe) == 0
 
-    def both_ways(self) -> "_Graph":
-        """The graph beside its reverse; the column ``forward`` tells them apart."""
 
-        def way(forward: bool, origin: str, target: str) -> Column:
-            ends = F.col(origin).alias("node"), F.col(target).alias("dst")
-            return F.struct(F.lit(forward).alias("forward"), *ends)
+def _both_ways(steps: DataFrame) -> DataFrame:
+    """The steps beside their reverses; the column ``forward`` tells them apart."""
 
-        ways = F.array(way(True, "node", "dst"), way(False, "dst", "node"))
-        return self._replace(steps=self.steps.select(F.inline(ways), "length"))
+    def way(forward: bool, origin: str, target: str) -> Column:
+        ends = F.col(origin).alias("node"), F.col(target).alias("dst")
+        return F.struct(F.lit(forward).alias("forward"), *ends)
 
-    def merges_after(self, hop: int) -> bool:
-        """Whether the walks must be merged after this hop of a pass, counted from 1."""
-        safe = [n for n in range(HOPS_PER_PASS) if self.branching**n <= _WALKS_PER_EDGE]
-        return hop % len(safe) == 0
+    ways = F.inline(F.array(way(True, "node", "dst"), way(False, "dst", "node")))
+    return steps.select(ways, *steps.drop("node", "dst").columns)
 
 
 def _walk(
-    graph: _Graph, start: DataFrame, keep_best: Callable[[DataFrame], DataFrame], hops_per_pass: int
+    graph: _Graph,
+    start: DataFrame,
+    keep_best: Callable[[DataFrame], DataFrame],
+    pass_length: int = MOVES_PER_PASS,
+    both_ways: bool = False,
 ) -> DataFrame:
-    """Move the rows of ``start`` along the edges until a hop improves nothing."""
-    on = [name for name in graph.steps.columns if name in start.columns]
-    hops, length = F.col("hops"), F.col("length")
-    moved = [F.col("dst").alias("node") if name == "node" else name for name in start.columns]
-    moved.append((hops + length).alias("hops"))
-    frontier = reached = start.withColumn("hops", F.lit(0))
-    walked = 0
+    """Move the rows of ``start`` along the steps until a move improves nothing.
+
+    A row counts the edges that it has covered as ``hops``, and the steps it took as ``moves``.
+    """
+    on = ["forward", "node"] if both_ways else ["node"]
+    moved = ["dst AS node" if name == "node" else name for name in start.columns]
+    moved += ["hops + length AS hops", "moves + int(length > 0) AS moves"]
+    frontier = reached = start.selectExpr("*", "0 AS hops", "0 AS moves")
+    walked, jump_lengths = 0, list(_JUMP_LENGTHS)
     while True:
-        for hop in range(1, hops_per_pass + 1):
+        steps = _both_ways(graph.steps) if both_ways else graph.steps
+        for move in range(1, pass_length + 1):
             # A walk that has rested once has been continued already, and only rests from then on.
-            allowed = f"length = 0 OR hops = {walked}"
-            frontier = skew_join(frontier, graph.steps, on).where(allowed).select(*moved)
+            allowed = f"length = 0 OR moves = {walked}"
+            frontier = skew_join(frontier, steps, on).where(allowed).selectExpr(*moved)
             walked += 1
-            if hop < hops_per_pass and graph.merges_after(hop):
+            if move < pass_length and graph.merges_after(move):
                 frontier = keep_best(frontier)
         best = keep_best(reached.unionByName(frontier))
-        reached, furthest = materialise_measured(best, F.max(hops))
-        if furthest != walked:
-            return reached
-        frontier = reached.where(hops == walked)
+        reached, last_change = materialise_measured(best, F.max("moves"))
+        if last_change != walked:
+            return reached.drop("moves")
+        frontier = reached.where(F.col("moves") == walked)
+        if walked > pass_length and jump_lengths:
+            graph = graph.with_jumps(jump_lengths.pop(0))
 
 
-def fewest_hops(
-    edges: DataFrame, start: DataFrame, hops_per_pass: int = HOPS_PER_PASS
-) -> DataFrame:
+def fewest_hops(edges: DataFrame, start: DataFrame, pass_length: int = MOVES_PER_PASS) -> DataFrame:
     """Every ``node`` that the nodes of ``start`` reach, with the fewest ``hops``; 0 for their own.
 
     Further columns of ``start`` keep walks apart: each of their values gets its own result.
     """
+    # Hops and then moves, as one number, which lets Spark aggregate without sorting.
+    effort = F.shiftleft(F.col("hops").cast("long"), 32) + F.col("moves")
 
     def keep_best(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*start.columns).agg(F.min("hops").alias("hops"))
+        return rows.groupBy(*start.columns).agg(
+            F.min("hops").alias("hops"), F.min_by("moves", effort).alias("moves")
+        )
 
-    return _walk(_Graph.of(edges), start, keep_best, hops_per_pass)
+    return _walk(_Graph.of(edges), start, keep_best, pass_length)
 
 
 def _trim(graph: _Graph) -> DataFrame:
     """The edges between nodes that long walks both enter and leave. No others lie on a cycle."""
-    edges = graph.both_ways().edges()
+    edges = _both_ways(graph.edges())
     ends = edges.select("forward", F.col("dst").alias("node"))
-    for hop in range(1, HOPS_PER_PASS):
-        ends = ends.distinct() if graph.merges_after(hop) else ends
+    for move in range(1, MOVES_PER_PASS):
+        ends = ends.distinct() if graph.merges_after(move) else ends
         ends = skew_join(ends, edges, ends.columns).selectExpr("forward", "dst AS node")
     ways = ends.groupBy("node").agg((F.some("forward") & ~F.every("forward")).alias("both_ways"))
     inner = materialise(ways.where("both_ways").select("node"))
@@ -117,17 +148,16 @@ def _trim(graph: _Graph) -> DataFrame:
 
 def _least_marks(graph: _Graph) -> DataFrame:
     """For each node, the least mark among the nodes that reach it and among those it reaches."""
-    both_ways = graph.both_ways()
     # A hash in front puts the marks in random order, so that long chains split in the middle.
     mark = F.concat_ws(":", F.xxhash64("node"), "node").alias("mark")
-    start = both_ways.steps.where(F.col("length") == 0).select("forward", "node", mark)
+    start = _both_ways(graph.edges(0)).select("forward", "node", mark)
 
     def keep_best(rows: DataFrame) -> DataFrame:
-        least = rows.groupBy("forward", "node").agg(F.min(F.struct("mark", "hops")).alias("least"))
-        return least.select("forward", "node", "least.*")
+        least = F.min(F.struct("mark", "moves", "hops")).alias("least")
+        return rows.groupBy("forward", "node").agg(least).select("forward", "node", "least.*")
 
     return (
-        _walk(both_ways, start, keep_best, HOPS_PER_PASS)
+        _walk(graph, start, keep_best, both_ways=True)
         .groupBy("node")
         .agg(
             F.max(F.when(F.col("forward"), F.col("mark"))).alias("upstream"),

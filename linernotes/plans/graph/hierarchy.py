@@ -10,8 +10,8 @@ from linernotes.operators.reachability import cyclic_groups, fewest_hops
 from linernotes.operators.skew import skew_join
 from linernotes.sources.scratch import materialise
 
-# Genres lie a few levels deep, and every hop here carries one walk per genre.
-_GENRE_HOPS_PER_PASS = 6
+# Genres lie a few levels deep, and every move here carries one walk per genre.
+_GENRE_MOVES_PER_PASS = 6
 
 
 def _upward_edges(triples: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def genre_rollup(triples: DataFrame) -> DataFrame:
     direct = materialise(graph.exists_semi_join(genres, triples, V.ARTIST_ID))
     # The hierarchy is walked once per genre in use, not once per artist.
     start = direct.select("direct", F.col("direct").alias("node")).distinct()
-    ancestors = fewest_hops(_upward_edges(triples), start, _GENRE_HOPS_PER_PASS)
+    ancestors = fewest_hops(_upward_edges(triples), start, _GENRE_MOVES_PER_PASS)
     counts = (
         skew_join(direct, ancestors, "direct", "left")
         .groupBy(F.col("node").alias("genre"))

@@ -27,7 +27,9 @@ def _assign(tagged: DataFrame, styles: int) -> DataFrame:
     laid_out = tagged.repartition(max(count // _PLAYLISTS_PER_TASK, _FEWEST_TASKS), "playlist_id")
     hasher = HashingTF(inputCol="genres", outputCol="counts", numFeatures=_GENRE_FEATURES)
     counted = hasher.transform(laid_out.sortWithinPartitions("playlist_id"))
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counted)
+    # Taking shares first makes proportional counts equal to the last bit.
+    shares = Normalizer(p=1.0, inputCol="counts", outputCol="shares").transform(counted)
+    vectors = Normalizer(inputCol="shares", outputCol="features").transform(shares)
     kmeans = KMeans(k=styles, maxIter=_ITERATIONS, seed=_SEED, predictionCol="cluster")
     return kmeans.fit(vectors).transform(vectors).select(*tagged.columns, "cluster")
 

@@ -1,19 +1,20 @@
-"""The Spark session that the command line starts."""
+"""The Spark session that the command line starts. No result depends on these settings."""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they only make the jobs cheaper to run.
-DEFAULT_SETTINGS = {
-    "spark.app.name": "linernotes",
+# Settings that can only be made before the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless spark-submit or the cluster has made them.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -22,8 +23,10 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` win over those of spark-submit, which win over the defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session with the given settings on top of the library's."""
+    builder = SparkSession.builder.appName("linernotes")
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -68,7 +68,8 @@ class AppendTable:
         return reader.load([f"{self.path}/{folder}" for folder in folders])
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        pending = f"{self.path}/_pending-{new_label()}"
+        # Two hidden levels keep the files from readers that match the first with a wildcard.
+        pending = f"{self.path}/_pending/_{new_label()}"
         rows.write.format(self.file_format).save(pending)
         filesystem.rename(self.spark, pending, f"{self.path}/{folder}")
 

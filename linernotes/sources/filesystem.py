@@ -34,7 +34,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(path))
     listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
     names = listing.replace(f"{filesystem.makeQualified(path).toString()}/", "")
-    return sorted(names.split(",")) if names else []
+    return sorted(name.rpartition("/")[2] for name in names.split(",") if name)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -85,7 +85,7 @@ class SeenOffsets:
     """
 
     def __init__(self, spark: SparkSession, state: str) -> None:
-        schema = "partition_id long, word_no long, word long"
+        schema = "partition_id long, word_no long, word long, first timestamp, last timestamp"
         self._words = HistoryTable(spark, f"{state}/offsets", schema)
 
     def first_deliveries(self, batch: DataFrame, label: str) -> DataFrame:
@@ -94,13 +94,19 @@ class SeenOffsets:
         word_no = floor_div(offset, _WORD_BITS).alias("word_no")
         place = F.pmod(offset, F.lit(_WORD_BITS)).cast("int")
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-        words = batch.groupBy("partition_id", word_no).agg(F.bit_or(bit).alias("word"))
+        words = batch.groupBy("partition_id", word_no).agg(
+            F.bit_or(bit).alias("word"),
+            F.min("sent_at").alias("first"),
+            F.max("sent_at").alias("last"),
+        )
         self._words.append(words, label)
 
-        key = ["partition_id", "word_no"]
+        key, current = ["partition_id", "word_no"], self._words.read([label])
+        # A redelivery keeps its sending time, so the scan can skip the files of older messages.
         earlier = (
             self._words.read(self._words.labels(before=label))
-            .join(self._words.read([label]), key, "left_semi")
+            .where(F.col("last") >= current.select(F.min("first")).scalar())
+            .join(current, key, "left_semi")
             .groupBy(*key)
             .agg(F.bit_or("word").alias("word"))
         )

@@ -42,7 +42,12 @@ def ladder(width, depth):
 
 @pytest.mark.parametrize(
     "edges",
-    [[], chain("n", 25) + [("n20", "n3"), ("n4", "n4")], random_edges(40, 70), ladder(8, 14)],
+    [
+        [],
+        chain("n", 600) + [("n20", "n3"), ("n4", "n4"), ("n100", "n170"), ("n90", "n400")],
+        random_edges(40, 70),
+        ladder(8, 26),
+    ],
     ids=["no edges", "deep", "random", "trillions of paths"],
 )
 def test_fewest_hops_from_several_origins(spark, edges):
@@ -52,7 +57,7 @@ def test_fewest_hops_from_several_origins(spark, edges):
 
 
 def test_cycles_leave_out_what_leads_into_and_between_them(spark):
-    ring = chain("r", 15) + [("r14", "r0")]
+    ring = chain("r", 40) + [("r39", "r0")]
     bridge = [("r3", "b0"), *chain("b", 4), ("b3", "self"), ("self", "self"), ("self", "n1")]
     edges = ring + bridge + random_edges(30, 40)
     beyond = {a: set() for edge in edges for a in edge}
