@@ -31,3 +31,11 @@ def slices(values: Column, size: int) -> Column:
 def names_where(conditions: dict[str, Column]) -> Column:
     """The names whose condition holds, in the order given."""
     return F.array_compact(F.array(*[F.when(test, name) for name, test in conditions.items()]))
+
+
+def computed_once(value: Column) -> Column:
+    """The value as a generator, for use as a whole column.
+
+    Spark copies an expression into every filter that it pushes past it, but stops at a generator.
+    """
+    return F.explode(F.array(value))

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from linernotes.functions.arrays import computed_once
+
 _MEMBERS = "map<string, variant>"
 _ELEMENTS = "array<variant>"
 
@@ -83,12 +85,7 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     """
     checksum = F.crc32(F.col(text).cast("binary"))
     listed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-
-    def sole_object(values: Column) -> Column:
-        first, second = F.get(values, 0), F.get(values, 1)
-        complete = (F.size(values) == 2) & (second.try_cast("long") == checksum)
-        return F.when(complete & is_object(first), first)
-
-    # Filters are not pushed through a generator, so the text is parsed once however it is used.
-    parsed = F.transform(F.array(elements(F.try_parse_json(listed))), sole_object)
-    return rows.withColumn(name, F.explode_outer(parsed))
+    parsed = rows.withColumn(name, computed_once(elements(F.try_parse_json(listed))))
+    first, second = F.get(name, 0), F.get(name, 1)
+    complete = (F.size(name) == 2) & (second.try_cast("long") == checksum)
+    return parsed.withColumn(name, computed_once(F.when(complete & is_object(first), first)))

@@ -29,6 +29,14 @@ def ordered_pairs(rows: DataFrame, values: str, *route: str) -> DataFrame:
     return sent.select(*others, "a", F.explode("_ahead").alias("b"))
 
 
+def _presence(members: DataFrame) -> DataFrame:
+    """Each item's ``long_weight`` over the long baskets, and a 128-bit digest of which they are."""
+    digest = F.array(*[F.bit_xor(F.xxhash64("basket", F.lit(seed))) for seed in range(2)])
+    return members.groupBy("item_no").agg(
+        F.sum("weight").alias("long_weight"), digest.alias("long_baskets")
+    )
+
+
 class Baskets:
     """Rows ``(basket, items)`` with distinct items, prepared for counting what they share.
 
@@ -39,16 +47,17 @@ class Baskets:
     def __init__(self, baskets: DataFrame, min_shared: int, long_basket: int = LONG_BASKET) -> None:
         self.min_shared = min_shared
         self.long_basket = long_basket
-        members = baskets.select("basket", F.explode("items").alias("item"))
+        sized = baskets.withColumn("long", F.size("items") > long_basket)
+        members = sized.select("basket", "long", F.explode("items").alias("item"))
         frequent = (
             members.groupBy("item")
-            .agg(F.count("*").alias("baskets"))
+            .agg(F.count("*").alias("baskets"), F.some("long").alias("long"))
             .where(F.col("baskets") >= min_shared)
         )
+        # Numbers rise from rare to common items, and are odd for the items of long baskets.
+        item_no = 2 * F.monotonically_increasing_id() + F.col("long").cast("long")
         self.items = materialise(
-            frequent.orderBy("baskets", "item").select(
-                F.monotonically_increasing_id().alias("item_no"), "item", "baskets"
-            )
+            frequent.orderBy("baskets", "item").select(item_no.alias("item_no"), "item", "baskets")
         )
         distinct = (
             skew_join(members, self.items, "item", "left")
@@ -81,15 +90,11 @@ class Baskets:
         pairs = ordered_pairs(short, "item_nos", "a")
         return pairs.groupBy("a", "b").agg(F.sum("weight").alias("shared"))
 
-    def _long_pairs(self, nearest: int | None) -> DataFrame:
-        """The pairs that long baskets alone make frequent."""
-        members = self._members(self._baskets.where(self._is_long()), "item_no")
-        fingerprint = [F.bit_xor(F.xxhash64("basket", F.lit(seed))) for seed in range(2)]
-        regulars = (
-            members.groupBy("item_no")
-            .agg(F.sum("weight").alias("weight"), F.array(*fingerprint).alias("long_baskets"))
-            .where(F.col("weight") >= self.min_shared)
-        )
+    def _long_pairs(
+        self, members: DataFrame, presence: DataFrame, nearest: int | None
+    ) -> DataFrame:
+        """The pairs that the members of long baskets alone make frequent."""
+        regulars = presence.where(F.col("long_weight") >= self.min_shared)
         partners = regulars
         if nearest is not None:
             # Of items in the very same long baskets, the rarest are the most similar to any other.
@@ -122,13 +127,27 @@ class Baskets:
         With ``nearest``, pairs may be missing that cannot be among that many most similar partners
         of either item, ties going to the smaller item.
         """
-        counts = self._short_pairs()
-        if self._has_long:
-            candidates = counts.select("a", "b").union(self._long_pairs(nearest)).distinct()
-            in_long = self._holding(candidates, self._baskets.where(self._is_long()))
-            parts = counts.union(in_long.select("a", "b", "weight"))
-            counts = parts.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-        return counts.where(F.col("shared") >= self.min_shared)
+        is_frequent = F.col("shared") >= self.min_shared
+        if not self._has_long:
+            return self._short_pairs().where(is_frequent)
+        long = self._baskets.where(self._is_long())
+        members = self._members(long, "item_no")
+        presence = materialise(_presence(members))
+        # Only a pair of two odd numbers can be in a long basket, and in no more than its first is.
+        may_gain = F.col("a").bitwiseAND(F.col("b")).bitwiseAND(1) == 1
+        at_most = F.col("shared") + F.when(may_gain, F.col("long_weight")).otherwise(0)
+        counts = materialise(
+            self._short_pairs()
+            .join(presence.withColumnRenamed("item_no", "a"), "a", "left")
+            .where(is_frequent | (at_most >= self.min_shared))
+            .select("a", "b", "shared")
+        )
+        only_long = self._long_pairs(members, presence, nearest)
+        candidates = counts.where(may_gain).select("a", "b").union(only_long).distinct()
+        in_long = self._holding(candidates, long)
+        parts = counts.where(may_gain).union(in_long.select("a", "b", "weight"))
+        completed = parts.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+        return completed.where(is_frequent).union(counts.where(~may_gain))
 
     def triples(self, pairs: DataFrame) -> DataFrame:
         """``(a, b, c, shared)`` for the frequent triples, given all the frequent pairs.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linernotes.functions.arrays import distinct_filled
+from linernotes.functions.arrays import computed_once, distinct_filled
 from linernotes.functions.json_values import json_encode
 from linernotes.operators.groups import last_record_per_key
 from linernotes.operators.skew import skew_join
@@ -44,7 +44,8 @@ def record_messages(records: DataFrame) -> DataFrame:
 
 def decode_records(messages: DataFrame) -> DataFrame:
     """Add the fields of the record that ``record_messages`` put in ``msg_value``."""
-    return messages.select("*", F.inline(F.array(F.from_json("msg_value", ARTIST_RECORD))))
+    decoded = messages.withColumn("_record", computed_once(F.from_json("msg_value", ARTIST_RECORD)))
+    return decoded.select(*messages.columns, "_record.*")
 
 
 class CatalogTable:

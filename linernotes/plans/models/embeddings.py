@@ -2,14 +2,15 @@
 
 Every artist and every graph fact has a pseudo-random code. An artist starts from its own code and
 those of its facts, and is then repeatedly replaced by the sum of its neighbours: the artists
-credited just before or after it, which include its collaborators. Artists with similar
-surroundings end up close together. Unlike with word2vec, no machine holds all the vectors.
+credited just before or after it, and its collaborators. Artists with similar surroundings
+end up close together. Unlike with word2vec, no machine holds all the vectors.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes import vocabulary as V
+from linernotes.functions.arrays import computed_once
 from linernotes.functions.numbers import stable_sum
 from linernotes.operators import triples as graph
 from linernotes.operators.skew import fan_out, skew_join
@@ -43,7 +44,7 @@ def _unit_sums(rows: DataFrame, artist: str, terms: list[Column]) -> DataFrame:
         F.array(*map(stable_sum, terms)).alias("sum")
     )
     length = F.sqrt(F.aggregate("sum", F.lit(0.0), lambda total, x: total + x * x))
-    measured = sums.withColumn("length", F.explode(F.array(F.greatest(length, F.lit(1e-12)))))
+    measured = sums.withColumn("length", computed_once(F.greatest(length, F.lit(1e-12))))
     return measured.select("id", F.transform("sum", lambda x: x / F.col("length")).alias("vector"))
 
 

@@ -8,14 +8,15 @@ def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)
 
 
-def _open(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
     path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    filesystem, path = _open(spark, location)
+    filesystem, path = locate(spark, location)
     return filesystem.exists(path)
 
 
@@ -27,7 +28,7 @@ def require_absent(spark: SparkSession, location: str) -> None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, which must hold no commas; none if the folder is missing."""
-    filesystem, path = _open(spark, folder)
+    filesystem, path = locate(spark, folder)
     if not filesystem.exists(path):
         return []
     # The paths are fetched as one text, since every call into the JVM takes its time.
@@ -39,19 +40,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
-    filesystem, path = _open(spark, folder)
+    filesystem, path = locate(spark, folder)
     filesystem.mkdirs(path)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not taken yet."""
     require_absent(spark, target)
-    filesystem, path = _open(spark, source)
-    if not filesystem.rename(path, _open(spark, target)[1]):
+    filesystem, path = locate(spark, source)
+    if not filesystem.rename(path, locate(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
-
-
-def remove(spark: SparkSession, folder: str) -> None:
-    """Remove a scratch folder that this run made."""
-    filesystem, path = _open(spark, folder)
-    filesystem.delete(path, True)

@@ -57,8 +57,9 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _made_in_block.reset(token)
-        for path in made:
-            filesystem.remove(spark, path)
+        for table in made:
+            system, path = filesystem.locate(spark, table)
+            system.delete(path, True)
 
 
 def materialise(rows: DataFrame) -> DataFrame:
