@@ -5,7 +5,9 @@ Each chunk is reduced to one row, a small window over those rows gives every chu
 contribute, and a second window inside the chunk adds the rest.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +18,8 @@ from linernotes.functions.numbers import floor_div
 from linernotes.sources.scratch import materialise
 
 ROWS_PER_CHUNK = 16_384
+# monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
+IDS_PER_PARTITION = 1 << 33
 
 _CHUNK = "_chunk"
 
@@ -97,6 +101,18 @@ def with_running(rows: DataFrame, ordering: Ordering, **columns: Running) -> Dat
     return chunked.join(from_other_chunks, chunk_key, "left").select(*rows.columns, *complete)
 
 
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 0 in one order, by a single distributed sort.
+
+    Only the size of each of the sort's partitions is collected.
+    """
+    stored = materialise(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition, within = floor_div(F.col(name), IDS_PER_PARTITION), F.col(name) % IDS_PER_PARTITION
+    sizes = Counter(dict(stored.groupBy(partition).count().collect()))
+    firsts = accumulate((sizes[number] for number in range(max(sizes, default=0))), initial=0)
+    return stored.withColumn(name, F.lit(list(firsts))[partition.cast("int")] + within)
+
+
 def fixed_size_batches(rows: DataFrame, ordering: Ordering, value: str, size: int) -> DataFrame:
     """Cut each group's values into ``(batch_no, values)`` of ``size``; the last may be shorter."""
     numbered = with_running(rows, ordering, _position=rows_before())

@@ -62,7 +62,7 @@ def subclass_closure(
 ) -> DataFrame:
     """``(node, depth)`` for the root and all that reach it by the predicate, cycles or not."""
     downwards = triple_pattern(triples, predicate).toDF("dst", "src")
-    start = triples.sparkSession.range(1, numPartitions=1).select(F.lit(root).alias("node"))
+    start = triples.sparkSession.sql("VALUES (:root)", {"root": root}).toDF("node")
     return fewest_hops(downwards, start).withColumnRenamed("hops", "depth")
 
 

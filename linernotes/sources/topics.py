@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linernotes.operators.ordering import IDS_PER_PARTITION
 from linernotes.operators.skew import shuffle_width
 from linernotes.schemas import MESSAGE
 from linernotes.sources.commits import AppendTable
@@ -20,9 +21,6 @@ from linernotes.sources.tables import stream_parquet
 _KAFKA_SCHEME = "kafka://"
 _PAYLOAD = ("msg_key", "msg_value")
 
-# monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
-_OFFSETS_PER_COMMIT = 1 << 33
-
 
 class Topic(ABC):
     """Partitioned, ordered messages that can be followed as a stream."""
@@ -80,12 +78,12 @@ class FolderTopic(Topic):
         order: Sequence[str] = (),
     ) -> None:
         log = AppendTable(self.spark, self.path, MESSAGE)
-        first_offset = log.next_number() * _OFFSETS_PER_COMMIT
+        first_offset = log.next_number() * IDS_PER_PARTITION
         if route:
             messages = messages.repartition(self.partitions, *route).sortWithinPartitions(*order)
         envelope = {
             "partition_id": F.spark_partition_id().cast("long"),
-            "msg_offset": F.monotonically_increasing_id() % _OFFSETS_PER_COMMIT + first_offset,
+            "msg_offset": F.monotonically_increasing_id() % IDS_PER_PARTITION + first_offset,
             "sent_at": F.now(),
         }
         log.append(_with_key(messages).withColumns(envelope), label)

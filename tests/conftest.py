@@ -12,13 +12,14 @@ from tests.awkward import awkward_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session in a zone far from UTC, which no result may depend on."""
+    """A local session that refuses cross joins, in a zone that no result may depend on."""
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.shuffle.partitions": "3",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
         }

@@ -15,6 +15,7 @@ from linernotes.operators.ordering import (
     rows_before,
     serial_chunk,
     sum_before,
+    with_position,
     with_running,
 )
 from tests.awkward import START
@@ -44,6 +45,14 @@ def test_running_aggregates_cross_chunk_borders(spark, by_ranges):
     assert_rows(result, [(*row, *expected(*row[:2])) for row in rows])
 
 
+@pytest.mark.parametrize("count", [0, 200_000])
+def test_positions_run_on_across_the_partitions_of_a_sort(spark, count):
+    rows = spark.range(count).withColumn("ballast", F.sha2(F.col("id").cast("string"), 256))
+    placed = with_position(rows, [F.desc("id")], "position")
+    assert placed.where(F.col("position") + F.col("id") == count - 1).count() == count
+    assert not count or len(placed.inputFiles()) > 1
+
+
 def test_batches_are_full_except_for_the_last(spark):
     serials = list(range(0, 375_000, 1_000))
     rows = spark.createDataFrame([("a", n) for n in reversed(serials)], "group string, serial long")
