@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BATCHES_PER_SLICE = 100
 
 
-def _roots(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def least_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """For nodes numbered below ``size``, the least number that the edges connect each with."""
     root = np.arange(size)
     while (apart := root[first] != root[second]).any():
@@ -41,10 +41,10 @@ def _local_leaders(batches: Iterator[pd.DataFrame], level: int) -> Iterator[pd.D
     while edge_slice := list(islice(batches, _BATCHES_PER_SLICE)):
         edges = pd.concat(edge_slice)
         codes, nodes = pd.factorize(np.concatenate([edges["src"], edges["dst"]]))
-        priority = pd.util.hash_array(nodes, hash_key=f"{level:016d}").view(np.int64)
+        priority = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(level)).view(np.int64)
         by_priority = np.argsort(priority)
         ends = np.argsort(by_priority)[codes]
-        leader = by_priority[_roots(len(nodes), ends[: len(edges)], ends[len(edges) :])]
+        leader = by_priority[least_connected(len(nodes), ends[: len(edges)], ends[len(edges) :])]
         yield pd.DataFrame(
             {"node": nodes[by_priority], "leader": nodes[leader], "priority": priority[leader]}
         )
@@ -57,14 +57,15 @@ def follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, group)`` for the text nodes of undirected ``(src, dst)`` edges.
+    """``(node, group)`` for the non-null nodes of undirected ``(src, dst)`` edges.
 
     ``group`` is some node of the component; ``name_groups`` gives it a stable name.
     """
+    kind = edges.schema["src"].dataType.simpleString()
     levels = []
     for level in count():
         local = edges.mapInPandas(
-            partial(_local_leaders, level=level), "node string, leader string, priority long"
+            partial(_local_leaders, level=level), f"node {kind}, leader {kind}, priority long"
         )
         choices = local.groupBy("node").agg(
             F.min(F.struct("priority", "leader"))["leader"].alias("leader"),
