@@ -15,9 +15,9 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
 
 
 def qualified(spark: SparkSession, location: str) -> str:
-    """The location as a full URI, which means the same on every machine."""
+    """The location with its scheme and host, so that it means the same on every machine."""
     filesystem, path = locate(spark, location)
-    return filesystem.makeQualified(path).toUri().toASCIIString()
+    return filesystem.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -32,6 +32,12 @@ def require_absent(spark: SparkSession, location: str) -> None:
         raise FileExistsError(f"{location} already exists")
 
 
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """The location under which tasks reach an output folder, which must not exist yet."""
+    require_absent(spark, folder)
+    return qualified(spark, folder)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, which must hold no commas; none if the folder is missing."""
     filesystem, path = locate(spark, folder)
