@@ -11,16 +11,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from linernotes.schemas import TABLES
-from linernotes.sources.tables import table_path
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB in which the snapshot tables are views."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
