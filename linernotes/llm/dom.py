@@ -45,6 +45,7 @@ _FURNITURE_WORDS = frozenset(
 # A class such as "has-sidebar" or "tag-social" describes a page, not the element that bears it.
 _DESCRIBES_PAGE = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_CUT_OFF_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Deeper blocks become siblings, as in browsers, which keeps recursion over a tree safe.
 _DEEPEST = 100
@@ -102,7 +103,7 @@ class _TreeBuilder(HTMLParser):
                 self._close()
             if self._open[-1].tag in _BLOCKS or len(self._open) == 1:
                 self._open[min(len(self._open), _DEEPEST) - 1].children.append(node)
-        elif not node.furniture:
+        elif not node.furniture and not self._open_tags.get(tag):
             self._in_link |= tag == "a"
             self._links += tag == "a"
             return
@@ -123,7 +124,8 @@ class _TreeBuilder(HTMLParser):
             self._link_chars += len(data) * self._in_link
 
     def close(self) -> None:
-        super().close()
+        if not _CUT_OFF_MARKUP.match(self.rawdata):
+            super().close()
         self._end_run()
         while len(self._open) > 1:
             self._close()
@@ -166,6 +168,7 @@ class _TreeBuilder(HTMLParser):
 def parse_html(html: str) -> Node:
     """The block tree of a page, with character references decoded and white space collapsed."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    # Browsers read a marked section as a comment, while the standard parser may raise on one.
+    builder.feed(html.replace("<![", "<! ["))
     builder.close()
     return builder.root
