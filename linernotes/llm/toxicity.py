@@ -115,6 +115,12 @@ def _fit_link(
     return terms, weights, sigmoid(inputs.times(weights))
 
 
+def _deal_folds(draws: np.ndarray, targets: np.ndarray, folds: int) -> np.ndarray:
+    """Each row's fold: the same for equal draws, and with each set of labels spread evenly."""
+    _, firsts, text_of = np.unique(draws, return_index=True, return_inverse=True)
+    return (np.argsort(np.lexsort(targets[firsts].T)) % folds)[text_of]
+
+
 def labelled_sample(
     docs: DataFrame,
     labels: DataFrame,
@@ -148,8 +154,8 @@ def train_chain(
 ) -> list[Link]:
     """Fit a link per category, in order, on rows with ``text`` and a 0/1 column for each.
 
-    At most ``sample_rows`` rows are used, drawn by a hash of their text. That hash also picks the
-    fold, so copies of a text are held out together. A null label leaves its row out of that link.
+    At most ``sample_rows`` rows are used, drawn by a hash of their text. Copies of a text are held
+    out together. A null label leaves its row out of that link.
     """
     targets = F.array(*[F.coalesce(F.col(name).cast("int"), F.lit(-1)) for name in categories])
     drawn = (
@@ -170,8 +176,8 @@ def train_chain(
         pc.struct_field(pairs, "value").to_numpy(),
         len(drawn),
     )
-    fold_of = drawn["draw"].to_numpy() % folds
     all_targets = pc.list_flatten(drawn["targets"]).to_numpy().reshape(-1, len(categories))
+    fold_of = _deal_folds(drawn["draw"].to_numpy(), all_targets, folds)
     chain, earlier = [], np.empty((len(drawn), 0))
     for category, target in zip(categories, all_targets.T):
         fit = partial(_fit_link, sample, earlier, target > 0)
