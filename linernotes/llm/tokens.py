@@ -1,22 +1,23 @@
 """Tokenising a corpus in the order of its ids, for the jobs that write or pack token streams.
 
 Byte-pair encoding costs far more than looking a word up, and most words have been seen before. So
-texts are cut where white space begins, and only the words that are new to a worker go through the
-``tokenizers`` library. The ids equal those of encoding each text whole.
+texts are cut where white space or punctuation begins, and only the words that are new to a worker
+go through the ``tokenizers`` library. The ids equal those of encoding each text whole.
 """
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import batched, islice, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from linernotes.llm.texts import SPACE, concatenated_ranges, flat_bytes, long_id, slices, whole_text
+from linernotes.llm.texts import SPACE, flat_bytes, long_id, slices, whole_text
 from linernotes.operators.skew import shuffle_width
 
 END_ID = 1
@@ -27,13 +28,13 @@ MOST_SECTIONS = 1 << 18
 
 _MARKS_PER_SECTION = 16
 _NULL_ID = -(1 << 63)
-_SLICE_BYTES = 2 << 20
-_REMEMBERED_WORDS = 1_000_000
-_REMEMBERED_WORD_BYTES = 32
-_WORDS_PER_CALL = 4096
+_SLICE_BYTES = 4 << 20
+_KNOWN_BYTES = 48 << 20
+_BYTES_PER_CALL = 1 << 13
 _NEWLINE = ord("\n")
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
-_SAMPLE = "It's  one  of the é,  12 (cases).\n\n Of the\trest \n"
+_IS_MARK = np.isin(np.arange(256), list(b"!#$%&*,.:;?"))
+_SAMPLE = "It's  one, of the é,\xa0 12 (cases).\n\n Of the\trest; at www.example.com! \n"
 
 
 class Encoded(NamedTuple):
@@ -54,64 +55,65 @@ def load_tokenizer(file: str, folder: str | None = None) -> Tokenizer:
 
 
 def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and each space or line break after a visible character."""
+    """The bounds of the texts, of white space after a visible character, and of marks after a-z."""
     bound = np.zeros(len(data) + 1, bool)
     bound[1:-1] = ((data[1:] == SPACE) | (data[1:] == _NEWLINE)) & (data[:-1] > SPACE)
     # All white space beyond ASCII starts with one of these bytes.
     bound[2:-1] &= data[:-2] != 0xC2
     bound[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    bound[1:-1] |= _IS_MARK.take(data[1:]) & ((data[:-1] | 0x20) - ord("a") < 26)
     bound[offsets] = True
     return np.flatnonzero(bound)
 
 
 class Encoder(NamedTuple):
-    """A tokenizer with the ids of the words that it has met."""
+    """A tokenizer, and under ``known`` the ``words`` that it has met beside their ``ids``."""
 
     tokenizer: Tokenizer
     by_word: bool
-    known: dict[bytes, bytes]
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self.known.get, words))
-        for places in batched((i for i, ids in enumerate(found) if ids is None), _WORDS_PER_CALL):
-            encoding = self.tokenizer.encode(
-                [words[i].decode() for i in places], is_pretokenized=True, add_special_tokens=False
-            )
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(places) + 1))
-            for place, (start, stop) in zip(places, pairwise((bounds * ID_TYPE.itemsize).tolist())):
-                found[place] = ids[start:stop]
-                if len(words[place]) <= _REMEMBERED_WORD_BYTES:
-                    self.known[words[place]] = found[place]
+    known: dict[str, pa.Array]
+
+    def _tokenised(self, words: pa.Array) -> Iterator[pa.Array]:
+        for part in slices(words, _BYTES_PER_CALL):
+            texts = words[part].to_numpy(zero_copy_only=False).tolist()
+            encoding = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+            offsets = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
+            yield pa.ListArray.from_arrays(offsets, np.array(encoding.ids, ID_TYPE))
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word. The many known words probe a table of these few, not the reverse."""
+        places = pc.index_in(self.known["words"], distinct)
+        rows = np.full(len(distinct), -1)
+        rows[places.drop_null()] = pc.indices_nonzero(places.is_valid())
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(places) + np.arange(len(new))
+        words = pa.concat_arrays([self.known["words"], new])
+        ids = pa.concat_arrays([self.known["ids"], *self._tokenised(new)])
         # Common words are met early, so the latest are the ones to forget.
-        if len(self.known) > _REMEMBERED_WORDS:
-            for word in list(islice(self.known, _REMEMBERED_WORDS * 3 // 4, None)):
-                del self.known[word]
-        return found
+        kept = len(words) if words.nbytes + ids.nbytes <= _KNOWN_BYTES else len(places) * 3 // 4
+        self.known.update(words=words[:kept], ids=ids[:kept])
+        return ids.take(rows)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all texts end to end, the bounds of the texts in them, and sentence ends."""
         data, offsets = flat_bytes(texts)
         bounds = _word_bounds(data, offsets) if self.by_word else np.unique(offsets)
-        words = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-        ).dictionary_encode()
-        distinct, which = self._ids_of(words.dictionary.to_numpy(False).tolist()), words.indices
-        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct)) // ID_TYPE.itemsize
-        lengths = sizes.take(which)
-        places = concatenated_ranges((np.cumsum(sizes) - sizes).take(which), lengths)
-        ids = np.frombuffer(b"".join(distinct), ID_TYPE).take(places)
-        ids_before = np.concatenate([[0], np.cumsum(lengths)])
-        inner = bounds[1:-1]
-        ends_sentence = _ENDS_SENTENCE[data[inner - 1]] | (data[inner] == _NEWLINE)
-        return ids, ids_before[np.searchsorted(bounds, offsets)], ids_before[1:-1][ends_sentence]
+        buffers = map(pa.py_buffer, (bounds.astype(np.int32), data))
+        words = pa.StringArray.from_buffers(len(bounds) - 1, *buffers).dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        before, inner = ids.offsets.to_numpy(), bounds[1:-1]
+        ends = before[1:-1][_ENDS_SENTENCE[data[inner - 1]] | (data[inner] == _NEWLINE)]
+        return ids.values.to_numpy(), before[np.searchsorted(bounds, offsets)], ends
 
 
 def new_encoder(tokenizer: Tokenizer) -> Encoder:
-    """An encoder by words, or by whole texts for a tokenizer that looks across white space."""
-    by_word, _, _ = Encoder(tokenizer, True, {}).encode(pa.array([_SAMPLE]))
-    whole = tokenizer.encode(_SAMPLE, add_special_tokens=False).ids
-    return Encoder(tokenizer, by_word.tolist() == whole, {})
+    """An encoder by words, or by whole texts for a tokenizer that looks across their bounds."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    sample = " a ".join([*added, _SAMPLE])
+    nothing = {"words": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.uint32()))}
+    by_word, _, _ = Encoder(tokenizer, True, dict(nothing)).encode(pa.array([sample]))
+    whole = tokenizer.encode(sample, add_special_tokens=False).ids
+    return Encoder(tokenizer, by_word.tolist() == whole, nothing)
 
 
 def in_sections(docs: DataFrame, section_documents: int = SECTION_DOCUMENTS) -> DataFrame:
