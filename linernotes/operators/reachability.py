@@ -1,188 +1,149 @@
-"""Walks over a directed graph of ``(src, dst)`` edges: distances and cycles, at any depth."""
+"""Walks over a directed graph of ``(src, dst)`` edges: distances and cycles, at any depth.
 
-from collections.abc import Callable
+The edges are dealt into blocks of bounded size once. In each pass a task follows the frontier
+through its block as far as the block leads (Yan et al., 2014), so depth within a block costs no
+pass. Only nodes that are new or improved, and have edges in another block, form the next frontier.
+"""
+
+import sys
+from collections import defaultdict
 from functools import reduce
-from typing import NamedTuple
+from heapq import heapify, heappop, heappush
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.operators.skew import skew_join
-from linernotes.sources.scratch import materialise, materialise_counted, materialise_measured
-
-# Moves that are planned as one job. The edges are shuffled or broadcast once for all of them.
-MOVES_PER_PASS = 12
-# Walks that meet are merged before they can outnumber the edges by more than this.
-_WALKS_PER_EDGE = 64
-# The lengths of the jumps that a deep graph gets, one after each pass from the second on.
-_JUMP_LENGTHS = tuple(8**power for power in range(1, 7))
-
-
-class _Graph(NamedTuple):
-    """Steps ``(node, dst, length)``: the edges, any jumps, and one of length 0 to rest at a node.
-
-    Walks multiply only where they can both part and meet, so by at most ``branching`` per move: the
-    smaller of the greatest in-degree and out-degree. In a hierarchy that is small, and several
-    moves need no shuffle between them.
-    """
-
-    steps: DataFrame
-    branching: int
-    longest: int
-
-    @classmethod
-    def of(cls, edges: DataFrame) -> "_Graph":
-        """The graph of the distinct edges."""
-        return cls._stored(edges.selectExpr("src AS node", "dst", "1 AS length").distinct(), 1)
-
-    @classmethod
-    def _stored(cls, moving: DataFrame, longest: int) -> "_Graph":
-        ends = moving.select(F.posexplode(F.array("node", "dst")).alias("inward", "node"))
-        degrees = ends.groupBy("node").agg(
-            F.sum("inward").alias("in_degree"), F.sum(1 - F.col("inward")).alias("out_degree")
-        )
-        rests = degrees.selectExpr("*", "node AS dst", "0 AS length")
-        steps, branching = materialise_measured(
-            moving.unionByName(rests, allowMissingColumns=True),
-            F.least(F.max("in_degree"), F.max("out_degree")),
-        )
-        return cls(steps.select(*moving.columns), branching or 0, longest)
-
-    def edges(self, length: int = 1) -> DataFrame:
-        """The steps of one length."""
-        return self.steps.where(F.col("length") == length).drop("length")
-
-    def with_jumps(self, length: int) -> "_Graph":
-        """Add at most one jump to each node, made of the longest steps so far.
-
-        Jumps follow real paths, so they change no result. They let walks cover a chain or a tree
-        in a number of passes that is logarithmic in its depth.
-        """
-        arriving = self.edges(self.longest).where(F.col("node") != F.col("dst"))
-        jumps = one_each = arriving.groupBy("dst").agg(F.min("node").alias("node"))
-        for _ in range(length // self.longest - 1):
-            chained = skew_join(jumps.toDF("dst", "via"), one_each.toDF("via", "node"), "via")
-            jumps = chained.select("dst", "node")
-        moving = self.steps.where(F.col("length") > 0)
-        return self._stored(moving.unionByName(jumps.withColumn("length", F.lit(length))), length)
-
-    def merges_after(self, move: int) -> bool:
-        """Whether the walks must be merged after this move of a pass, counted from 1."""
-        safe = [n for n in range(MOVES_PER_PASS) if self.branching**n <= _WALKS_PER_EDGE]
-        return move % len(safe) == 0
-
-
-def _both_ways(steps: DataFrame) -> DataFrame:
-    """The steps beside their reverses; the column ``forward`` tells them apart."""
-
-    def way(forward: bool, origin: str, target: str) -> Column:
-        ends = F.col(origin).alias("node"), F.col(target).alias("dst")
-        return F.struct(F.lit(forward).alias("forward"), *ends)
-
-    ways = F.inline(F.array(way(True, "node", "dst"), way(False, "dst", "node")))
-    return steps.select(ways, *steps.drop("node", "dst").columns)
-
-
-def _walk(
-    graph: _Graph,
-    start: DataFrame,
-    keep_best: Callable[[DataFrame], DataFrame],
-    pass_length: int = MOVES_PER_PASS,
-    both_ways: bool = False,
+from linernotes.sources.scratch import cached, materialise, materialise_counted, materialise_measured
+
+# Executors run this module's functions without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BLOCK_EDGES = 500_000
+
+# Separate walks are shared out among tasks, so many of them to each copy of a block.
+_ORIGINS_PER_TASK = 2_000
+
+
+def _spread_in_block(frontier: pa.Table, edges: pa.Table, step: int | str) -> pa.Table:
+    """Dijkstra's search from the frontier of each origin, within one block."""
+    successors, waiting, found = defaultdict(list), defaultdict(list), []
+    for source, target in zip(edges["node"].to_pylist(), edges["dst"].to_pylist()):
+        successors[source].append(target)
+    for row in frontier.to_pylist():
+        waiting[row["block"], row["lane"], row["origin"]].append((row["value"], row["node"]))
+    for walk, heap in waiting.items():
+        heapify(heap)
+        visited = set()
+        while heap:
+            value, node = heappop(heap)
+            if node not in visited:
+                visited.add(node)
+                found.append((*walk, node, value))
+                for target in successors.get(node, ()):
+                    heappush(heap, (value + step, target))
+    return pa.table(list(zip(*found)), frontier.schema) if found else frontier
+
+
+def _least_values(
+    edges: DataFrame, n_edges: int, start: DataFrame, step: int | str, lanes: int, block_edges: int
 ) -> DataFrame:
-    """Move the rows of ``start`` along the steps until a move improves nothing.
+    """The least value with which each ``(origin, node, value)`` of ``start`` arrives anywhere.
 
-    A row counts the edges that it has covered as ``hops``, and the steps it took as ``moves``.
+    A value grows by ``step`` along an edge. ``n_edges`` is the number of edges.
     """
-    on = ["forward", "node"] if both_ways else ["node"]
-    moved = ["dst AS node" if name == "node" else name for name in start.columns]
-    moved += ["hops + length AS hops", "moves + int(length > 0) AS moves"]
-    frontier = reached = start.selectExpr("*", "0 AS hops", "0 AS moves")
-    walked, jump_lengths = 0, list(_JUMP_LENGTHS)
-    while True:
-        steps = _both_ways(graph.steps) if both_ways else graph.steps
-        for move in range(1, pass_length + 1):
-            # A walk that has rested once has been continued already, and only rests from then on.
-            allowed = f"length = 0 OR moves = {walked}"
-            frontier = skew_join(frontier, steps, on).where(allowed).selectExpr(*moved)
-            walked += 1
-            if move < pass_length and graph.merges_after(move):
-                frontier = keep_best(frontier)
-        best = keep_best(reached.unionByName(frontier))
-        reached, last_change = materialise_measured(best, F.max("moves"))
-        if last_change != walked:
-            return reached.drop("moves")
-        frontier = reached.where(F.col("moves") == walked)
-        if walked > pass_length and jump_lengths:
-            graph = graph.with_jumps(jump_lengths.pop(0))
-
-
-def fewest_hops(edges: DataFrame, start: DataFrame, pass_length: int = MOVES_PER_PASS) -> DataFrame:
+    blocks = n_edges // block_edges + 1
+    numbered = edges.selectExpr("src AS node", "dst").repartitionByRange(blocks, "node", "dst")
+    dealt = materialise(numbered.withColumn("block", F.spark_partition_id()))
+    homes = dealt.select("node", "block").distinct()
+    lane = F.pmod(F.hash("origin"), F.lit(lanes)).alias("lane")
+    copies = dealt.select("*", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    task = ["block", "lane"]
+
+    def spread(frontier: pa.Table, block: pa.Table) -> pa.Table:
+        return _spread_in_block(frontier, block, step)
+
+    visited, frontier = start, skew_join(start, homes, "node")
+    with cached(copies.toDF("node", "dst", *task).repartition(*task)) as kept:
+        while True:
+            sent = frontier.select("block", lane, *start.columns)
+            tasks = sent.groupBy(*task).cogroup(kept.groupBy(*task))
+            # Nulls sort first, so a block is credited only where it beats the visited value.
+            least = F.min(F.struct("value", "block"))
+            best = (
+                tasks.applyInArrow(spread, sent.schema)
+                .unionByName(visited, allowMissingColumns=True)
+                .groupBy("origin", "node")
+                .agg(least["value"].alias("value"), least["block"].alias("found_in"))
+            )
+            best, improved = materialise_measured(best, F.count("found_in"))
+            visited = best.drop("found_in")
+            frontier = skew_join(best, homes, "node").where(F.col("block") != F.col("found_in"))
+            if blocks == 1 or not improved:
+                return visited
+
+
+def fewest_hops(edges: DataFrame, start: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Every ``node`` that the nodes of ``start`` reach, with the fewest ``hops``; 0 for their own.
 
-    Further columns of ``start`` keep walks apart: each of their values gets its own result.
+    A column ``origin`` in ``start`` keeps walks apart: each of its values gets its own result.
     """
-    # Hops and then moves, as one number, which lets Spark aggregate without sorting.
-    effort = F.shiftleft(F.col("hops").cast("long"), 32) + F.col("moves")
+    apart = "origin" in start.columns
+    lanes = start.count() // _ORIGINS_PER_TASK + 1 if apart else 1
+    walks = start.select("origin" if apart else F.lit(0), "node", F.lit(0))
+    reached = _least_values(
+        edges, edges.count(), walks.toDF("origin", "node", "value"), 1, lanes, block_edges
+    )
+    return reached.select(*start.columns, F.col("value").alias("hops"))
 
-    def keep_best(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*start.columns).agg(
-            F.min("hops").alias("hops"), F.min_by("moves", effort).alias("moves")
-        )
 
-    return _walk(_Graph.of(edges), start, keep_best, pass_length)
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """Without edges that nothing leads into or out of; those lie on no cycle."""
+    entered = skew_join(edges, edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
+    left = skew_join(entered, entered.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
+    return left.select("src", "dst")
 
 
-def _trim(graph: _Graph) -> DataFrame:
-    """The edges between nodes that long walks both enter and leave. No others lie on a cycle."""
-    edges = _both_ways(graph.edges())
-    ends = edges.select("forward", F.col("dst").alias("node"))
-    for move in range(1, MOVES_PER_PASS):
-        ends = ends.distinct() if graph.merges_after(move) else ends
-        ends = skew_join(ends, edges, ends.columns).selectExpr("forward", "dst AS node")
-    ways = ends.groupBy("node").agg((F.some("forward") & ~F.every("forward")).alias("both_ways"))
-    inner = materialise(ways.where("both_ways").select("node"))
-    leaving = skew_join(graph.edges(), inner, "node", "left_semi").toDF("src", "dst")
-    return skew_join(leaving, inner.toDF("dst"), "dst", "left_semi").select("src", "dst")
+def _least_marks(edges: DataFrame, n_edges: int, block_edges: int) -> DataFrame:
+    """For each node, the least mark among the nodes that reach it and among those it reaches."""
 
+    def way(sign: str, source: str, target: str) -> Column:
+        ends = F.concat(F.lit(sign), source).alias("src"), F.concat(F.lit(sign), target).alias("dst")
+        return F.struct(*ends)
 
-def _least_marks(graph: _Graph) -> DataFrame:
-    """For each node, the least mark among the nodes that reach it and among those it reaches."""
+    # The graph and its reverse are walked as one, with a sign in front of each node.
+    both_ways = edges.select(F.inline(F.array(way(">", "src", "dst"), way("<", "dst", "src"))))
+    nodes = both_ways.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    name, forward = F.substr("node", F.lit(2)), F.col("node").startswith(">")
     # A hash in front puts the marks in random order, so that long chains split in the middle.
-    mark = F.concat_ws(":", F.xxhash64("node"), "node").alias("mark")
-    start = _both_ways(graph.edges(0)).select("forward", "node", mark)
-
-    def keep_best(rows: DataFrame) -> DataFrame:
-        least = F.min(F.struct("mark", "moves", "hops")).alias("least")
-        return rows.groupBy("forward", "node").agg(least).select("forward", "node", "least.*")
-
-    return (
-        _walk(graph, start, keep_best, both_ways=True)
-        .groupBy("node")
-        .agg(
-            F.max(F.when(F.col("forward"), F.col("mark"))).alias("upstream"),
-            F.max(F.when(~F.col("forward"), F.col("mark"))).alias("downstream"),
-        )
+    start = nodes.select(F.lit(0), "node", F.concat_ws(":", F.xxhash64(name), name))
+    marks = _least_values(
+        both_ways, 2 * n_edges, start.toDF("origin", "node", "value"), "", 1, block_edges
+    )
+    return marks.groupBy(name.alias("node")).agg(
+        F.max(F.when(forward, F.col("value"))).alias("upstream"),
+        F.max(F.when(~forward, F.col("value"))).alias("downstream"),
     )
 
 
-def cyclic_groups(edges: DataFrame) -> DataFrame:
+def cyclic_groups(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """``(node, group)`` for each node on a cycle; nodes that reach each other share a group.
 
     Nodes of one group see the same least mark upstream and the same downstream, so edges between
     nodes that differ are cut. Where the two marks are one node, its group is complete. The rest is
     split again. This is the colouring method of Orzan (2004), run in both directions.
     """
-    remaining, count = materialise_counted(_trim(_Graph.of(edges)))
+    remaining, count = materialise_counted(_trimmed(edges.select("src", "dst").distinct()))
     groups = [remaining.limit(0).toDF("node", "group")]
     complete = F.col("upstream") == F.col("downstream")
     while count:
-        marks = _least_marks(_Graph.of(remaining))
+        marks = _least_marks(remaining, count, block_edges)
         marked = skew_join(remaining, marks.withColumnRenamed("node", "src"), "src")
-        alike = skew_join(
-            marked, marks.withColumnRenamed("node", "dst"), ["dst", "upstream", "downstream"]
+        alike = materialise(
+            skew_join(marked, marks.withColumnRenamed("node", "dst"), ["dst", "upstream", "downstream"])
         )
-        alike, count = materialise_measured(alike, F.count_if(~complete))
         groups.append(alike.where(complete).select("src", "upstream"))
-        remaining = alike.where(~complete).select("src", "dst")
+        remaining, count = materialise_counted(_trimmed(alike.where(~complete)))
     return reduce(DataFrame.union, groups).distinct()

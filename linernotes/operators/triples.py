@@ -29,17 +29,23 @@ def language_filter(triples: DataFrame, language: str = V.ENGLISH) -> DataFrame:
     return triple_pattern(triples.where(F.col("lang") == language), V.LABEL).toDF("s", "label")
 
 
-def first_labels(triples: DataFrame) -> DataFrame:
-    """``(s, label)`` with one English label per subject: the smallest."""
-    return language_filter(triples).groupBy("s").agg(F.min("label").alias("label"))
+def about(statements: DataFrame, entities: DataFrame, column: str = "s") -> DataFrame:
+    """The statements whose subject is among the values of that column of ``entities``."""
+    return skew_join(statements, entities.select(column).toDF("s").distinct(), "s", "left_semi")
+
+
+def first_labels(triples: DataFrame, terms: DataFrame, column: str = "s") -> DataFrame:
+    """The terms in that column with one English ``label`` each: the smallest."""
+    labels = about(language_filter(triples), terms, column).toDF(column, "label")
+    return labels.groupBy(column).agg(F.min("label").alias("label"))
 
 
 def values_join(triples: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """The distinct links ``(s, id)`` between entities and artist ids, or those of the given ids."""
-    links = triple_pattern(triples, V.ARTIST_ID).toDF("s", "id").distinct()
-    if ids is None:
-        return links
-    return skew_join(links, ids.select("id").distinct(), "id", "left_semi").select("s", "id")
+    links = triple_pattern(triples, V.ARTIST_ID).toDF("s", "id")
+    if ids is not None:
+        links = skew_join(links, ids.select("id").distinct(), "id", "left_semi")
+    return links.select("s", "id").distinct()
 
 
 def exists_semi_join(
@@ -75,7 +81,8 @@ def occupation_filter(entities: DataFrame, triples: DataFrame, classes: DataFram
 
 def label_objects(statements: DataFrame, triples: DataFrame) -> DataFrame:
     """Add each English ``label`` of the object ``o``. Objects without one give no row."""
-    return skew_join(statements, language_filter(triples).toDF("o", "label").distinct(), "o")
+    labels = about(language_filter(triples), statements, "o").toDF("o", "label")
+    return skew_join(statements, labels.distinct(), "o")
 
 
 def optional(entities: DataFrame, values: DataFrame, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linernotes import vocabulary as V
 from linernotes.functions.dates import age_in_years
 from linernotes.operators import triples as graph
-from linernotes.operators.skew import fan_out, skew_join
+from linernotes.operators.skew import skew_join
 from linernotes.schemas import FACT_COLUMNS
 from linernotes.sources.scratch import materialise
 
@@ -33,8 +33,7 @@ LINKED_FIELDS = {
 }
 FIELDS = ("id", *OWN_FIELDS, *LINKED_FIELDS)
 
-# An entity with more facts than this is expanded by many tasks instead of one.
-FACTS_PER_TASK = 100_000
+_MANY_VALUED = ("genre", "instrument", "pseudonym")
 
 
 def _describes() -> Column:
@@ -49,40 +48,37 @@ def combinations(counts: Iterable[Column]) -> Column:
     return reduce(operator.mul, [F.greatest(count, F.lit(1)) for count in counts])
 
 
-def entity_tests(triples: DataFrame) -> DataFrame:
-    """Whether each entity is ``human``, a ``citizen`` and ``artistic``.
-
-    ``facts`` estimates the number of its facts from the number of its statements.
-    """
+def entity_tests(triples: DataFrame, entities: DataFrame) -> DataFrame:
+    """Whether each of the entities is ``human``, a ``citizen`` and ``artistic``; no row if none."""
     p = F.col("p")
-    classes = graph.subclass_closure(triples).select(F.col("node").alias("o"))
-    artistic = skew_join(triples.where(p == V.OCCUPATION), classes, "o", "left_semi")
-    multiplied = (V.ARTIST_ID, *OWN_FIELDS.values(), *LINKED_FIELDS.values())
-    counts = [F.count_if(p == code).cast("double") for code in multiplied]
+    telling = triples.where(graph.says_human() | p.isin(V.COUNTRY, V.OCCUPATION))
+    classes = graph.subclass_closure(triples).toDF("o", "depth")
     return (
-        triples.where(p.isin(V.INSTANCE_OF, V.COUNTRY, V.ARTIST_ID) | _describes())
-        .unionByName(artistic)
+        skew_join(graph.about(telling, entities), classes, "o", "left")
         .groupBy("s")
         .agg(
-            F.some(graph.says_human()).alias("human"),
+            F.some(p == V.INSTANCE_OF).alias("human"),
             F.some(p == V.COUNTRY).alias("citizen"),
-            F.some(p == V.OCCUPATION).alias("artistic"),
-            combinations(counts).alias("facts"),
+            F.some((p == V.OCCUPATION) & F.col("depth").isNotNull()).alias("artistic"),
         )
     )
 
 
 def eligible_links(triples: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """The stored ``(s, id, facts)`` of the entities that qualify; only for ``ids`` if given."""
-    eligible = entity_tests(triples).where("human AND citizen AND artistic").select("s", "facts")
-    return materialise(skew_join(graph.values_join(triples, ids), eligible, "s"))
+    """The stored ``(s, id)`` of the entities that qualify; only for ``ids`` if given.
+
+    Each step is stored, so Spark knows when few entities can filter the graph without a shuffle.
+    """
+    wanted = None if ids is None else materialise(ids.select("id").distinct())
+    links = materialise(graph.values_join(triples, wanted))
+    eligible = entity_tests(triples, links).where("human AND citizen AND artistic")
+    return materialise(links.join(eligible, "s", "left_semi"))
 
 
 def field_values(triples: DataFrame, links: DataFrame) -> DataFrame:
     """``(s, field, value)`` of the linked entities, with repeats, not yet multiplied out."""
     p = F.col("p")
-    entities = links.select("s").distinct()
-    statements = skew_join(triples.where(_describes()), entities, "s", "left_semi")
+    statements = materialise(graph.about(triples.where(_describes()), links).select("s", "p", "o"))
     fields = OWN_FIELDS | LINKED_FIELDS
     field = F.coalesce(*[F.when(p == code, name) for name, code in fields.items()])
     own = statements.where(p.isin(*OWN_FIELDS.values()))
@@ -94,40 +90,19 @@ def field_values(triples: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _combine_in_place(values: DataFrame) -> DataFrame:
-    field, value = F.col("field"), F.col("value")
-    sets = [F.collect_set(F.when(field == name, value)).alias(name) for name in FIELDS]
-    rows = values.groupBy("s").agg(*sets)
-    for name in FIELDS:
-        rows = rows.withColumn(name, F.explode_outer(name))
-    return rows
-
-
-def _combine_across_tasks(values: DataFrame) -> DataFrame:
-    values = materialise(values.distinct())
-    rows = values.select("s").distinct()
-    for name in FIELDS:
-        rows = graph.optional(rows, values.where(F.col("field") == name).drop("field"), name)
-        rows = fan_out(rows, *rows.columns)
-    return rows
-
-
 def artist_facts(
-    triples: DataFrame,
-    ids: DataFrame | None = None,
-    current_year: int | None = None,
-    facts_per_task: int = FACTS_PER_TASK,
+    triples: DataFrame, ids: DataFrame | None = None, current_year: int | None = None
 ) -> DataFrame:
     """The distinct facts of the given ids, or of all ids in the graph.
 
     The living have their age in ``current_year``, by default this year.
     """
     links = eligible_links(triples, ids)
-    sprawls = F.col("facts") > facts_per_task
-    facts = _combine_in_place(field_values(triples, links.where(~sprawls)))
-    if not links.where(sprawls).isEmpty():
-        facts = facts.unionByName(
-            _combine_across_tasks(field_values(triples, links.where(sprawls)))
-        )
+    values = materialise(field_values(triples, links).distinct())
+    facts = links
+    # The first joins share one partitioning. Those that multiply rows can split a sprawling entity.
+    for name in sorted(FIELDS[1:], key=_MANY_VALUED.__contains__):
+        join = skew_join if name in _MANY_VALUED else DataFrame.join
+        facts = join(facts, values.where(F.col("field") == name).select("s", "value").toDF("s", name), "s", "left")
     age = age_in_years(F.col("birth"), F.col("death"), current_year)
     return facts.withColumns({"human": F.col("s"), "age": age}).select(*FACT_COLUMNS)

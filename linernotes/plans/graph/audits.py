@@ -10,6 +10,7 @@ from linernotes.operators import triples as graph
 from linernotes.operators.skew import skew_join
 from linernotes.plans.enrich import biography
 from linernotes.plans.harvest.playlists import playlist_members
+from linernotes.sources.scratch import materialise
 
 # The outcome for an entity that passes none, one, two or all three of the query's tests.
 _OUTCOMES = ("not_human", "no_country", "no_artistic_occupation", "eligible")
@@ -23,13 +24,14 @@ def funnel(playlists: DataFrame, triples: DataFrame) -> DataFrame:
     """For each credited artist, how far its best entity gets through the query's three tests."""
     human, citizen, artistic = F.col("human"), F.col("citizen"), F.col("artistic")
     passed = F.when(human & citizen & artistic, 3).when(human & citizen, 2).when(human, 1)
-    tested = skew_join(graph.values_join(triples), biography.entity_tests(triples), "s", "left")
+    credited = playlist_members(playlists).select("id").distinct()
+    links = materialise(graph.values_join(triples, credited))
+    tested = links.join(biography.entity_tests(triples, links), "s", "left")
     best = tested.withColumn("passed", passed.otherwise(0)).groupBy("id").agg(
         F.count("*").alias("entities"),
         F.get(F.lit(list(_OUTCOMES)), F.max("passed")).alias("outcome"),
         F.min_by("s", F.struct(-F.col("passed"), "s")).alias("entity"),
     )
-    credited = playlist_members(playlists).select("id").distinct()
     return credited.join(best, "id", "left").fillna({"entities": 0, "outcome": "no_entity"})
 
 
@@ -56,7 +58,7 @@ def unlabelled_terms(triples: DataFrame) -> DataFrame:
     lang = F.col("lang")
     preference = F.struct(~lang.startswith(f"{V.ENGLISH}-"), lang, "o")
     labels = (
-        triples.where((F.col("p") == V.LABEL) & lang.isNotNull())
+        graph.about(triples.where((F.col("p") == V.LABEL) & lang.isNotNull()), used, "term")
         .groupBy(F.col("s").alias("term"))
         .agg(sorted_set(lang).alias("languages"), F.min_by("o", preference).alias("fallback"))
     )
@@ -114,7 +116,8 @@ def non_human_acts(triples: DataFrame) -> DataFrame:
             sorted_set(_of(V.GENRE, "label")).alias("genres"),
         )
     )
-    profiles = acts.join(graph.first_labels(triples), "s", "left").join(described, "s", "left")
+    named = acts.join(graph.first_labels(triples, acts), "s", "left")
+    profiles = named.join(described, "s", "left")
     none = F.array().cast("array<string>")
     return skew_join(graph.values_join(triples), profiles, "s").select(
         F.col("s").alias("entity"),

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes import vocabulary as V
+from linernotes.functions.arrays import sorted_set
 from linernotes.operators import triples as graph
 from linernotes.operators.components import name_groups
 from linernotes.operators.reachability import cyclic_groups, fewest_hops
 from linernotes.operators.skew import skew_join
 from linernotes.sources.scratch import materialise
 
-# Genres lie a few levels deep, and every move here carries one walk per genre.
-_GENRE_MOVES_PER_PASS = 6
-
 
 def _upward_edges(triples: DataFrame) -> DataFrame:
     return graph.triple_pattern(triples, V.SUBCLASS_OF).toDF("src", "dst")
@@ -40,18 +38,22 @@ def class_cycles(triples: DataFrame) -> DataFrame:
 
 def genre_rollup(triples: DataFrame) -> DataFrame:
     """Count each genre's own artists, and its artists with those of all subgenres, each once."""
-    genres = graph.triple_pattern(triples, V.GENRE).toDF("s", "direct").distinct()
-    direct = materialise(graph.exists_semi_join(genres, triples, V.ARTIST_ID))
-    # The hierarchy is walked once per genre in use, not once per artist.
-    start = direct.select("direct", F.col("direct").alias("node")).distinct()
-    ancestors = fewest_hops(_upward_edges(triples), start, _GENRE_MOVES_PER_PASS)
+    genres = graph.exists_semi_join(graph.triple_pattern(triples, V.GENRE), triples, V.ARTIST_ID)
+    # Artists with the same genres are counted together, and each genre in use is walked from once.
+    mixes = genres.groupBy("s").agg(sorted_set("o").alias("genres")).groupBy("genres").count()
+    mix = F.unhex(F.md5(F.to_json("genres"))).alias("mix")
+    direct = materialise(mixes.select(mix, "count", F.explode("genres").alias("origin")))
+    start = direct.select("origin", F.col("origin").alias("node")).distinct()
+    ancestors = fewest_hops(_upward_edges(triples), start).withColumnRenamed("node", "genre")
     counts = (
-        skew_join(direct, ancestors, "direct", "left")
-        .groupBy(F.col("node").alias("genre"))
+        skew_join(direct, ancestors, "origin", "left")
+        .groupBy("genre", "mix", "count")
+        .agg(F.min("hops").alias("hops"))
+        .groupBy("genre")
         .agg(
-            F.count_if(F.col("hops") == 0).alias("direct_artists"),
-            F.count_distinct("s").alias("total_artists"),
+            F.sum(F.when(F.col("hops") == 0, F.col("count")).otherwise(0)).alias("direct_artists"),
+            F.sum("count").alias("total_artists"),
         )
     )
-    labelled = counts.join(graph.first_labels(triples).toDF("genre", "label"), "genre", "left")
+    labelled = counts.join(graph.first_labels(triples, ancestors, "genre"), "genre", "left")
     return labelled.select("genre", "label", "direct_artists", "total_artists")

@@ -61,7 +61,7 @@ def country_totals(triples: DataFrame, catalog: DataFrame) -> DataFrame:
             F.avg("popularity").alias("mean_popularity"),
         )
     )
-    return graph.first_labels(triples).toDF("country", "label").join(totals, "country", "right")
+    return graph.first_labels(triples, totals, "country").join(totals, "country", "right")
 
 
 def ages_by_genre(facts: DataFrame) -> DataFrame:

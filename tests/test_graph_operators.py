@@ -56,6 +56,15 @@ def test_fewest_hops_from_several_origins(spark, edges):
     assert_rows(fewest_hops(spark.createDataFrame(edges, EDGE), start), expected)
 
 
+def test_walks_and_cycles_cross_blocks(spark):
+    edges = [*random_edges(12, 24), *[("n0", f"leaf{n}") for n in range(30)]]
+    table, start = spark.createDataFrame(edges, EDGE), spark.createDataFrame([("n0",)], ["node"])
+    assert_rows(fewest_hops(table, start, block_edges=10), distances(edges, "n0").items())
+    split, whole = (name_groups(cyclic_groups(table, size)) for size in (12, 1000))
+    assert_rows(split, whole)
+    assert not whole.isEmpty()
+
+
 def test_cycles_leave_out_what_leads_into_and_between_them(spark):
     ring = chain("r", 40) + [("r39", "r0")]
     bridge = [("r3", "b0"), *chain("b", 4), ("b3", "self"), ("self", "self"), ("self", "n1")]
