@@ -1,39 +1,43 @@
 """Exact counts of the baskets that two or three items share.
 
-Three things keep this from pairing up everything in a large group. Equal baskets are counted once,
-with a weight. Items are ordered from rare to common and only look ahead, so the most common items
-gather the fewest partners. Long baskets are not expanded for the pairs that short ones reveal;
-those pairs look their long baskets up.
+Equal baskets are counted once, with a weight. So are twins, items that are in the very same baskets,
+which is what most items of giant baskets are. The remaining pairs are made in tiles of bounded size
+and counted in each task before they are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.functions.arrays import sorted_set
 from linernotes.operators.groups import top_per_group
 from linernotes.operators.skew import exploded, fan_out, skew_join
-from linernotes.sources.scratch import materialise, materialise_measured
+from linernotes.sources.scratch import materialise
 
-LONG_BASKET = 1_000
+STRIP = 256
 
 
-def ordered_pairs(rows: DataFrame, values: str, *route: str) -> DataFrame:
-    """Each row once per pair ``a``, ``b`` of elements of its array, ``a`` standing before ``b``.
+def ordered_pairs(rows: DataFrame, values: str, strip: int = STRIP) -> DataFrame:
+    """Each row once per pair ``a`` < ``b`` of its sorted array of distinct values.
 
-    Each ``a`` is sent to a task, by the ``route`` columns or at random, with its partners as one
-    array. So the pairs of a long array are made by many tasks, and are not shuffled to get there.
+    The array is cut into strips, and the pairs of strips are dealt out to tasks. So the
+    pairs of a long array are made by many tasks, and are not shuffled to get there.
     """
     others = [name for name in rows.columns if name != values]
-    firsts = rows.select("*", F.posexplode(values).alias("_position", "a"))
-    ahead = F.slice(values, F.col("_position") + 2, F.size(values)).alias("_ahead")
-    sent = fan_out(firsts.select(*others, "a", ahead), *route)
-    return sent.select(*others, "a", F.explode("_ahead").alias("b"))
 
+    def starts(first: Column) -> Column:
+        return F.explode(F.sequence(first, F.size(values), F.lit(strip)))
 
-def _presence(members: DataFrame) -> DataFrame:
-    """Each item's ``long_weight`` over the long baskets, and a 128-bit digest of which they are."""
-    digest = F.array(*[F.bit_xor(F.xxhash64("basket", F.lit(seed))) for seed in range(2)])
-    return members.groupBy("item_no").agg(
-        F.sum("weight").alias("long_weight"), digest.alias("long_baskets")
+    tiles = (
+        rows.where(F.size(values) > 1)
+        .withColumn("_left", starts(F.lit(1)))
+        .withColumn("_right", starts(F.col("_left")))
+        .select(*others, *[F.slice(values, side, strip).alias(side) for side in ("_left", "_right")])
+    )
+    return (
+        fan_out(tiles, "_left", "_right")
+        .withColumn("a", F.explode("_left"))
+        .select(*others, "a", F.explode("_right").alias("b"))
+        .where(F.col("a") < F.col("b"))
     )
 
 
@@ -44,33 +48,31 @@ class Baskets:
     ``(item_no, item, baskets)`` for the items that can be in one; results name them by number.
     """
 
-    def __init__(self, baskets: DataFrame, min_shared: int, long_basket: int = LONG_BASKET) -> None:
+    def __init__(self, baskets: DataFrame, min_shared: int, strip: int = STRIP) -> None:
         self.min_shared = min_shared
-        self.long_basket = long_basket
-        sized = baskets.withColumn("long", F.size("items") > long_basket)
-        members = sized.select("basket", "long", F.explode("items").alias("item"))
+        self.strip = strip
+        members = baskets.select("basket", F.explode("items").alias("item"))
+        digest = F.struct(*[F.bit_xor(F.xxhash64("basket", F.lit(seed))).alias(seed) for seed in "ab"])
         frequent = (
             members.groupBy("item")
-            .agg(F.count("*").alias("baskets"), F.some("long").alias("long"))
+            .agg(F.count("*").alias("baskets"), digest.alias("digest"))
             .where(F.col("baskets") >= min_shared)
         )
-        # Numbers rise from rare to common items, and are odd for the items of long baskets.
-        item_no = 2 * F.monotonically_increasing_id() + F.col("long").cast("long")
-        self.items = materialise(
-            frequent.orderBy("baskets", "item").select(item_no.alias("item_no"), "item", "baskets")
+        # Numbers rise from rare to common items. The first of some twins stands for them all.
+        numbered = materialise(
+            frequent.orderBy("baskets", "item").withColumn("item_no", F.monotonically_increasing_id())
         )
-        distinct = (
-            skew_join(members, self.items, "item", "left")
+        firsts = numbered.groupBy("digest").agg(F.min("item_no").alias("first_twin"))
+        self._twins = materialise(skew_join(numbered, firsts, "digest", "left").drop("digest"))
+        self.items = self._twins.select("item_no", "item", "baskets")
+        self._baskets = materialise(
+            skew_join(members, self._twins, "item", "left")
             .groupBy("basket")
-            .agg(F.sort_array(F.collect_list("item_no")).alias("item_nos"))
-            .groupBy("item_nos")
+            .agg(sorted_set("item_no").alias("item_nos"), sorted_set("first_twin").alias("firsts"))
+            .groupBy("item_nos", "firsts")
             .agg(F.count("*").alias("weight"))
             .withColumn("basket", F.monotonically_increasing_id())
         )
-        self._baskets, self._has_long = materialise_measured(distinct, F.bool_or(self._is_long()))
-
-    def _is_long(self) -> Column:
-        return F.size("item_nos") > self.long_basket
 
     def _members(self, baskets: DataFrame, name: str) -> DataFrame:
         return baskets.select("basket", "weight", F.explode("item_nos").alias(name))
@@ -85,69 +87,35 @@ class Baskets:
         further = exploded(self._members(baskets, name))
         return skew_join(held, sets, known).join(further, ["basket", name], "left_semi")
 
-    def _short_pairs(self) -> DataFrame:
-        short = self._baskets.where(~self._is_long()).drop("basket")
-        pairs = ordered_pairs(short, "item_nos", "a")
-        return pairs.groupBy("a", "b").agg(F.sum("weight").alias("shared"))
-
-    def _long_pairs(
-        self, members: DataFrame, presence: DataFrame, nearest: int | None
-    ) -> DataFrame:
-        """The pairs that the members of long baskets alone make frequent."""
-        regulars = presence.where(F.col("long_weight") >= self.min_shared)
-        partners = regulars
-        if nearest is not None:
-            # Of items in the very same long baskets, the rarest are the most similar to any other.
-            partners = top_per_group(regulars, ["long_baskets"], ["item_no"], nearest + 1)
-        left = members.join(regulars.select("item_no"), "item_no", "left_semi")
-        right = members.join(partners.select("item_no"), "item_no", "left_semi")
-        # A basket is joined in strips, so that its work is shared among tasks.
-        strips = left.groupBy("basket").agg(F.ceil(F.sqrt(F.count("*"))).alias("strips"))
-        left = skew_join(left, strips, "basket").withColumn(
-            "strip", F.pmod(F.xxhash64("item_no"), "strips")
-        )
-        right = skew_join(right, strips, "basket").select(
-            "basket",
-            F.col("item_no").alias("partner"),
-            F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("strip"),
-        )
-        met = fan_out(left, "basket", "strip").join(exploded(right), ["basket", "strip"])
-        return (
-            met.where(F.col("item_no") != F.col("partner"))
-            .groupBy("item_no", "partner")
-            .agg(F.sum("weight").alias("shared"))
-            .where(F.col("shared") >= self.min_shared)
-            .select(F.least("item_no", "partner"), F.greatest("item_no", "partner"))
-            .toDF("a", "b")
-        )
-
     def pairs(self, nearest: int | None = None) -> DataFrame:
         """``(a, b, shared)`` for the frequent pairs, with ``a`` the rarer item.
 
         With ``nearest``, pairs may be missing that cannot be among that many most similar partners
         of either item, ties going to the smaller item.
         """
-        is_frequent = F.col("shared") >= self.min_shared
-        if not self._has_long:
-            return self._short_pairs().where(is_frequent)
-        long = self._baskets.where(self._is_long())
-        members = self._members(long, "item_no")
-        presence = materialise(_presence(members))
-        # Only a pair of two odd numbers can be in a long basket, and in no more than its first is.
-        may_gain = F.col("a").bitwiseAND(F.col("b")).bitwiseAND(1) == 1
-        at_most = F.col("shared") + F.when(may_gain, F.col("long_weight")).otherwise(0)
-        counts = materialise(
-            self._short_pairs()
-            .join(presence.withColumnRenamed("item_no", "a"), "a", "left")
-            .where(is_frequent | (at_most >= self.min_shared))
-            .select("a", "b", "shared")
+        between = (
+            ordered_pairs(self._baskets.select("firsts", "weight"), "firsts", self.strip)
+            .groupBy("a", "b")
+            .agg(F.sum("weight").alias("shared"))
+            .where(F.col("shared") >= self.min_shared)
         )
-        only_long = self._long_pairs(members, presence, nearest)
-        candidates = counts.where(may_gain).select("a", "b").union(only_long).distinct()
-        in_long = self._holding(candidates, long)
-        parts = counts.where(may_gain).union(in_long.select("a", "b", "weight"))
-        completed = parts.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-        return completed.where(is_frequent).union(counts.where(~may_gain))
+        twins = self._twins.select("first_twin", "item_no")
+        later = self._twins.where(F.col("item_no") != F.col("first_twin"))
+        counts = materialise(between.union(later.select("first_twin", "first_twin", "baskets").distinct()))
+
+        def spelled_out(lefts: DataFrame, rights: DataFrame) -> DataFrame:
+            with_left = skew_join(counts, lefts.toDF("a", "left"), "a")
+            return (
+                skew_join(with_left, rights.toDF("b", "right"), "b")
+                .where((F.col("a") != F.col("b")) | (F.col("left") < F.col("right")))
+                .select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b"), "shared")
+            )
+
+        if nearest is None:
+            return spelled_out(twins, twins)
+        # Twins are equally similar to everything, so only the first few can be anyone's nearest.
+        few = materialise(top_per_group(twins, ["first_twin"], ["item_no"], nearest + 1).drop("rank"))
+        return spelled_out(few, twins).union(spelled_out(twins.join(few, twins.columns, "left_anti"), few))
 
     def triples(self, pairs: DataFrame) -> DataFrame:
         """``(a, b, c, shared)`` for the frequent triples, given all the frequent pairs.
@@ -170,14 +138,12 @@ class Baskets:
         return rows
 
 
-def nearest_items(
-    baskets: DataFrame, min_shared: int, limit: int, long_basket: int = LONG_BASKET
-) -> DataFrame:
+def nearest_items(baskets: DataFrame, min_shared: int, limit: int, strip: int = STRIP) -> DataFrame:
     """``(item, rank, partner, shared, similarity)``: each item's most similar partners.
 
     Similarity is the number of baskets that hold both divided by the number that hold either.
     """
-    prepared = Baskets(baskets, min_shared, long_basket)
+    prepared = Baskets(baskets, min_shared, strip)
     pairs = prepared.describe(prepared.pairs(nearest=limit), "a", "b")
     either = F.col("baskets_a") + F.col("baskets_b") - F.col("shared")
     directions = [

@@ -27,10 +27,10 @@ def shared_counts(baskets, size):
     return Counter(held for basket in baskets for held in combinations(sorted(basket), size))
 
 
-@pytest.mark.parametrize("long_basket", [10, 1_000])
-def test_frequent_pairs_and_triples(spark, long_basket):
+@pytest.mark.parametrize("strip", [10, 1_000])
+def test_frequent_pairs_and_triples(spark, strip):
     rows = mixed_baskets()
-    baskets = Baskets(spark.createDataFrame(list(enumerate(rows)), BASKET), 4, long_basket)
+    baskets = Baskets(spark.createDataFrame(list(enumerate(rows)), BASKET), 4, strip)
     pairs = baskets.pairs()
     for sets, names in ((pairs, "ab"), (baskets.triples(pairs), "abc")):
         described = baskets.describe(sets, *names).select("shared", *[f"item_{n}" for n in names])
@@ -40,8 +40,8 @@ def test_frequent_pairs_and_triples(spark, long_basket):
         )
 
 
-@pytest.mark.parametrize("long_basket", [10, 1_000])
-def test_nearest_items_are_exact_with_and_without_long_baskets(spark, long_basket):
+@pytest.mark.parametrize("strip", [10, 1_000])
+def test_nearest_items_are_exact_with_and_without_strips(spark, strip):
     rows = mixed_baskets()
     held = Counter(item for basket in rows for item in basket)
     partners = {item: [] for item in held}
@@ -56,7 +56,7 @@ def test_nearest_items_are_exact_with_and_without_long_baskets(spark, long_baske
         for rank, (negated, partner, shared) in enumerate(sorted(ranked)[:3], 1)
     ]
     baskets = spark.createDataFrame(list(enumerate(rows)), BASKET)
-    assert_rows(nearest_items(baskets, 3, 3, long_basket), expected)
+    assert_rows(nearest_items(baskets, 3, 3, strip), expected)
 
 
 def test_giant_baskets_give_few_candidate_pairs(spark):
