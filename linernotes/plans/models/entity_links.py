@@ -1,8 +1,9 @@
 """Learning which entity a catalogue artist is, from the links that the graph already has.
 
 Entities with an equal or nearly equal name are described by a few yes-or-no clues. Namesakes with
-the same clues cannot be told apart, so they are one candidate with a count. An artist thus has a
-bounded number of candidates per matching name and genre, however common the name is.
+the same clues cannot be told apart, so they are one candidate. It is right if any of them is the
+linked entity, and they share its confidence. An artist thus has a bounded number of candidates per
+matching name and genre, however common the name is.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -30,8 +31,8 @@ _RIDGE_PENALTY = 0.001
 _DECIMALS = 4
 
 
-def _entity_groups(triples: DataFrame, names: DataFrame, links: DataFrame) -> DataFrame:
-    """The entities of each name and set of clues: all of them, and those of each ``genre``."""
+def _group_members(triples: DataFrame, names: DataFrame, links: DataFrame) -> DataFrame:
+    """Each entity in the ``group`` of its name and clues, and in that of each ``genre`` too."""
     p = F.col("p")
     traits = (
         triples.where(p.isin(V.INSTANCE_OF, V.GENRE, V.INSTRUMENT))
@@ -49,20 +50,12 @@ def _entity_groups(triples: DataFrame, names: DataFrame, links: DataFrame) -> Da
     by_genre = skew_join(
         entities, genres.select("s", F.col("label").alias("genre")).distinct(), "s"
     )
-    return (
-        entities.unionByName(by_genre, allowMissingColumns=True)
-        .groupBy("name", "genre", *_ENTITY_CLUES, F.col("first_id").isNotNull().alias("is_linked"))
-        .agg(
-            F.min("s").alias("s"),
-            (F.count("*") > 1).alias("has_twin"),
-            F.min("first_id").alias("first_id"),
-            F.max("last_id").alias("last_id"),
-        )
-    )
+    group = F.xxhash64(F.to_json(F.struct("name", "genre", *_ENTITY_CLUES, F.isnull("first_id"))))
+    return entities.unionByName(by_genre, allowMissingColumns=True).withColumn("group", group)
 
 
 def _candidates(artists: DataFrame, triples: DataFrame, links: DataFrame) -> DataFrame:
-    """``(id, s)`` and the clues for each entity that an artist may be."""
+    """The groups that each ``id`` may be in: their first member ``s``, size, clues and ``label``."""
     artist_names, names = normalised(artists), normalised(entity_names(triples))
     matches = near_texts(artist_names.select("name"), names.select("name"), SHORTEST_FUZZY_NAME)
     tags = F.array_union(F.array(F.lit(None)), F.coalesce("genres", F.array()))
@@ -70,21 +63,29 @@ def _candidates(artists: DataFrame, triples: DataFrame, links: DataFrame) -> Dat
         "id", "distance", F.col("right").alias("name"), F.explode(tags).alias("genre")
     )
     key = F.struct("name", "genre").alias("key")
-    groups = _entity_groups(triples, names, links).select("*", key)
+    members = materialise(_group_members(triples, names, links))
+    groups = members.groupBy("group", key, *_ENTITY_CLUES).agg(
+        F.min("s").alias("s"),
+        F.count("*").alias("members"),
+        F.min("first_id").alias("first_id"),
+        F.max("last_id").alias("last_id"),
+    )
+    holding = members.join(links, "s").select("id", "group", F.lit(1.0).alias("label")).distinct()
     # A link to the artist itself is left out of the clues, or training would just look it up.
     only_its_own = (F.col("first_id") == F.col("id")) & (F.col("last_id") == F.col("id"))
-    taken = F.col("is_linked") & ~only_its_own
-    return (
-        skew_join(probes.select("id", "distance", key), groups, "key")
-        .groupBy("id", "s")
-        .agg(
-            *[F.some(clue).alias(clue) for clue in _ENTITY_CLUES],
-            F.some(F.col("distance") == 0).alias("is_exact"),
-            F.some(F.col("genre").isNotNull()).alias("shares_genre"),
-            F.every(taken).alias("is_taken"),
-            F.every("has_twin").alias("has_twin"),
-        )
+    described = skew_join(probes.select("id", "distance", key), groups, "key").withColumns(
+        {
+            "is_exact": F.col("distance") == 0,
+            "shares_genre": F.col("key.genre").isNotNull(),
+            "is_taken": F.col("first_id").isNotNull() & ~only_its_own,
+            "has_twin": F.col("members") > 1,
+        }
     )
+    # Of the groups that one entity heads, the narrowest and best supported speaks for it.
+    narrowest = ["members", "distance", F.desc("shares_genre"), F.desc("is_label"), "group"]
+    chosen = best_per_group(described, ["id", "s"], narrowest)
+    labelled = chosen.join(holding, ["id", "group"], "left").fillna(0.0, "label")
+    return labelled.select("id", "s", "members", *_CLUES, "label")
 
 
 def _learned_confidence(candidates: DataFrame, links: DataFrame) -> Column:
@@ -96,8 +97,6 @@ def _learned_confidence(candidates: DataFrame, links: DataFrame) -> Column:
     # partition they give the very same coefficients every time.
     examples, labels = materialise_measured(
         candidates.join(links.select("id").distinct(), "id", "left_semi")
-        .join(links.withColumn("label", F.lit(1.0)), ["id", "s"], "left")
-        .fillna(0.0, "label")
         .groupBy(*_CLUES, "label")
         .count()
         .repartition(1)
@@ -110,7 +109,7 @@ def _learned_confidence(candidates: DataFrame, links: DataFrame) -> Column:
     regression = LogisticRegression(weightCol="count", regParam=_RIDGE_PENALTY)
     model = regression.fit(examples.withColumn("features", array_to_vector(F.array(*clues))))
     weighted = [clue * float(weight) for clue, weight in zip(clues, model.coefficients)]
-    return F.round(1 / (1 + F.exp(-sum(weighted) - model.intercept)), _DECIMALS)
+    return F.round(1 / (1 + F.exp(-sum(weighted) - model.intercept)) / F.col("members"), _DECIMALS)
 
 
 def learn_links(catalog: DataFrame, triples: DataFrame) -> DataFrame:
@@ -123,7 +122,7 @@ def learn_links(catalog: DataFrame, triples: DataFrame) -> DataFrame:
     artists = latest_records(catalog, "name", "genres").drop("reply_id")
     candidates = materialise(_candidates(artists, triples, visible))
     scored = candidates.withColumn("confidence", _learned_confidence(candidates, visible))
-    likely = scored.where(F.col("confidence") >= LEAST_CONFIDENCE).drop(*_CLUES)
+    likely = scored.where(F.col("confidence") >= LEAST_CONFIDENCE).select("id", "s", "confidence")
     chosen = best_per_group(likely, ["id"], [F.desc("confidence"), "s"])
     verdicts = (
         skew_join(hidden.toDF("linked", "id"), chosen, "id", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.numbers import stable_sum
-from linernotes.operators.skew import skew_join
+from linernotes.operators.skew import fan_out, skew_join
 from linernotes.plans.harvest.catalog import catalog_genres
 from linernotes.plans.harvest.playlists import playlist_members
 from linernotes.plans.models.holdout import is_held_out
@@ -17,8 +17,6 @@ from linernotes.sources.scratch import materialise
 
 # A tag says as much about an artist as this many playlists.
 TAG_WEIGHT = 8
-# A genre that is rarer than this in a context is taken for chance. Votes per context stay few.
-LEAST_SHARE = 0.1
 
 
 def _contexts(playlists: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -28,16 +26,16 @@ def _contexts(playlists: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _context_shares(contexts: DataFrame, training: DataFrame) -> DataFrame:
+    """Each context's whole distribution of genres, as the array ``shares``."""
     known = skew_join(contexts, training, "id")
-    # One imaginary artist more keeps a context with a single known artist from being certain.
-    sizes = known.groupBy("context").agg((F.count("*") + 1).alias("artists"))
-    counts = known.select("context", F.explode("genres").alias("genre")).groupBy("context", "genre")
-    share = F.col("count") / F.col("artists")
-    return (
-        skew_join(counts.count(), sizes, "context")
-        .select("context", "genre", share.alias("share"))
-        .where(F.col("share") >= LEAST_SHARE)
+    # A null genre counts the artists. One imaginary artist more keeps small contexts uncertain.
+    entries = known.select("context", F.explode(F.array_append("genres", None)).alias("genre"))
+    counted = F.when(F.isnotnull("genre"), F.struct("genre", "count"))
+    totals = entries.groupBy("context", "genre").count().groupBy("context").agg(
+        F.collect_list(counted).alias("counts"), (F.max("count") + 1).alias("artists")
     )
+    shares = F.transform("counts", lambda own: own.withField("share", own["count"] / F.col("artists")))
+    return totals.select("context", shares.alias("shares"))
 
 
 def predict_genres(playlists: DataFrame, catalog: DataFrame, facts: DataFrame) -> DataFrame:
@@ -53,7 +51,8 @@ def predict_genres(playlists: DataFrame, catalog: DataFrame, facts: DataFrame) -
     weight = F.when(F.col("is_tag"), TAG_WEIGHT).otherwise(1)
     asking = skew_join(contexts, training, "id", "left_anti")
     best = (
-        skew_join(asking, _context_shares(contexts, training), "context")
+        fan_out(skew_join(asking, _context_shares(contexts, training), "context"), "id")
+        .select("id", "is_tag", F.inline("shares"))
         .groupBy("id", "genre")
         .agg(stable_sum(weight * F.col("share")).alias("votes"))
         .groupBy("id")

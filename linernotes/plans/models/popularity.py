@@ -14,7 +14,7 @@ from linernotes.sources.scratch import materialise_measured
 LOWEST, HIGHEST = 0.0, 100.0
 
 # Genres are hashed to a fixed number of features, so the model's size doesn't grow with the data.
-_GENRE_FEATURES = 64
+GENRE_FEATURES = 64
 _RIDGE_PENALTY = 0.1
 # Predictions are cut to this many decimals, far above the noise of parallel summation.
 _DECIMALS = 3
@@ -37,16 +37,19 @@ def _measures(catalog: DataFrame, playlists: DataFrame) -> DataFrame:
     )
 
 
-def predict_popularity(catalog: DataFrame, playlists: DataFrame) -> DataFrame:
+def predict_popularity(
+    catalog: DataFrame, playlists: DataFrame, genre_features: int = GENRE_FEATURES
+) -> DataFrame:
     """``(id, popularity, predicted)`` for the artists that lack a popularity or are held out.
 
     The ridge regression is solved in one pass. With nothing to learn from, it predicts the middle.
+    Every genre counts, but genres share ``genre_features`` weights by their hash.
     """
     trains = ~is_held_out() & F.col("popularity").isNotNull()
     artists, examples = materialise_measured(_measures(catalog, playlists), F.count_if(trains))
     if not examples:
         return artists.select("id", "popularity", F.lit((LOWEST + HIGHEST) / 2).alias("predicted"))
-    hasher = HashingTF(inputCol="genres", outputCol="genre_counts", numFeatures=_GENRE_FEATURES)
+    hasher = HashingTF(inputCol="genres", outputCol="genre_counts", numFeatures=genre_features)
     inputs = ["following", "presence", "uncounted", "presence_alone", "genre_counts"]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     rows = assembler.transform(hasher.transform(artists))

@@ -11,26 +11,28 @@ from linernotes.plans.harvest.playlists import playlist_members
 from linernotes.sources.scratch import materialise, materialise_counted
 
 # Genres are hashed for training, so that the centres have a fixed size. Distances use the genres.
-_GENRE_FEATURES = 2**12
-_PLAYLISTS_PER_TASK = 100_000
-_FEWEST_TASKS = 8
-_ITERATIONS = 10
+GENRE_FEATURES = 2**12
+ITERATIONS = 10
+TRAINING_TASKS = 16
+
 _SEED = 1
 
 
-def _assign(tagged: DataFrame, styles: int) -> DataFrame:
+def _assign(
+    tagged: DataFrame, styles: int, genre_features: int, iterations: int, tasks: int
+) -> DataFrame:
     """Add the k-means ``cluster`` to rows whose ``genres`` repeat once per artist."""
     tagged, count = materialise_counted(tagged)
     if not count:
         return tagged.withColumn("cluster", F.lit(0))
     # K-means samples its seeds by partition. This layout depends on the rows alone, not on files.
-    laid_out = tagged.repartition(max(count // _PLAYLISTS_PER_TASK, _FEWEST_TASKS), "playlist_id")
-    hasher = HashingTF(inputCol="genres", outputCol="counts", numFeatures=_GENRE_FEATURES)
+    laid_out = tagged.repartition(tasks, "playlist_id")
+    hasher = HashingTF(inputCol="genres", outputCol="counts", numFeatures=genre_features)
     counted = hasher.transform(laid_out.sortWithinPartitions("playlist_id"))
     # Taking shares first makes proportional counts equal to the last bit.
     shares = Normalizer(p=1.0, inputCol="counts", outputCol="shares").transform(counted)
     vectors = Normalizer(inputCol="shares", outputCol="features").transform(shares)
-    kmeans = KMeans(k=styles, maxIter=_ITERATIONS, seed=_SEED, predictionCol="cluster")
+    kmeans = KMeans(k=styles, maxIter=iterations, seed=_SEED, predictionCol="cluster")
     return kmeans.fit(vectors).transform(vectors).select(*tagged.columns, "cluster")
 
 
@@ -71,12 +73,24 @@ def _distances(vectors: DataFrame) -> DataFrame:
     )
 
 
-def playlist_styles(playlists: DataFrame, catalog: DataFrame, styles: int = 12) -> DataFrame:
-    """Cluster the playlists that have any genre, by their artists per genre scaled to length 1."""
+def playlist_styles(
+    playlists: DataFrame,
+    catalog: DataFrame,
+    styles: int = 12,
+    genre_features: int = GENRE_FEATURES,
+    iterations: int = ITERATIONS,
+    training_tasks: int = TRAINING_TASKS,
+) -> DataFrame:
+    """Cluster the playlists that have any genre, by their artists per genre scaled to length 1.
+
+    K-means runs for at most ``iterations`` on all playlists, with genres hashed to
+    ``genre_features``. Raise ``training_tasks`` with the cluster; like a seed, it picks the start.
+    """
     tagged = (
         skew_join(playlist_members(playlists), catalog_genres(catalog), "id", "left")
         .groupBy("playlist_id")
         .agg(F.collect_list("genre").alias("genres"))
         .where(F.size("genres") > 0)
     )
-    return _distances(materialise(_unit_vectors(_assign(tagged, styles))))
+    assigned = _assign(tagged, styles, genre_features, iterations, training_tasks)
+    return _distances(materialise(_unit_vectors(assigned)))

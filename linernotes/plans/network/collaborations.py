@@ -92,7 +92,11 @@ def separation(playlists: DataFrame) -> DataFrame:
     return credited.select("id").join(reached, "id", "left")
 
 
-def communities(playlists: DataFrame) -> DataFrame:
-    """Each collaborating artist's scene: a group that works mostly within itself."""
-    scenes = name_groups(materialise(modularity_communities(collaboration_edges(playlists))))
+def communities(playlists: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Each collaborating artist's scene: a group that works mostly within itself.
+
+    Scenes are merged until a level gains less modularity than ``tolerance``; 0 goes to the end.
+    """
+    groups = modularity_communities(collaboration_edges(playlists), tolerance)
+    scenes = name_groups(materialise(groups))
     return scenes.toDF("id", "community_id", "community_size")
