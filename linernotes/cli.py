@@ -35,6 +35,7 @@ JOBS: Sequence[Callable[..., Any]] = (
     harvest.publish_catalog,
     snapshot.load_graph,
     enrich.enrich_files,
+    enrich.enrich_to_documents,
     enrich.merge_results,
     view.build_view,
     view.playlists_to_view,
@@ -42,6 +43,7 @@ JOBS: Sequence[Callable[..., Any]] = (
     view.publish_current_view,
     view.publish_history,
     view.compact_facts,
+    view.publish_tables,
     sketches.sketch_days,
     sketches.summarise_graph_ids,
     services.watch_inbox,

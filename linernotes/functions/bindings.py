@@ -14,6 +14,8 @@ from linernotes.schemas import FACT_VARIABLES
 from linernotes.vocabulary import ENGLISH
 
 HEAD = json.dumps({"vars": list(FACT_VARIABLES.values())}, separators=(",", ":"))
+OPENING = f'{{"head":{HEAD},"results":{{"bindings":['
+CLOSING = "]}}"
 
 _ENTITY_COLUMN = "human"
 _LABEL_COLUMNS = ("known_as", "gender", "genre", "instrument", "birthplace")
@@ -37,8 +39,7 @@ def encode_binding() -> Column:
 
 def encode_document(bindings: Column) -> Column:
     """The document that holds an array of encoded bindings."""
-    opening = f'{{"head":{HEAD},"results":{{"bindings":['
-    return F.concat(F.lit(opening), F.array_join(bindings, ","), F.lit("]}}"))
+    return F.concat(F.lit(OPENING), F.array_join(bindings, ","), F.lit(CLOSING))
 
 
 def decode_binding(binding: Column) -> list[Column]:

@@ -2,15 +2,18 @@
 
 ``from_json`` turns a number into text, accepts single quotes and ignores whatever follows the
 first value. Messages are therefore parsed into variants, which remember the JSON type of every
-value. An object that names a member twice is ambiguous and does not parse.
+value. Of a member that is named twice, the last value counts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from linernotes.functions.arrays import computed_once
 
+# Spark's parser has limits of its own, which no text of up to this many bytes exceeds.
+SURELY_PARSED_BYTES = 16_000_000
+
 _MEMBERS = "map<string, variant>"
 _ELEMENTS = "array<variant>"
 
@@ -77,12 +80,23 @@ def regular_pattern(kind: DataType) -> str:
     return {"string": _STRING_PATTERN, "bigint": _INTEGER_PATTERN}[kind.simpleString()]
 
 
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Have the session's parser keep a repeated member's last value rather than reject the text."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def parse_problem(text: Column) -> Column:
+    """What to report of a text that did not parse. A very long one may well be valid."""
+    return F.when(F.octet_length(text) > SURELY_PARSED_BYTES, "too_large").otherwise("malformed")
+
+
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the variant ``name``: the parsed ``text`` if it is one complete JSON object, else null.
 
     The parser stops after the first value. The text is parsed as a list that ends in the text's
     own checksum, so that reaching the checksum in second place proves nothing else followed.
     """
+    accept_repeated_members(rows.sparkSession)
     checksum = F.crc32(F.col(text).cast("binary"))
     listed = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
     parsed = rows.withColumn(name, computed_once(elements(F.try_parse_json(listed))))

@@ -4,22 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions import bindings, fact_csv
-from linernotes.functions.arrays import ordered_list
-from linernotes.functions.json_values import elements, is_object, member, with_json_object
-from linernotes.functions.numbers import floor_div
-from linernotes.functions.text import is_filled, join_non_blank
+from linernotes.functions.json_values import (
+    elements,
+    is_object,
+    member,
+    parse_problem,
+    with_json_object,
+)
+from linernotes.functions.text import is_filled
 from linernotes.operators.ordering import Ordering, serial_chunk, sum_before, with_running
-from linernotes.operators.skew import skew_join, spread
+from linernotes.operators.skew import spread
 from linernotes.schemas import FACT_COLUMNS
 
-# A run's merged document continues in a further part once it has grown to this size.
-BYTES_PER_PART = 8 * 1024 * 1024
-
 
 def bindings_documents(facts: DataFrame, key: str) -> DataFrame:
     """One document ``doc`` of distinct facts per key, with its bindings and terms counted."""
     terms = sum(F.col(name).isNotNull().cast("int") for name in FACT_COLUMNS)
-    encoded = F.sort_array(F.collect_list(bindings.encode_binding()))
+    encoded = F.collect_list(bindings.encode_binding())
     return (
         facts.select(key, *FACT_COLUMNS)
         .distinct()
@@ -45,29 +46,27 @@ def csv_documents(facts: DataFrame, key: str) -> DataFrame:
 
 
 def parse_results(documents: DataFrame) -> DataFrame:
-    """The ``facts`` of each ``(doc_id, run_id, body)``, or the ``problem`` with it.
+    """The ``head`` and ``bindings`` of each ``(doc_id, run_id, body)``, or the ``problem`` with it.
 
-    ``head`` and ``bindings`` are JSON text. Only unreadable documents keep their body.
+    Both are variants. Only unreadable documents keep their body.
     """
+    document, body = F.col("document"), F.col("body")
     parsed = with_json_object(spread(documents), "body", "document").withColumn(
-        "listed", elements(member(member(F.col("document"), "results"), "bindings"))
+        "bindings", elements(member(member(document, "results"), "bindings"))
     )
     problem = (
-        F.when(~is_filled(F.col("body")), "empty")
-        .when(F.col("document").isNull(), "malformed")
-        .when(~F.coalesce(F.forall("listed", is_object), F.lit(False)), "no_bindings")
+        F.when(~is_filled(body), "empty")
+        .when(document.isNull(), parse_problem(body))
+        .when(~F.coalesce(F.forall("bindings", is_object), F.lit(False)), "no_bindings")
     )
-    facts = F.transform("listed", lambda binding: F.struct(*bindings.decode_binding(binding)))
     return parsed.withColumn("problem", problem).select(
         "doc_id",
         "run_id",
-        F.to_json(member(F.col("document"), "head")).alias("head"),
-        F.btrim(F.get_json_object("body", "$.results.bindings"), F.lit("[]")).alias("bindings"),
-        facts.alias("facts"),
-        F.size("listed").alias("binding_count"),
-        F.octet_length("body").alias("bytes"),
+        member(document, "head").alias("head"),
+        "bindings",
+        F.size("bindings").alias("binding_count"),
         "problem",
-        F.when(F.col("problem").isNotNull(), F.col("body")).alias("body"),
+        F.when(F.col("problem").isNotNull(), body).alias("body"),
     )
 
 
@@ -76,36 +75,19 @@ def unreadable_results(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("problem").isNotNull()).select("doc_id", "run_id", "problem", "body")
 
 
-def _in_run_order(parsed: DataFrame, name: str, amount: str) -> DataFrame:
-    ordering = Ordering(["run_id"], ["doc_id"], serial_chunk("doc_id"))
-    readable = parsed.where(F.col("problem").isNull())
-    return with_running(readable, ordering, **{name: sum_before(F.col(amount))})
-
-
-def merged_facts(parsed: DataFrame) -> DataFrame:
-    """The bindings of each run as facts, repeats kept, numbered by ``seq`` in document order."""
-    rows = _in_run_order(parsed, "first_seq", "binding_count").select(
-        "*", F.posexplode("facts").alias("position", "fact")
+def merged_bindings(parsed: DataFrame) -> DataFrame:
+    """Each ``binding`` of each run, repeats kept, numbered by ``seq`` in document order."""
+    placed = with_running(
+        parsed.where(F.col("problem").isNull()),
+        Ordering(["run_id"], ["doc_id"], serial_chunk("doc_id")),
+        first_seq=sum_before(F.col("binding_count")),
     )
+    rows = placed.select("*", F.posexplode("bindings").alias("position", "binding"))
     seq = F.col("first_seq") + F.col("position")
-    return rows.select("run_id", seq.alias("seq"), "doc_id", "fact.*")
-
+    return rows.select("run_id", seq.alias("seq"), "doc_id", "binding")
 
-def merged_documents(parsed: DataFrame, bytes_per_part: int = BYTES_PER_PART) -> DataFrame:
-    """One JSON text per run: all its bindings under the head of its first readable document.
 
-    A run too large for one document is given in several, which ``part`` puts in order.
-    """
-    placed = _in_run_order(parsed, "bytes_before", "bytes")
-    parts = placed.groupBy(
-        "run_id", floor_div(F.col("bytes_before"), bytes_per_part).alias("part")
-    ).agg(join_non_blank(ordered_list("bindings", "doc_id"), ",").alias("bindings"))
-    heads = (
-        parsed.where(F.col("problem").isNull())
-        .groupBy("run_id")
-        .agg(F.coalesce(F.min_by("head", "doc_id"), F.lit("null")).alias("head"))
-    )
-    layout = '{"run_id":%s,"part":%s,"head":%s,"results":{"bindings":[%s]}}'
-    return skew_join(parts, heads, "run_id", "left").select(
-        F.format_string(layout, "run_id", "part", "head", "bindings").alias("document")
-    )
+def run_heads(parsed: DataFrame) -> DataFrame:
+    """The ``head`` of each run's first readable document."""
+    readable = parsed.where(F.col("problem").isNull())
+    return readable.groupBy("run_id").agg(F.min_by("head", "doc_id").alias("head"))

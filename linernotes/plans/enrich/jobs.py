@@ -1,14 +1,17 @@
 """Batch jobs that enrich id lists and merge the graph's replies."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from linernotes.functions import bindings
 from linernotes.plans.enrich import documents
 from linernotes.plans.enrich.biography import artist_facts
-from linernotes.plans.enrich.lookups import file_lookups, id_tokens, lookup_facts
+from linernotes.plans.enrich.lookups import document_parts, file_lookups, id_tokens, lookup_facts
 from linernotes.sources import filesystem
-from linernotes.sources.files import from_variable_names, sink_json_create, to_variable_names
-from linernotes.sources.inputs import IdListLayout, read_id_lists
-from linernotes.sources.scratch import materialise
+from linernotes.sources.files import sink_json_create, sink_text_files
+from linernotes.sources.inputs import TextLayout, read_id_lists
+from linernotes.sources.landed import from_variable_names, to_variable_names
+from linernotes.sources.scratch import cached, short_lived_tables
 from linernotes.sources.tables import read_table
 from linernotes.vocabulary import GRAPH_BATCH_SIZE
 
@@ -20,7 +23,7 @@ def enrich_files(
     output: str,
     current_year: int | None = None,
     batch_size: int = GRAPH_BATCH_SIZE,
-    layout: IdListLayout = "files",
+    layout: TextLayout = "files",
 ) -> DataFrame:
     """Look up the biographies of id lists and write them to a new folder of JSON lines.
 
@@ -29,18 +32,45 @@ def enrich_files(
     """
     filesystem.require_absent(spark, output)
     lists = read_id_lists(spark, id_files, layout)
-    facts = artist_facts(read_table(spark, graph, "triples"), id_tokens(lists), current_year)
-    lines = to_variable_names(lookup_facts(file_lookups(lists, batch_size), materialise(facts)))
-    return from_variable_names(sink_json_create(lines, output, keep_nulls=False))
+    with short_lived_tables(spark):
+        facts = artist_facts(read_table(spark, graph, "triples"), id_tokens(lists), current_year)
+        lines = to_variable_names(lookup_facts(file_lookups(lists, batch_size), facts))
+        return from_variable_names(sink_json_create(lines, output, keep_nulls=False))
+
+
+def enrich_to_documents(
+    spark: SparkSession,
+    id_files: str,
+    graph: str,
+    output: str,
+    current_year: int | None = None,
+    batch_size: int = GRAPH_BATCH_SIZE,
+    layout: TextLayout = "files",
+) -> None:
+    """Look up the biographies of id lists and write one merged bindings document for each list.
+
+    The output must be new. A document holds the facts of its list's lookups, the earlier first,
+    and its member ``file_id`` names the list.
+    """
+    filesystem.require_absent(spark, output)
+    lists = read_id_lists(spark, id_files, layout)
+    with short_lived_tables(spark):
+        facts = artist_facts(read_table(spark, graph, "triples"), id_tokens(lists), current_year)
+        sink_text_files(document_parts(file_lookups(lists, batch_size), facts), output)
 
 
 def merge_results(spark: SparkSession, results: str, output: str) -> DataFrame:
     """Merge the result documents of each batch run into a new folder, and return their facts.
 
-    ``merged`` gets a JSON line per run, and ``unreadable`` one per document that was left out.
+    In ``merged``, a run of any size is a JSON line with its ``head`` and a line for each
+    ``binding``, which ``seq`` puts in order. ``unreadable`` has a line per document left out.
     """
     filesystem.require_absent(spark, output)
-    parsed = materialise(documents.parse_results(read_table(spark, results, "result_documents")))
-    documents.merged_documents(parsed).write.mode("errorifexists").text(f"{output}/merged")
-    sink_json_create(documents.unreadable_results(parsed), f"{output}/unreadable")
-    return documents.merged_facts(parsed)
+    replies = read_table(spark, results, "result_documents")
+    with cached(documents.parse_results(replies)) as parsed:
+        heads, merged = documents.run_heads(parsed), documents.merged_bindings(parsed)
+        lines = merged.unionByName(heads, allowMissingColumns=True)
+        stored = sink_json_create(lines, f"{output}/merged", keep_nulls=False)
+        sink_json_create(documents.unreadable_results(parsed), f"{output}/unreadable")
+    facts = bindings.decode_binding(F.col("binding"))
+    return stored.where(F.col("seq").isNotNull()).select("run_id", "seq", "doc_id", *facts)

@@ -34,7 +34,6 @@ def load_graph(spark: SparkSession, dump: str, graph: str) -> DataFrame:
     Jobs that are given the stored graph read only the folders of the predicates they use.
     """
     raw = read_table(spark, dump, "triples")
-    # Rebalancing gathers a rare predicate in one file and splits a common one over many tasks.
-    stored = sink_parquet_overwrite(raw.distinct().hint("rebalance", "p"), graph, "p")
+    stored = sink_parquet_overwrite(raw.distinct(), graph, "p")
     # A folder name cannot hold empty text, so an empty predicate is read back as null.
     return predicate_profile(raw, stored.fillna("", ["p"]))

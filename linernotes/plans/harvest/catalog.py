@@ -9,7 +9,15 @@ from linernotes.functions.json_values import json_encode
 from linernotes.operators.groups import last_record_per_key
 from linernotes.operators.skew import skew_join
 from linernotes.schemas import ARTIST_RECORD, TABLES
-from linernotes.sources.commits import HistoryTable, UpsertTable, new_label
+from linernotes.sources.commits import (
+    BUCKET,
+    BUCKETS,
+    BucketedTables,
+    buckets_of,
+    hash_bucket,
+    new_label,
+)
+from linernotes.sources.scratch import materialise
 
 _REPLY = TABLES["artist_catalog"]
 
@@ -32,8 +40,12 @@ def catalog_genres(catalog: DataFrame) -> DataFrame:
 
 
 def artist_lookup(ids: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The latest record of each distinct id that the catalogue holds."""
-    return latest_records(catalog).join(ids.select("id").distinct(), "id", "left_semi")
+    """The latest record of each distinct id that the catalogue holds.
+
+    Stored ids have a known size, so few of them filter the catalogue before anything is shuffled.
+    """
+    wanted = materialise(ids.select("id").distinct())
+    return latest_records(skew_join(catalog, wanted, "id", "left_semi"))
 
 
 def record_messages(records: DataFrame) -> DataFrame:
@@ -49,37 +61,28 @@ def decode_records(messages: DataFrame) -> DataFrame:
 
 
 class CatalogTable:
-    """A stored table with each artist's whole latest record and its number of ``replies``.
+    """A folder with the Parquet table ``records``: each artist's latest, and its ``replies``.
 
-    Loads may come in any order, overlap or be repeated: a reply is merged the first time it is
-    seen. Accepting a load is one commit, so a merge that stops halfway is finished by the next.
+    Loads may come in any order, overlap or be repeated, since the table ``seen`` keeps the number
+    of every reply. Both are bucketed by id, and a load rewrites only the buckets of its ids.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._accepted = HistoryTable(spark, f"{folder}/accepted", _REPLY)
-        schema = StructType(list(_REPLY)).add("replies", "long")
-        self._records = UpsertTable(spark, f"{folder}/records", schema, ["id"])
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
+        self._tables = BucketedTables(spark, folder, buckets=buckets)
 
     def merge(self, replies: DataFrame) -> None:
         """Upsert one load of replies."""
-        seen = self._accepted.read().select("reply_id")
-        unseen = replies.where(F.col("id").isNotNull()).join(seen, "reply_id", "left_anti")
-        if not unseen.isEmpty():
-            self._accepted.append(unseen, new_label())
-        for label in self._accepted.labels()[len(self._records.labels()) :]:
-            self._records.upsert(self._merged(self._accepted.read([label])), label)
-
-    def _merged(self, replies: DataFrame) -> DataFrame:
-        ids = replies.select("id").distinct()
-        stored = self._records.read(narrow=lambda rows: skew_join(rows, ids, "id", "left_semi"))
-        record = F.struct(*[name for name in _REPLY.names if name != "id"])
-        return (
-            stored.unionByName(replies.withColumn("replies", F.lit(1)))
-            .groupBy("id")
-            .agg(F.max_by(record, "reply_id").alias("latest"), F.sum("replies").alias("replies"))
-            .select("id", "latest.*", "replies")
-        )
+        self._tables.begin(label := new_label())
+        bucket = hash_bucket("id", self._tables.settings["buckets"])
+        load = replies.where(F.col("id").isNotNull()).select(*_REPLY.names, bucket.alias(BUCKET))
+        touched = buckets_of(load)
+        seen = self._tables.read("seen", "id string, reply_id long", touched)
+        seen = seen.union(load.select(*seen.columns)).distinct()
+        latest = latest_records(self._tables.read("records", _REPLY, touched).union(load))
+        counts = seen.groupBy("id").agg(F.count("*").alias("replies"))
+        self._tables.update(label, seen=seen, records=latest.join(counts, "id"))
 
     def read(self) -> DataFrame:
         """One row per artist."""
-        return self._records.read()
+        schema = StructType(list(_REPLY)).add("replies", "long")
+        return self._tables.read("records", schema).drop(BUCKET)

@@ -59,7 +59,11 @@ def harvest_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_id_lists(spark: SparkSession, location: str) -> DataFrame:
-    return files.scan_id_lists(spark, location).select(F.col("request_id").cast("long"), "id_list")
+    return (
+        files.scan_whole_text(spark, location)
+        .select(files.file_number(), "body")
+        .toDF("request_id", "id_list")
+    )
 
 
 def validate_inbox_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +127,7 @@ def playlist_artist_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_playlist_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id lists of each request's playlists, end to end and numbered."""
-    return requests.appearances(_named(spark, data_dir))
+    return requests.appearances(requests.place_playlists(_named(spark, data_dir)))
 
 
 def distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +164,7 @@ def sink_json_create(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id list of every request with appearances, after it is written as text."""
     location = scratch_path(spark, "ids")
-    files.sink_id_list(requests.id_lists(_named(spark, data_dir)), location)
+    files.sink_text_files(requests.id_list_parts(_named(spark, data_dir)), location)
     return _stored_id_lists(spark, location)
 
 
@@ -175,8 +179,7 @@ def topic_sink_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_sink_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artist topic, decoded, after the records of all requests are published."""
     topic = FolderTopic(spark, scratch_path(spark, "artists"))
-    latest = catalog.latest_records(table(spark, data_dir, "artist_catalog"))
-    appeared = union_playlist_ids(spark, data_dir)
-    jobs.publish_artists(appeared, catalog.record_messages(latest), topic, new_label())
+    replies = table(spark, data_dir, "artist_catalog")
+    jobs.publish_artists(union_playlist_ids(spark, data_dir), replies, topic, new_label())
     sent = catalog.decode_records(topic.read("request_id long"))
     return sent.select("request_id", "msg_key", "id", "name", follower_total())

@@ -4,12 +4,11 @@ Every credit of a named playlist is an appearance. A playlist that is named twic
 and requests never affect each other.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.arrays import ordered_list
 from linernotes.functions.numbers import floor_div
-from linernotes.functions.text import is_playlist_uri, quoted, split_trim_list
+from linernotes.functions.text import is_playlist_uri, split_trim_list
 from linernotes.operators.ordering import (
     ROWS_PER_CHUNK,
     Ordering,
@@ -20,6 +19,7 @@ from linernotes.operators.ordering import (
 from linernotes.operators.records import skip_empty_payloads
 from linernotes.operators.skew import fan_out, skew_join
 from linernotes.plans.harvest.playlists import credited_ids
+from linernotes.sources.files import file_name
 from linernotes.sources.scratch import materialise
 from linernotes.vocabulary import CATALOG_BATCH_SIZE
 
@@ -47,10 +47,14 @@ def playlist_lookup(requests: DataFrame, playlists: DataFrame) -> DataFrame:
     return fan_out(named.select(*tokens.columns, "ids"), "request_id", _token_run())
 
 
-def appearances(named: DataFrame) -> DataFrame:
-    """``(request_id, seq, playlist_id, id)``: the credits of the named playlists, end to end."""
+def place_playlists(named: DataFrame) -> DataFrame:
+    """Add ``first_seq``: how many credits the request's earlier tokens give."""
     in_request_order = Ordering(["request_id"], ["pos"], _token_run())
-    placed = with_running(named, in_request_order, first_seq=sum_before(F.size("ids")))
+    return with_running(named, in_request_order, first_seq=sum_before(F.size("ids")))
+
+
+def appearances(placed: DataFrame) -> DataFrame:
+    """``(request_id, seq, playlist_id, id)``: the credits of the placed playlists, end to end."""
     credits = placed.select("*", F.posexplode("ids").alias("credit_no", "id"))
     seq = F.col("first_seq") + F.col("credit_no")
     return credits.select("request_id", seq.alias("seq"), "playlist_id", "id")
@@ -68,11 +72,17 @@ def request_artists(named: DataFrame) -> DataFrame:
     return named.select("request_id", F.explode("ids").alias("id")).distinct()
 
 
-def id_lists(named: DataFrame) -> DataFrame:
-    """``(request_id, id_list)``: a request's appearances in the form that enrichment reads."""
-    parts = ordered_list(F.array_join("ids", ", "), "pos")
-    by_request = skip_empty_payloads(named, "ids").groupBy("request_id")
-    return by_request.agg(quoted(F.array_join(parts, ", ")).alias("id_list"))
+def id_list_parts(named: DataFrame) -> DataFrame:
+    """``(name, order, text)``: the pieces of each request's id list, as enrichment reads it."""
+    filled = skip_empty_payloads(named, "ids")
+    ends = filled.groupBy("request_id").agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
+    text = F.concat(
+        F.when(F.col("pos") == F.col("first"), '"').otherwise(", "),
+        F.array_join("ids", ", "),
+        F.when(F.col("pos") == F.col("last"), '"').otherwise(""),
+    )
+    parts = skew_join(filled, ends, "request_id", "left")
+    return parts.select(file_name("request_id", ".txt"), "pos", text).toDF("name", "order", "text")
 
 
 def validate_requests(requests: DataFrame, playlists: DataFrame) -> DataFrame:
@@ -85,8 +95,10 @@ def validate_requests(requests: DataFrame, playlists: DataFrame) -> DataFrame:
         .when(is_playlist_uri(token), "unknown")
         .otherwise("malformed")
     )
-    repeated = F.col("pos") > F.min("pos").over(Window.partitionBy("request_id", "token"))
-    return skew_join(request_tokens(requests), known, "token", "left").select(
+    tokens, key = request_tokens(requests), ["request_id", "token"]
+    firsts = tokens.groupBy(*key).agg(F.min("pos").alias("first"))
+    repeated = F.col("pos") > F.col("first")
+    return skew_join(tokens, skew_join(firsts, known, "token", "left"), key, "left").select(
         "request_id", "pos", "token", status.alias("status"), repeated.alias("repeated")
     )
 

@@ -46,7 +46,7 @@ def fact_sets(facts: DataFrame) -> DataFrame:
 
 def biographies(facts: DataFrame) -> DataFrame:
     """Each profile between the genres and the instruments of its id."""
-    joined = skew_join(fact_sets(facts), fact_profiles(facts), "id")
+    joined = fact_sets(facts).join(fact_profiles(facts), "id")
     moved = joined.withColumnRenamed("instruments", "_instruments")
     return moved.withColumn("instruments", moved["_instruments"]).drop("_instruments")
 

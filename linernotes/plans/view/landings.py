@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.arrays import names_where, sorted_set
 from linernotes.functions.text import is_filled, join_non_blank, non_blank
-from linernotes.plans.view.build import PROFILE_COLUMNS, VERSION_COLUMNS
-from linernotes.schemas import FACT_COLUMNS
+from linernotes.plans.view.build import LANDING_COLUMNS, PROFILE_COLUMNS, VERSION_COLUMNS
 
 
 def distinct_values(rows: DataFrame, column: str, key: str = "id") -> DataFrame:
@@ -18,7 +17,7 @@ def distinct_values(rows: DataFrame, column: str, key: str = "id") -> DataFrame:
 
 def compacted_facts(landed_facts: DataFrame) -> DataFrame:
     """Each distinct fact with its number of ``copies`` and when it first and last landed."""
-    return landed_facts.groupBy(*FACT_COLUMNS).agg(
+    return landed_facts.groupBy(*landed_facts.drop(*LANDING_COLUMNS).columns).agg(
         F.count("*").alias("copies"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),

@@ -56,7 +56,7 @@ def refresh_artist_view(
     is_new = F.col("landed_at") >= since
     view = StoredView(spark, scratch_path(spark, "view"))
     view.merge(artists.where(~is_new), facts.where(~is_new))
-    return view.changes(view.merge(artists.where(is_new), facts.where(is_new)))
+    return view.merge(artists.where(is_new), facts.where(is_new))
 
 
 def current_artist_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from linernotes.operators.skew import skew_join
 from linernotes.plans.view.build import PROFILE_COLUMNS, VERSION_COLUMNS, artist_view
-from linernotes.schemas import ARTIST_RECORD, FACT
-from linernotes.sources.commits import HistoryTable, UpsertTable, new_label
-from linernotes.sources.scratch import cached
-
-_VERSION = StructType([ARTIST_RECORD[name] for name in VERSION_COLUMNS])
+from linernotes.plans.view.unknown_fields import (
+    has_unknown_fields,
+    unknown_fields,
+    with_unknown_fields,
+)
+from linernotes.schemas import ARTIST_RECORD, FACT, OTHERS
+from linernotes.sources.commits import BUCKET, BUCKETS, BucketedTables, hash_bucket, new_label
+from linernotes.sources.scratch import materialise, materialise_measured
+
+_VERSION = StructType([ARTIST_RECORD[name] for name in VERSION_COLUMNS]).add(OTHERS, "string")
 _FACT = StructType([FACT[name] for name in (*PROFILE_COLUMNS, "genre", "instrument")])
+_FACT.add(OTHERS, "string")
 # An ingredient is one version or one fact of an artist; the other struct is null.
 _INGREDIENT = StructType([FACT["id"], StructField("version", _VERSION), StructField("fact", _FACT)])
 
@@ -24,57 +29,55 @@ def _view_of(ingredients: DataFrame) -> DataFrame:
     return artist_view(artists, facts)
 
 
-def _filter_by(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on all columns of ``others``, in which null equals null."""
-    key = F.struct(*others.columns).alias("_match")
-    return skew_join(rows.select("*", key), others.select(key), "_match", how).drop("_match")
-
-
-def _with_ids_of(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return _filter_by(rows, others.select("id").distinct(), "left_semi")
+def _as_ingredients(rows: DataFrame, part: str) -> DataFrame:
+    carrying = rows if OTHERS in rows.columns else rows.withColumn(OTHERS, F.lit(None).cast("string"))
+    return carrying.select("id", F.struct(*_INGREDIENT[part].dataType.names).alias(part))
 
 
 class StoredView:
-    """A folder with the view, and the distinct versions and facts that it is made of.
+    """A folder with the Parquet table ``view``, and the distinct ``ingredients`` that make it up.
 
-    Only ids that a load tells something new about are rebuilt. Facts wait there until their artist
-    arrives. Accepting a load is one commit, so a merge that stops halfway is finished by the next.
+    Both are bucketed by id, and a load rewrites only the buckets of its ids. The exception is a
+    load that brings a field or a type for the first time, since all files have the same columns.
+    Facts wait among the ingredients until their artist arrives.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._ingredients = HistoryTable(spark, f"{folder}/ingredients", _INGREDIENT)
-        schema = _view_of(self._ingredients.read([])).schema
-        self._view = UpsertTable(spark, f"{folder}/view", schema, ["id"])
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
+        self._tables = BucketedTables(spark, folder, buckets=buckets, fields=[])
 
-    def merge(self, artists: DataFrame, facts: DataFrame, label: str | None = None) -> list[str]:
-        """Take in artist records and facts, and return the labels of the view's new commits."""
-        load = artists.select("id", F.struct(*_VERSION.names).alias("version")).unionByName(
-            facts.select("id", F.struct(*_FACT.names).alias("fact")), allowMissingColumns=True
+    def merge(self, artists: DataFrame, facts: DataFrame, label: str | None = None) -> DataFrame:
+        """Take in artist records and facts, and return what that did to the rows of each id."""
+        label, settings = label or new_label(), self._tables.settings
+        bucket = hash_bucket("id", settings["buckets"])
+        load = _as_ingredients(artists, "version").unionByName(
+            _as_ingredients(facts, "fact"), allowMissingColumns=True
+        )
+        if not self._tables.begin(label):
+            load = load.limit(0)
+        offered, touched = materialise_measured(
+            load.distinct().withColumn(BUCKET, bucket), F.collect_set(BUCKET)
         )
-        with cached(load.distinct()) as offered:
-            known = _with_ids_of(self._ingredients.read(), offered)
-            self._ingredients.append(_filter_by(offered, known, "left_anti"), label or new_label())
-        pending = self._ingredients.labels()[len(self._view.labels()) :]
-        for accepted in pending:
-            self._rebuild(accepted)
-        return pending
-
-    def _rebuild(self, label: str) -> None:
-        """Replace the rows of the ids in one accepted load."""
-        news = self._ingredients.read([label])
-        earlier = self._ingredients.read(self._ingredients.labels(before=label))
-        self._view.upsert(_view_of(_with_ids_of(earlier, news).unionByName(news)), label)
+        known = self._tables.read("ingredients", _INGREDIENT, touched)
+        sides = known.withColumn("new", F.lit(False)).union(offered.withColumn("new", F.lit(True)))
+        merged = materialise(sides.groupBy(*known.columns).agg(F.every("new").alias("new")))
+
+        view = _view_of(merged)
+        after, any_unknown = materialise_measured(view, F.some(has_unknown_fields(view)))
+        rewritten, fields = after, set(map(tuple, settings["fields"]))
+        if any_unknown and (further := unknown_fields(after) - fields):
+            settings["fields"] = sorted(fields | further)
+            rest = self._tables.buckets("ingredients") - set(touched)
+            rewritten = after.union(_view_of(self._tables.read("ingredients", _INGREDIENT, rest)))
+        rows = with_unknown_fields(rewritten.withColumn(BUCKET, bucket), settings["fields"])
+        self._tables.update(label, ingredients=merged.drop("new"), view=rows)
+        changes = view_changes(_view_of(merged.where(~F.col("new"))), after)
+        return changes.where(F.col("id").isNotNull())
 
     def read(self) -> DataFrame:
         """The view as a full rebuild would give it."""
-        return self._view.read()
-
-    def changes(self, labels: list[str]) -> DataFrame:
-        """What the commits that ``merge`` returned did to the rows of each non-null id."""
-        touched = self._ingredients.read(labels)
-        earlier = self._view.labels(before=labels[0]) if labels else []
-        before = self._view.read(earlier, lambda rows: _with_ids_of(rows, touched))
-        return view_changes(before, self._view.read(labels)).where(F.col("id").isNotNull())
+        if not self._tables.buckets("view"):
+            return with_unknown_fields(_view_of(self._tables.read("ingredients", _INGREDIENT)), [])
+        return self._tables.spark.read.parquet(f"{self._tables.folder}/view").drop(BUCKET)
 
 
 def view_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -62,6 +62,8 @@ MESSAGE_KEY = ("partition_id", "msg_offset")
 
 # The member of a landed JSON line that names its message. It is not part of the record.
 ORIGIN = "_origin"
+# The column that holds the undeclared members of a line, as one JSON object.
+OTHERS = "_others"
 
 TABLES = {
     "inbox_files": _struct(request_id=INTEGER, arrived_at=INSTANT, body=TEXT),

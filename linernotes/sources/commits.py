@@ -1,22 +1,20 @@
-"""Tables that grow by whole, labelled writes, so that a repeated step adds nothing twice.
+"""Labelled writes to plain files, so that a step that is repeated after a stop adds nothing twice.
 
-Each write goes to a hidden folder that is then renamed into place. Like a streaming checkpoint,
-this needs a file system with atomic renames, and one writer per table at a time.
+Like a streaming checkpoint, this needs a file system with atomic renames, and one writer at a time.
+No write lists or reads what earlier ones left, beyond the buckets that it changes.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linernotes.operators.skew import skew_join
 from linernotes.sources import filesystem
 
-COMMITS_PER_BUNDLE = 32
-
-_COMMIT = "_commit"
+BUCKET = "bucket"
+BUCKETS = 16
 
 
 def new_label() -> str:
@@ -25,11 +23,15 @@ def new_label() -> str:
 
 
 def _as_struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema))
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.createDataFrame([], schema).limit(0)
 
 
 class AppendTable:
-    """A folder with one subfolder of files per commit, named ``<number>-<label>``."""
+    """A folder with one subfolder of files per commit, named by its label."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
@@ -39,115 +41,108 @@ class AppendTable:
         self.schema = _as_struct(schema)
         self.file_format = file_format
 
-    def _numbers(self) -> dict[str, int]:
-        names = (name.partition("-") for name in filesystem.list_names(self.spark, self.path))
-        return {label: int(number) for number, _, label in names if number.isdigit()}
-
-    def labels(self, before: str | None = None) -> list[str]:
-        """The labels in the order of their commits, up to ``before`` if that is committed."""
-        labels = list(self._numbers())
-        return labels[: labels.index(before)] if before in labels else labels
-
-    def next_number(self) -> int:
-        """The number that the next commit gets. It keeps rising when old commits are removed."""
-        return max(self._numbers().values(), default=-1) + 1
-
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add all the rows or none. Nothing happens if the label is committed already."""
-        if label not in self.labels():
-            self._write(rows, f"{self.next_number():09d}-{label}")
-
-    def read(self, labels: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the labelled commits, or of all."""
-        numbers = self._numbers()
-        chosen = numbers if labels is None else labels
-        folders = self._cover({numbers[label]: f"{numbers[label]:09d}-{label}" for label in chosen})
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).format(self.file_format)
-        return reader.load([f"{self.path}/{folder}" for folder in folders])
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def has(self, label: str) -> bool:
+        """Whether the label is committed."""
+        return filesystem.exists(self.spark, f"{self.path}/{label}")
+
+    def append(
+        self, rows: DataFrame, label: str, prepare: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Add all the rows or none. Nothing happens if the label is committed already.
+
+        ``prepare`` is given the written rows before any reader can see them.
+        """
+        if self.has(label):
+            return
         # Two hidden levels keep the files from readers that match the first with a wildcard.
-        pending = f"{self.path}/_pending/_{new_label()}"
-        rows.write.format(self.file_format).save(pending)
-        filesystem.rename(self.spark, pending, f"{self.path}/{folder}")
+        pending = f"{self.path}/_pending/_rows"
+        rows.write.save(pending, self.file_format, "overwrite")
+        if prepare:
+            prepare(self._load(f"{pending}/part-*"))
+        filesystem.rename(self.spark, pending, f"{self.path}/{label}")
 
-    def _cover(self, commits: dict[int, str]) -> list[str]:
-        """The folders to read for the commits, which are given by number and folder."""
-        return list(commits.values())
+    def read(self, label: str = "") -> DataFrame:
+        """The rows of one commit, or of all. A label that is not committed has none."""
+        if not self.has(label):
+            return _no_rows(self.spark, self.schema)
+        return self._load(f"{self.path}/{label}")
 
+    def _load(self, location: str) -> DataFrame:
+        reader = self.spark.read.options(recursiveFileLookup=True)
+        return reader.load(location, self.file_format, self.schema)
 
-class HistoryTable(AppendTable):
-    """An append table that is read again at every commit, and must not crumble into small files.
 
-    Runs of 32, 1,024, ... commits are also written as one bundle, which reads use in their place.
-    """
+def hash_bucket(key: str, buckets: int) -> Column:
+    """The bucket of a row by the hash of its key; null is a key like any other."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        if label in self.labels():
-            return
-        super().append(rows, label)
-        end, span = self.next_number(), COMMITS_PER_BUNDLE
-        while end % span == 0:
-            bundle = self.read(self.labels()[-span:]).hint("rebalance")
-            self._write(bundle, f"bundle-{end - span}-{end}")
-            span *= COMMITS_PER_BUNDLE
-
-    def _cover(self, commits: dict[int, str]) -> list[str]:
-        bundles = {
-            name: range(*map(int, name.split("-")[1:]))
-            for name in filesystem.list_names(self.spark, self.path)
-            if name.startswith("bundle-")
-        }
-        folders = dict(commits)
-        for name, numbers in sorted(bundles.items(), key=lambda bundle: len(bundle[1])):
-            if all(number in commits for number in numbers):
-                folders |= dict.fromkeys(numbers, name)
-        return sorted(set(folders.values()))
-
-
-class UpsertTable:
-    """A table in which a commit replaces all rows of the keys that it holds.
-
-    A commit writes only its own rows; those it replaces are left out when the table is read.
-    """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
-    ) -> None:
-        self.schema = _as_struct(schema)
-        self.keys = list(keys)
-        self._log = HistoryTable(spark, path, StructType(list(self.schema)).add(_COMMIT, "long"))
+def buckets_of(rows: DataFrame) -> set[int]:
+    """The buckets that the rows lie in."""
+    return {bucket for (bucket,) in rows.select(BUCKET).distinct().collect()}
+
 
-    def labels(self, before: str | None = None) -> list[str]:
-        """The labels in the order of their commits, up to ``before`` if that is committed."""
-        return self._log.labels(before)
+class BucketedTables:
+    """Plain Parquet tables in one folder, partitioned by ``bucket`` and updated together.
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Replace the rows of these keys. Nothing happens if the label is committed already."""
-        number = F.lit(self._log.next_number()).cast("long")
-        self._log.append(rows.select(*self.schema.names, number.alias(_COMMIT)), label)
+    An update stores the new contents of the buckets that it touches, and then has Spark overwrite
+    just those partitions. After a stop in between, the next update first repeats that second step.
+
+    ``settings`` say how rows are dealt into buckets. Those of the first update stay in force.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, **settings: object) -> None:
+        self.spark = spark
+        self.folder = folder
+        self._note = f"{folder}/_last_update"
+        self.settings = filesystem.read_note(spark, self._note).get("settings", settings)
+
+    def buckets(self, name: str) -> set[int]:
+        """The buckets that a table has."""
+        names = filesystem.list_names(self.spark, f"{self.folder}/{name}")
+        return {int(name.partition("=")[2]) for name in names if name.startswith(f"{BUCKET}=")}
 
     def read(
-        self,
-        labels: Sequence[str] | None = None,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        self, name: str, schema: StructType | str, buckets: Collection[int] | None = None
     ) -> DataFrame:
-        """The table that the labelled commits add up to; by default the current one.
-
-        ``narrow`` selects rows by their key columns, before the commits are merged.
-        """
-        labels = self.labels() if labels is None else labels
-
-        def rows_of(commits: Sequence[str]) -> DataFrame:
-            # Structs are equal when their fields are null alike, so null is a key like any other.
-            return narrow(self._log.read(commits)).withColumn("_key", F.struct(*self.keys))
-
-        rows = rows_of(labels)
-        if len(labels) > 1:
-            newest = rows_of(labels[1:]).groupBy("_key").agg(F.max(_COMMIT).alias("_newest"))
-            rows = skew_join(rows, newest, "_key", "left").where(
-                F.col(_COMMIT) == F.coalesce("_newest", _COMMIT)
-            )
-        return rows.select(*self.schema.names)
+        """The rows of some buckets of a table, or of all, with ``bucket`` as their last column."""
+        schema, path = _as_struct(schema).add(BUCKET, "long"), f"{self.folder}/{name}"
+        chosen = [bucket for bucket in self.buckets(name) if buckets is None or bucket in buckets]
+        if not chosen:
+            return _no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).options(basePath=path)
+        return reader.parquet(*[f"{path}/{BUCKET}={bucket}" for bucket in chosen])
+
+    def upserted(
+        self, name: str, schema: StructType | str, rows: DataFrame, keys: Sequence[str]
+    ) -> DataFrame:
+        """The rows, and the stored ones of their buckets that have other non-null ``keys``."""
+        stored = self.read(name, schema, buckets_of(rows))
+        return rows.select(*stored.columns).unionByName(stored.join(rows, list(keys), "left_anti"))
+
+    def begin(self, label: str) -> bool:
+        """Finish an update that was stopped, and tell whether that of this label is still to do."""
+        last = filesystem.read_note(self.spark, self._note)
+        if last.get("unfinished"):
+            self._overwrite(last["label"], last["unfinished"])
+        return last.get("label") != label
+
+    def update(self, label: str, **tables: DataFrame) -> None:
+        """Replace every bucket of the named tables that the rows given for it lie in."""
+        for name, rows in tables.items():
+            rows.write.parquet(f"{self.folder}/_next/{name}", mode="overwrite")
+        schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
+        self._record(label, schemas)
+        self._overwrite(label, schemas)
+
+    def _overwrite(self, label: str, schemas: dict[str, dict]) -> None:
+        for name, schema in schemas.items():
+            reader = self.spark.read.schema(StructType.fromJson(schema))
+            rows = reader.parquet(f"{self.folder}/_next/{name}").hint("rebalance", BUCKET)
+            writer = rows.write.options(partitionOverwriteMode="dynamic").partitionBy(BUCKET)
+            writer.parquet(f"{self.folder}/{name}", mode="overwrite")
+        self._record(label, {})
+
+    def _record(self, label: str, unfinished: dict[str, dict]) -> None:
+        note = {"label": label, "unfinished": unfinished, "settings": self.settings}
+        filesystem.write_note(self.spark, self._note, note)

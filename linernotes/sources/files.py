@@ -1,115 +1,91 @@
 """Text, JSON and Parquet files."""
 
-from typing import Literal
+import sys
+from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from linernotes.schemas import ARTIST_RECORD, FACT_LINE, FACT_VARIABLES, ORIGIN
+from linernotes.operators.skew import fan_out
+from linernotes.sources import filesystem, task_files
+from linernotes.sources.commits import new_label
+from linernotes.sources.scratch import materialise, short_lived_tables
 
-# How the columns of JSON lines are found. "declared" reads only the declared ones, and needs no
-# pass over the files. "extended" adds whatever else the lines hold. "inferred" also takes the types
-# from the lines, and falls back on a declared column only if no line has it.
-SchemaMode = Literal["declared", "extended", "inferred"]
-
-# Line breaks would end a line of an id list file early. No real id holds one.
-_LINE_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
+# Executors run this module's functions without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def scan_whole_text(spark: SparkSession, location: str) -> DataFrame:
-    """One row ``(path, modified_at, body)`` per non-empty file. A missing location is an error."""
-    return describe_files(spark.read.text(location, wholetext=True, recursiveFileLookup=True))
-
-
-def describe_files(texts: DataFrame) -> DataFrame:
-    """Name the file that each row of a whole-text read or stream came from."""
-    return texts.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("body"),
+    """One row ``(path, modified_at, body)`` per non-empty file. A missing location is an error.
+
+    A file is opened only if its body is used and no filter on ``modified_at`` rules it out.
+    """
+    return spark.read.load(location, "binaryFile", recursiveFileLookup=True).select(
+        "path",
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").cast("string").alias("body"),
     )
 
 
-def scan_json_dir(
-    spark: SparkSession, location: str, declared: StructType, schema_mode: SchemaMode = "extended"
-) -> DataFrame:
-    """Read the JSON lines of a folder and its subfolders."""
-    reader = spark.read.options(recursiveFileLookup=True)
-    if schema_mode == "declared":
-        return reader.json(location, schema=declared)
-    inferred = reader.json(location).drop(ORIGIN).schema
-    preferred, other = (inferred, declared) if schema_mode == "inferred" else (declared, inferred)
-    taken = {name.lower() for name in preferred.names}
-    further = [field for field in other if field.name.lower() not in taken]
-    return reader.json(location, schema=StructType(preferred.fields + further))
-
+def file_name(key: str, extension: str) -> Column:
+    """A safe name of its own for each key: a whole number as it is, anything else by its hash."""
+    text = F.col(key).cast("string")
+    stem = F.when(text.rlike(r"\A-?[0-9]{1,19}\z"), text).otherwise(F.sha1(text))
+    return F.concat(stem, F.lit(extension))
 
-def scan_json_glob(
-    spark: SparkSession, folder: str, declared: StructType, schema_mode: SchemaMode = "extended"
-) -> DataFrame:
-    """Read JSON lines through a wildcard, which matches the folder's files and subfolders."""
-    return scan_json_dir(spark, f"{folder}/*", declared, schema_mode)
 
+def file_number() -> Column:
+    """The whole number after which ``file_name`` named the file at ``path``."""
+    return F.regexp_extract("path", r"/(-?[0-9]+)\.\w+\z", 1).try_cast("long")
 
-def read_artist_lines(
-    spark: SparkSession, folder: str, schema_mode: SchemaMode = "extended"
-) -> DataFrame:
-    """The artist records of a landing folder."""
-    return scan_json_glob(spark, folder, ARTIST_RECORD, schema_mode)
 
+def sink_text_files(parts: DataFrame, location: str) -> None:
+    """Write a new folder with a UTF-8 file per ``name``: its rows' ``text``, in ``order``.
 
-def read_fact_lines(
-    spark: SparkSession, folder: str, schema_mode: SchemaMode = "extended"
-) -> DataFrame:
-    """The facts of a landing folder."""
-    return from_variable_names(scan_json_dir(spark, folder, FACT_LINE, schema_mode))
+    Nothing is added or escaped. Parts are streamed, so a file may be larger than a task's memory,
+    and the folder appears only once all its files are complete.
+    """
+    spark = parts.sparkSession
+    parent, _, name = filesystem.new_folder(spark, location).rpartition("/")
+    draft = f"{parent}/.{name}.{new_label()}"
 
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for own_name, own in groupby(rows, itemgetter("name")):
+            with task_files.created(f"{draft}/{own_name}") as file:
+                file.writelines((row["text"] or "").encode() for row in own)
+        return iter(())
 
-def origin_object(*columns: str) -> Column:
-    """A JSON object with the columns under the member that readers of landed lines skip."""
-    return F.to_json(F.struct(F.struct(*columns).alias(ORIGIN)))
+    filesystem.make_folder(spark, draft)
+    ordered = fan_out(parts, "name").sortWithinPartitions("name", "order").select("name", "text")
+    ordered.mapInArrow(write, "nothing int").collect()
+    filesystem.rename(spark, draft, location)
 
 
-def to_variable_names(facts: DataFrame) -> DataFrame:
-    """Give the fact columns the names that they have in JSON text."""
-    return facts.withColumnsRenamed(FACT_VARIABLES)
-
+def sink_parquet_overwrite(rows: DataFrame, location: str, *partition_by: str) -> DataFrame:
+    """Replace a whole Parquet table, and return it as stored.
 
-def from_variable_names(lines: DataFrame) -> DataFrame:
-    """Give the members of JSON fact lines their column names."""
-    return lines.withColumnsRenamed({variable: name for name, variable in FACT_VARIABLES.items()})
+    The new rows are finished in the shared folder first, so a job that fails to compute them leaves
+    the old table as it was. The table is unreadable only while they are copied into its place.
+    """
+    with short_lived_tables(rows.sparkSession):
+        return copy_over(materialise(rows), location, *partition_by)
 
 
-def sink_parquet_overwrite(rows: DataFrame, location: str, *partition_by: str) -> DataFrame:
-    """Replace a whole Parquet table, and return it as stored."""
-    writer = rows.write.option("partitionOverwriteMode", "static")
+def copy_over(stored: DataFrame, location: str, *partition_by: str) -> DataFrame:
+    """Replace a whole Parquet table by rows that are stored already, and return it."""
+    # Rebalancing gathers a rare partition in one file and splits a common one over many tasks.
+    laid_out = stored.hint("rebalance", *partition_by) if partition_by else stored
+    writer = laid_out.write.option("partitionOverwriteMode", "static")
     writer.parquet(location, mode="overwrite", partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return stored.sparkSession.read.schema(stored.schema).parquet(location)
 
 
 def sink_json_create(rows: DataFrame, location: str, keep_nulls: bool = True) -> DataFrame:
     """Write UTF-8 JSON lines to a new folder, and return them as stored. Never overwrites."""
     rows.write.json(location, mode="errorifexists", ignoreNullFields=not keep_nulls)
     return rows.sparkSession.read.json(location, schema=rows.schema, mode="FAILFAST")
-
-
-def _replace_all(text: Column, replacements: list[tuple[str, str]]) -> Column:
-    for old, new in replacements:
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
-
-
-def sink_id_list(lists: DataFrame, location: str) -> None:
-    """Write ``(request_id, id_list)`` to a new folder as UTF-8 lines: the id, a tab, the list."""
-    line = F.concat_ws("\t", "request_id", _replace_all(F.col("id_list"), list(_LINE_ESCAPES)))
-    lists.select(line).write.mode("errorifexists").text(location)
-
-
-def scan_id_lists(spark: SparkSession, location: str) -> DataFrame:
-    """Read back the ``(request_id, id_list)`` lines that ``sink_id_list`` wrote, both as text."""
-    parts = F.split("value", "\t", 2)
-    unescapes = [(code, character) for character, code in reversed(_LINE_ESCAPES)]
-    return spark.read.text(location).select(
-        parts[0].alias("request_id"), _replace_all(parts[1], unescapes).alias("id_list")
-    )

@@ -1,8 +1,14 @@
 """Folder operations on whichever file system Spark is set up to reach."""
 
+import json
+from typing import Any
+
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_OPENING_BYTES = 64
+_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.CheckpointFileManager"
+
 
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)
@@ -32,6 +38,13 @@ def require_absent(spark: SparkSession, location: str) -> None:
         raise FileExistsError(f"{location} already exists")
 
 
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Fail if replacing the output would change the source, because one lies within the other."""
+    inner, outer = sorted((f"{qualified(spark, place)}/" for place in (source, output)), reverse=True)
+    if inner.startswith(outer):
+        raise ValueError(f"the output {output} overlaps its input {source}")
+
+
 def new_folder(spark: SparkSession, folder: str) -> str:
     """The location under which tasks reach an output folder, which must not exist yet."""
     require_absent(spark, folder)
@@ -62,3 +75,45 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     filesystem, path = locate(spark, source)
     if not filesystem.rename(path, locate(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
+
+
+def _read(filesystem: JavaObject, path: JavaObject, size: int) -> bytes:
+    stream = filesystem.open(path)
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
+def first_bytes(spark: SparkSession, pattern: str) -> bytes:
+    """How one of the data files at or below a location or wildcard begins; empty without any."""
+    filesystem, path = locate(spark, pattern)
+    levels = [iter(filesystem.globStatus(path) or ())]
+    while levels:
+        if (status := next(levels[-1], None)) is None:
+            levels.pop()
+        elif status.getPath().getName().startswith(("_", ".")):
+            continue
+        elif status.isDirectory():
+            levels.append(iter(filesystem.listStatus(status.getPath())))
+        elif status.getLen():
+            return _read(filesystem, status.getPath(), _OPENING_BYTES)
+    return b""
+
+
+def read_note(spark: SparkSession, location: str) -> dict[str, Any]:
+    """What ``write_note`` last wrote there; empty if it never did."""
+    filesystem, path = locate(spark, location)
+    if not filesystem.exists(path):
+        return {}
+    return json.loads(_read(filesystem, path, filesystem.getFileStatus(path).getLen()))
+
+
+def write_note(spark: SparkSession, location: str, note: dict[str, Any]) -> None:
+    """Write a small JSON file atomically, in the way that Spark writes its streaming checkpoints."""
+    filesystem, path = locate(spark, location)
+    filesystem.mkdirs(path.getParent())
+    manager = _java(spark, _CHECKPOINT_FILES).create(path, spark._jsc.hadoopConfiguration())
+    stream = manager.createAtomic(path, True)
+    stream.write(json.dumps(note).encode())
+    stream.close()

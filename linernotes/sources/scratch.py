@@ -6,7 +6,7 @@ columnar, and tells the optimiser its real size, so iterative plans keep sound e
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -49,17 +49,30 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def short_lived_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that are materialised within the block when it ends."""
+def owned_tables(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Yield a function that removes the tables that are materialised within the block."""
     made: list[str] = []
+
+    def release() -> None:
+        while made:
+            system, path = filesystem.locate(spark, made.pop())
+            system.delete(path, True)
+
     token = _made_in_block.set(made)
     try:
-        yield
+        yield release
     finally:
         _made_in_block.reset(token)
-        for table in made:
-            system, path = filesystem.locate(spark, table)
-            system.delete(path, True)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialised within the block when it ends."""
+    with owned_tables(spark) as release:
+        try:
+            yield
+        finally:
+            release()
 
 
 def materialise(rows: DataFrame) -> DataFrame:

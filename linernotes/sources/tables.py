@@ -1,6 +1,7 @@
 """Snapshot tables: Parquet copies of the catalogue, the graph, the topics and the landings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linernotes.schemas import TABLES
@@ -29,6 +30,12 @@ def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [table(spark, data_dir, name) for name in names]
 
 
+def snapshot_version(spark: SparkSession, location: str) -> int | None:
+    """A number that changes when a file at the location is added, removed or rewritten."""
+    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
+
+
 def harvest_inputs(data_dir: str) -> dict[str, str]:
     """The arguments that point a harvest job at a folder of snapshots."""
     return {
@@ -42,8 +49,10 @@ def harvest_inputs(data_dir: str) -> dict[str, str]:
 def stream_parquet(
     spark: SparkSession, location: str, schema: StructType, **options: str
 ) -> DataFrame:
-    """Follow a Parquet file, or a folder and its subfolders, as a stream."""
+    """Follow a Parquet file, or a folder and its subfolders, as a stream. No file is too old."""
     # The file source insists on a folder unless it is given a pattern.
     parent, slash, name = location.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
+    # By default Spark ignores files that are a week older than the newest one it has seen.
+    settings = {"recursiveFileLookup": "true", "maxFileAge": "36500d", **options}
+    reader = spark.readStream.schema(schema).options(**settings)
     return reader.parquet(f"{parent}{slash}{{{name}}}")

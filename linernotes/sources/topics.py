@@ -5,19 +5,22 @@ Consumers get the columns of ``schemas.MESSAGE``. Producers give ``msg_value``,
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linernotes.operators.ordering import IDS_PER_PARTITION
-from linernotes.operators.skew import shuffle_width
-from linernotes.schemas import MESSAGE
-from linernotes.sources.commits import AppendTable
+from linernotes.operators.ordering import IDS_PER_PARTITION, Ordering, sum_before, with_running
+from linernotes.operators.skew import skew_join
+from linernotes.schemas import MESSAGE, MESSAGE_KEY
+from linernotes.sources import filesystem
+from linernotes.sources.commits import AppendTable, hash_bucket
 from linernotes.sources.tables import stream_parquet
 
+PARTITIONS = 8
+
+_SENDER_CHUNKS = 1024
 _KAFKA_SCHEME = "kafka://"
 _PAYLOAD = ("msg_key", "msg_value")
 
@@ -29,18 +32,16 @@ class Topic(ABC):
     def stream(self) -> DataFrame:
         """Follow the topic from its first message."""
 
+    def first_deliveries(self) -> DataFrame:
+        """The stream without redelivered messages. Spark's state store remembers their offsets."""
+        return self.stream().dropDuplicates(list(MESSAGE_KEY))
+
     @abstractmethod
-    def publish(
-        self,
-        messages: DataFrame,
-        label: str,
-        route: Sequence[Column | str] = (),
-        order: Sequence[str] = (),
-    ) -> None:
-        """Send the messages. Those equal in ``route`` reach one partition, in ``order``.
-
-        Without a route they are sent from where they are, with no shuffle. ``label`` names this
-        send, so that a transport can recognise a repeat of it.
+    def publish(self, messages: DataFrame, label: str, sender: str | None = None) -> None:
+        """Send the messages. ``label`` names this send, so that a transport can spot a repeat.
+
+        Messages that are equal in the column ``sender`` reach one partition in the order of their
+        ``seq``, which counts up without gaps. They may be read twice, so keep them first.
         """
 
 
@@ -53,13 +54,15 @@ def _with_key(messages: DataFrame) -> DataFrame:
 class FolderTopic(Topic):
     """A topic in a folder. Each send is atomic, and repeating one adds nothing.
 
-    A Parquet snapshot of a topic can be followed in the same way.
+    The first send fixes the number of ``partitions``, and offsets continue without gaps. A stream
+    gets whole sends in their order, unless an option limits the files per batch. A Parquet snapshot
+    of a topic can be followed in the same way.
     """
 
     def __init__(self, spark: SparkSession, path: str, **options: str) -> None:
         self.spark = spark
         self.path = path
-        self.partitions = int(options.pop("partitions", shuffle_width(spark)))
+        self.partitions = int(options.pop("partitions", PARTITIONS))
         self.options = options
 
     def stream(self) -> DataFrame:
@@ -70,30 +73,54 @@ class FolderTopic(Topic):
         extra = StructType.fromDDL(headers).fields if headers else []
         return AppendTable(self.spark, self.path, StructType(MESSAGE.fields + extra)).read()
 
-    def publish(
-        self,
-        messages: DataFrame,
-        label: str,
-        route: Sequence[Column | str] = (),
-        order: Sequence[str] = (),
-    ) -> None:
-        log = AppendTable(self.spark, self.path, MESSAGE)
-        first_offset = log.next_number() * IDS_PER_PARTITION
-        if route:
-            messages = messages.repartition(self.partitions, *route).sortWithinPartitions(*order)
-        envelope = {
+    def publish(self, messages: DataFrame, label: str, sender: str | None = None) -> None:
+        sends, note = AppendTable(self.spark, self.path, MESSAGE), f"{self.path}/_last_send"
+        ends = [0] * self.partitions
+        if last := filesystem.read_note(self.spark, note):
+            ends = last["after" if sends.has(last["label"]) else "before"]
+
+        def note_ends(written: DataFrame) -> None:
+            reached = dict(written.groupBy("partition_id").max("msg_offset").collect())
+            after = [reached.get(number, end - 1) + 1 for number, end in enumerate(ends)]
+            filesystem.write_note(self.spark, note, {"label": label, "before": ends, "after": after})
+
+        placed = _by_sender(messages, sender, len(ends)) if sender else _spread(messages, len(ends))
+        offset = F.lit(ends).cast("array<long>")[F.col("partition_id")] + F.col("msg_offset")
+        sent = _with_key(placed).withColumns({"msg_offset": offset, "sent_at": F.now()})
+        sends.append(sent, label, note_ends)
+
+
+def _spread(messages: DataFrame, partitions: int) -> DataFrame:
+    """Deal the messages out by their content, and number them from 0 in each partition."""
+    return messages.repartition(partitions, *messages.columns).withColumns(
+        {
             "partition_id": F.spark_partition_id().cast("long"),
-            "msg_offset": F.monotonically_increasing_id() % IDS_PER_PARTITION + first_offset,
-            "sent_at": F.now(),
+            "msg_offset": F.monotonically_increasing_id() % IDS_PER_PARTITION,
         }
-        log.append(_with_key(messages).withColumns(envelope), label)
+    )
+
+
+def _by_sender(messages: DataFrame, sender: str, partitions: int) -> DataFrame:
+    """Give each sender a range of one partition. ``seq`` gives the offset, so any task can write."""
+    senders = messages.groupBy(sender, hash_bucket(sender, partitions).alias("partition_id")).agg(
+        F.min("seq").alias("_first"), F.max("seq").alias("_last")
+    )
+    chunk = F.pmod(F.hash(sender), F.lit(_SENDER_CHUNKS))
+    ranges = with_running(
+        senders,
+        Ordering(["partition_id"], [sender], chunk),
+        _start=sum_before(F.col("_last") - F.col("_first") + 1),
+    )
+    offset = (F.col("_start") + F.col("seq") - F.col("_first")).alias("msg_offset")
+    placed = skew_join(messages, ranges, sender, "left")
+    return placed.select(*messages.columns, "partition_id", offset)
 
 
 class KafkaTopic(Topic):
     """A Kafka topic, through Spark's connector. A repeated send delivers its messages again.
 
-    Messages keep their route and order only if the option ``partitions`` gives the topic's number
-    of partitions. Otherwise the producer spreads them.
+    A sender's messages stay together and in order only if the option ``partitions`` gives the
+    topic's number of partitions. Otherwise the producer spreads them.
     """
 
     def __init__(self, spark: SparkSession, servers: str, name: str, **options: str) -> None:
@@ -106,15 +133,9 @@ class KafkaTopic(Topic):
         options = {"subscribe": self.name, "startingOffsets": "earliest", **self.options}
         return from_kafka_rows(self.spark.readStream.format("kafka").options(**options).load())
 
-    def publish(
-        self,
-        messages: DataFrame,
-        label: str,
-        route: Sequence[Column | str] = (),
-        order: Sequence[str] = (),
-    ) -> None:
+    def publish(self, messages: DataFrame, label: str, sender: str | None = None) -> None:
         options = {"topic": self.name, "kafka.acks": "all", **self.options}
-        rows = to_kafka_rows(messages, route, order, self.partitions)
+        rows = to_kafka_rows(messages, sender, self.partitions)
         rows.write.format("kafka").options(**options).save()
 
 
@@ -129,9 +150,7 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_rows(
-    messages: DataFrame, route: Sequence[Column | str], order: Sequence[str], partitions: int
-) -> DataFrame:
+def to_kafka_rows(messages: DataFrame, sender: str | None, partitions: int) -> DataFrame:
     """The messages as rows for the Kafka sink. With 0 ``partitions`` the producer picks one."""
 
     def utf8(name: str) -> Column:
@@ -145,9 +164,9 @@ def to_kafka_rows(
     columns = [utf8("msg_key").alias("key"), utf8("msg_value").alias("value")]
     if headers:
         columns.append(F.array(*headers).alias("headers"))
-    if route and partitions:
-        messages = messages.repartition(*route).sortWithinPartitions(*order)
-        columns.append(F.pmod(F.hash(*route), F.lit(partitions)).alias("partition"))
+    if sender and partitions:
+        messages = messages.repartition(sender).sortWithinPartitions(sender, "seq")
+        columns.append(hash_bucket(sender, partitions).cast("int").alias("partition"))
     return _with_key(messages).select(*columns)
 
 

@@ -6,24 +6,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linernotes.functions.text import is_artist_id
 from linernotes.operators.groups import last_record_per_key
+from linernotes.operators.lookup import LookupTable
 from linernotes.operators.messages import artist_records, csv_payload_rows
 from linernotes.operators.records import struct_field
-from linernotes.operators.skew import skew_join, spread
+from linernotes.operators.skew import spread
 from linernotes.plans.view.build import VERSION_COLUMNS
 from linernotes.plans.view.stored import StoredView
 from linernotes.schemas import MESSAGE_KEY
-from linernotes.sources.commits import UpsertTable
-from linernotes.sources.scratch import materialise
-from linernotes.sources.tables import read_table
+from linernotes.sources.commits import BUCKET, BUCKETS, BucketedTables, hash_bucket
+from linernotes.sources.landed import read_facts
 from linernotes.sources.topics import open_topic
 from linernotes.streaming.batches import (
     AT_ONCE,
     follow_topics,
     messages_of,
     start_batches,
-    start_updates,
+    start_stateful,
 )
 
+_LATEST = "id string, sent_at timestamp, name string, popularity long, followers long"
+
 
 def forward_new_ids(
     spark: SparkSession,
@@ -34,7 +36,7 @@ def forward_new_ids(
     interval: str | None = AT_ONCE,
 ) -> StreamingQuery:
     """Pass each well-formed artist id on when it first arrives, unless it has facts already."""
-    described = materialise(read_table(spark, landed_facts, "landed_facts").select("id").distinct())
+    described = LookupTable(read_facts(spark, landed_facts, "declared").select("id").distinct(), "id")
     output = open_topic(spark, output_topic)
     # Unlike dropDuplicates, an aggregate merges a hot id's messages before the shuffle. In a stream
     # now() is the time of the micro-batch, so an id with only one such time is new in this batch.
@@ -48,27 +50,42 @@ def forward_new_ids(
     )
 
     def forward(updated: DataFrame, label: str) -> None:
-        wanted = skew_join(updated.where("is_new"), described, "id", "left_anti")
+        new = updated.where("is_new")
+        wanted = new.join(described.matching(new), "id", "left_anti")
         output.publish(wanted.select(F.col("id").alias("msg_value")), label)
 
-    return start_updates(sightings, state, forward, interval)
+    return start_stateful(sightings, state, forward, interval)
 
 
-def latest_artists_table(spark: SparkSession, folder: str) -> UpsertTable:
-    """The table that ``track_latest_artists`` keeps."""
-    schema = "id string, sent_at timestamp, name string, popularity long, followers long"
-    return UpsertTable(spark, folder, schema, ["id"])
+def latest_artists(spark: SparkSession, table: str) -> DataFrame:
+    """The records that ``track_latest_artists`` keeps."""
+    return BucketedTables(spark, table).read("records", _LATEST).drop(BUCKET)
 
 
 def track_latest_artists(
-    spark: SparkSession, artist_topic: str, table: str, state: str, interval: str | None = AT_ONCE
+    spark: SparkSession,
+    artist_topic: str,
+    table: str,
+    state: str,
+    buckets: int = BUCKETS,
+    interval: str | None = AT_ONCE,
 ) -> StreamingQuery:
-    """Upsert each artist's newest record by sending time. A late, older one changes nothing."""
+    """Upsert each artist's newest record by sending time. A late, older one changes nothing.
+
+    The result is the Parquet table ``records`` in the folder ``table``.
+    """
+    tables = BucketedTables(spark, table, buckets=buckets)
     messages = open_topic(spark, artist_topic).stream()
     records = artist_records(messages, "name", "popularity", "followers")
     counted = struct_field(records, "followers", "total")
     newest = last_record_per_key(counted, ["id"], ["sent_at", *MESSAGE_KEY])
-    return start_updates(newest, state, latest_artists_table(spark, table).upsert, interval)
+
+    def upsert(changed: DataFrame, label: str) -> None:
+        if tables.begin(label):
+            rows = changed.withColumn(BUCKET, hash_bucket("id", tables.settings["buckets"]))
+            tables.update(label, records=tables.upserted("records", _LATEST, rows, ["id"]))
+
+    return start_stateful(newest, state, upsert, interval)
 
 
 def maintain_view(
@@ -77,10 +94,11 @@ def maintain_view(
     fact_topic: str,
     stored_view: str,
     state: str,
+    buckets: int = BUCKETS,
     interval: str | None = AT_ONCE,
 ) -> StreamingQuery:
     """Keep a stored view current straight from both topics, whichever side arrives first."""
-    view = StoredView(spark, stored_view)
+    view = StoredView(spark, stored_view, buckets)
 
     def merge(batch: DataFrame, label: str) -> None:
         records = artist_records(spread(messages_of(batch, "artists")), *VERSION_COLUMNS)

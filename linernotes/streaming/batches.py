@@ -1,21 +1,23 @@
-"""Running a stream as labelled micro-batches, and passing each message on once."""
+"""Running a stream as labelled micro-batches, and keeping tables up to date from them."""
 
 from collections.abc import Callable
+from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linernotes.functions.dates import micros
 from linernotes.functions.numbers import floor_div
-from linernotes.sources.commits import HistoryTable
+from linernotes.sources.commits import BucketedTables
 from linernotes.sources.scratch import cached, short_lived_tables
 from linernotes.sources.topics import open_topic
 
 # The interval at which a micro-batch starts as soon as there are messages.
 AT_ONCE = "0 seconds"
 
-_WORD_BITS = 64
+PERIOD = timedelta(days=1)
 
 
 def start_batches(
@@ -46,22 +48,28 @@ def start_batches(
     )
 
 
-def start_updates(
-    aggregate: DataFrame,
+def previous_label(label: str) -> str:
+    """The label of the micro-batch before this one."""
+    query_id, _, batch_id = label.rpartition("-")
+    return f"{query_id}-{int(batch_id) - 1}"
+
+
+def start_stateful(
+    stream: DataFrame,
     state: str,
     handle: Callable[[DataFrame, str], None],
     interval: str | None,
 ) -> StreamingQuery:
-    """Call ``handle(rows, label)`` with the rows of a streaming aggregate that a batch touched."""
+    """Call ``handle(rows, label)`` with what each batch adds to or changes in a stateful stream."""
 
     def after_computing(rows: DataFrame, label: str) -> None:
-        # Spark saves the aggregate's state as its rows are computed. That must happen even for a
+        # Spark saves the stream's state as its rows are computed. That must happen even for a
         # replayed batch, whose output is committed already and would be skipped.
         with cached(rows):
             rows.count()
             handle(rows, label)
 
-    return start_batches(aggregate, state, after_computing, interval, "update")
+    return start_batches(stream, state, after_computing, interval, "update")
 
 
 def follow_topics(spark: SparkSession, **locations: str) -> DataFrame:
@@ -78,38 +86,21 @@ def messages_of(batch: DataFrame, topic: str) -> DataFrame:
     return batch.where(F.col("topic") == topic).drop("topic")
 
 
-class SeenOffsets:
-    """The offsets of a topic that were delivered so far, at one bit per message.
+class PeriodTables(BucketedTables):
+    """Tables that grow with time, with a bucket per period, so that old rows stay untouched.
 
-    ``dropDuplicates`` without a watermark would keep a state row for every message ever sent.
+    A batch rewrites the periods of its messages. A busy topic therefore wants short ones.
     """
 
-    def __init__(self, spark: SparkSession, state: str) -> None:
-        schema = "partition_id long, word_no long, word long, first timestamp, last timestamp"
-        self._words = HistoryTable(spark, f"{state}/offsets", schema)
-
-    def first_deliveries(self, batch: DataFrame, label: str) -> DataFrame:
-        """The batch's messages that no earlier batch held, once each, whatever their order."""
-        offset = F.col("msg_offset")
-        word_no = floor_div(offset, _WORD_BITS).alias("word_no")
-        place = F.pmod(offset, F.lit(_WORD_BITS)).cast("int")
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-        words = batch.groupBy("partition_id", word_no).agg(
-            F.bit_or(bit).alias("word"),
-            F.min("sent_at").alias("first"),
-            F.max("sent_at").alias("last"),
-        )
-        self._words.append(words, label)
-
-        key, current = ["partition_id", "word_no"], self._words.read([label])
-        # A redelivery keeps its sending time, so the scan can skip the files of older messages.
-        earlier = (
-            self._words.read(self._words.labels(before=label))
-            .where(F.col("last") >= current.select(F.min("first")).scalar())
-            .join(current, key, "left_semi")
-            .groupBy(*key)
-            .agg(F.bit_or("word").alias("word"))
-        )
-        messages = batch.distinct().select("*", word_no)
-        is_new = F.coalesce("word", F.lit(0)).bitwiseAND(bit) == 0
-        return messages.join(earlier, key, "left").where(is_new).select(*batch.columns)
+    def __init__(
+        self, spark: SparkSession, folder: str, period: timedelta, **settings: object
+    ) -> None:
+        super().__init__(spark, folder, period=micros(period), **settings)
+
+    def period_of(self, instant: Column | str, earlier_by: timedelta = timedelta()) -> Column:
+        """The bucket of an instant, or of a moment before it."""
+        return floor_div(F.unix_micros(instant) - micros(earlier_by), self.settings["period"])
+
+    def read_from(self, name: str, schema: str, first_period: int) -> DataFrame:
+        """The rows of one period and all later ones."""
+        return self.read(name, schema, {own for own in self.buckets(name) if own >= first_period})

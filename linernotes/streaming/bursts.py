@@ -13,24 +13,24 @@ from pyspark.sql.streaming import StreamingQuery
 from linernotes.functions.dates import micros, period_no
 from linernotes.functions.text import null_if_empty
 from linernotes.operators.skew import skew_join
-from linernotes.sources.commits import HistoryTable, UpsertTable
+from linernotes.sources.commits import BUCKET, buckets_of
+from linernotes.sources.scratch import materialise, materialise_measured
 from linernotes.sources.topics import open_topic
-from linernotes.streaming.batches import AT_ONCE, SeenOffsets, start_batches
+from linernotes.streaming.batches import AT_ONCE, PERIOD, PeriodTables, start_stateful
 
 GAP = timedelta(seconds=60)
 
-# Times are stored as epoch microseconds.
-_PIECE = "partition_id long, slot long, id string, first long, last long, messages long"
-_BURST = "partition_id long, started long, ended long, messages long, distinct_ids long"
+_PIECE = "partition_id long, slot long, id string, first timestamp, last timestamp, messages long"
+_BURST = """partition_id long, started_at timestamp, ended_at timestamp,
+    messages long, distinct_ids long"""
 
 
-def _pieces(messages: DataFrame) -> DataFrame:
-    sent = F.unix_micros("sent_at")
-    return messages.groupBy(
-        "partition_id",
-        period_no(F.col("sent_at"), GAP).alias("slot"),
-        null_if_empty(F.col("msg_value")).alias("id"),
-    ).agg(F.min(sent).alias("first"), F.max(sent).alias("last"), F.count("*").alias("messages"))
+def _merged(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("partition_id", "slot", "id", BUCKET).agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sum("messages").alias("messages"),
+    )
 
 
 def _bursts(pieces: DataFrame) -> DataFrame:
@@ -38,15 +38,16 @@ def _bursts(pieces: DataFrame) -> DataFrame:
         F.min("first").alias("first"), F.max("last").alias("last")
     )
     in_order = Window.partitionBy("partition_id").orderBy("slot")
-    continues = F.col("first") - F.lag("last").over(in_order) <= micros(GAP)
-    starts = slots.withColumn("start", F.when(continues, None).otherwise(F.col("first"))).select(
-        "partition_id", "slot", F.max("start").over(in_order).alias("started")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    start = F.when(pause <= micros(GAP), None).otherwise(F.col("first"))
+    starts = slots.withColumn("start", start).select(
+        "partition_id", "slot", F.max("start").over(in_order).alias("started_at")
     )
     return (
         skew_join(pieces, starts, ["partition_id", "slot"], "left")
-        .groupBy("partition_id", "started")
+        .groupBy("partition_id", "started_at")
         .agg(
-            F.max("last").alias("ended"),
+            F.max("last").alias("ended_at"),
             F.sum("messages").alias("messages"),
             F.count_distinct("id").alias("distinct_ids"),
         )
@@ -54,53 +55,64 @@ def _bursts(pieces: DataFrame) -> DataFrame:
 
 
 class BurstLog:
-    """The bursts of each partition. A late message may extend a burst or join two."""
+    """The bursts of each partition, by the period of their end.
+
+    A late message may extend a burst or join two.
+    """
 
-    def __init__(self, spark: SparkSession, state: str) -> None:
-        self._seen = SeenOffsets(spark, state)
-        self._pieces = HistoryTable(spark, f"{state}/pieces", _PIECE)
-        self._bursts = UpsertTable(spark, f"{state}/bursts", _BURST, ["partition_id", "started"])
+    def __init__(self, spark: SparkSession, state: str, period: timedelta = PERIOD) -> None:
+        self._tables = PeriodTables(spark, state, period)
 
     def update(self, messages: DataFrame, label: str) -> None:
-        """Take in a batch of id messages, and find the bursts again from its earliest one on."""
-        self._pieces.append(_pieces(self._seen.first_deliveries(messages, label)), label)
-        arrived = self._pieces.read([label])
-        earliest = arrived.groupBy("partition_id").agg(F.min("first").alias("since"))
-        reopened = (
-            self._stored(self._bursts.labels(before=label))
-            .join(earliest, "partition_id")
-            .where(F.col("ended") + micros(GAP) >= F.col("since"))
-            .select("partition_id", "started")
-        )
-        since = earliest.union(reopened).groupBy("partition_id").agg(F.min("since").alias("since"))
-        oldest = since.agg(F.min("since")).first()[0]
-        if oldest is None:
+        """Take in a batch of new id messages, and find the bursts again from its earliest one on."""
+        tables = self._tables
+        first_period = messages.agg(F.min(tables.period_of("sent_at", GAP))).first()[0]
+        if not tables.begin(label) or first_period is None:
             return
-        recent = self._pieces.read().where(F.col("first") >= oldest)
-        found = _bursts(
-            skew_join(recent, since, "partition_id").where(F.col("first") >= F.col("since"))
+        arrived = messages.select(
+            "partition_id",
+            period_no(F.col("sent_at"), GAP),
+            null_if_empty(F.col("msg_value")),
+            "sent_at",
+            "sent_at",
+            F.lit(1),
+            tables.period_of("sent_at").alias(BUCKET),
         )
-        # A burst that now starts earlier is withdrawn by a row without counts.
-        withdrawn = reopened.join(found, reopened.columns, "left_anti")
-        self._bursts.upsert(found.unionByName(withdrawn, allowMissingColumns=True), label)
-
-    def _stored(self, labels: list[str] | None = None) -> DataFrame:
-        return self._bursts.read(labels).where(F.col("messages").isNotNull())
+        touched = buckets_of(arrived)
+        pieces = materialise(_merged(tables.read("pieces", _PIECE, touched).union(arrived)))
+
+        earliest = messages.groupBy("partition_id").agg(F.min("sent_at").alias("since"))
+        reaches = F.unix_micros("ended_at") + micros(GAP) >= F.unix_micros("since")
+        stored = tables.read_from("bursts", _BURST, first_period)
+        judged = stored.join(earliest, "partition_id", "left")
+        reopened = judged.where(reaches).select("partition_id", "started_at", BUCKET)
+        since, oldest = materialise_measured(
+            earliest.union(reopened.drop(BUCKET)).groupBy("partition_id").agg(F.min("since").alias("since")),
+            F.min(tables.period_of("since")),
+        )
+        untouched = {own for own in tables.buckets("pieces") - touched if own >= oldest}
+        recent = skew_join(pieces.unionByName(tables.read("pieces", _PIECE, untouched)), since, "partition_id")
+        found = _bursts(recent.where(F.col("first") >= F.col("since")))
+        # A row without counts makes sure that a period is rewritten even if its last burst moved on.
+        bursts = (
+            found.withColumn(BUCKET, tables.period_of("ended_at"))
+            .union(judged.where(F.isnull("since") | ~reaches).select(*stored.columns).dropna())
+            .unionByName(reopened.select(BUCKET).distinct(), allowMissingColumns=True)
+        )
+        tables.update(label, pieces=pieces, bursts=bursts)
 
     def read(self) -> DataFrame:
         """Every burst so far, each partition's open one included."""
-        return self._stored().select(
-            "partition_id",
-            F.timestamp_micros("started").alias("started_at"),
-            F.timestamp_micros("ended").alias("ended_at"),
-            "messages",
-            "distinct_ids",
-        )
+        return self._tables.read("bursts", _BURST).drop(BUCKET).dropna()
 
 
 def track_bursts(
-    spark: SparkSession, id_topic: str, state: str, interval: str | None = AT_ONCE
+    spark: SparkSession,
+    id_topic: str,
+    state: str,
+    period: timedelta = PERIOD,
+    interval: str | None = AT_ONCE,
 ) -> StreamingQuery:
     """Follow the size and spacing of harvest runs on the id topic; ``BurstLog`` reads them."""
-    messages = open_topic(spark, id_topic).stream()
-    return start_batches(messages, state, BurstLog(spark, state).update, interval)
+    messages = open_topic(spark, id_topic).first_deliveries()
+    return start_stateful(messages, state, BurstLog(spark, state, period).update, interval)

@@ -1,5 +1,6 @@
 """Sudden changes of an artist's follower count from one record to the next."""
 
+from datetime import timedelta
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,58 +13,81 @@ from linernotes.operators.ordering import Ordering, max_before, with_running
 from linernotes.operators.records import struct_field
 from linernotes.operators.skew import skew_join, spread
 from linernotes.schemas import MESSAGE_KEY
-from linernotes.sources.commits import UpsertTable
-from linernotes.sources.scratch import cached
+from linernotes.sources.commits import BUCKET, BUCKETS, buckets_of, hash_bucket
+from linernotes.sources.scratch import materialise, materialise_measured
 from linernotes.sources.topics import open_topic
-from linernotes.streaming.batches import AT_ONCE, start_batches
+from linernotes.streaming.batches import AT_ONCE, PERIOD, PeriodTables, start_batches
 
 _ORDER = ("sent_at", *MESSAGE_KEY)
 _STEP = """partition_id long, msg_offset long, id string, sent_at timestamp,
     followers_before long, followers long"""
+_LATEST = "id string, followers long"
 
 
 class FollowerSteps:
-    """Every follower count with the one sent before it.
+    """Every follower count with the one sent before it, by period, and each artist's latest count.
 
-    A late count takes its place in the order, so the counts after it are revised.
+    A late count takes its place in the order, so the counts after it are revised. A batch reads no
+    period before that of its earliest message.
     """
 
-    def __init__(self, spark: SparkSession, state: str) -> None:
-        self._steps = UpsertTable(spark, f"{state}/steps", _STEP, ["id", *_ORDER])
+    def __init__(
+        self, spark: SparkSession, state: str, period: timedelta = PERIOD, buckets: int = BUCKETS
+    ) -> None:
+        self._tables = PeriodTables(spark, state, period, buckets=buckets)
 
     def update(self, messages: DataFrame, label: str) -> None:
         """Take in a batch of artist messages."""
+        tables = self._tables
+        period, by_id = tables.period_of("sent_at"), hash_bucket("id", tables.settings["buckets"])
         counts = struct_field(artist_records(spread(messages), "followers"), "followers", "total")
-        with cached(counts.dropna().distinct()) as arrived:
-            since = arrived.groupBy("id").agg(F.min("sent_at").alias("since"))
-            stored = self._steps.read(
-                self._steps.labels(before=label),
-                lambda rows: skew_join(rows, since, "id", "left_semi"),
-            )
-            history = skew_join(stored, since, "id").select(
-                *arrived.columns, (F.col("sent_at") >= F.col("since")).alias("revised")
-            )
-            revised = history.where("revised").union(arrived.withColumn("revised", F.lit(True)))
-            settled = last_record_per_key(history.where(~F.col("revised")), ["id"], _ORDER)
-            steps = with_running(
-                revised.distinct().unionByName(settled),
-                Ordering(["id"], _ORDER),
-                previous=max_before(F.struct(*_ORDER, "followers")),
+        arrived, first_period = materialise_measured(counts.dropna(), F.min(period))
+        if not tables.begin(label) or first_period is None:
+            return
+        since = arrived.groupBy("id").agg(F.min("sent_at").alias("since"))
+        recent = skew_join(tables.read_from("steps", _STEP, first_period), since, "id")
+        revised = recent.where(F.col("sent_at") >= F.col("since"))
+        latest = tables.read("latest", _LATEST, buckets_of(since.withColumn(BUCKET, by_id)))
+
+        # What precedes the revised counts is what preceded the first stored one, or else the latest.
+        opening = F.min_by(F.struct("followers_before"), F.struct(*_ORDER)).alias("opening")
+        settled = F.when(F.isnull("opening"), F.col("followers")).otherwise(F.col("opening.followers_before"))
+        openings = latest.join(revised.groupBy("id").agg(opening), "id", "left")
+        ordered = with_running(
+            arrived.union(revised.select(*arrived.columns)).distinct(),
+            Ordering(["id"], _ORDER),
+            previous=max_before(F.struct(*_ORDER, "followers")),
+        )
+        steps = materialise(
+            skew_join(ordered, openings.select("id", settled.alias("settled")), "id", "left").select(
+                *arrived.columns,
+                F.coalesce("previous.followers", "settled").alias("followers_before"),
+                period.alias(BUCKET),
             )
-            before = F.col("previous.followers")
-            self._steps.upsert(steps.where("revised").withColumn("followers_before", before), label)
+        )
+        newest = last_record_per_key(steps, ["id"], _ORDER).withColumn(BUCKET, by_id)
+        tables.update(
+            label,
+            steps=tables.upserted("steps", _STEP, steps, MESSAGE_KEY),
+            latest=tables.upserted("latest", _LATEST, newest, ["id"]),
+        )
 
     def jumps(self, share: Fraction = Fraction(1, 5)) -> DataFrame:
         """The counts that differ from a positive count before them by at least ``share`` of it."""
         before = F.col("followers_before").cast("decimal(20, 0)")
         change = F.abs(F.col("followers") - before)
         is_jump = (before > 0) & (change * share.denominator >= before * share.numerator)
-        return self._steps.read().where(is_jump)
+        return self._tables.read("steps", _STEP).drop(BUCKET).where(is_jump)
 
 
 def track_followers(
-    spark: SparkSession, artist_topic: str, state: str, interval: str | None = AT_ONCE
+    spark: SparkSession,
+    artist_topic: str,
+    state: str,
+    period: timedelta = PERIOD,
+    buckets: int = BUCKETS,
+    interval: str | None = AT_ONCE,
 ) -> StreamingQuery:
     """Follow the artist topic for jumps in follower counts; ``FollowerSteps`` reads them."""
-    messages = open_topic(spark, artist_topic).stream()
-    return start_batches(messages, state, FollowerSteps(spark, state).update, interval)
+    steps = FollowerSteps(spark, state, period, buckets)
+    return start_batches(open_topic(spark, artist_topic).stream(), state, steps.update, interval)

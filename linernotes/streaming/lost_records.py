@@ -15,12 +15,21 @@ from linernotes.operators.asof import asof_join
 from linernotes.operators.messages import artist_records, id_appearances
 from linernotes.operators.skew import skew_join, spread
 from linernotes.schemas import MESSAGE_KEY
-from linernotes.sources.commits import HistoryTable, UpsertTable
-from linernotes.streaming.batches import AT_ONCE, follow_topics, messages_of, start_batches
+from linernotes.sources.commits import BUCKET, buckets_of
+from linernotes.sources.scratch import materialise, materialise_measured
+from linernotes.streaming.batches import (
+    AT_ONCE,
+    PERIOD,
+    PeriodTables,
+    follow_topics,
+    messages_of,
+    start_batches,
+)
 
 PATIENCE = timedelta(minutes=10)
 
 _APPEARANCE = (*MESSAGE_KEY, "id", "sent_at")
+_SENDING = "id string, sent_at timestamp"
 _ANSWER = """partition_id long, msg_offset long, id string, sent_at timestamp,
     record_sent_at timestamp"""
 
@@ -28,35 +37,38 @@ _ANSWER = """partition_id long, msg_offset long, id string, sent_at timestamp,
 class RecordWatch:
     """When records were sent, and for each id message the first record that answered it."""
 
-    def __init__(self, spark: SparkSession, state: str) -> None:
-        self._records = HistoryTable(spark, f"{state}/records", "id string, sent_at timestamp")
-        self._answers = UpsertTable(spark, f"{state}/answers", _ANSWER, _APPEARANCE)
+    def __init__(self, spark: SparkSession, state: str, period: timedelta = PERIOD) -> None:
+        self._tables = PeriodTables(spark, state, max(period, PATIENCE))
 
     def update(self, messages: DataFrame, label: str) -> None:
         """Answer a batch's new ids, and again those earlier ids that its records may concern."""
-        earliest = messages.agg(F.min(F.unix_micros("sent_at"))).first()[0]
-        if earliest is None:
+        tables, period = self._tables, self._tables.period_of("sent_at")
+        if not tables.begin(label):
             return
-        in_reach = F.col("sent_at") >= F.timestamp_micros(F.lit(earliest - micros(PATIENCE)))
-        sent = artist_records(spread(messages_of(messages, "artists"))).select("id", "sent_at")
-        self._records.append(sent.distinct(), label)
-
-        recorded = self._records.read([label]).select("id").distinct()
-        concerned = self._answers.read(
-            self._answers.labels(before=label),
-            lambda rows: skew_join(rows.where(in_reach), recorded, "id", "left_semi"),
+        parsed = artist_records(spread(messages_of(messages, "artists")))
+        sent = materialise(parsed.select("id", "sent_at", period.alias(BUCKET)).distinct())
+        in_reach = F.explode(F.sequence(tables.period_of("sent_at", PATIENCE), period))
+        stored = tables.read("answers", _ANSWER, buckets_of(sent.withColumn(BUCKET, in_reach)))
+        concerned = skew_join(stored, sent.select("id").distinct(), "id", "left_semi")
+        asked, periods = materialise_measured(
+            id_appearances(messages_of(messages, "ids")).union(concerned.select(*_APPEARANCE)).distinct(),
+            F.collect_set(period),
         )
-        asked = id_appearances(messages_of(messages, "ids")).union(concerned.select(*_APPEARANCE))
-        records = self._records.read().where(in_reach)
-        matched = asof_join(asked.distinct(), records, "id", "sent_at", "forward")
+        records = tables.read("records", _SENDING, {own + more for own in periods for more in (0, 1)})
+        matched = asof_join(asked, records.union(sent).drop(BUCKET), "id", "sent_at", "forward")
         wait = F.unix_micros("match.sent_at") - F.unix_micros("sent_at")
-        answer = F.when(wait <= micros(PATIENCE), F.col("match.sent_at"))
-        self._answers.upsert(matched.withColumn("record_sent_at", answer), label)
+        answer = F.when(wait <= micros(PATIENCE), F.col("match.sent_at")).alias("record_sent_at")
+        answers = materialise(matched.select(*_APPEARANCE, answer, period.alias(BUCKET)))
+        tables.update(
+            label,
+            records=tables.upserted("records", _SENDING, sent, ["id", "sent_at"]),
+            answers=tables.upserted("answers", _ANSWER, answers, MESSAGE_KEY),
+        )
 
     def read(self) -> DataFrame:
         """Each id message with the time of its record; it is ``lost`` while there is none."""
-        lost = F.col("record_sent_at").isNull()
-        return self._answers.read().drop("sent_at").withColumn("lost", lost)
+        answers = self._tables.read("answers", _ANSWER).drop("sent_at", BUCKET)
+        return answers.withColumn("lost", F.col("record_sent_at").isNull())
 
 
 def track_lost_records(
@@ -64,8 +76,9 @@ def track_lost_records(
     id_topic: str,
     artist_topic: str,
     state: str,
+    period: timedelta = PERIOD,
     interval: str | None = AT_ONCE,
 ) -> StreamingQuery:
     """Watch both harvest topics for ids without a record; ``RecordWatch`` reads the result."""
     messages = follow_topics(spark, ids=id_topic, artists=artist_topic)
-    return start_batches(messages, state, RecordWatch(spark, state).update, interval)
+    return start_batches(messages, state, RecordWatch(spark, state, period).update, interval)

@@ -9,11 +9,16 @@ from linernotes.plans.enrich.lookups import decode_csv_replies
 from linernotes.plans.harvest.catalog import follower_total
 from linernotes.plans.harvest.requests import request_tokens
 from linernotes.plans.view.stored import StoredView
-from linernotes.schemas import MESSAGE, MESSAGE_KEY
+from linernotes.schemas import MESSAGE_KEY, TABLES
 from linernotes.sources.commits import AppendTable
-from linernotes.sources.inputs import stream_inbox
 from linernotes.sources.scratch import scratch_path
-from linernotes.sources.tables import SNAPSHOT_YEAR, harvest_inputs, table, table_path
+from linernotes.sources.tables import (
+    SNAPSHOT_YEAR,
+    harvest_inputs,
+    stream_parquet,
+    table,
+    table_path,
+)
 from linernotes.sources.topics import FolderTopic
 from linernotes.streaming import (
     artists,
@@ -26,29 +31,25 @@ from linernotes.streaming import (
     trending,
     windows,
 )
-from linernotes.streaming.batches import SeenOffsets, start_batches
 
 
-def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of the id topic as a subscriber takes them in, each once."""
-    work = scratch_path(spark, "subscriber")
-    seen, received = SeenOffsets(spark, work), AppendTable(spark, f"{work}/messages", MESSAGE)
+def _received(stream: DataFrame) -> DataFrame:
+    """Everything that has arrived on a stream, through Spark's own Parquet sink."""
+    work = scratch_path(stream.sparkSession, "subscriber")
+    writer = stream.writeStream.trigger(availableNow=True)
+    writer.start(f"{work}/rows", "parquet", checkpointLocation=f"{work}/state").awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{work}/rows")
 
-    def receive(batch: DataFrame, label: str) -> None:
-        received.append(seen.first_deliveries(batch, label), label)
 
-    messages = FolderTopic(spark, table_path(data_dir, "id_messages")).stream()
-    start_batches(messages, work, receive, interval=None).awaitTermination()
-    return received.read()
+def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages of the id topic as a subscriber takes them in, each once."""
+    return _received(FolderTopic(spark, table_path(data_dir, "id_messages")).first_deliveries())
 
 
 def inbox_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of every request, as a service that follows the inbox receives them."""
-    work = scratch_path(spark, "inbox")
-    tokens = request_tokens(stream_inbox(spark, table_path(data_dir, "inbox_files"), "table"))
-    received = AppendTable(spark, f"{work}/tokens", tokens.schema)
-    start_batches(tokens, work, received.append, interval=None).awaitTermination()
-    return received.read()
+    requests = stream_parquet(spark, table_path(data_dir, "inbox_files"), TABLES["inbox_files"])
+    return _received(request_tokens(requests))
 
 
 def harvest_inbox_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +201,7 @@ def stream_latest_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_path(spark, "latest")
     topic, folder = table_path(data_dir, "artist_messages"), f"{work}/table"
     artists.track_latest_artists(spark, topic, folder, work, interval=None).awaitTermination()
-    return artists.latest_artists_table(spark, folder).read()
+    return artists.latest_artists(spark, folder)
 
 
 def topics_to_artist_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,53 +7,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linernotes.functions.dates import micros, period_no
+from linernotes.functions.numbers import floor_div
 from linernotes.operators.groups import top_per_group
 from linernotes.operators.records import skip_empty_payloads
-from linernotes.operators.skew import skew_join
-from linernotes.plans.harvest.catalog import latest_records
-from linernotes.sources.commits import HistoryTable, UpsertTable
+from linernotes.plans.harvest.catalog import artist_lookup
+from linernotes.sources.commits import BUCKET, BucketedTables
 from linernotes.sources.topics import open_topic
-from linernotes.streaming.batches import AT_ONCE, SeenOffsets, start_batches
+from linernotes.streaming.batches import AT_ONCE, start_stateful
 
 # A window starts with every slot and covers a day.
 SLOT = timedelta(hours=6)
 SLOTS_PER_WINDOW = 4
 CHART_LENGTH = 20
 
+_TOTAL = "first_slot long, id string, appearances long"
+_WINDOWS_PER_BUCKET = 120
+
 
 class TrendingChart:
-    """Appearances per artist and slot, and the chart of every window that they add up to."""
+    """The chart of every window. The counts behind it are kept in Spark's state store."""
 
     def __init__(self, spark: SparkSession, state: str) -> None:
-        self._seen = SeenOffsets(spark, state)
-        self._counts = HistoryTable(spark, f"{state}/counts", "slot long, id string, count long")
-        chart = "first_slot long, rank int, id string, appearances long"
-        self._chart = UpsertTable(spark, f"{state}/chart", chart, ["first_slot"])
-
-    def update(self, messages: DataFrame, label: str) -> None:
-        """Count a batch of id messages, and rank again the windows that it falls in."""
-        arrived = skip_empty_payloads(self._seen.first_deliveries(messages, label), "msg_value")
-        slot = period_no(F.col("sent_at"), SLOT).alias("slot")
-        self._counts.append(arrived.groupBy(slot, F.col("msg_value").alias("id")).count(), label)
+        self._tables = BucketedTables(spark, state)
 
-        slots = self._counts.read([label]).select("slot").distinct()
-        earliest = slots.agg(F.min("slot")).first()[0]
-        if earliest is None:
-            return
-        windows = F.explode(F.sequence(F.col("slot") - (SLOTS_PER_WINDOW - 1), "slot"))
-        touched = slots.select(windows.alias("first_slot")).distinct()
-        recent = self._counts.read().where(F.col("slot") > earliest - SLOTS_PER_WINDOW)
-        totals = (
-            skew_join(recent.withColumn("first_slot", windows), touched, "first_slot", "left_semi")
-            .groupBy("first_slot", "id")
-            .agg(F.sum("count").alias("appearances"))
-        )
-        order = [F.desc("appearances"), "id"]
-        self._chart.upsert(top_per_group(totals, ["first_slot"], order, CHART_LENGTH), label)
+    def update(self, totals: DataFrame, label: str) -> None:
+        """Rank again with the totals that rose. Totals never fall, so no other id can enter."""
+        if self._tables.begin(label):
+            risen = totals.withColumn(BUCKET, floor_div(F.col("first_slot"), _WINDOWS_PER_BUCKET))
+            rivals = self._tables.upserted("chart", _TOTAL, risen, ["first_slot", "id"])
+            order = [F.desc("appearances"), "id"]
+            chart = top_per_group(rivals, ["first_slot"], order, CHART_LENGTH)
+            self._tables.update(label, chart=chart)
 
     def read(self, catalog: DataFrame) -> DataFrame:
         """The chart of every window, with the artists' names from the catalogue."""
-        named = skew_join(self._chart.read(), latest_records(catalog, "name"), "id", "left")
+        chart = self._tables.read("chart", f"{_TOTAL}, rank int")
+        named = chart.join(artist_lookup(chart, catalog.select("id", "reply_id", "name")), "id", "left")
         start = F.timestamp_micros(F.col("first_slot") * micros(SLOT))
         return named.select(start.alias("window_start"), "rank", "id", "name", "appearances")
 
@@ -62,5 +51,12 @@ def track_trending(
     spark: SparkSession, id_topic: str, state: str, interval: str | None = AT_ONCE
 ) -> StreamingQuery:
     """Keep the charts of the most harvested artists; ``TrendingChart`` reads them."""
-    messages = open_topic(spark, id_topic).stream()
-    return start_batches(messages, state, TrendingChart(spark, state).update, interval)
+    slot = period_no(F.col("sent_at"), SLOT)
+    windows = F.explode(F.sequence(slot - (SLOTS_PER_WINDOW - 1), slot))
+    totals = (
+        skip_empty_payloads(open_topic(spark, id_topic).first_deliveries(), "msg_value")
+        .select(windows.alias("first_slot"), F.col("msg_value").alias("id"))
+        .groupBy("first_slot", "id")
+        .agg(F.count("*").alias("appearances"))
+    )
+    return start_stateful(totals, state, TrendingChart(spark, state).update, interval)

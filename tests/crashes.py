@@ -1,6 +1,6 @@
 """Stopping a job at a chosen point."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
@@ -12,15 +12,19 @@ from linernotes.sources import filesystem
 @contextmanager
 def failing_commit(number: int) -> Iterator[None]:
     """Raise an error right after the block's commit of this number, counted from 1."""
-    rename, commits = filesystem.rename, count(1)
+    commits = count(1)
 
-    def rename_and_fail(*arguments) -> None:
-        rename(*arguments)
-        if next(commits) == number:
-            raise OSError("staged crash")
+    def failing_after(commit: Callable[..., None]) -> Callable[..., None]:
+        def commit_and_fail(*arguments) -> None:
+            commit(*arguments)
+            if next(commits) == number:
+                raise OSError("staged crash")
+
+        return commit_and_fail
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(filesystem, "rename", rename_and_fail)
+        for commit in (filesystem.rename, filesystem.write_note):
+            patch.setattr(filesystem, commit.__name__, failing_after(commit))
         yield
 
 

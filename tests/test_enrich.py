@@ -1,16 +1,17 @@
 """The biography query on hand-made graphs, and the files and documents made of its facts."""
 
 import json
+from itertools import islice
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from linernotes.plans.enrich import documents, jobs, queries, sql
+from linernotes.plans.enrich import jobs, queries, sql
 from linernotes.plans.enrich.biography import artist_facts
 from linernotes.schemas import FACT_VARIABLES, TABLES
-from linernotes.sources.tables import table, table_path
+from linernotes.sources.tables import table_path
 from tests.awkward import artist_triples, write_tables
-from tests.compare import assert_matches_sql, assert_rows, fetch, json_lines, rows_of
+from tests.compare import assert_rows, fetch, json_lines, rows_of
 
 LABELS = {"knownAs", "gender", "genre", "instrument", "birthplace"}
 
@@ -55,9 +56,11 @@ def test_who_qualifies_and_how_values_multiply(spark):
     assert_rows(facts.select("id", "genre", "instrument", "pseudonym"), expected)
 
 
-def test_entities_that_are_expanded_across_tasks_give_the_same_facts(spark, awkward_dir):
-    facts = artist_facts(table(spark, awkward_dir, "triples"), current_year=2021, facts_per_task=3)
-    assert_matches_sql(facts, sql.ARTIST_FACTS, awkward_dir)
+def test_a_sprawling_entity_gives_every_combination(spark):
+    values = [(p, f"{p} {n}") for p in ("P136", "P1303", "P742") for n in range(60)]
+    triples = artist_triples("Q1", "a", *values) + [(o, "label", o, "en") for _, o in values]
+    facts = artist_facts(spark.createDataFrame(triples, TABLES["triples"]))
+    assert facts.count() == facts.distinct().count() == 60**3
 
 
 def test_id_files_are_enriched_into_a_new_folder_without_unbound_variables(spark, tmp_path):
@@ -92,8 +95,11 @@ def test_a_run_is_merged_under_its_first_readable_head(spark, tmp_path):
     results = table_path(write_tables(tmp_path, {"result_documents": rows}), "result_documents")
     jobs.merge_results(spark, results, f"{tmp_path}/out")
 
-    merged = {"run_id": 7, "part": 0} | result_document("first", "Ł\n", "b", "b")
-    assert json_lines(tmp_path / "out" / "merged") == [merged]
+    head, *lines = sorted(json_lines(tmp_path / "out/merged"), key=lambda line: line.get("seq", -1))
+    merged = result_document("first", "Ł\n", "b", "b")
+    assert head == {"run_id": 7, "head": merged["head"]}
+    assert [(line["run_id"], line["seq"]) for line in lines] == [(7, 0), (7, 1), (7, 2)]
+    assert [line["binding"] for line in lines] == merged["results"]["bindings"]
     reported = [
         (line["problem"], line["body"]) for line in json_lines(tmp_path / "out" / "unreadable")
     ]
@@ -102,14 +108,18 @@ def test_a_run_is_merged_under_its_first_readable_head(spark, tmp_path):
         jobs.merge_results(spark, results, f"{tmp_path}/out")
 
 
-def test_a_large_run_is_merged_in_ordered_parts(spark):
-    rows = [(n, 1, json.dumps(result_document(f"head {n}", str(n)))) for n in range(30)]
-    parsed = documents.parse_results(spark.createDataFrame(rows, TABLES["result_documents"]))
-    parts = [json.loads(text) for (text,) in rows_of(documents.merged_documents(parsed, 1_000))]
-    parts.sort(key=lambda part: part["part"])
-    ids = [binding["id"]["value"] for part in parts for binding in part["results"]["bindings"]]
-    assert len(parts) > 2 and all(part["head"] == {"vars": ["head 0"]} for part in parts)
-    assert ids == [str(n) for n in range(30)]
+def test_each_id_list_gets_one_merged_document(spark, tmp_path, awkward_dir):
+    inputs = [table_path(awkward_dir, name) for name in ("id_files", "triples")]
+    jobs.enrich_to_documents(spark, *inputs, f"{tmp_path}/out", 2021, layout="table")
+    written = {int(file.stem): file.read_text("utf-8") for file in (tmp_path / "out").iterdir()}
+    assert written.keys() == {lookup[0] for lookup in fetch(awkward_dir, sql.FIXED_SIZE_BATCHES)}
+    found = fetch(awkward_dir, sql.ENRICH_ID_FILES)
+    for file_id, document in written.items():
+        facts = decoded_facts(document)
+        for batch_no in range(3):
+            wanted = [row[2:] for row in found if row[:2] == (file_id, batch_no)]
+            assert_rows(islice(facts, len(wanted)), wanted)
+        assert next(facts, None) is None and json.loads(document)["file_id"] == file_id
 
 
 def test_exported_documents_decode_to_exactly_the_landed_facts(spark, data_dir):

@@ -13,7 +13,7 @@ from linernotes.plans.harvest.catalog import CatalogTable, follower_total
 from linernotes.sources.tables import table, table_path
 from linernotes.sources.topics import FolderTopic
 from linernotes.streaming.services import watch_inbox
-from tests.awkward import URIS, artist_triples, playlist, record, write_tables
+from tests.awkward import URIS, artist_triples, playlist, record, write_rows, write_tables
 from tests.compare import assert_matches_sql, assert_rows, fetch, json_lines, rows_of
 from tests.crashes import crash_after_commit
 
@@ -36,7 +36,18 @@ def inputs(tmp_path):
 
 
 def outputs(folder):
-    return [f"{folder}/{name}" for name in ("ids", "artists", "state")]
+    return [f"{folder}/{name}" for name in ("ids?partitions=1", "artists?partitions=1", "state")]
+
+
+def wait_for_poll(service):
+    """Wait until a poll that began after this call has ended."""
+
+    def polls():
+        return service.lastProgress.batchId if service.lastProgress else -1
+
+    wanted = polls() + 2
+    while polls() < wanted:
+        assert not service.awaitTermination(0.1)
 
 
 def published(spark, folder, name):
@@ -65,30 +76,35 @@ def test_a_request_file_is_harvested_once_unless_it_is_rewritten(spark, tmp_path
     assert published(spark, tmp_path, "ids") == list("babbabc")
 
 
-@pytest.mark.parametrize("commits", [1, 2, 3])
+@pytest.mark.parametrize("commits", range(1, 7))
 def test_a_stopped_harvest_is_completed_beside_newer_requests(spark, tmp_path, inputs, commits):
     (tmp_path / "inbox" / "first.txt").write_text(URIS[0])
     with crash_after_commit(commits):
         jobs.harvest(spark, *inputs, *outputs(tmp_path))
-    assert not (tmp_path / "state" / "retired").exists()
 
     (tmp_path / "inbox" / "second.txt").write_text(URIS[1])
     jobs.harvest(spark, *inputs, *outputs(tmp_path))
-    assert published(spark, tmp_path, "ids") == list("babc")
+    # Until its claim is committed, the first request has no right to go first.
+    assert "".join(published(spark, tmp_path, "ids")) in ("babc", "cbab" if commits == 1 else None)
     assert len(published(spark, tmp_path, "artists")) == 1
 
 
-def test_a_running_service_picks_up_new_request_files(spark, tmp_path, inputs):
+def test_a_running_service_sees_a_reused_file_name_and_replaced_snapshots(spark, tmp_path, inputs):
+    def request(ids_by_then):
+        (tmp_path / "draft").write_text(f"\n{URIS[0]}\n")
+        (tmp_path / "draft").replace(tmp_path / "inbox" / "playlists.txt")
+        wait_for_poll(service)
+        assert published(spark, tmp_path, "ids") == list(ids_by_then)
+
     service = watch_inbox(spark, *inputs, *outputs(tmp_path), interval="200 milliseconds")
     try:
-        for number in (1, 0):
-            draft = tmp_path / f"{number}.txt"
-            draft.write_text(f"\n{URIS[number]}\n")
-            draft.rename(tmp_path / "inbox" / draft.name)
-            service.processAllAvailable()
+        request("bab")
+        write_rows(tmp_path / "playlists.parquet", "playlists", [playlist(URIS[0], ["z"])])
+        write_rows(tmp_path / "artist_catalog.parquet", "artist_catalog", [(3, *record("z").values())])
+        request("babz")
     finally:
         service.stop()
-    assert published(spark, tmp_path, "ids") == list("cbab")
+    assert list(map(json.loads, published(spark, tmp_path, "artists"))) == [ANN, record("z")]
 
 
 def test_harvested_files_feed_the_enricher_and_are_never_overwritten(spark, tmp_path, inputs):
@@ -98,8 +114,9 @@ def test_harvested_files_feed_the_enricher_and_are_never_overwritten(spark, tmp_
     (dumped,) = json_lines(tmp_path / "records")
     assert dumped.pop("_origin")["reply_id"] == 2 and dumped == ANN
 
+    assert [file.read_text() for file in (tmp_path / "ids").iterdir()] == ['"b, a, b"']
     graph = table_path(str(tmp_path), "triples")
-    facts = enrich_files(spark, ids, graph, f"{tmp_path}/facts", layout="lines")
+    facts = enrich_files(spark, ids, graph, f"{tmp_path}/facts")
     assert_rows(facts.select("human", "id"), [("Q1", "b")])
 
     with pytest.raises(FileExistsError):

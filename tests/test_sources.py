@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from linernotes.sources import commits, files, filesystem, topics
-from linernotes.sources.commits import AppendTable, HistoryTable, UpsertTable
+from linernotes.sources import files, filesystem, topics
+from linernotes.sources.commits import BUCKET, AppendTable, BucketedTables, buckets_of, hash_bucket
 from linernotes.sources.scratch import materialise, scratch_path, short_lived_tables
 from tests.awkward import START, TEXTS
 from tests.compare import assert_rows, json_lines, rows_of
+from tests.crashes import crash_after_commit
 
 PAIR = "key string, value long"
 
@@ -42,60 +43,89 @@ def test_json_is_written_once_as_utf8_with_its_nulls(spark, tmp_path):
         files.sink_json_create(rows, f"{tmp_path}/out")
 
 
-def test_id_lists_survive_any_text(spark, tmp_path):
-    lists = [(str(number), f'"{text}, %0A"') for number, text in enumerate(TEXTS)]
-    rows = spark.createDataFrame(lists, "request_id string, id_list string")
-    files.sink_id_list(rows, f"{tmp_path}/ids")
-    assert_rows(files.scan_id_lists(spark, f"{tmp_path}/ids"), lists)
+def test_text_files_hold_exactly_their_parts(spark, tmp_path):
+    parts = [(f"{n}.txt", -place, part) for n, t in enumerate(TEXTS) for place, part in enumerate([", %0A", t])]
+    files.sink_text_files(spark.createDataFrame(parts, ["name", "order", "text"]), f"{tmp_path}/out")
+    wanted = [(number, f"{text}, %0A") for number, text in enumerate(TEXTS)]
+    assert_rows([(int(f.stem), f.read_bytes().decode()) for f in (tmp_path / "out").iterdir()], wanted)
+    assert_rows(files.scan_whole_text(spark, f"{tmp_path}/out").select(files.file_number(), "body"), wanted)
+
+
+def failing_rows(spark):
+    return spark.range(0, 4, numPartitions=4).where("assert_true(id < 3) IS NULL")
+
+
+def test_a_failed_overwrite_leaves_the_old_table(spark, tmp_path):
+    files.sink_parquet_overwrite(spark.range(7, 8), f"{tmp_path}/table")
+    with pytest.raises(Exception, match="is not true"):
+        files.sink_parquet_overwrite(failing_rows(spark), f"{tmp_path}/table")
+    assert_rows(spark.read.parquet(f"{tmp_path}/table"), [(7,)])
 
 
 def test_a_commit_happens_whole_and_once(spark, tmp_path):
     table = AppendTable(spark, f"{tmp_path}/table", "id long")
-    failing = spark.range(0, 4, numPartitions=4).where("assert_true(id < 3) IS NULL")
     with pytest.raises(Exception, match="is not true"):
-        table.append(failing, "first")
+        table.append(failing_rows(spark), "first")
     assert table.read().collect() == []
 
     for label, number in (("first", 1), ("second", 2), ("first", 3)):
         table.append(spark.range(number, number + 1), label)
-    assert table.labels() == ["first", "second"]
-    assert table.labels(before="second") == ["first"]
+    assert_rows(table.read("second"), [(2,)])
     assert_rows(table.read(), [(1,), (2,)])
 
 
-def test_a_long_history_is_read_from_few_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "COMMITS_PER_BUNDLE", 2)
-    table = HistoryTable(spark, f"{tmp_path}/table", "id long")
-    for number in [0, 1, 1, 2, 3, 4, 5, 6]:
-        table.append(spark.range(number, number + 1), str(number))
-    assert_rows(table.read(), [(number,) for number in range(7)])
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
-    assert_rows(table.read(["1", "2", "3", "4"]), [(1,), (2,), (3,), (4,)])
-
+def test_an_update_rewrites_only_its_buckets_once_even_after_a_stop(spark, tmp_path):
+    def add(label, *rows, buckets=50):
+        tables = BucketedTables(spark, str(tmp_path), buckets=buckets)
+        bucket = hash_bucket("key", tables.settings["buckets"])
+        added = spark.createDataFrame(rows, PAIR).withColumn(BUCKET, bucket)
+        if tables.begin(label):
+            both = tables.read("sums", PAIR, buckets_of(added)).union(added)
+            tables.update(label, sums=both.groupBy("key", BUCKET).agg(F.sum("value").alias("value")))
+        return set(tmp_path.glob("sums/*/part-*"))
+
+    first = add("1", ("a", 1), ("b", 2), (None, 3))
+    with crash_after_commit(1):
+        add("2", ("a", 10))
+    add("2", ("a", 10))
+    assert len(first) == 3 and len(first & add("3", ("a", 100), buckets=7)) == 2
+    plain = spark.read.parquet(f"{tmp_path}/sums").drop(BUCKET)
+    assert_rows(plain, [("a", 111), ("b", 2), (None, 3)])
+
+
+def numbered(spark, count, senders):
+    return spark.range(0, count, numPartitions=4).selectExpr(
+        f"id % {senders} AS sender", f"id DIV {senders} AS seq", "string(id) AS msg_value"
+    )
 
-def test_an_upsert_replaces_all_rows_of_its_keys_null_included(spark, tmp_path):
-    table = UpsertTable(spark, f"{tmp_path}/table", PAIR, ["key"])
-    first = [("a", 1), ("a", 2), ("b", 3), ("b", 3), (None, 4)]
-    for label, rows in (("1", first), ("2", [("a", 5), (None, 6)]), ("3", [("a", 7), ("c", 8)])):
-        table.upsert(spark.createDataFrame(rows, PAIR), label)
-    assert_rows(table.read(), [("a", 7), ("b", 3), ("b", 3), ("c", 8), (None, 6)])
-    assert_rows(table.read(["1"]), first)
-    assert_rows(table.read(narrow=lambda rows: rows.where("key = 'a'")), [("a", 7)])
 
+def test_a_folder_topic_keeps_each_sender_in_order_and_leaves_no_gaps(spark, tmp_path):
+    def send(label, part, partitions, sender="sender"):
+        topic = topics.open_topic(spark, f"{tmp_path}/topic?partitions={partitions}")
+        topic.publish(numbered(spark, 60, 5).where(part).orderBy(F.desc("seq")), label, sender)
+        return topic.read("sender long, seq long").orderBy("msg_offset").collect()
 
-def test_a_folder_topic_keeps_each_route_in_order_across_sends(spark, tmp_path):
-    topic = topics.open_topic(spark, f"{tmp_path}/topic?partitions=2")
-    messages = spark.range(40).selectExpr(
-        "id % 5 AS sender", "id AS seq", "string(id) AS msg_value"
-    )
-    for label, part in (("early", "seq < 20"), ("late", "seq >= 20"), ("early", "seq < 20")):
-        topic.publish(messages.where(part).orderBy(F.desc("seq")), label, ["sender"], ["seq"])
+    send("early", "seq < 4", 2)
+    with crash_after_commit(1):
+        send("abandoned", "true", 2)
+    send("nothing", "false", 2)
+    send("loose", "seq >= 8", 9, sender=None)
+    send("late", "seq BETWEEN 4 AND 7", 9)
+    sent = send("early", "seq < 4", 2)
 
-    sent = topic.read("sender long, seq long").orderBy("msg_offset").collect()
-    assert len({(m.partition_id, m.msg_offset) for m in sent}) == len(sent) == 40
+    offsets = [[m.msg_offset for m in sent if m.partition_id == number] for number in (0, 1)]
+    assert all(own == list(range(len(own))) for own in offsets) and sum(map(len, offsets)) == 60
     for sender in range(5):
-        assert [m.seq for m in sent if m.sender == sender] == list(range(sender, 40, 5))
-        assert len({m.partition_id for m in sent if m.sender == sender}) == 1
+        own = [m for m in sent if m.sender == sender and m.seq < 8]
+        assert [m.seq for m in own] == list(range(8)) and len({m.partition_id for m in own}) == 1
+
+
+def test_a_long_sequence_stays_on_one_partition_and_is_written_by_many_tasks(spark, tmp_path):
+    topic = topics.FolderTopic(spark, f"{tmp_path}/topic")
+    topic.publish(numbered(spark, 250_000, 1), "send", "sender")
+    sent = topic.read("seq long")
+    assert_rows(sent.selectExpr("count(DISTINCT partition_id)", "count_if(msg_offset = seq)"), [(1, 250_000)])
+    assert sent.select(F.input_file_name()).distinct().count() > 1
 
 
 def test_kafka_locations_carry_their_options(spark):
@@ -105,8 +135,8 @@ def test_kafka_locations_carry_their_options(spark):
 
 
 def test_messages_pass_through_the_kafka_layout_unchanged(spark):
-    messages = spark.createDataFrame([(7, "Łódź")], "request_id long, msg_value string")
-    rows = topics.to_kafka_rows(messages, ["request_id"], ["request_id"], partitions=1)
-    assert rows_of(rows) == [(None, "Łódź".encode(), (("request_id", b"7"),), 0)]
+    messages = spark.createDataFrame([(7, "Łódź")], "seq long, msg_value string")
+    rows = topics.to_kafka_rows(messages, "seq", partitions=1)
+    assert rows_of(rows) == [(None, "Łódź".encode(), (("seq", b"7"),), 0)]
     delivered = rows.withColumns({"offset": F.lit(2**40), "timestamp": F.lit(START)})
     assert_rows(topics.from_kafka_rows(delivered), [(0, 2**40, START, None, "Łódź")])

@@ -1,13 +1,18 @@
 """Building the view from landing folders, and keeping a stored view up to date."""
 
 import json
+from datetime import timedelta
 
 import pytest
 
+from linernotes.functions.fact_csv import HEADER
 from linernotes.plans.view import jobs, sql
 from linernotes.plans.view.stored import StoredView
 from linernotes.sources.tables import harvest_inputs, table_path, tables
-from tests.awkward import record
+from linernotes.sources.topics import FolderTopic
+from linernotes.streaming import landing
+from linernotes.streaming.artists import forward_new_ids
+from tests.awkward import GOOD_IDS, START, record, write_tables
 from tests.compare import assert_matches_sql, assert_rows
 from tests.crashes import crash_after_commit
 
@@ -78,7 +83,7 @@ def test_a_refreshed_view_equals_a_rebuild_after_stops_and_repeats(spark, tmp_pa
     view.merge(*load(2))
     assert_matches_sql(view.read(), sql.ARTIST_VIEW, awkward_dir)
 
-    assert view.changes(view.merge(*load(1))).collect() == []
+    assert view.merge(*load(1)).collect() == []
     assert_matches_sql(view.read(), sql.ARTIST_VIEW, awkward_dir)
 
 
@@ -90,3 +95,77 @@ def test_a_refresh_reports_only_what_changed(spark, tmp_path):
     land(tmp_path / "artists" / "2.json", record("a", followers=2), record("b"), record("c"))
     changes = jobs.refresh_view(spark, *folders(tmp_path))
     assert_rows(changes, [("a", "update", 1, 2, 0, 1), ("c", "insert", 0, 1, 0, 1)])
+
+
+def test_odd_names_and_broken_lines_neither_stop_nor_pollute_a_build(spark, tmp_path):
+    extras = [{"verified": True, "n": 1, "Name": "x"}, {"Verified": False, "n": 1.5, "at": {"a": 1}}]
+    land(tmp_path / "artists" / "1.json", *[record(id) | own for id, own in zip("ab", extras)])
+    # These damaged lines are made up for the test.
+    (tmp_path / "artists" / "2.json").write_text('{"id": "cut", "na\n\nnull\n[{"id": "list"}]\n')
+    (tmp_path / "facts").mkdir()
+    view = jobs.build_view(spark, *folders(tmp_path))
+    assert view.columns[14:] == ["at", "n", "artist_Name", "verified"]
+    wanted = [("a", None, 1.0, "x", True), ("b", '{"a":1}', 1.5, None, False)]
+    assert_rows(view.select("id", *view.columns[14:]), wanted)
+
+
+def test_a_refreshed_view_is_plain_parquet_with_the_unknown_fields_of_a_rebuild(spark, tmp_path):
+    loads = [
+        ([record(id) for id in "abcdef"], {"id": "a"}),
+        ([record("a") | {"rank": 1, "tags": []}], {"id": "b", "rank": 2}),
+        ([record("a") | {"Rank": "top", "tags": ["x"]}], {"id": "b"}),
+    ]
+    for number, (records, fact) in enumerate(loads):
+        land(tmp_path / f"artists/{number}/lines.json", *records)
+        land(tmp_path / f"facts/{number}/lines.json", fact)
+        new = [f"{tmp_path}/{name}/{number}" for name in ("artists", "facts")]
+        jobs.refresh_view(spark, *new, f"{tmp_path}/stored")
+        refreshed = spark.read.parquet(f"{tmp_path}/stored/view").drop("bucket")
+        rebuilt = jobs.build_view(spark, *folders(tmp_path))
+        assert refreshed.dtypes == rebuilt.dtypes
+        assert_rows(refreshed, rebuilt)
+    assert rebuilt.dtypes[14:] == [("rank", "string"), ("tags", "array<string>"), ("fact_rank", "bigint")]
+
+
+def test_every_view_job_reads_what_the_landing_services_write(spark, tmp_path):
+    a, b = GOOD_IDS[:2]
+    times = [START + timedelta(microseconds=n) for n in (1, 3, 2)]
+    records = [json.dumps(record(a, followers=n)) for n in (10, 30, 20)]
+    facts = [f"{HEADER}\r\nQ1,{a},Ann,30,,{genre},,,,,\r\n" for genre in ("pop", "folk", "pop")]
+    topics = {"artist_messages": records, "fact_messages": facts, "id_messages": [a, b, a]}
+    write_tables(
+        tmp_path,
+        {name: [(0, n, times[n], None, v) for n, v in enumerate(own)] for name, own in topics.items()},
+    )
+    artists, lines, view = folders(tmp_path)
+    sources = [table_path(str(tmp_path), name) for name in topics]
+    for service in (
+        landing.land_artists(spark, sources[0], artists, f"{view}-q1", f"{view}-s1", None),
+        landing.land_facts(spark, sources[1], lines, f"{view}-q2", f"{view}-s2", None),
+    ):
+        service.awaitTermination()
+    jobs.publish_tables(spark, artists, lines, f"{tmp_path}/out")
+
+    def published(name, *columns):
+        return spark.read.parquet(f"{tmp_path}/out/{name}").select(*columns)
+
+    assert_rows(published("view", "*"), jobs.build_view(spark, artists, lines, view))
+    compacted = published("facts", "genre", "copies", "last_landed")
+    assert_rows(compacted, [("pop", 2, times[2]), ("folk", 1, times[1])])
+    assert_rows(published("current", "followers", "wikidata_genres"), [(30, ["folk"])])
+    assert_rows(published("history", "version_no", "followers"), [(1, 10), (2, 20), (3, 30)])
+    new_ids = FolderTopic(spark, f"{tmp_path}/new")
+    forward_new_ids(spark, sources[2], lines, new_ids.path, f"{view}-s3", None).awaitTermination()
+    assert_rows(new_ids.read().select("msg_value"), [(b,)])
+
+
+def test_a_layout_that_cannot_be_read_is_an_error(spark, tmp_path, awkward_dir):
+    (tmp_path / "facts").mkdir()
+    (tmp_path / "facts" / "facts.csv").write_text(f"{HEADER}\nQ1,a,,,,,,,,,\n")
+    for source, output, complaint in [
+        (f"{tmp_path}/facts", f"{tmp_path}/out", "neither JSON lines nor Parquet"),
+        (table_path(awkward_dir, "triples"), f"{tmp_path}/out", "lacks the columns"),
+        (f"{tmp_path}/facts", str(tmp_path), "overlaps its input"),
+    ]:
+        with pytest.raises(ValueError, match=complaint):
+            jobs.compact_facts(spark, source, output)
