@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from linernotes.llm import task_files
 from linernotes.llm.perfect_hash import PerfectHash, build_perfect_hash
 from linernotes.llm.texts import long_id, slices, whole_text
+from linernotes.sources import task_files
 from linernotes.sources.filesystem import new_folder
 from linernotes.sources.scratch import materialise, materialise_counted, scratch_path
 

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from linernotes.llm import task_files, warc_format
+from linernotes.llm import warc_format
 from linernotes.llm.texts import long_id, slices, whole_text
 from linernotes.llm.warc_format import Record
 from linernotes.operators.skew import fan_out, skew_join
-from linernotes.sources import filesystem
+from linernotes.sources import filesystem, task_files
 from linernotes.sources.scratch import materialise
 
 LEAST_REVISIT_BYTES = 1000

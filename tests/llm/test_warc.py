@@ -7,7 +7,8 @@ import re
 import pyarrow as pa
 import pytest
 
-from linernotes.llm import task_files, warc, warc_format
+from linernotes.llm import warc, warc_format
+from linernotes.sources import task_files
 from tests.compare import assert_rows
 from tests.llm.corpus import prose, with_clashes
 
