@@ -6,13 +6,18 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from linernotes.operators.cooccurrence import ordered_pairs
 from linernotes.operators.groups import top_per_group
+from linernotes.operators.lookup import LookupTable
 from linernotes.operators.skew import skew_join
 from linernotes.operators.triples import triple_pattern
+from linernotes.plans.enrich.biography import entity_tests
 from linernotes.plans.graph.snapshot import load_graph
+from linernotes.plans.harvest.catalog import artist_lookup
 from linernotes.plans.reports import queries as reports
 from linernotes.plans.view import queries as view
-from linernotes.sources.tables import read_table, table_path
+from linernotes.sources.scratch import materialise
+from linernotes.sources.tables import read_table, table, table_path
 
 
 def plan_of(rows):
@@ -68,3 +73,37 @@ def test_a_pattern_reads_one_folder_of_the_stored_graph(spark, tmp_path, awkward
     load_graph(spark, table_path(awkward_dir, "triples"), str(tmp_path))
     humans = triple_pattern(read_table(spark, str(tmp_path), "triples"), "P31", "Q5")
     assert re.search(r"PartitionFilters: \[[^]]*P31.*PushedFilters: \[[^]]*Q5", plan_of(humans))
+
+
+def test_the_view_needs_six_shuffles(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert plan_of(view.artist_view(spark, sample_dir)).count("Exchange hashpartitioning") == 6
+
+
+def filtered_before_any_shuffle(rows):
+    """Whether a broadcast semi join stands between the first scan and every shuffle above it."""
+    above_scan = plan_of(rows).partition("FileScan")[0]
+    return re.search("BroadcastHashJoin.*LeftSemi", above_scan.rpartition("Exchange")[2])
+
+
+def test_a_few_ids_filter_the_graph_and_the_catalogue_before_they_are_aggregated(spark, sample_dir):
+    few = materialise(spark.createDataFrame([("Q1", "a")], ["s", "id"]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        assert filtered_before_any_shuffle(entity_tests(table(spark, sample_dir, "triples"), few))
+        catalog = table(spark, sample_dir, "artist_catalog")
+        assert filtered_before_any_shuffle(artist_lookup(few, catalog))
+
+
+def test_a_lookup_neither_shuffles_nor_scans_the_whole_table(spark):
+    answers = LookupTable(spark.range(100_000).selectExpr("string(id) AS id", "id AS text"), "id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        found = answers.matching(spark.createDataFrame([("7",), ("nobody",)], ["id"]))
+        assert filtered_before_any_shuffle(found)
+        assert "Exchange hashpartitioning" not in plan_of(found)
+    assert "PushedFilters: [In(bucket" in plan_of(found) and found.collect() == [("7", 7)]
+
+
+def test_pairs_are_counted_before_they_are_shuffled(spark):
+    baskets = spark.range(3).selectExpr("sequence(id, 900) AS items")
+    plan = plan_of(ordered_pairs(baskets, "items").groupBy("a", "b").count())
+    assert re.search(r"Exchange hashpartitioning\(a#.*\n.*partial_count", plan)
