@@ -1,8 +1,8 @@
 """Exact counts of the baskets that two or three items share.
 
-Equal baskets are counted once, with a weight. So are twins, items that are in the very same baskets,
-which is what most items of giant baskets are. The remaining pairs are made in tiles of bounded size
-and counted in each task before they are shuffled.
+Equal baskets are counted once, with a weight. So are twins, items that are in the very same
+baskets, which is what most items of giant baskets are. The remaining pairs are made in tiles of
+bounded size and counted in each task before they are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +31,8 @@ def ordered_pairs(rows: DataFrame, values: str, strip: int = STRIP) -> DataFrame
         rows.where(F.size(values) > 1)
         .withColumn("_left", starts(F.lit(1)))
         .withColumn("_right", starts(F.col("_left")))
-        .select(*others, *[F.slice(values, side, strip).alias(side) for side in ("_left", "_right")])
+        .withColumns({side: F.slice(values, side, strip) for side in ("_left", "_right")})
+        .drop(values)
     )
     return (
         fan_out(tiles, "_left", "_right")
@@ -52,16 +53,16 @@ class Baskets:
         self.min_shared = min_shared
         self.strip = strip
         members = baskets.select("basket", F.explode("items").alias("item"))
-        digest = F.struct(*[F.bit_xor(F.xxhash64("basket", F.lit(seed))).alias(seed) for seed in "ab"])
+        halves = [F.bit_xor(F.xxhash64("basket", F.lit(seed))).alias(seed) for seed in "ab"]
+        digest = F.struct(*halves)
         frequent = (
             members.groupBy("item")
             .agg(F.count("*").alias("baskets"), digest.alias("digest"))
             .where(F.col("baskets") >= min_shared)
         )
         # Numbers rise from rare to common items. The first of some twins stands for them all.
-        numbered = materialise(
-            frequent.orderBy("baskets", "item").withColumn("item_no", F.monotonically_increasing_id())
-        )
+        by_rarity = frequent.orderBy("baskets", "item")
+        numbered = materialise(by_rarity.withColumn("item_no", F.monotonically_increasing_id()))
         firsts = numbered.groupBy("digest").agg(F.min("item_no").alias("first_twin"))
         self._twins = materialise(skew_join(numbered, firsts, "digest", "left").drop("digest"))
         self.items = self._twins.select("item_no", "item", "baskets")
@@ -101,21 +102,25 @@ class Baskets:
         )
         twins = self._twins.select("first_twin", "item_no")
         later = self._twins.where(F.col("item_no") != F.col("first_twin"))
-        counts = materialise(between.union(later.select("first_twin", "first_twin", "baskets").distinct()))
+        among_twins = later.select("first_twin", "first_twin", "baskets").distinct()
+        counts = materialise(between.union(among_twins))
 
         def spelled_out(lefts: DataFrame, rights: DataFrame) -> DataFrame:
             with_left = skew_join(counts, lefts.toDF("a", "left"), "a")
             return (
                 skew_join(with_left, rights.toDF("b", "right"), "b")
                 .where((F.col("a") != F.col("b")) | (F.col("left") < F.col("right")))
-                .select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b"), "shared")
+                .select(F.least("left", "right"), F.greatest("left", "right"), "shared")
+                .toDF("a", "b", "shared")
             )
 
         if nearest is None:
             return spelled_out(twins, twins)
         # Twins are equally similar to everything, so only the first few can be anyone's nearest.
-        few = materialise(top_per_group(twins, ["first_twin"], ["item_no"], nearest + 1).drop("rank"))
-        return spelled_out(few, twins).union(spelled_out(twins.join(few, twins.columns, "left_anti"), few))
+        ranked = top_per_group(twins, ["first_twin"], ["item_no"], nearest + 1)
+        few = materialise(ranked.drop("rank"))
+        others = twins.join(few, twins.columns, "left_anti")
+        return spelled_out(few, twins).union(spelled_out(others, few))
 
     def triples(self, pairs: DataFrame) -> DataFrame:
         """``(a, b, c, shared)`` for the frequent triples, given all the frequent pairs.

@@ -16,7 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.operators.skew import skew_join
-from linernotes.sources.scratch import cached, materialise, materialise_counted, materialise_measured
+from linernotes.sources.scratch import (
+    cached,
+    materialise,
+    materialise_counted,
+    materialise_measured,
+)
 
 # Executors run this module's functions without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -101,17 +106,17 @@ def fewest_hops(edges: DataFrame, start: DataFrame, block_edges: int = BLOCK_EDG
 
 def _trimmed(edges: DataFrame) -> DataFrame:
     """Without edges that nothing leads into or out of; those lie on no cycle."""
-    entered = skew_join(edges, edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
-    left = skew_join(entered, entered.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
-    return left.select("src", "dst")
+    for end, other in (("src", "dst"), ("dst", "src")):
+        edges = skew_join(edges, edges.select(other).toDF(end).distinct(), end, "left_semi")
+    return edges.select("src", "dst")
 
 
 def _least_marks(edges: DataFrame, n_edges: int, block_edges: int) -> DataFrame:
     """For each node, the least mark among the nodes that reach it and among those it reaches."""
 
     def way(sign: str, source: str, target: str) -> Column:
-        ends = F.concat(F.lit(sign), source).alias("src"), F.concat(F.lit(sign), target).alias("dst")
-        return F.struct(*ends)
+        ends = {"src": source, "dst": target}
+        return F.struct(*[F.concat(F.lit(sign), end).alias(name) for name, end in ends.items()])
 
     # The graph and its reverse are walked as one, with a sign in front of each node.
     both_ways = edges.select(F.inline(F.array(way(">", "src", "dst"), way("<", "dst", "src"))))
@@ -141,9 +146,8 @@ def cyclic_groups(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame
     while count:
         marks = _least_marks(remaining, count, block_edges)
         marked = skew_join(remaining, marks.withColumnRenamed("node", "src"), "src")
-        alike = materialise(
-            skew_join(marked, marks.withColumnRenamed("node", "dst"), ["dst", "upstream", "downstream"])
-        )
+        targets = marks.withColumnRenamed("node", "dst")
+        alike = materialise(skew_join(marked, targets, targets.columns))
         groups.append(alike.where(complete).select("src", "upstream"))
         remaining, count = materialise_counted(_trimmed(alike.where(~complete)))
     return reduce(DataFrame.union, groups).distinct()

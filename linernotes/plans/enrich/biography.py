@@ -103,6 +103,7 @@ def artist_facts(
     # The first joins share one partitioning. Those that multiply rows can split a sprawling entity.
     for name in sorted(FIELDS[1:], key=_MANY_VALUED.__contains__):
         join = skew_join if name in _MANY_VALUED else DataFrame.join
-        facts = join(facts, values.where(F.col("field") == name).select("s", "value").toDF("s", name), "s", "left")
+        own = values.where(F.col("field") == name).select("s", F.col("value").alias(name))
+        facts = join(facts, own, "s", "left")
     age = age_in_years(F.col("birth"), F.col("death"), current_year)
     return facts.withColumns({"human": F.col("s"), "age": age}).select(*FACT_COLUMNS)

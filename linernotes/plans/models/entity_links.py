@@ -55,7 +55,7 @@ def _group_members(triples: DataFrame, names: DataFrame, links: DataFrame) -> Da
 
 
 def _candidates(artists: DataFrame, triples: DataFrame, links: DataFrame) -> DataFrame:
-    """The groups that each ``id`` may be in: their first member ``s``, size, clues and ``label``."""
+    """The groups that each ``id`` may be in: their first member ``s``, size, clues and label."""
     artist_names, names = normalised(artists), normalised(entity_names(triples))
     matches = near_texts(artist_names.select("name"), names.select("name"), SHORTEST_FUZZY_NAME)
     tags = F.array_union(F.array(F.lit(None)), F.coalesce("genres", F.array()))

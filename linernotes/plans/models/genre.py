@@ -34,7 +34,8 @@ def _context_shares(contexts: DataFrame, training: DataFrame) -> DataFrame:
     totals = entries.groupBy("context", "genre").count().groupBy("context").agg(
         F.collect_list(counted).alias("counts"), (F.max("count") + 1).alias("artists")
     )
-    shares = F.transform("counts", lambda own: own.withField("share", own["count"] / F.col("artists")))
+    artists = F.col("artists")
+    shares = F.transform("counts", lambda own: own.withField("share", own["count"] / artists))
     return totals.select("context", shares.alias("shares"))
 
 

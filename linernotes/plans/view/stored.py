@@ -30,8 +30,9 @@ def _view_of(ingredients: DataFrame) -> DataFrame:
 
 
 def _as_ingredients(rows: DataFrame, part: str) -> DataFrame:
-    carrying = rows if OTHERS in rows.columns else rows.withColumn(OTHERS, F.lit(None).cast("string"))
-    return carrying.select("id", F.struct(*_INGREDIENT[part].dataType.names).alias(part))
+    if OTHERS not in rows.columns:
+        rows = rows.withColumn(OTHERS, F.lit(None).cast("string"))
+    return rows.select("id", F.struct(*_INGREDIENT[part].dataType.names).alias(part))
 
 
 class StoredView:

@@ -40,7 +40,7 @@ def require_absent(spark: SparkSession, location: str) -> None:
 
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Fail if replacing the output would change the source, because one lies within the other."""
-    inner, outer = sorted((f"{qualified(spark, place)}/" for place in (source, output)), reverse=True)
+    outer, inner = sorted(f"{qualified(spark, place)}/" for place in (source, output))
     if inner.startswith(outer):
         raise ValueError(f"the output {output} overlaps its input {source}")
 
@@ -110,7 +110,7 @@ def read_note(spark: SparkSession, location: str) -> dict[str, Any]:
 
 
 def write_note(spark: SparkSession, location: str, note: dict[str, Any]) -> None:
-    """Write a small JSON file atomically, in the way that Spark writes its streaming checkpoints."""
+    """Write a small JSON file atomically, as Spark writes its streaming checkpoints."""
     filesystem, path = locate(spark, location)
     filesystem.mkdirs(path.getParent())
     manager = _java(spark, _CHECKPOINT_FILES).create(path, spark._jsc.hadoopConfiguration())

@@ -82,7 +82,8 @@ class FolderTopic(Topic):
         def note_ends(written: DataFrame) -> None:
             reached = dict(written.groupBy("partition_id").max("msg_offset").collect())
             after = [reached.get(number, end - 1) + 1 for number, end in enumerate(ends)]
-            filesystem.write_note(self.spark, note, {"label": label, "before": ends, "after": after})
+            send = {"label": label, "before": ends, "after": after}
+            filesystem.write_note(self.spark, note, send)
 
         placed = _by_sender(messages, sender, len(ends)) if sender else _spread(messages, len(ends))
         offset = F.lit(ends).cast("array<long>")[F.col("partition_id")] + F.col("msg_offset")
@@ -101,7 +102,7 @@ def _spread(messages: DataFrame, partitions: int) -> DataFrame:
 
 
 def _by_sender(messages: DataFrame, sender: str, partitions: int) -> DataFrame:
-    """Give each sender a range of one partition. ``seq`` gives the offset, so any task can write."""
+    """Give each sender a range of one partition, in which any task can place a ``seq``."""
     senders = messages.groupBy(sender, hash_bucket(sender, partitions).alias("partition_id")).agg(
         F.min("seq").alias("_first"), F.max("seq").alias("_last")
     )

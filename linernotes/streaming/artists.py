@@ -36,7 +36,8 @@ def forward_new_ids(
     interval: str | None = AT_ONCE,
 ) -> StreamingQuery:
     """Pass each well-formed artist id on when it first arrives, unless it has facts already."""
-    described = LookupTable(read_facts(spark, landed_facts, "declared").select("id").distinct(), "id")
+    facts = read_facts(spark, landed_facts, "declared")
+    described = LookupTable(facts.select("id").distinct(), "id")
     output = open_topic(spark, output_topic)
     # Unlike dropDuplicates, an aggregate merges a hot id's messages before the shuffle. In a stream
     # now() is the time of the micro-batch, so an id with only one such time is new in this batch.

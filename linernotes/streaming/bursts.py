@@ -64,7 +64,7 @@ class BurstLog:
         self._tables = PeriodTables(spark, state, period)
 
     def update(self, messages: DataFrame, label: str) -> None:
-        """Take in a batch of new id messages, and find the bursts again from its earliest one on."""
+        """Take in new id messages, and find the bursts again from the earliest of them on."""
         tables = self._tables
         first_period = messages.agg(F.min(tables.period_of("sent_at", GAP))).first()[0]
         if not tables.begin(label) or first_period is None:
@@ -86,14 +86,15 @@ class BurstLog:
         stored = tables.read_from("bursts", _BURST, first_period)
         judged = stored.join(earliest, "partition_id", "left")
         reopened = judged.where(reaches).select("partition_id", "started_at", BUCKET)
+        starts = earliest.union(reopened.drop(BUCKET)).groupBy("partition_id")
         since, oldest = materialise_measured(
-            earliest.union(reopened.drop(BUCKET)).groupBy("partition_id").agg(F.min("since").alias("since")),
-            F.min(tables.period_of("since")),
+            starts.agg(F.min("since").alias("since")), F.min(tables.period_of("since"))
         )
         untouched = {own for own in tables.buckets("pieces") - touched if own >= oldest}
-        recent = skew_join(pieces.unionByName(tables.read("pieces", _PIECE, untouched)), since, "partition_id")
+        known = pieces.unionByName(tables.read("pieces", _PIECE, untouched))
+        recent = skew_join(known, since, "partition_id")
         found = _bursts(recent.where(F.col("first") >= F.col("since")))
-        # A row without counts makes sure that a period is rewritten even if its last burst moved on.
+        # A row without counts has a period rewritten even if its only burst moved on.
         bursts = (
             found.withColumn(BUCKET, tables.period_of("ended_at"))
             .union(judged.where(F.isnull("since") | ~reaches).select(*stored.columns).dropna())

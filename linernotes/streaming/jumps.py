@@ -49,9 +49,9 @@ class FollowerSteps:
         revised = recent.where(F.col("sent_at") >= F.col("since"))
         latest = tables.read("latest", _LATEST, buckets_of(since.withColumn(BUCKET, by_id)))
 
-        # What precedes the revised counts is what preceded the first stored one, or else the latest.
+        # Before the revised counts comes what came before the first stored one, or else the latest.
         opening = F.min_by(F.struct("followers_before"), F.struct(*_ORDER)).alias("opening")
-        settled = F.when(F.isnull("opening"), F.col("followers")).otherwise(F.col("opening.followers_before"))
+        settled = F.nvl2("opening", "opening.followers_before", "followers").alias("settled")
         openings = latest.join(revised.groupBy("id").agg(opening), "id", "left")
         ordered = with_running(
             arrived.union(revised.select(*arrived.columns)).distinct(),
@@ -59,7 +59,7 @@ class FollowerSteps:
             previous=max_before(F.struct(*_ORDER, "followers")),
         )
         steps = materialise(
-            skew_join(ordered, openings.select("id", settled.alias("settled")), "id", "left").select(
+            skew_join(ordered, openings.select("id", settled), "id", "left").select(
                 *arrived.columns,
                 F.coalesce("previous.followers", "settled").alias("followers_before"),
                 period.alias(BUCKET),

@@ -50,11 +50,11 @@ class RecordWatch:
         in_reach = F.explode(F.sequence(tables.period_of("sent_at", PATIENCE), period))
         stored = tables.read("answers", _ANSWER, buckets_of(sent.withColumn(BUCKET, in_reach)))
         concerned = skew_join(stored, sent.select("id").distinct(), "id", "left_semi")
+        arrived = id_appearances(messages_of(messages, "ids"))
         asked, periods = materialise_measured(
-            id_appearances(messages_of(messages, "ids")).union(concerned.select(*_APPEARANCE)).distinct(),
-            F.collect_set(period),
+            arrived.union(concerned.select(*_APPEARANCE)).distinct(), F.collect_set(period)
         )
-        records = tables.read("records", _SENDING, {own + more for own in periods for more in (0, 1)})
+        records = tables.read("records", _SENDING, {*periods, *(own + 1 for own in periods)})
         matched = asof_join(asked, records.union(sent).drop(BUCKET), "id", "sent_at", "forward")
         wait = F.unix_micros("match.sent_at") - F.unix_micros("sent_at")
         answer = F.when(wait <= micros(PATIENCE), F.col("match.sent_at")).alias("record_sent_at")

@@ -42,7 +42,8 @@ class TrendingChart:
     def read(self, catalog: DataFrame) -> DataFrame:
         """The chart of every window, with the artists' names from the catalogue."""
         chart = self._tables.read("chart", f"{_TOTAL}, rank int")
-        named = chart.join(artist_lookup(chart, catalog.select("id", "reply_id", "name")), "id", "left")
+        names = artist_lookup(chart, catalog.select("id", "reply_id", "name"))
+        named = chart.join(names, "id", "left")
         start = F.timestamp_micros(F.col("first_slot") * micros(SLOT))
         return named.select(start.alias("window_start"), "rank", "id", "name", "appearances")
 

@@ -100,7 +100,8 @@ def test_a_running_service_sees_a_reused_file_name_and_replaced_snapshots(spark,
     try:
         request("bab")
         write_rows(tmp_path / "playlists.parquet", "playlists", [playlist(URIS[0], ["z"])])
-        write_rows(tmp_path / "artist_catalog.parquet", "artist_catalog", [(3, *record("z").values())])
+        replies = [(3, *record("z").values())]
+        write_rows(tmp_path / "artist_catalog.parquet", "artist_catalog", replies)
         request("babz")
     finally:
         service.stop()

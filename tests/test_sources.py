@@ -44,11 +44,14 @@ def test_json_is_written_once_as_utf8_with_its_nulls(spark, tmp_path):
 
 
 def test_text_files_hold_exactly_their_parts(spark, tmp_path):
-    parts = [(f"{n}.txt", -place, part) for n, t in enumerate(TEXTS) for place, part in enumerate([", %0A", t])]
-    files.sink_text_files(spark.createDataFrame(parts, ["name", "order", "text"]), f"{tmp_path}/out")
+    parts = [(f"{n}.txt", 2, ", %0A") for n in range(len(TEXTS))]
+    parts += [(f"{n}.txt", 1, text) for n, text in enumerate(TEXTS)]
+    folder = tmp_path / "out"
+    files.sink_text_files(spark.createDataFrame(parts, ["name", "order", "text"]), str(folder))
     wanted = [(number, f"{text}, %0A") for number, text in enumerate(TEXTS)]
-    assert_rows([(int(f.stem), f.read_bytes().decode()) for f in (tmp_path / "out").iterdir()], wanted)
-    assert_rows(files.scan_whole_text(spark, f"{tmp_path}/out").select(files.file_number(), "body"), wanted)
+    assert_rows([(int(file.stem), file.read_bytes().decode()) for file in folder.iterdir()], wanted)
+    read = files.scan_whole_text(spark, str(folder))
+    assert_rows(read.select(files.file_number(), "body"), wanted)
 
 
 def failing_rows(spark):
@@ -81,7 +84,8 @@ def test_an_update_rewrites_only_its_buckets_once_even_after_a_stop(spark, tmp_p
         added = spark.createDataFrame(rows, PAIR).withColumn(BUCKET, bucket)
         if tables.begin(label):
             both = tables.read("sums", PAIR, buckets_of(added)).union(added)
-            tables.update(label, sums=both.groupBy("key", BUCKET).agg(F.sum("value").alias("value")))
+            sums = both.groupBy("key", BUCKET).agg(F.sum("value").alias("value"))
+            tables.update(label, sums=sums)
         return set(tmp_path.glob("sums/*/part-*"))
 
     first = add("1", ("a", 1), ("b", 2), (None, 3))
@@ -124,7 +128,8 @@ def test_a_long_sequence_stays_on_one_partition_and_is_written_by_many_tasks(spa
     topic = topics.FolderTopic(spark, f"{tmp_path}/topic")
     topic.publish(numbered(spark, 250_000, 1), "send", "sender")
     sent = topic.read("seq long")
-    assert_rows(sent.selectExpr("count(DISTINCT partition_id)", "count_if(msg_offset = seq)"), [(1, 250_000)])
+    counts = sent.selectExpr("count(DISTINCT partition_id)", "count_if(msg_offset = seq)")
+    assert_rows(counts, [(1, 250_000)])
     assert sent.select(F.input_file_name()).distinct().count() > 1
 
 

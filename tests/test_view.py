@@ -12,7 +12,7 @@ from linernotes.sources.tables import harvest_inputs, table_path, tables
 from linernotes.sources.topics import FolderTopic
 from linernotes.streaming import landing
 from linernotes.streaming.artists import forward_new_ids
-from tests.awkward import GOOD_IDS, START, record, write_tables
+from tests.awkward import GOOD_IDS, START, record, write_rows
 from tests.compare import assert_matches_sql, assert_rows
 from tests.crashes import crash_after_commit
 
@@ -98,7 +98,9 @@ def test_a_refresh_reports_only_what_changed(spark, tmp_path):
 
 
 def test_odd_names_and_broken_lines_neither_stop_nor_pollute_a_build(spark, tmp_path):
-    extras = [{"verified": True, "n": 1, "Name": "x"}, {"Verified": False, "n": 1.5, "at": {"a": 1}}]
+    extras = [
+        {"verified": True, "n": 1, "Name": "x"}, {"Verified": False, "n": 1.5, "at": {"a": 1}}
+    ]
     land(tmp_path / "artists" / "1.json", *[record(id) | own for id, own in zip("ab", extras)])
     # These damaged lines are made up for the test.
     (tmp_path / "artists" / "2.json").write_text('{"id": "cut", "na\n\nnull\n[{"id": "list"}]\n')
@@ -124,7 +126,8 @@ def test_a_refreshed_view_is_plain_parquet_with_the_unknown_fields_of_a_rebuild(
         rebuilt = jobs.build_view(spark, *folders(tmp_path))
         assert refreshed.dtypes == rebuilt.dtypes
         assert_rows(refreshed, rebuilt)
-    assert rebuilt.dtypes[14:] == [("rank", "string"), ("tags", "array<string>"), ("fact_rank", "bigint")]
+    added = dict(rebuilt.dtypes[14:])
+    assert added == {"rank": "string", "tags": "array<string>", "fact_rank": "bigint"}
 
 
 def test_every_view_job_reads_what_the_landing_services_write(spark, tmp_path):
@@ -133,10 +136,9 @@ def test_every_view_job_reads_what_the_landing_services_write(spark, tmp_path):
     records = [json.dumps(record(a, followers=n)) for n in (10, 30, 20)]
     facts = [f"{HEADER}\r\nQ1,{a},Ann,30,,{genre},,,,,\r\n" for genre in ("pop", "folk", "pop")]
     topics = {"artist_messages": records, "fact_messages": facts, "id_messages": [a, b, a]}
-    write_tables(
-        tmp_path,
-        {name: [(0, n, times[n], None, v) for n, v in enumerate(own)] for name, own in topics.items()},
-    )
+    for name, values in topics.items():
+        messages = [(0, n, times[n], None, value) for n, value in enumerate(values)]
+        write_rows(tmp_path / f"{name}.parquet", name, messages)
     artists, lines, view = folders(tmp_path)
     sources = [table_path(str(tmp_path), name) for name in topics]
     for service in (

@@ -365,13 +365,16 @@ case(
 case(
     "related_artists",
     [("a", 1, "b", 3, 0.75), ("a", 2, "c", 3, 0.75)]
-    + [("b", 1, "c", 3, 1.0), ("b", 2, "a", 3, 0.75), ("c", 1, "b", 3, 1.0), ("c", 2, "a", 3, 0.75)],
+    + [("b", 1, "c", 3, 1.0), ("b", 2, "a", 3, 0.75)]
+    + [("c", 1, "b", 3, 1.0), ("c", 2, "a", 3, 0.75)],
     playlists=[playlist(str(n), ids) for n, ids in enumerate(["abcd", "abcd", "cbaa", "a"])],
 )
 case(
     "frequent_artist_sets",
     [("a", "b", "", 2, 20, 1.25)],
-    playlists=[playlist(str(n), ids) for n, ids in enumerate(["abc"] * 19 + ["ab", ""] + ["c"] * 5)],
+    playlists=[
+        playlist(str(n), ids) for n, ids in enumerate(["abc"] * 19 + ["ab", ""] + ["c"] * 5)
+    ],
 )
 case(
     "near_duplicate_playlists",
