@@ -139,7 +139,8 @@ class _TreeBuilder(HTMLParser):
             if tag != "body" and tag not in _HEADINGS:
                 words |= _FURNITURE_WORDS.intersection(map(str.lower, _WORD.findall(names)))
                 label = ".".join([tag, *_WORD.findall("".join(names.split()[:1]))])
-            hidden |= "hidden" in attributes or bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
+            styled_away = _HIDDEN_STYLE.search(attributes.get("style", ""))
+            hidden |= "hidden" in attributes or bool(styled_away)
         if self._open_tags.get("article") or self._open_tags.get("main"):
             words -= {"header"}
         declared = tag in ("article", "main") or role in ("article", "main")

@@ -6,7 +6,7 @@ a host with a third of the crawl is spread over as many tasks as it fills.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,9 +27,8 @@ _RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.strin
 
 
 def _cohorts(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[list[dict]]:
-    pages = (
-        page for batch in batches for part in slices(batch["html"]) for page in batch[part].to_pylist()
-    )
+    parts = (batch[part].to_pylist() for batch in batches for part in slices(batch["html"]))
+    pages = chain.from_iterable(parts)
     for (host, _), members in groupby(pages, lambda page: (page["host"], page["cohort"])):
         cohort, size = [], 0
         for page in members:
@@ -49,7 +48,7 @@ def extract_main_text(pages: DataFrame, cohort_bytes: int = COHORT_BYTES) -> Dat
     Character references are decoded, white space becomes one space, and blocks are joined by one.
 
     Null or empty html gives an empty text. A page whose url is null or has no host is aligned with
-    no other. Repeated rows and copies of an article each get their text, and never make it template.
+    no other. Repeated rows and copies of an article each get their text; it is never template.
     """
     rows = pages.select(
         long_id("page_id"),
@@ -70,5 +69,6 @@ def extract_main_text(pages: DataFrame, cohort_bytes: int = COHORT_BYTES) -> Dat
                 [page | {"text": text} for page, text in zip(members, texts)], _RESULT
             )
 
-    together = fan_out(dealt, "host", "cohort").sortWithinPartitions("host", "cohort", *rows.columns)
+    key = ["host", "cohort"]
+    together = fan_out(dealt, *key).sortWithinPartitions(*key, "page_id", "url", "html")
     return together.mapInArrow(extract, "page_id long, url string, text string")

@@ -32,6 +32,7 @@ LINES_PER_SHARD = 1 << 18
 LOCAL_INDEX_BYTES = 128 << 20
 
 _NULL_ID = -(1 << 63)
+_HASHED = "doc_id long, text_hash long, line int, high long, low long, first boolean"
 _CLEANED = "text string, n_lines long, n_dropped long"
 _CLEANED_TYPE = pa.struct({"text": pa.string(), "n_lines": pa.int64(), "n_dropped": pa.int64()})
 
@@ -52,7 +53,7 @@ class Shard(NamedTuple):
 
 
 class LineIndex(NamedTuple):
-    """Where the shards lie, and the bytes of each: 0 for a shard without lines, which has no file."""
+    """Where the shards lie, and the bytes of each. A shard without lines has no file."""
 
     folder: str
     shard_bytes: np.ndarray
@@ -106,7 +107,7 @@ def _line_hashes(docs: DataFrame, least_chars: int) -> DataFrame:
         _ranked_id().alias("doc_id"),
         F.xxhash64("text").alias("text_hash"),
         whole_text().alias("text"),
-    ).mapInArrow(hashed, "doc_id long, text_hash long, line int, high long, low long, first boolean")
+    ).mapInArrow(hashed, _HASHED)
 
 
 def _keys(lines: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -180,7 +181,8 @@ def _probed_in_place(docs: DataFrame, index: LineIndex, least_documents: int) ->
         rows, numbers, keys = _keyed_lines(texts, index.least_chars)
         surplus = probe(keys, doc_ids.to_numpy()[rows])
         offsets = np.searchsorted(rows[surplus], np.arange(len(texts) + 1))
-        return _without_lines(texts, pa.ListArray.from_arrays(offsets, numbers[surplus]).to_pylist())
+        dropped = pa.ListArray.from_arrays(offsets, numbers[surplus])
+        return _without_lines(texts, dropped.to_pylist())
 
     @F.arrow_udf(_CLEANED)
     def clean(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -96,7 +96,8 @@ class Words(NamedTuple):
     def hashes(self, first_bytes: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its beginning."""
         stops = np.minimum(self.stops, self.starts + first_bytes) if first_bytes else self.stops
-        return mix((self.running_hash[stops - 1] - self.running_hash[self.starts - 1]) * self.unshift)
+        shifted = self.running_hash[stops - 1] - self.running_hash[self.starts - 1]
+        return mix(shifted * self.unshift)
 
 
 def folded_words(texts: pa.Array) -> Words:

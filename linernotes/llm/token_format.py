@@ -96,7 +96,8 @@ class TokenFile:
         n_numbers = blocks + 2 * documents + 2
         index = file.read_at(8 * n_numbers + documents, footer_at - 8 * n_numbers - documents)
         numbers = np.frombuffer(index, "<i8", n_numbers)
-        self._block_offsets, self.starts, ids = np.split(numbers, [blocks + 1, n_numbers - documents])
+        sections = np.split(numbers, [blocks + 1, n_numbers - documents])
+        self._block_offsets, self.starts, ids = sections
         self.doc_ids = pa.array(ids, mask=np.frombuffer(index[8 * n_numbers :], bool))
         self._file = file
 

@@ -81,7 +81,7 @@ class Encoder(NamedTuple):
             yield pa.ListArray.from_arrays(offsets, np.array(encoding.ids, ID_TYPE))
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        """The ids of each word. The many known words probe a table of these few, not the reverse."""
+        """The ids of each word. The many known words probe a table of these few."""
         places = pc.index_in(self.known["words"], distinct)
         rows = np.full(len(distinct), -1)
         rows[places.drop_null()] = pc.indices_nonzero(places.is_valid())

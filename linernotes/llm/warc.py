@@ -160,7 +160,8 @@ def _rewrite(old: str, new: str, repeats: list[_Row], date: str) -> None:
             _copy(source, target, copied, repeat["offset"])
             capture = warc_format.record_at(source, repeat["offset"], repeat["size"])
             own_id = warc_format.record_id(new, target.tell())
-            target.write(warc_format.revisit_record(own_id, capture, repeat["original"]).compressed())
+            revisit = warc_format.revisit_record(own_id, capture, repeat["original"])
+            target.write(revisit.compressed())
             copied = repeat["offset"] + repeat["size"]
         _copy(source, target, copied, source.size())
 

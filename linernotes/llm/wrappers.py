@@ -112,7 +112,7 @@ def _is_menu(node: Node) -> bool:
 
 
 class Wrapper:
-    """The merged tree of some pages of one site. One page alone gives a wrapper without template."""
+    """The merged tree of some pages of one site. One page alone has no template."""
 
     def __init__(self, pages: Iterable[Slot]) -> None:
         self._root = Pattern("html")
@@ -162,19 +162,23 @@ class Wrapper:
                 weight = _weight(slot, pattern)
             weights[id(slot)] = weight
         nodes = [node for slot in _content_slots(page, weights) for node in slot.nodes]
-        blocks = (block for node in nodes if not node.furniture for block in node.children or [node])
+        blocks = (own for node in nodes if not node.furniture for own in node.children or [node])
         leaves = [leaf for block in blocks if not _is_menu(block) for leaf in block.leaves()]
         return " ".join(leaf.text for leaf in leaves if leaf not in template)
 
 
 def _weight(slot: Slot, pattern: Pattern) -> float:
     """The varying characters outside links at a leaf, as a mean over the site and this page."""
+
+    def varying(texts: Iterable[str]) -> int:
+        return sum(len(text) for text in texts if not pattern.is_template(text, prose=False))
+
     if pattern.varying_chars is None:
-        pattern.varying_chars = sum(len(t) for t in pattern.texts if not pattern.is_template(t, False))
+        pattern.varying_chars = varying(pattern.texts)
     chars = sum(len(node.text) for node in slot.nodes)
     unlinked = max(1 - sum(node.link_chars for node in slot.nodes) / chars, _TEMPLATE_WEIGHT)
-    varying = sum(len(node.text) for node in slot.nodes if not pattern.is_template(node.text, False))
-    return unlinked * (_TEMPLATE_WEIGHT * chars + varying + pattern.varying_chars) / (pattern.pages + 1)
+    own = _TEMPLATE_WEIGHT * chars + varying(node.text for node in slot.nodes)
+    return unlinked * (own + pattern.varying_chars) / (pattern.pages + 1)
 
 
 def _content_slots(slot: Slot, weights: dict[int, float]) -> list[Slot]:
@@ -195,7 +199,8 @@ def _content_slots(slot: Slot, weights: dict[int, float]) -> list[Slot]:
         place = pulls.index(max(pulls))
         first = slot.children[place].nodes[0]
         holds_prose = any(c.nodes[0].tag in PROSE_TAGS and varies(c) for c in slot.children)
-        if 2 * pulls[place] <= sum(pulls) or first.tag == TEXT or (holds_prose and not first.declared):
+        dominates = 2 * pulls[place] > sum(pulls)
+        if not dominates or first.tag == TEXT or (holds_prose and not first.declared):
             break
         passed = (inner for child in slot.children[:place] for inner in _walk(child))
         headline = [s for s in passed if s.nodes[0].tag == "h1" and varies(s)][-1:] or headline

@@ -52,7 +52,7 @@ def test_every_occurrence_within_budget_is_found_and_no_other(spark, block_bytes
 
     def matches(text):
         patterns = [(item_id, words_of(item)) for item_id, item in items]
-        distances = [(by_table(own, words_of(text)), item_id, len(own)) for item_id, own in patterns]
+        distances = [(by_table(own, words_of(text)), id, len(own)) for id, own in patterns]
         return [(edits, item_id) for edits, item_id, size in distances if 5 <= size >= 5 * edits]
 
     wanted = [(doc_id, matches(text)) for doc_id, text in rows]

@@ -23,7 +23,8 @@ LAYOUTS = {
     "table": """<table><tr><td colspan=2>Welcome to the site<tr><td>{links}
         <td><h1>{title}</h1>{body}<tr><td>Small print</table>""",
     "all in a form": """<form><div class="has-sidebar"><article><h1>{title}</h1>{body}
-        <p>Follow us for more.</p></article><div class="sideBar widget">{long}</div></div></form>""",
+        <p>Follow us for more.</p></article><div class="sideBar widget">{long}</div>
+        </div></form>""",
     "long template": """<div class="x"><p>{fixed}</p></div>
         <div class="y"><h2>{title}</h2>{body}</div>""",
 }
@@ -35,7 +36,7 @@ def page(layout, n):
     body = LAYOUTS[layout].format(
         title=title,
         body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
-        links="<ul>" + "".join(f"<li><a href=/{k}>{prose(n + k, 2)}</a>" for k in range(5)) + "</ul>",
+        links=f"<ul>{''.join(f'<li><a href=/{k}>{prose(n + k, 2)}</a>' for k in range(5))}</ul>",
         other=prose(-n - 1, 8),
         long=prose(-n - 1, 400),
         fixed=prose(77, 600),
@@ -79,7 +80,10 @@ def test_copies_of_an_article_are_not_template(layout):
     ("html", "text"),
     [
         ("plain &amp; simple", "plain & simple"),
-        ("<p>un<b>bro</b>ken<br>line\n\t two<p>&lt;p&gt; &#233;&#x1F3B5;", "unbroken line two <p> é🎵"),
+        (
+            "<p>un<b>bro</b>ken<br>line\n\t two<p>&lt;p&gt; &#233;&#x1F3B5;",
+            "unbroken line two <p> é🎵",
+        ),
         ("<p>a<script>x = '</p>'</script>b<!-- <p>c --><style>p {}</style></p>", "ab"),
         ("<p>a <span class=ad><span>b</span> c</span>d <i hidden>e</i><button>f</button>", "a d"),
         ("<nav>menu<article><h1>a</h1><p>b <a href=x>c</a></article>", "a b c"),
@@ -104,7 +108,7 @@ def test_every_row_gets_its_text_in_any_cohort(spark):
         (300, "not a url", *page("semantic", 2)),
         (301, "http://hot.example/", None, ""),
         (302, "http://hot.example/", "", ""),
-        (303, "http://long.example/", "<p>" + long.replace("\n", "<h2></h2><p>"), " ".join(long.split())),
+        (303, "http://long.example/", long.replace("\n", "<h2></h2><p>"), " ".join(long.split())),
     ]
     table = spark.createDataFrame(pages, "page_id long, url string, html string, text string")
     found = extract_main_text(with_clashes(table), cohort_bytes=50_000)

@@ -9,7 +9,8 @@ from tests.llm.corpus import SYLLABLES, awkward_rows, documents, prose, with_cla
 
 
 def trained(spark, rows):
-    return train_language_filter(with_clashes(spark.createDataFrame(rows, "lang string, text string")))
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    return train_language_filter(with_clashes(labelled))
 
 
 @pytest.fixture(scope="module")

@@ -62,7 +62,8 @@ def test_result_equals_a_plain_count(spark, options):
 
 
 def test_the_index_holds_counts_and_keepers(spark, tmp_path):
-    docs = documents(spark, [(n, f"{NOTICE}\n{NOTICE}\nonly in document number {n}") for n in range(5)])
+    rows = [(n, f"{NOTICE}\n{NOTICE}\nonly in document number {n}") for n in range(5)]
+    docs = documents(spark, rows)
     shard = build_line_index(docs, f"{tmp_path}/the index 100%").load(0)
     assert (shard.counts.tolist(), shard.keepers.tolist()) == ([5], [4])
 

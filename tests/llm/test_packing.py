@@ -35,14 +35,16 @@ def test_the_queue_finds_what_trying_every_transition_finds(seed):
 
 @pytest.mark.parametrize("window", [50, 2048])
 def test_pieces_tile_the_documents_and_the_sequences(spark, tokenizer, window):
-    sequences = pack_sequences(documents(spark, awkward_rows()), tokenizer, window, section_documents=8)
+    docs = documents(spark, awkward_rows())
+    sequences = pack_sequences(docs, tokenizer, window, section_documents=8)
     pieces = iter(sequence_pieces(sequences).orderBy("sequence_id", "offset").collect())
     filled = {}
     for doc_id, text in in_id_order(awkward_rows()):
         wanted, found = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], []
         while len(found) < len(wanted):
             piece = next(pieces)
-            assert (piece.doc_id, piece.start, piece.doc_tokens) == (doc_id, len(found), len(wanted))
+            assert (piece.doc_id, piece.start) == (doc_id, len(found))
+            assert piece.doc_tokens == len(wanted)
             assert piece.offset == filled.get(piece.sequence_id, 0)
             assert 4 * piece.length == len(piece.ids) > 0
             filled[piece.sequence_id] = piece.offset + piece.length

@@ -19,7 +19,7 @@ def base_counts(text):
     lines = [line for line in text.split("\n") if re.search(word, line)]
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
     seen = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(3)})
+    repeated = len({i + k for i, own in enumerate(windows) if seen[own] > 1 for k in range(3)})
     return (
         len(words),
         sum(map(len, words)),

@@ -33,7 +33,8 @@ QUERIES = [
 def empty_corpus(spark, sample_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("corpus"))
     for name in TABLES:
-        queries.corpus_table(spark, sample_dir, name).limit(0).write.parquet(table_path(folder, name))
+        no_rows = queries.corpus_table(spark, sample_dir, name).limit(0)
+        no_rows.write.parquet(table_path(folder, name))
     return folder
 
 
@@ -98,7 +99,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, str(tmp_path)).checkpoint()
         assert kept.dtypes == docs.dtypes
-        losses.append({id for (id,) in docs.select("doc_id").exceptAll(kept.select("doc_id")).collect()})
+        lost = docs.select("doc_id").exceptAll(kept.select("doc_id"))
+        losses.append({doc_id for (doc_id,) in lost.collect()})
         docs = kept
     assert losses == [{*range(11), None, 800}, set(), {100, 601}, {700}]
     assert_rows(docs.where(F.col("text").contains(notice)).select("doc_id"), [(502,)])

@@ -79,7 +79,8 @@ def test_components_equal_those_of_all_pairs(spark):
     groups = components(prints, near(prints))
 
     def first(value):
-        return min((i for i, other in rows if other in groups[value] and i is not None), default=None)
+        members = [doc_id for doc_id, other in rows if other in groups[value]]
+        return min(set(members) - {None}, default=None)
 
     assert max(map(len, groups.values())) > 2
     found = simhash.near_duplicate_groups(documents(spark, with_copies()))

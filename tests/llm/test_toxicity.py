@@ -73,5 +73,6 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     docs, labels = (corpus_table(spark, folder, name) for name in ("documents", "labels"))
     chain = toxicity.train_chain(toxicity.labelled_sample(docs, labels.where("doc_id % 4 > 0")))
     scored = toxicity.score_toxicity(docs, chain).join(labels.where("doc_id % 4 = 0"), "doc_id")
-    flagged = dict(scored.groupBy("toxic").agg(F.avg((F.col("p_toxic") > 0.5).cast("int"))).collect())
+    share = F.avg((F.col("p_toxic") > 0.5).cast("int"))
+    flagged = dict(scored.groupBy("toxic").agg(share).collect())
     assert flagged[1] > 0.85 and flagged[0] < 0.01

@@ -64,14 +64,15 @@ def test_archives_are_plain_gzip_with_fresh_headers(folder):
     archives = list((folder / "once/archives").iterdir())
     texts = [gzip.decompress(archive.read_bytes()).decode() for archive in archives]
     assert len(archives) > 2 and "".join(texts).count(LARGE) == 1
-    assert len(re.findall("WARC-Refers-To-Target-URI: https://example.org/19\r", "".join(texts))) == 21
+    assert "".join(texts).count("WARC-Refers-To-Target-URI: https://example.org/19\r") == 21
     for archive, text in zip(archives, texts):
         assert text.startswith("WARC/1.1\r\nWARC-Type: warcinfo\r\n")
         assert re.findall("WARC-Filename: (.*)\r", text) == [archive.name]
 
 
 def test_deduplicating_a_bare_folder_again_changes_nothing(spark, folder, tmp_path):
-    warc.deduplicate_archives(warc.read_archives(spark, f"{folder}/once/archives"), f"{tmp_path}/new")
+    headers = warc.read_archives(spark, f"{folder}/once/archives")
+    warc.deduplicate_archives(headers, f"{tmp_path}/new")
     columns = ["page_id", "record_type", "payload_bytes", "payload_digest", "refers_to"]
     once, twice = (
         warc.resolve_revisits(warc.read_archives(spark, place)).select(*columns)
