@@ -28,7 +28,10 @@ from linernotes.streaming import (
     windows,
 )
 
-JOBS: Sequence[Callable[..., Any]] = (
+Jobs = Sequence[Callable[..., Any]]
+
+PURPOSE = "Music metadata jobs for Spark."
+JOBS: Jobs = (
     harvest.harvest,
     harvest.harvest_files,
     harvest.merge_catalog,
@@ -91,13 +94,11 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., Any]) -> N
         command.add_argument("--show", type=int, metavar="ROWS", help="print rows of the result")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
-    parser = argparse.ArgumentParser(
-        prog="linernotes", description="Music metadata jobs for Spark."
-    )
+def build_parser(jobs: Jobs = JOBS, purpose: str = PURPOSE) -> argparse.ArgumentParser:
+    """The parser with a command for each job."""
+    parser = argparse.ArgumentParser(prog="linernotes", description=purpose)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in JOBS:
+    for job in jobs:
         name, description = job.__name__.replace("_", "-"), inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -106,9 +107,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, purpose: str = PURPOSE) -> None:
     """Run one command. An error in the job ends the process with that error."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, purpose).parse_args(arguments))
     job, rows_to_show = options.pop("job"), options.pop("show", None)
     result = job(SparkSession.getActiveSession() or build_session(), **options)
     if isinstance(result, StreamingQuery):
