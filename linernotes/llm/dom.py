@@ -4,7 +4,7 @@ Inline markup makes no nodes, so a leaf is a whole run of text between two block
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -55,17 +55,18 @@ _DEEPEST = 100
 class Node:
     """A block or a run of text.
 
-    ``label`` is what must be equal for two nodes to match. ``furniture`` says that the markup names
-    the block as a menu, advert, comment or the like, ``declared`` that it is or holds an element
-    for main content, and ``headline`` that it is or holds an ``h1``.
+    ``label`` is what must be equal for two nodes to match. ``furniture`` holds the words by which
+    the markup names the block as a menu, advert, comment or the like. ``declared`` says that it is
+    or holds an element for main content, and ``headline`` that it is or holds an ``h1``.
     """
 
     tag: str
     label: str
     children: list["Node"] = field(default_factory=list)
-    furniture: bool = False
+    furniture: Set[str] = frozenset()
     declared: bool = False
     headline: bool = False
+    paragraphs: int = 0
     text: str = ""
     links: int = 0
     link_chars: int = 0
@@ -81,6 +82,21 @@ class Node:
                 waiting.extend(reversed(node.children))
 
 
+def _is_misnamed(node: Node, parent: Node) -> bool:
+    """Whether furniture with a headline is rather the article's own header, or wraps the article.
+
+    A form around the whole page does that, as does a layout that is named after its sidebar.
+    """
+    if node.furniture == {"header"} and parent.tag not in ("body", "html"):
+        return not any(child.furniture or _has_links(child) for child in node.children)
+    holds_article = node.declared or (node.paragraphs > 1 and node.tag in ("div", "form"))
+    return holds_article and "hidden" not in node.furniture
+
+
+def _has_links(node: Node) -> bool:
+    return any(leaf.links for leaf in node.leaves())
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -93,15 +109,17 @@ class _TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID or tag in ("html", "head"):
-            if tag in ("br", "hr"):
+            if tag in ("br", "hr") and self._visible():
                 self._run.append(" ")
             return
         node = self._element(tag, {name: value or "" for name, value in attrs})
         if tag in _BLOCKS:
             self._end_run()
-            while self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ()):
+            if self._open[-1].tag not in _UNSEEN:
+                self._close_through("p")
+            while self._open[-1].tag in _ENDED_BY.get(tag, ()):
                 self._close()
-            if self._open[-1].tag in _BLOCKS or len(self._open) == 1:
+            if self._visible():
                 self._open[min(len(self._open), _DEEPEST) - 1].children.append(node)
         elif not node.furniture and not self._open_tags.get(tag):
             self._in_link |= tag == "a"
@@ -111,15 +129,14 @@ class _TreeBuilder(HTMLParser):
         self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
 
     def handle_endtag(self, tag: str) -> None:
-        self._in_link &= tag != "a"
+        self._in_link &= tag not in ("a", "li", "p")
         if tag in _BLOCKS:
             self._end_run()
-        if self._open_tags.get(tag) and tag != "body":
-            while self._close().tag != tag:
-                pass
+        if tag != "body":
+            self._close_through(tag)
 
     def handle_data(self, data: str) -> None:
-        if self._open[-1].tag in _BLOCKS or len(self._open) == 1:
+        if self._visible():
             self._run.append(data)
             self._link_chars += len(data) * self._in_link
 
@@ -130,6 +147,10 @@ class _TreeBuilder(HTMLParser):
         while len(self._open) > 1:
             self._close()
 
+    def _visible(self) -> bool:
+        """Only inline elements that hide their content are ever kept open."""
+        return self._open[-1].tag in _BLOCKS or len(self._open) == 1
+
     def _element(self, tag: str, attributes: dict[str, str]) -> Node:
         words = {tag} & _FURNITURE_TAGS
         label, hidden, role = tag, tag in _UNSEEN, attributes.get("role")
@@ -143,20 +164,27 @@ class _TreeBuilder(HTMLParser):
             hidden |= "hidden" in attributes or bool(styled_away)
         if self._open_tags.get("article") or self._open_tags.get("main"):
             words -= {"header"}
+        if hidden:
+            words.add("hidden")
         declared = tag in ("article", "main") or role in ("article", "main")
-        return Node(tag, label, [], hidden or bool(words), declared, tag == "h1")
+        return Node(tag, label, [], words, declared, tag == "h1", tag == "p")
 
     def _close(self) -> Node:
         node = self._open.pop()
+        parent = self._open[-1]
         self._open_tags[node.tag] -= 1
-        # A form around the whole page, or a menu that was never closed, is not furniture.
-        if node.declared and node.headline and node.tag in _BLOCKS:
-            node.furniture = False
+        if node.furniture and node.headline and _is_misnamed(node, parent):
+            node.furniture = frozenset()
         if not node.furniture:
-            self._open[-1].declared |= node.declared
-            self._open[-1].headline |= node.headline
+            parent.declared |= node.declared
+            parent.headline |= node.headline
+            parent.paragraphs += node.paragraphs
         return node
 
+    def _close_through(self, tag: str) -> None:
+        while self._open_tags.get(tag) and self._close().tag != tag:
+            pass
+
     def _end_run(self) -> None:
         if text := " ".join("".join(self._run).split()):
             parent = next((node for node in reversed(self._open) if node.tag in _BLOCKS), self.root)

@@ -2,12 +2,14 @@
 
 Pages are aligned by simple tree matching (Yang, 1991) and merged into one tree, the wrapper, whose
 leaves count the texts that pages have there. A text that nearly all pages have at a leaf is
-template. The rest varies, and the content is the slot in which most of the varying text lies.
+template, and so is a stock of texts that take turns there. The rest varies, and the content is the
+slot in which most of the varying text lies.
 """
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 from linernotes.llm.dom import PROSE_TAGS, TEXT, Node
@@ -16,6 +18,7 @@ CONSTANT_SHARE = 0.8
 LEAST_PAGES = 2
 # Articles do share a headline or a paragraph now and then, so prose needs more evidence.
 LEAST_PAGES_FOR_PROSE = 6
+LEAST_PAGES_FOR_ROTATION = 12
 
 # Matching costs the product of two trees' sizes, so a wrapper stops growing. A node of a page that
 # finds no partner counts as varying, and loses no text.
@@ -37,20 +40,35 @@ class Slot(NamedTuple):
     prose: bool
 
 
-@dataclass(slots=True, eq=False)
+@dataclass(eq=False)
 class Pattern:
-    """A node of a wrapper: how many pages have it, and how many have each text at it."""
+    """A node of a wrapper: how many pages have it, and how many have each text at it.
+
+    Its verdicts are asked for only once all pages are merged.
+    """
 
     label: str
     children: list["Pattern"] = field(default_factory=list)
     pages: int = 0
     texts: Counter[str] = field(default_factory=Counter)
-    varying_chars: int | None = None
 
-    def is_template(self, text: str, prose: bool) -> bool:
-        """Whether the text is constant here."""
+    @cached_property
+    def rotates(self) -> bool:
+        """Whether each page shows one text of a small stock here, as an advert slot does."""
+        shown_again = sum(count for count in self.texts.values() if count > 1)
+        one_each = self.texts.total() == self.pages >= LEAST_PAGES_FOR_ROTATION
+        return one_each and shown_again >= CONSTANT_SHARE * self.pages
+
+    @cached_property
+    def varying_chars(self) -> int:
+        """The characters of all distinct texts here that are not template."""
+        return sum(len(text) for text in self.texts if not self.is_template(text))
+
+    def is_template(self, text: str, prose: bool = False) -> bool:
+        """Whether the text is constant here or, outside prose, one of a rotating stock."""
         least = LEAST_PAGES_FOR_PROSE if prose else LEAST_PAGES
-        return self.texts[text] >= max(least, CONSTANT_SHARE * self.pages)
+        constant = self.texts[text] >= max(least, CONSTANT_SHARE * self.pages)
+        return constant or (self.rotates and not prose)
 
 
 def _repeats(node: Node) -> bool:
@@ -61,7 +79,7 @@ def _repeats(node: Node) -> bool:
 
 def outline(nodes: list[Node], prose: bool = False) -> Slot:
     """The nodes as one slot, in which each run of like children is folded into one slot again."""
-    prose = prose or nodes[0].tag in PROSE_TAGS or nodes[0].tag == "article"
+    prose = prose or nodes[0].tag in PROSE_TAGS
     runs: list[list[Node]] = []
     for child in (child for node in nodes if not node.furniture for child in node.children):
         if runs and runs[-1][0].label == child.label and _repeats(child) and _repeats(runs[-1][0]):
@@ -169,15 +187,10 @@ class Wrapper:
 
 def _weight(slot: Slot, pattern: Pattern) -> float:
     """The varying characters outside links at a leaf, as a mean over the site and this page."""
-
-    def varying(texts: Iterable[str]) -> int:
-        return sum(len(text) for text in texts if not pattern.is_template(text, prose=False))
-
-    if pattern.varying_chars is None:
-        pattern.varying_chars = varying(pattern.texts)
     chars = sum(len(node.text) for node in slot.nodes)
+    varying = sum(len(node.text) for node in slot.nodes if not pattern.is_template(node.text))
     unlinked = max(1 - sum(node.link_chars for node in slot.nodes) / chars, _TEMPLATE_WEIGHT)
-    own = _TEMPLATE_WEIGHT * chars + varying(node.text for node in slot.nodes)
+    own = _TEMPLATE_WEIGHT * chars + varying
     return unlinked * (own + pattern.varying_chars) / (pattern.pages + 1)
 
 

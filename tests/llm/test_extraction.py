@@ -25,6 +25,10 @@ LAYOUTS = {
     "all in a form": """<form><div class="has-sidebar"><article><h1>{title}</h1>{body}
         <p>Follow us for more.</p></article><div class="sideBar widget">{long}</div>
         </div></form>""",
+    "rotating advert": """<article><h1>{title}</h1><div class="k">{turn}</div>{body}</article>""",
+    "misleading names": """<div class="sidebar-left"><header><h1>Site</h1>{links}</header>
+        <div class="post"><div class="post-header"><h1>{title}</h1></div>{body}</div>
+        <div class="z"><div class="u"><b>{turn}</b><p>{other}</p></div></div></div>""",
     "long template": """<div class="x"><p>{fixed}</p></div>
         <div class="y"><h2>{title}</h2>{body}</div>""",
 }
@@ -39,6 +43,7 @@ def page(layout, n):
         links=f"<ul>{''.join(f'<li><a href=/{k}>{prose(n + k, 2)}</a>' for k in range(5))}</ul>",
         other=prose(-n - 1, 8),
         long=prose(-n - 1, 400),
+        turn=prose(n % 3, 9, "de"),
         fixed=prose(77, 600),
     )
     html = f"<html><head><title>{title}</title></head><body>{body}"
@@ -52,7 +57,7 @@ def extracted(*htmls):
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_a_site_gives_its_articles(layout):
-    htmls, texts = zip(*[page(layout, n) for n in range(8)])
+    htmls, texts = zip(*[page(layout, n) for n in range(14)])
     assert extracted(*htmls) == list(texts)
 
 
@@ -88,11 +93,12 @@ def test_copies_of_an_article_are_not_template(layout):
         ("<p>a <span class=ad><span>b</span> c</span>d <i hidden>e</i><button>f</button>", "a d"),
         ("<nav>menu<article><h1>a</h1><p>b <a href=x>c</a></article>", "a b c"),
         ("<p title='a > b'>1 < 2</div></b>", "1 < 2"),
+        ("<p>a <span class=ad>never closed<p>b", "a b"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<article></article><footer>only this</footer>", ""),
         ("<![unknown[ x ]]><p>a</p><![", "a"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_markup(html, text):
     assert extracted(html) == [text]
