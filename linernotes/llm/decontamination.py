@@ -4,11 +4,14 @@ An item that may have k errors is split into k + 1 pieces, of which every occurr
 intact (Wu and Manber, 1992). Exact hits of the pieces are found by hashing, and the words around
 them are verified by bit-parallel edit distance (Myers, 1999). No occurrence is missed.
 
-Words are compared without case and punctuation. The corpus is scanned where it lies, with no
-shuffle, once for each block of the benchmark. A block has a bounded size and is broadcast.
+Words are compared without case and punctuation. The benchmark is broadcast in blocks of bounded
+size, and the corpus is scanned where it lies, once for each. One block needs no shuffle at all.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -24,10 +27,12 @@ from linernotes.llm.texts import (
     slices,
     whole_text,
 )
+from linernotes.operators.skew import skew_join
 from linernotes.sources.scratch import materialise
 
 ERROR_PERCENT = 20
 LEAST_WORDS = 5
+PASSAGE_WORDS = 10
 BLOCK_BYTES = 32 << 20
 
 _CHAIN = np.uint64(0xD6E8FEB86659FD93)
@@ -36,17 +41,20 @@ _LEAST_SIEVE_BITS = 20
 _MATCHES = "array<struct<distance: long, item_id: long>>"
 _MATCHES_TYPE = pa.list_(pa.struct({"distance": pa.int64(), "item_id": pa.int64()}))
 
+# An item's number in the benchmark, and its id, which may be null or repeated.
+Item = tuple[int, int | None]
+
 
 class PieceIndex(NamedTuple):
-    """A block of items as hashed words, and their pieces in the order of the pieces' hashes."""
+    """A block of patterns as hashed words, and their pieces in the order of the pieces' hashes."""
 
-    item_ids: list[int | None]
+    items: list[Item]
     words: np.ndarray
     offsets: np.ndarray
     budgets: np.ndarray
     piece_lengths: list[int]
     piece_hashes: np.ndarray
-    piece_items: np.ndarray
+    piece_patterns: np.ndarray
     piece_starts: np.ndarray
     sieve: np.ndarray
 
@@ -79,55 +87,55 @@ def _run_hashes(words: np.ndarray, lengths: Sequence[int]) -> Iterator[tuple[int
         hashes = hashes[:-1] * _CHAIN + words[length:]
 
 
-def index_items(
-    items: Sequence[tuple[int | None, str]], error_percent: int, least_words: int
+def index_patterns(
+    patterns: Sequence[tuple[Item, str]], error_percent: int, least_words: int
 ) -> PieceIndex:
-    """Split ``(item_id, text)`` pairs evenly into one piece more than each may have errors."""
-    texts = pa.array([text for _, text in items], pa.string())
+    """Split each text evenly into one piece more than it may have errors."""
+    texts = pa.array([text for _, text in patterns], pa.string())
     parts = map(folded_words, (texts[part] for part in slices(texts)))
     words, sizes = map(np.concatenate, zip(*[(p.hashes(), np.diff(p.offsets)) for p in parts]))
     offsets = np.concatenate([[0], np.cumsum(sizes)])
     budgets = sizes * error_percent // 100
     n_pieces = np.where(sizes >= max(least_words, 1), budgets + 1, 0)
-    item = np.repeat(np.arange(len(sizes)), n_pieces)
+    pattern = np.repeat(np.arange(len(sizes)), n_pieces)
     number = concatenated_ranges(np.zeros_like(n_pieces), n_pieces)
-    starts = number * sizes[item] // n_pieces[item]
-    lengths = (number + 1) * sizes[item] // n_pieces[item] - starts
+    starts = number * sizes[pattern] // n_pieces[pattern]
+    lengths = (number + 1) * sizes[pattern] // n_pieces[pattern] - starts
     distinct_lengths = np.unique(lengths).tolist()
-    hashes = np.empty(len(item), np.uint64)
+    hashes = np.empty(len(pattern), np.uint64)
     for length, runs in _run_hashes(words, distinct_lengths):
-        hashes[lengths == length] = runs[(offsets[item] + starts)[lengths == length]]
+        hashes[lengths == length] = runs[(offsets[pattern] + starts)[lengths == length]]
     sieve_bits = max(len(hashes).bit_length() + _SIEVE_BITS_PER_PIECE, _LEAST_SIEVE_BITS)
     sieve = np.zeros(1 << sieve_bits, bool)
     sieve[hashes.view(np.int64) & len(sieve) - 1] = True
     order = np.argsort(hashes)
-    pieces = (hashes[order], item[order], starts[order])
-    item_ids = [item_id for item_id, _ in items]
-    return PieceIndex(item_ids, words, offsets, budgets, distinct_lengths, *pieces, sieve)
+    pieces = (hashes[order], pattern[order], starts[order])
+    items = [item for item, _ in patterns]
+    return PieceIndex(items, words, offsets, budgets, distinct_lengths, *pieces, sieve)
 
 
 def _stretches(
     index: PieceIndex, words: np.ndarray, offsets: np.ndarray
 ) -> Iterator[tuple[int, int, int, int]]:
-    """``(text, item, start, stop)`` for the words around piece hits, merged where they overlap."""
+    """``(text, pattern, start, stop)`` for the words around piece hits, without overlaps."""
     found = [np.empty((0, 4), np.int64)]
     for _, runs in _run_hashes(words, index.piece_lengths):
         at = np.flatnonzero(index.sieve[runs.view(np.int64) & len(index.sieve) - 1])
         first = np.searchsorted(index.piece_hashes, runs[at])
         hits = np.searchsorted(index.piece_hashes, runs[at], "right") - first
         at, piece = np.repeat(at, hits), concatenated_ranges(first, hits)
-        text, item = np.searchsorted(offsets, at, "right") - 1, index.piece_items[piece]
-        begin, slack = at - index.piece_starts[piece], index.budgets[item]
-        end = begin + index.offsets[item + 1] - index.offsets[item]
+        text, pattern = np.searchsorted(offsets, at, "right") - 1, index.piece_patterns[piece]
+        begin, slack = at - index.piece_starts[piece], index.budgets[pattern]
+        end = begin + index.offsets[pattern + 1] - index.offsets[pattern]
         start = np.maximum(begin - slack, offsets[text])
-        found.append(np.c_[text, item, start, np.minimum(end + slack, offsets[text + 1])])
+        found.append(np.c_[text, pattern, start, np.minimum(end + slack, offsets[text + 1])])
     current = None
-    for text, item, start, stop in np.unique(np.concatenate(found), axis=0).tolist():
-        if current and current[:2] == (text, item) and start <= current[3]:
+    for text, pattern, start, stop in np.unique(np.concatenate(found), axis=0).tolist():
+        if current and current[:2] == (text, pattern) and start <= current[3]:
             start, stop = current[2], max(stop, current[3])
         elif current:
             yield current
-        current = (text, item, start, stop)
+        current = (text, pattern, start, stop)
     if current:
         yield current
 
@@ -136,25 +144,38 @@ def find_items(index: PieceIndex, texts: pa.Array) -> pa.Array:
     """For each text, the ``(distance, item_id)`` of every item that it holds within budget."""
     folded = folded_words(texts)
     words = folded.hashes()
-    best: list[dict[int, int]] = [{} for _ in range(len(texts))]
-    for text, item, start, stop in _stretches(index, words, folded.offsets):
-        pattern = index.words[index.offsets[item] : index.offsets[item + 1]]
-        distance = least_distance(pattern.tolist(), words[start:stop].tolist())
-        if distance <= best[text].get(item, index.budgets[item]):
-            best[text][item] = distance
+    best: list[dict[Item, int]] = [{} for _ in range(len(texts))]
+    for text, pattern, start, stop in _stretches(index, words, folded.offsets):
+        wanted = index.words[index.offsets[pattern] : index.offsets[pattern + 1]]
+        distance = least_distance(wanted.tolist(), words[start:stop].tolist())
+        if distance <= index.budgets[pattern]:
+            item = index.items[pattern]
+            best[text][item] = min(distance, best[text].get(item, distance))
     return pa.array(
-        [[(distance, index.item_ids[item]) for item, distance in own.items()] for own in best],
+        [[(distance, item_id) for (_, item_id), distance in own.items()] for own in best],
         _MATCHES_TYPE,
     )
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[int | None, str]]]:
-    """The distinct items, in blocks of at most so many bytes besides their last item."""
+def _passages(text: str, passage_words: int) -> Iterator[str]:
+    """From each line on, the fewest whole lines that have so many words."""
+    lines = [line for line in text.split("\n") if line.strip()]
+    before = list(accumulate((len(line.split()) for line in lines), initial=0))
+    for start in range(len(lines)):
+        if (stop := bisect_left(before, before[start] + passage_words)) <= len(lines):
+            yield "\n".join(lines[start:stop])
+
+
+def _blocks(
+    benchmark: DataFrame, passage_words: int, block_bytes: int
+) -> Iterator[list[tuple[Item, str]]]:
+    """The distinct items and their passages, in blocks of so many bytes besides the last item."""
     items = benchmark.select(long_id("item_id"), whole_text().alias("text")).distinct()
     block, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        block.append((item_id, text))
-        size += len(text.encode()) + 1
+    for number, (item_id, text) in enumerate(items.toLocalIterator()):
+        for pattern in {text, *_passages(text, passage_words)}:
+            block.append(((number, item_id), pattern))
+            size += len(pattern.encode()) + 1
         if size >= block_bytes:
             yield block
             block, size = [], 0
@@ -167,34 +188,44 @@ def _with_matches(
     benchmark: DataFrame,
     error_percent: int = ERROR_PERCENT,
     least_words: int = LEAST_WORDS,
+    passage_words: int = PASSAGE_WORDS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be at least 0 and below 100")
 
-    def matches_in(block: list[tuple[int | None, str]]) -> Column:
-        index = index_items(block, error_percent, least_words)
+    def matches_in(block: list[tuple[Item, str]]) -> Column:
+        index = index_patterns(block, error_percent, least_words)
         shared = docs.sparkSession.sparkContext.broadcast(tuple(index))
         return per_text(
             lambda texts: find_items(PieceIndex(*shared.value), texts), _MATCHES, "row.text"
         )
 
-    rows = docs.select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches"))
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        # Storing the rows between blocks keeps a worker from holding two blocks at once.
-        rows = materialise(rows) if number else rows
-        rows = rows.withColumn("matches", F.concat("matches", matches_in(block)))
-    return rows
+    rows = docs.select(F.struct("*").alias("row"), F.md5(whole_text()).alias("digest"))
+    earlier, last = [], F.array().cast(_MATCHES)
+    for number, block in enumerate(_blocks(benchmark, passage_words, block_bytes)):
+        # Only the hits of a finished block are kept, so no worker holds two blocks at once.
+        if number:
+            earlier.append(materialise(rows.select("digest", F.explode(last).alias("match"))))
+        last = matches_in(block)
+    if earlier:
+        hits = reduce(DataFrame.union, earlier).groupBy("digest")
+        rows = skew_join(rows, hits.agg(F.collect_set("match").alias("earlier")), "digest", "left")
+        last = F.concat(F.coalesce("earlier", F.array()), last)
+    return rows.select("row", F.array_distinct(last).alias("matches"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """``(doc_id, matches)`` for every row: the ``(distance, item_id)`` of its items, closest first.
 
     The benchmark has ``item_id`` and ``text``. A text holds an item if some stretch of it is within
-    ``error_percent`` of the item's words, rounded down, in word edits. Items of fewer than
-    ``least_words`` words, so null and empty ones, would occur by chance and match nothing. Repeated
-    items count once, and equally close ones are in the order of their ids. A null or empty text
-    has no matches. ``block_bytes`` bounds memory and changes no result.
+    ``error_percent`` of the item's words, rounded down, in word edits. Whole lines of an item with
+    ``passage_words`` words are looked for in the same way, unless that is 0: removing repeated
+    lines from a corpus leaves just such remnants of the items that leaked most often.
+
+    Items of fewer than ``least_words`` words, so null and empty ones, would occur by chance and
+    match nothing. Repeated items count once, and equally close ones are in the order of their ids.
+    A null or empty text has no matches. ``block_bytes`` bounds memory and changes no result.
     """
     found = _with_matches(docs, benchmark, **options)
     return found.select("row.doc_id", F.sort_array("matches").alias("matches"))

@@ -56,9 +56,8 @@ def test_every_occurrence_within_budget_is_found_and_no_other(spark, block_bytes
         return [(edits, item_id) for edits, item_id, size in distances if 5 <= size >= 5 * edits]
 
     wanted = [(doc_id, matches(text)) for doc_id, text in rows]
-    found = find_contamination(
-        documents(spark, rows), benchmark(spark, items + items[:2]), block_bytes=block_bytes
-    )
+    tables = documents(spark, rows), benchmark(spark, items + items[:2])
+    found = find_contamination(*tables, passage_words=0, block_bytes=block_bytes)
     assert_rows(found, wanted)
     assert 60 < sum(bool(own) for _, own in wanted) < 115
 
@@ -71,3 +70,11 @@ def test_the_filter_reads_whole_texts_and_never_across_two(spark):
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [*halves, (1, None)])
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 4
+
+
+def test_some_whole_lines_of_an_item_give_it_away(spark):
+    lines = [prose(n, size).replace("\n", " ") for n, size in enumerate([9, 40, 6, 4])]
+    remnants = [lines[0], f"{lines[2]}\n{lines[3]}", " ".join(lines)]
+    docs = documents(spark, [(n, f"{prose(50 + n)} {text}") for n, text in enumerate(remnants)])
+    found = find_contamination(docs, benchmark(spark, [(7, "\n".join(lines))]))
+    assert_rows(found, [(0, []), (1, [(0, 7)]), (2, [(0, 7)])])
