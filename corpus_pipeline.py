@@ -7,6 +7,7 @@ but the last return documents with the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.cli import main
 from linernotes.llm.decontamination import drop_contaminated
 from linernotes.llm.line_dedup import drop_repeated_lines
 from linernotes.llm.packing import pack_sequences, sequence_pieces
@@ -14,7 +15,8 @@ from linernotes.llm.quality import drop_low_quality
 from linernotes.llm.queries import PACKING_TOKENIZER, corpus_table
 from linernotes.llm.simhash import drop_near_duplicates
 from linernotes.llm.tokens import load_tokenizer
-from linernotes.sources.scratch import materialise
+from linernotes.sources.filesystem import require_absent
+from linernotes.sources.scratch import materialise, owned_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +60,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    rows = corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents.
+
+    Each result is stored in the shared folder, and is removed once the next one is complete.
+    """
+    rows, release_earlier = corpus_table(spark, sf_dir, "documents"), lambda: None
     for _, stage in STAGES:
-        rows = materialise(stage(spark, rows, sf_dir))
+        with owned_tables(spark) as release:
+            rows = materialise(stage(spark, rows, sf_dir))
+        release_earlier()
+        release_earlier = release
     return rows
+
+
+def prepare(spark: SparkSession, tables: str, output: str) -> None:
+    """Run the pipeline on a folder with documents and benchmark, and write the packed pieces."""
+    require_absent(spark, output)
+    run(spark, tables).write.parquet(output)
+
+
+if __name__ == "__main__":
+    main(jobs=[prepare], purpose="From raw documents to packed training sequences.")
