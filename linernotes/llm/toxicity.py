@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from linernotes.llm.logistic import SparseRows, fit_logistic, sigmoid
 from linernotes.llm.texts import folded_words, long_id, per_text, whole_text
+from linernotes.sources.scratch import materialise
 
 SAMPLE_ROWS = 16_000
 FOLDS = 4
@@ -34,7 +35,7 @@ CATEGORIES = (*CUE_WORDS, "veiled", "toxic")
 
 # The terms of a text are its words and their beginnings, which stand in for stems.
 _STEM_BYTES = 6
-_TERM_BITS = 40
+_TERM_BITS = 31
 # Term rates are taken as if each text were longer by so many words, which calms short texts.
 _EXTRA_WORDS = 100
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
@@ -81,7 +82,7 @@ def _terms_of(texts: pa.Array) -> _Terms:
     keys, counts = np.unique(keys, return_counts=True)
     rows, terms = np.divmod(keys, 1 << _TERM_BITS)
     values = _TERM_SCALE * np.sqrt(counts / (sizes[rows] + _EXTRA_WORDS))
-    return _Terms(rows, terms, values.astype(np.float32), len(texts))
+    return _Terms(rows, terms.astype(np.int32), values.astype(np.float32), len(texts))
 
 
 def _term_lists(texts: pa.Array) -> pa.Array:
@@ -143,7 +144,8 @@ def labelled_sample(
         for category, cues in cue_words.items()
     }
     veiled = F.col("toxic") & ~F.array_contains(F.array(F.lit(False), *kinds), True)
-    return texts.withColumns(kinds).select("doc_id", "text", *kinds, veiled.alias("veiled"), "toxic")
+    categorised = texts.withColumns(kinds)
+    return categorised.select("doc_id", "text", *kinds, veiled.alias("veiled"), "toxic")
 
 
 def train_chain(
@@ -158,16 +160,11 @@ def train_chain(
     out together. A null label leaves its row out of that link.
     """
     targets = F.array(*[F.coalesce(F.col(name).cast("int"), F.lit(-1)) for name in categories])
-    drawn = (
-        labelled.select(
-            F.xxhash64(whole_text()).alias("draw"),
-            targets.alias("targets"),
-            per_text(_term_lists, "array<struct<term: long, value: float>>").alias("terms"),
-        )
-        .orderBy("draw", "targets")
-        .limit(sample_rows)
-        .toArrow()
-    )
+    rows = labelled.select(F.xxhash64(whole_text()).alias("draw"), targets.alias("targets"), "text")
+    order = ["draw", "targets"]
+    listed = per_text(_term_lists, "array<struct<term: int, value: float>>").alias("terms")
+    stored = materialise(rows.orderBy(*order).limit(sample_rows))
+    drawn = stored.orderBy(*order).select(*order, listed).toArrow()
     pairs = pc.list_flatten(drawn["terms"])
     numbered = pc.struct_field(pairs, "term").dictionary_encode().combine_chunks()
     sample = _Terms(
