@@ -19,6 +19,7 @@ from linernotes.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
@@ -78,7 +79,7 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a stored copy."""
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.option(_SUCCESS_MARKER, False).parquet(path)
     _made_in_block.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

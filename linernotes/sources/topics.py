@@ -5,22 +5,23 @@ Consumers get the columns of ``schemas.MESSAGE``. Producers give ``msg_value``,
 """
 
 from abc import ABC, abstractmethod
+from functools import partial
 from urllib.parse import parse_qsl
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linernotes.operators.ordering import IDS_PER_PARTITION, Ordering, sum_before, with_running
+from linernotes.operators.ordering import IDS_PER_PARTITION
 from linernotes.operators.skew import skew_join
 from linernotes.schemas import MESSAGE, MESSAGE_KEY
 from linernotes.sources import filesystem
 from linernotes.sources.commits import AppendTable, hash_bucket
+from linernotes.sources.scratch import materialise, short_lived_tables
 from linernotes.sources.tables import stream_parquet
 
 PARTITIONS = 8
 
-_SENDER_CHUNKS = 1024
 _KAFKA_SCHEME = "kafka://"
 _PAYLOAD = ("msg_key", "msg_value")
 
@@ -85,15 +86,17 @@ class FolderTopic(Topic):
             send = {"label": label, "before": ends, "after": after}
             filesystem.write_note(self.spark, note, send)
 
-        placed = _by_sender(messages, sender, len(ends)) if sender else _spread(messages, len(ends))
-        offset = F.lit(ends).cast("array<long>")[F.col("partition_id")] + F.col("msg_offset")
-        sent = _with_key(placed).withColumns({"msg_offset": offset, "sent_at": F.now()})
-        sends.append(sent, label, note_ends)
+        end = F.lit(ends).cast("array<long>")[F.col("partition_id")]
+        envelope = {"msg_offset": end + F.col("msg_offset"), "sent_at": F.now()}
+        with short_lived_tables(self.spark):
+            place = partial(_by_sender, sender=sender) if sender else _by_task
+            sent = _with_key(place(messages, len(ends))).withColumns(envelope)
+            sends.append(sent, label, note_ends)
 
 
-def _spread(messages: DataFrame, partitions: int) -> DataFrame:
-    """Deal the messages out by their content, and number them from 0 in each partition."""
-    return messages.repartition(partitions, *messages.columns).withColumns(
+def _by_task(messages: DataFrame, partitions: int) -> DataFrame:
+    """Make each task a partition, with no shuffle, and number its messages from 0."""
+    return messages.coalesce(partitions).withColumns(
         {
             "partition_id": F.spark_partition_id().cast("long"),
             "msg_offset": F.monotonically_increasing_id() % IDS_PER_PARTITION,
@@ -101,19 +104,16 @@ def _spread(messages: DataFrame, partitions: int) -> DataFrame:
     )
 
 
-def _by_sender(messages: DataFrame, sender: str, partitions: int) -> DataFrame:
+def _by_sender(messages: DataFrame, partitions: int, sender: str) -> DataFrame:
     """Give each sender a range of one partition, in which any task can place a ``seq``."""
     senders = messages.groupBy(sender, hash_bucket(sender, partitions).alias("partition_id")).agg(
-        F.min("seq").alias("_first"), F.max("seq").alias("_last")
+        (F.max("seq") - F.min("seq") + 1).alias("span"), F.max("seq").alias("last")
     )
-    chunk = F.pmod(F.hash(sender), F.lit(_SENDER_CHUNKS))
-    ranges = with_running(
-        senders,
-        Ordering(["partition_id"], [sender], chunk),
-        _start=sum_before(F.col("_last") - F.col("_first") + 1),
-    )
-    offset = (F.col("_start") + F.col("seq") - F.col("_first")).alias("msg_offset")
+    end = F.sum("span").over(Window.partitionBy("partition_id").orderBy(sender))
+    shift = (end - F.col("last") - 1).alias("_shift")
+    ranges = materialise(senders.select(sender, "partition_id", shift))
     placed = skew_join(messages, ranges, sender, "left")
+    offset = (F.col("seq") + F.col("_shift")).alias("msg_offset")
     return placed.select(*messages.columns, "partition_id", offset)
 
 
