@@ -55,8 +55,8 @@ class AppendTable:
         if self.has(label):
             return
         # Two hidden levels keep the files from readers that match the first with a wildcard.
-        pending = f"{self.path}/_pending/_rows"
-        rows.write.save(pending, self.file_format, "overwrite")
+        pending = f"{self.path}/_pending/_{new_label()}"
+        rows.write.save(pending, self.file_format)
         if prepare:
             prepare(self._load(f"{pending}/part-*"))
         filesystem.rename(self.spark, pending, f"{self.path}/{label}")
@@ -129,20 +129,23 @@ class BucketedTables:
 
     def update(self, label: str, **tables: DataFrame) -> None:
         """Replace every bucket of the named tables that the rows given for it lie in."""
+        draft = f"_next/{new_label()}"
         for name, rows in tables.items():
-            rows.write.parquet(f"{self.folder}/_next/{name}", mode="overwrite")
-        schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-        self._record(label, schemas)
-        self._overwrite(label, schemas)
-
-    def _overwrite(self, label: str, schemas: dict[str, dict]) -> None:
-        for name, schema in schemas.items():
+            rows.write.parquet(f"{self.folder}/{draft}/{name}")
+        drafts = {name: (draft, rows.schema.jsonValue()) for name, rows in tables.items()}
+        self._record(label, drafts)
+        self._overwrite(label, drafts)
+        system, path = filesystem.locate(self.spark, f"{self.folder}/{draft}")
+        system.delete(path, True)
+
+    def _overwrite(self, label: str, drafts: dict[str, tuple[str, dict]]) -> None:
+        for name, (draft, schema) in drafts.items():
             reader = self.spark.read.schema(StructType.fromJson(schema))
-            rows = reader.parquet(f"{self.folder}/_next/{name}").hint("rebalance", BUCKET)
+            rows = reader.parquet(f"{self.folder}/{draft}/{name}").hint("rebalance", BUCKET)
             writer = rows.write.options(partitionOverwriteMode="dynamic").partitionBy(BUCKET)
             writer.parquet(f"{self.folder}/{name}", mode="overwrite")
         self._record(label, {})
 
-    def _record(self, label: str, unfinished: dict[str, dict]) -> None:
+    def _record(self, label: str, unfinished: dict[str, tuple[str, dict]]) -> None:
         note = {"label": label, "unfinished": unfinished, "settings": self.settings}
         filesystem.write_note(self.spark, self._note, note)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from linernotes.sources import files, filesystem, topics
+from linernotes.sources import files, filesystem, task_files, topics
 from linernotes.sources.commits import BUCKET, AppendTable, BucketedTables, buckets_of, hash_bucket
 from linernotes.sources.scratch import materialise, scratch_path, short_lived_tables
 from tests.awkward import START, TEXTS
@@ -54,6 +54,16 @@ def test_text_files_hold_exactly_their_parts(spark, tmp_path):
     assert_rows(read.select(files.file_number(), "body"), wanted)
 
 
+def test_a_task_that_fails_leaves_no_file_under_the_final_name(tmp_path):
+    with pytest.raises(OSError), task_files.created(f"{tmp_path}/data.bin") as file:
+        file.write(b"half")
+        raise OSError("staged loss of the task")
+    assert not (tmp_path / "data.bin").exists()
+    with task_files.created(f"{tmp_path}/data.bin") as file:
+        file.write(b"whole")
+    assert (tmp_path / "data.bin").read_bytes() == b"whole"
+
+
 def failing_rows(spark):
     return spark.range(0, 4, numPartitions=4).where("assert_true(id < 3) IS NULL")
 
