@@ -93,7 +93,8 @@ def _bloom_filter(grams: pa.Table) -> pa.Table:
 
 def train_language_filter(docs: DataFrame) -> LanguageFilter:
     """Learn from the ``text`` of every row that has a ``lang``. Repeated rows count each time."""
-    labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
+    named = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
+    labelled = named.where(F.col("lang").isNotNull())
     names = labelled.select("lang").distinct().limit(MOST_LANGUAGES + 1).collect()
     languages = sorted(name for (name,) in names)
     if len(languages) > MOST_LANGUAGES:
