@@ -42,7 +42,8 @@ class Topic(ABC):
         """Send the messages. ``label`` names this send, so that a transport can spot a repeat.
 
         Messages that are equal in the column ``sender`` reach one partition in the order of their
-        ``seq``, which counts up without gaps. They may be read twice, so keep them first.
+        ``seq``, which counts up without gaps. They may be read twice, so keep them first. Without a
+        sender, messages are sent from where they are, with no shuffle.
         """
 
 
