@@ -19,14 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.llm.texts import (
-    concatenated_ranges,
-    folded_words,
-    long_id,
-    per_text,
-    slices,
-    whole_text,
-)
+from linernotes.llm.texts import concatenated_ranges, long_id, per_text, whole_text, word_hashes
 from linernotes.operators.skew import skew_join
 from linernotes.sources.scratch import materialise
 
@@ -91,10 +84,8 @@ def index_patterns(
     patterns: Sequence[tuple[Item, str]], error_percent: int, least_words: int
 ) -> PieceIndex:
     """Split each text evenly into one piece more than it may have errors."""
-    texts = pa.array([text for _, text in patterns], pa.string())
-    parts = map(folded_words, (texts[part] for part in slices(texts)))
-    words, sizes = map(np.concatenate, zip(*[(p.hashes(), np.diff(p.offsets)) for p in parts]))
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    words, offsets = word_hashes(pa.array([text for _, text in patterns], pa.string()))
+    sizes = np.diff(offsets)
     budgets = sizes * error_percent // 100
     n_pieces = np.where(sizes >= max(least_words, 1), budgets + 1, 0)
     pattern = np.repeat(np.arange(len(sizes)), n_pieces)
@@ -142,10 +133,9 @@ def _stretches(
 
 def find_items(index: PieceIndex, texts: pa.Array) -> pa.Array:
     """For each text, the ``(distance, item_id)`` of every item that it holds within budget."""
-    folded = folded_words(texts)
-    words = folded.hashes()
+    words, offsets = word_hashes(texts)
     best: list[dict[Item, int]] = [{} for _ in range(len(texts))]
-    for text, pattern, start, stop in _stretches(index, words, folded.offsets):
+    for text, pattern, start, stop in _stretches(index, words, offsets):
         wanted = index.words[index.offsets[pattern] : index.offsets[pattern + 1]]
         distance = least_distance(wanted.tolist(), words[start:stop].tolist())
         if distance <= index.budgets[pattern]:

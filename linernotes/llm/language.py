@@ -10,6 +10,7 @@ whatever the size of the corpus, while the counts behind it cover all training d
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linernotes.llm.texts import folded_bytes, long_id, mix, per_text, slices, whole_text
+from linernotes.llm.texts import (
+    FRAGMENT_BYTES,
+    folded_bytes,
+    long_id,
+    mix,
+    per_text,
+    slices,
+    whole_text,
+)
 from linernotes.sources.scratch import materialise
 
 UNDETERMINED = "und"
@@ -47,15 +56,17 @@ class LanguageFilter(NamedTuple):
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the n-grams of the folded texts as integers, and how many each text has."""
+    """Bounded runs of the folded texts' n-grams as integers, and how many are from each text."""
     data, offsets = folded_bytes(texts)
     windows = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
     for order in ORDERS:
         inside = np.ones(len(data), bool)
         for back in range(1, order):
             inside[np.maximum(offsets[1:] - back, offsets[:-1])] = False
-        grams = windows & np.uint64((1 << 8 * order) - 1)
-        yield grams[inside], np.maximum(np.diff(offsets) - order + 1, 0)
+        ends = np.maximum(offsets[1:] - order + 1, offsets[:-1])
+        for start, stop in pairwise([*range(0, len(data), FRAGMENT_BYTES), len(data)]):
+            grams = windows[start:stop] & np.uint64((1 << 8 * order) - 1)
+            yield grams[inside[start:stop]], ends.clip(start, stop) - offsets[:-1].clip(start, stop)
 
 
 def _slots(grams: np.ndarray) -> list[np.ndarray]:

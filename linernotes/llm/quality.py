@@ -9,8 +9,8 @@ fitted on the count of each pattern of votes: at most ``3 ** len(rules)`` rows f
 """
 
 import string
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.llm.texts import long_id, per_text
+from linernotes.llm.texts import fragment_spans, long_id, per_text
 from linernotes.sources.scratch import materialise
 
 LEAST_WORDS = 50
@@ -27,6 +27,7 @@ MOST_REPEATED_PERCENT = 50
 LEAST_WORDS_TO_VOTE = 20
 
 _SYMBOLS = b"#*$%&|<>"
+_WHITE_SPACE = string.whitespace.encode()
 _CAPITALS = string.ascii_uppercase.encode()
 _NON_LETTERS = (string.punctuation + string.digits).encode()
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -111,38 +112,48 @@ class LabelModel(NamedTuple):
         return 1 / (1 + F.exp(-sum(evidence, F.lit(prior))))
 
 
-def _words_in_repeated_windows(words: list[bytes]) -> int:
-    first_at: dict[tuple[bytes, ...], int] = {}
-    windows = zip(words, words[1:], words[2:])
-    firsts = np.fromiter(map(first_at.setdefault, windows, range(len(words))), np.int64)
-    if len(first_at) == len(firsts):
+def _words(text: bytes) -> Iterator[bytes]:
+    return chain.from_iterable(text[span].split() for span in fragment_spans(text))
+
+
+def _words_in_repeated_windows(words: np.ndarray) -> int:
+    """Sorting the 3-word windows of numbered words brings equal ones side by side."""
+    columns = words[:-2], words[1:-1], words[2:]
+    order = np.lexsort(columns)
+    earlier, later = order[:-1], order[1:]
+    for column in columns:
+        equal = column[earlier] == column[later]
+        earlier, later = earlier[equal], later[equal]
+    if not len(earlier):
         return 0
-    repeated = np.bincount(firsts)[firsts] > 1
+    repeated = np.zeros(len(order), bool)
+    repeated[earlier] = repeated[later] = True
     return np.count_nonzero(np.convolve(repeated, [True] * 3))
 
 
 def _measure(text: bytes) -> Measures:
-    words = text.split()
-    frequencies = Counter(words)
+    # Each word is numbered by the place at which it first occurs.
+    words = np.fromiter(map({}.setdefault, _words(text), range(len(text))), np.int32)
+    frequencies = np.bincount(words)
     lines = [line for line in text.split(b"\n") if line.strip()]
-    letters = b"".join(words)
+    lettered = text.translate(None, _NON_LETTERS)
 
     def count(characters: bytes) -> int:
-        return len(letters) - len(letters.translate(None, characters))
+        return len(text) - len(text.translate(None, characters))
 
     return Measures(
         n_words=len(words),
-        word_chars=len(letters) - count(_CONTINUATION_BYTES),
+        word_chars=len(text) - count(_WHITE_SPACE + _CONTINUATION_BYTES),
         n_symbols=count(_SYMBOLS),
         n_dup_lines=len(lines) - len(set(lines)),
         n_repeat_words=_words_in_repeated_windows(words),
         n_lines=len(lines),
-        n_distinct_words=len(frequencies),
-        n_top_word=max(frequencies.values(), default=0),
+        n_distinct_words=np.count_nonzero(frequencies),
+        n_top_word=frequencies.max(initial=0),
         n_capitals=count(_CAPITALS),
-        n_non_letters=count(_NON_LETTERS),
-        n_letter_words=len(text.translate(None, _NON_LETTERS).split()),
-        n_exclamations=letters.count(b"!"),
+        n_non_letters=len(text) - len(lettered),
+        n_letter_words=sum(len(lettered[span].split()) for span in fragment_spans(lettered)),
+        n_exclamations=text.count(b"!"),
     )
 
 

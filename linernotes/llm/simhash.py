@@ -9,7 +9,7 @@ group of near copies down to buckets of bounded size. Each bucket gives a spanni
 links, and distributed connected components join the forests.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import count, cycle, repeat
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from linernotes.llm.texts import long_id, per_text
+from linernotes.llm.texts import fragment_spans, long_id, per_text
 from linernotes.operators.components import connected_components, follow, least_connected
 from linernotes.operators.skew import fan_out, skew_join
 from linernotes.sources.scratch import materialise, materialise_counted, materialise_measured
@@ -33,12 +33,24 @@ _BITS = 64
 _BUCKET = ["mask", "key"]
 
 
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """The shingles that end in each fragment of the text."""
+    words, longest = [], 0
+    for span in fragment_spans(text):
+        words = words[max(len(words) - size + 1, 0) :] + text[span].lower().split()
+        longest = max(longest, len(words))
+        yield map(b" ".join, zip(*[words[i:] for i in range(size)]))
+    if 0 < longest < size:
+        yield [b" ".join(words)]
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*[words[i:] for i in range(min(shingle_words, len(words)))]))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
-    return np.packbits(ones > len(hashes) // 2).tobytes()
+    ones, total = np.zeros(_BITS, np.uint32), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
+        ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(0, dtype=np.uint32)
+        total += len(hashes)
+    return np.packbits(ones > total // 2).tobytes()
 
 
 def simhash(shingle_words: int = SHINGLE_WORDS) -> Column:

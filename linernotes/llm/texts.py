@@ -1,5 +1,6 @@
 """Texts inside a task: slices of bounded size, seen as flat arrays of bytes and words."""
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -12,8 +13,11 @@ from pyspark.sql import functions as F
 
 # Working arrays take some tens of bytes per byte of text, so batches are worked on in slices.
 SLICE_BYTES = 1 << 20
+# A slice that a very long text makes larger than this is worked on in fragments.
+FRAGMENT_BYTES = 2 * SLICE_BYTES
 SPACE = ord(" ")
 
+_WHITE_SPACE = re.compile(rb"\s")
 _WORD_BYTES = np.array(
     [byte if byte > 127 or chr(byte).isalnum() else SPACE for byte in range(256)], np.uint8
 )
@@ -57,6 +61,22 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def fragment_spans(data: bytes | np.ndarray) -> Iterator[slice]:
+    """Spans of about ``FRAGMENT_BYTES`` that end before ASCII white space, so no word is cut."""
+    start = 0
+    while space := _WHITE_SPACE.search(data, start + FRAGMENT_BYTES):
+        yield slice(start, start := space.start())
+    yield slice(start, len(data))
+
+
+def fragments(texts: pa.Array) -> Iterator[pa.Array]:
+    """For each span of the texts end to end, the part of every text that lies in it."""
+    data, offsets = flat_bytes(texts)
+    for span in fragment_spans(data):
+        buffers = map(pa.py_buffer, (offsets.clip(span.start, span.stop), data))
+        yield pa.LargeStringArray.from_buffers(len(texts), *buffers)
+
+
 def folded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Like ``flat_bytes``, with each text reduced to its lower-cased words.
 
@@ -110,3 +130,12 @@ def folded_words(texts: pa.Array) -> Words:
     inverses = np.full(len(data), pow(_HASH_BASE, -1, 1 << 64), np.uint64).cumprod()
     running_hash = np.cumsum(np.multiply(powers, data, out=powers), out=powers)
     return Words(starts, stops, np.searchsorted(starts, offsets), running_hash, inverses[starts])
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all folded words end to end, and the bounds of the texts among them."""
+    hashes, offsets = [], np.zeros(len(texts) + 1, np.int64)
+    for words in map(folded_words, fragments(texts)):
+        hashes.append(words.hashes())
+        offsets += words.offsets
+    return np.concatenate(hashes), offsets

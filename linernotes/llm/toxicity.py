@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.llm.logistic import SparseRows, fit_logistic, sigmoid
-from linernotes.llm.texts import folded_words, long_id, per_text, whole_text
+from linernotes.llm.texts import folded_words, fragments, long_id, per_text, whole_text
 from linernotes.sources.scratch import materialise
 
 SAMPLE_ROWS = 16_000
@@ -71,7 +71,8 @@ class _Terms(NamedTuple):
         return SparseRows(self.rows[own], columns[own], self.values[own], shape).beside(dense)
 
 
-def _terms_of(texts: pa.Array) -> _Terms:
+def _count_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys that hold a text's number and a term, the count of each, and the words of each text."""
     words = folded_words(texts)
     sizes = np.diff(words.offsets)
     rows = np.repeat(np.arange(len(texts)), sizes)
@@ -79,7 +80,16 @@ def _terms_of(texts: pa.Array) -> _Terms:
     hashes = np.concatenate([words.hashes(), ~words.hashes(_STEM_BYTES)[has_stem]])
     terms = (hashes >> np.uint64(64 - _TERM_BITS)).view(np.int64)
     keys = np.concatenate([rows, rows[has_stem]]) << _TERM_BITS | terms
-    keys, counts = np.unique(keys, return_counts=True)
+    return *np.unique(keys, return_counts=True), sizes
+
+
+def _terms_of(texts: pa.Array) -> _Terms:
+    counted = map(_count_terms, fragments(texts))
+    keys, counts, sizes = next(counted)
+    for more_keys, more_counts, more_words in counted:
+        keys, places = np.unique(np.concatenate([keys, more_keys]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([counts, more_counts]))
+        sizes += more_words
     rows, terms = np.divmod(keys, 1 << _TERM_BITS)
     values = _TERM_SCALE * np.sqrt(counts / (sizes[rows] + _EXTRA_WORDS))
     return _Terms(rows, terms.astype(np.int32), values.astype(np.float32), len(texts))
