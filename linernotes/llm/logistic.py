@@ -70,7 +70,7 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
 def fit_logistic(
     features: SparseRows, labels: np.ndarray, used: np.ndarray, ridge: float
 ) -> np.ndarray:
-    """The weights of least log loss on the rows marked as used, plus a ridge penalty."""
+    """The weights of least log loss plus a ridge penalty, each row counting ``used`` times."""
     by_column = features.transposed()
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:

@@ -23,6 +23,7 @@ from linernotes.llm.texts import folded_words, fragments, long_id, per_text, who
 from linernotes.sources.scratch import materialise
 
 SAMPLE_ROWS = 16_000
+MOST_COPIES = 16
 FOLDS = 4
 TERMS_PER_LINK = 2048
 
@@ -103,9 +104,9 @@ def _term_lists(texts: pa.Array) -> pa.Array:
 
 def _telling_terms(sample: _Terms, labels: np.ndarray, used: np.ndarray) -> np.ndarray:
     """The numbered terms that occur in positive rows more often than chance explains."""
-    counted = used[sample.rows]
-    total = np.bincount(sample.terms[counted])
-    positive = np.bincount(sample.terms[counted & labels[sample.rows]], minlength=len(total))
+    counted, in_positive = used[sample.rows], labels[sample.rows]
+    total = np.bincount(sample.terms, counted)
+    positive = np.bincount(sample.terms[in_positive], counted[in_positive], len(total))
     expected = total * (positive.sum() / max(total.sum(), 1))
     terms = np.flatnonzero(positive > expected)
     total, positive, expected = total[terms], positive[terms], expected[terms]
@@ -119,7 +120,7 @@ def _telling_terms(sample: _Terms, labels: np.ndarray, used: np.ndarray) -> np.n
 def _fit_link(
     sample: _Terms, earlier: np.ndarray, labels: np.ndarray, used: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Terms and weights from the used rows alone, and the probabilities that they give all rows."""
+    """Terms and weights from rows that count ``used`` times, and the probabilities of all rows."""
     terms = _telling_terms(sample, labels, used)
     inputs = sample.inputs(terms, earlier)
     weights = fit_logistic(inputs, labels, used, _RIDGE)
@@ -154,8 +155,24 @@ def labelled_sample(
         for category, cues in cue_words.items()
     }
     veiled = F.col("toxic") & ~F.array_contains(F.array(F.lit(False), *kinds), True)
-    categorised = texts.withColumns(kinds)
-    return categorised.select("doc_id", "text", *kinds, veiled.alias("veiled"), "toxic")
+    categorised = texts.withColumns(kinds).withColumn("veiled", veiled)
+    return materialise(categorised.select("doc_id", "text", *kinds, "veiled", "toxic"))
+
+
+def _draw(
+    labelled: DataFrame, categories: Sequence[str], sample_rows: int, most_copies: int
+) -> pa.Table:
+    """The terms, targets and copies of the distinct rows whose texts have the smallest hashes.
+
+    Rows are chosen by hash and targets alone, so only the chosen texts are ever shuffled.
+    """
+    targets = F.array(*[F.coalesce(F.col(name).cast("int"), F.lit(-1)) for name in categories])
+    rows = labelled.select(F.xxhash64(whole_text()).alias("draw"), targets.alias("targets"), "text")
+    key, copies = ["draw", "targets"], F.least(F.count("*"), F.lit(most_copies)).cast("int")
+    chosen = rows.groupBy(*key).agg(copies.alias("copies")).orderBy(*key).limit(sample_rows)
+    texts = rows.join(F.broadcast(chosen), key).dropDuplicates(key)
+    listed = per_text(_term_lists, "array<struct<term: int, value: float>>").alias("terms")
+    return texts.orderBy(*key).select(*key, "copies", listed).toArrow()
 
 
 def train_chain(
@@ -163,18 +180,15 @@ def train_chain(
     categories: Sequence[str] = CATEGORIES,
     folds: int = FOLDS,
     sample_rows: int = SAMPLE_ROWS,
+    most_copies: int = MOST_COPIES,
 ) -> list[Link]:
     """Fit a link per category, in order, on rows with ``text`` and a 0/1 column for each.
 
-    At most ``sample_rows`` rows are used, drawn by a hash of their text. Copies of a text are held
-    out together. A null label leaves its row out of that link.
+    At most ``sample_rows`` distinct rows are used, drawn by a hash of their text. Copies of a row
+    take one place in the sample, count up to ``most_copies`` times and are held out together. A
+    null label leaves its row out of that link. The rows are read twice.
     """
-    targets = F.array(*[F.coalesce(F.col(name).cast("int"), F.lit(-1)) for name in categories])
-    rows = labelled.select(F.xxhash64(whole_text()).alias("draw"), targets.alias("targets"), "text")
-    order = ["draw", "targets"]
-    listed = per_text(_term_lists, "array<struct<term: int, value: float>>").alias("terms")
-    stored = materialise(rows.orderBy(*order).limit(sample_rows))
-    drawn = stored.orderBy(*order).select(*order, listed).toArrow()
+    drawn = _draw(labelled, categories, sample_rows, most_copies)
     pairs = pc.list_flatten(drawn["terms"])
     numbered = pc.struct_field(pairs, "term").dictionary_encode().combine_chunks()
     sample = _Terms(
@@ -188,9 +202,10 @@ def train_chain(
     chain, earlier = [], np.empty((len(drawn), 0))
     for category, target in zip(categories, all_targets.T):
         fit = partial(_fit_link, sample, earlier, target > 0)
-        terms, weights, _ = fit(target >= 0)
+        used = drawn["copies"].to_numpy() * (target >= 0)
+        terms, weights, _ = fit(used)
         chain.append(Link(category, numbered.dictionary.to_numpy()[terms], weights))
-        held_out = [fit((target >= 0) & (fold_of != fold))[2] for fold in range(folds)]
+        held_out = [fit(used * (fold_of != fold))[2] for fold in range(folds)]
         earlier = np.c_[earlier, np.choose(fold_of, held_out)]
     return chain
 

@@ -68,6 +68,15 @@ def test_a_link_that_only_memorises_is_not_trusted(spark):
     assert abs(second.weights[-2]) < second.weights[:-2].mean() / 4
 
 
+def test_a_large_group_of_copies_neither_fills_the_sample_nor_outweighs_it(spark):
+    labelled, unseen = abusive(spark, range(400)), abusive(spark, range(400, 470))
+    first_drawn = labelled.orderBy(F.xxhash64("text")).limit(1)
+    copies = first_drawn.withColumn("doc_id", F.explode(F.sequence(F.lit(1000), F.lit(3000))))
+    chain = toxicity.train_chain(labelled.union(copies), ["rude"], sample_rows=400)
+    verdicts = toxicity.score_toxicity(unseen, chain).select("doc_id", F.col("p_rude") > 0.5)
+    assert_rows(verdicts, unseen.select("doc_id", "rude"))
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     folder = sample_dir.replace("sf0.01", "sf0.1")
     docs, labels = (corpus_table(spark, folder, name) for name in ("documents", "labels"))
