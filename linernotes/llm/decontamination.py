@@ -28,6 +28,10 @@ LEAST_WORDS = 5
 PASSAGE_WORDS = 10
 BLOCK_BYTES = 32 << 20
 
+# A phrase of so many words that a block holds more often than this is the benchmark's template.
+_PHRASE_WORDS, _MOST_REPEATS = 4, 32
+_LEAST_OWN_WORDS_PER_PIECE = 2
+_HITS_PER_BATCH = 1 << 16
 _CHAIN = np.uint64(0xD6E8FEB86659FD93)
 _SIEVE_BITS_PER_PIECE = 3
 _LEAST_SIEVE_BITS = 20
@@ -80,18 +84,45 @@ def _run_hashes(words: np.ndarray, lengths: Sequence[int]) -> Iterator[tuple[int
         hashes = hashes[:-1] * _CHAIN + words[length:]
 
 
+def _outside_template(words: np.ndarray) -> np.ndarray:
+    """Whether each word lies in no phrase that many patterns share."""
+    own = np.ones(len(words), bool)
+    for length, phrases in _run_hashes(words, [_PHRASE_WORDS]):
+        distinct, repeats = np.unique(phrases, return_counts=True)
+        shared = np.flatnonzero(np.isin(phrases, distinct[repeats > _MOST_REPEATS]))
+        for shift in range(length):
+            own[shared + shift] = False
+    return own
+
+
+def _split(words: np.ndarray, offsets: np.ndarray, n_pieces: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The pattern, start and length of each piece.
+
+    Any pieces will do that do not overlap. One within a phrase such as "which of the following"
+    would have every item verified wherever the phrase occurs, so pieces start at a pattern's own
+    words if it has enough of them.
+    """
+    own, sizes = _outside_template(words), np.diff(offsets)
+    n_own = np.diff(np.searchsorted(np.flatnonzero(own), offsets))
+    places = np.flatnonzero(own | np.repeat(n_own < _LEAST_OWN_WORDS_PER_PIECE * n_pieces, sizes))
+    bounds = np.searchsorted(places, offsets)
+    pattern = np.repeat(np.arange(len(sizes)), n_pieces)
+    number = concatenated_ranges(np.zeros_like(n_pieces), n_pieces)
+    starts = places[bounds[pattern] + number * np.diff(bounds)[pattern] // n_pieces[pattern]]
+    room = np.minimum(np.diff(starts, append=len(words)), offsets[pattern + 1] - starts)
+    longest = -(-sizes[pattern] // n_pieces[pattern])
+    return pattern, starts - offsets[pattern], np.minimum(room, longest)
+
+
 def index_patterns(
     patterns: Sequence[tuple[Item, str]], error_percent: int, least_words: int
 ) -> PieceIndex:
-    """Split each text evenly into one piece more than it may have errors."""
+    """Split each text into one piece more than it may have errors."""
     words, offsets = word_hashes(pa.array([text for _, text in patterns], pa.string()))
     sizes = np.diff(offsets)
     budgets = sizes * error_percent // 100
     n_pieces = np.where(sizes >= max(least_words, 1), budgets + 1, 0)
-    pattern = np.repeat(np.arange(len(sizes)), n_pieces)
-    number = concatenated_ranges(np.zeros_like(n_pieces), n_pieces)
-    starts = number * sizes[pattern] // n_pieces[pattern]
-    lengths = (number + 1) * sizes[pattern] // n_pieces[pattern] - starts
+    pattern, starts, lengths = _split(words, offsets, n_pieces)
     distinct_lengths = np.unique(lengths).tolist()
     hashes = np.empty(len(pattern), np.uint64)
     for length, runs in _run_hashes(words, distinct_lengths):
@@ -105,30 +136,40 @@ def index_patterns(
     return PieceIndex(items, words, offsets, budgets, distinct_lengths, *pieces, sieve)
 
 
-def _stretches(
-    index: PieceIndex, words: np.ndarray, offsets: np.ndarray
-) -> Iterator[tuple[int, int, int, int]]:
-    """``(text, pattern, start, stop)`` for the words around piece hits, without overlaps."""
-    found = [np.empty((0, 4), np.int64)]
+def _hits(index: PieceIndex, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where pieces occur among the words, and which, in bounded batches."""
+    found = [np.empty((0, 3), np.int64)]
     for _, runs in _run_hashes(words, index.piece_lengths):
         at = np.flatnonzero(index.sieve[runs.view(np.int64) & len(index.sieve) - 1])
         first = np.searchsorted(index.piece_hashes, runs[at])
-        hits = np.searchsorted(index.piece_hashes, runs[at], "right") - first
-        at, piece = np.repeat(at, hits), concatenated_ranges(first, hits)
+        count = np.searchsorted(index.piece_hashes, runs[at], "right") - first
+        found.append(np.c_[at, first, count][count > 0])
+    places = np.unique(np.concatenate(found), axis=0)
+    batches = np.cumsum(places[:, 2]) // _HITS_PER_BATCH
+    for batch in np.split(places, np.flatnonzero(np.diff(batches)) + 1):
+        at, first, count = batch.T
+        yield np.repeat(at, count), concatenated_ranges(first, count)
+
+
+def _stretches(
+    index: PieceIndex, words: np.ndarray, offsets: np.ndarray
+) -> Iterator[tuple[int, int, int, int]]:
+    """``(text, pattern, start, stop)`` for the words around hits. Overlapping ones are merged."""
+    for at, piece in _hits(index, words):
         text, pattern = np.searchsorted(offsets, at, "right") - 1, index.piece_patterns[piece]
         begin, slack = at - index.piece_starts[piece], index.budgets[pattern]
         end = begin + index.offsets[pattern + 1] - index.offsets[pattern]
         start = np.maximum(begin - slack, offsets[text])
-        found.append(np.c_[text, pattern, start, np.minimum(end + slack, offsets[text + 1])])
-    current = None
-    for text, pattern, start, stop in np.unique(np.concatenate(found), axis=0).tolist():
-        if current and current[:2] == (text, pattern) and start <= current[3]:
-            start, stop = current[2], max(stop, current[3])
-        elif current:
+        around = np.c_[text, pattern, start, np.minimum(end + slack, offsets[text + 1])]
+        current = None
+        for text, pattern, start, stop in np.unique(around, axis=0).tolist():
+            if current and current[:2] == (text, pattern) and start <= current[3]:
+                start, stop = current[2], max(stop, current[3])
+            elif current:
+                yield current
+            current = (text, pattern, start, stop)
+        if current:
             yield current
-        current = (text, pattern, start, stop)
-    if current:
-        yield current
 
 
 def find_items(index: PieceIndex, texts: pa.Array) -> pa.Array:

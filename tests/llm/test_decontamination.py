@@ -2,13 +2,17 @@
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 import regex
 
+from linernotes.llm import decontamination
 from linernotes.llm.decontamination import drop_contaminated, find_contamination, least_distance
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
+OPENING = "which of the following is true"
+
 
 def by_table(pattern, text):
     row = [0] * (len(text) + 1)
@@ -62,6 +66,39 @@ def test_every_occurrence_within_budget_is_found_and_no_other(spark, block_bytes
     assert 60 < sum(bool(own) for _, own in wanted) < 115
 
 
+def templated_index(own_words):
+    """Items that share their opening and some words in the middle, and the index of their pieces."""
+    items = [
+        [*OPENING.split(), *own[:3], *"pick the best answer".split(), *own[3:]]
+        for own in ([f"w{n}x{k}" for k in range(own_words(n))] for n in range(60))
+    ]
+    patterns = [((n, n), " ".join(item)) for n, item in enumerate(items)]
+    return items, decontamination.index_patterns(patterns, error_percent=20, least_words=5)
+
+
+def test_a_phrase_that_all_items_share_has_none_of_them_verified(monkeypatch):
+    _, index = templated_index(lambda _: 15)
+    monkeypatch.setattr(decontamination, "least_distance", lambda *_: pytest.fail("verified"))
+    texts = pa.array([f"{OPENING} {prose(1)} pick the best answer " * 20])
+    assert decontamination.find_items(index, texts).to_pylist() == [[]]
+
+
+@pytest.mark.parametrize("hits_per_batch", [1, 1 << 16])
+def test_items_with_shared_phrases_lose_no_occurrence(monkeypatch, hits_per_batch):
+    monkeypatch.setattr(decontamination, "_HITS_PER_BATCH", hits_per_batch)
+    random = Random(0)
+    items, index = templated_index(lambda n: 1 + n // 2)
+    for item in items:
+        words = list(item)
+        for _ in range(len(item) // 5 + random.randint(0, 1)):
+            place = random.randrange(len(words))
+            words[place : place + 1] = random.choice([[], ["other"], ["other", words[place]]])
+        distances = [(by_table(own, words), n) for n, own in enumerate(items)]
+        wanted = [(edits, n) for edits, n in distances if 5 * edits <= len(items[n])]
+        found = decontamination.find_items(index, pa.array([" ".join(words)]))
+        assert_rows(found[0].as_py(), wanted)
+
+
 def test_the_filter_reads_whole_texts_and_never_across_two(spark):
     item = prose(1, 30)
     halves = [(2, item[: len(item) // 2]), (3, item[len(item) // 2 :])]
