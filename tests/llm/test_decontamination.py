@@ -67,7 +67,7 @@ def test_every_occurrence_within_budget_is_found_and_no_other(spark, block_bytes
 
 
 def templated_index(own_words):
-    """Items that share their opening and some words in the middle, and the index of their pieces."""
+    """Items that share their opening and some words in the middle, and their index."""
     items = [
         [*OPENING.split(), *own[:3], *"pick the best answer".split(), *own[3:]]
         for own in ([f"w{n}x{k}" for k in range(own_words(n))] for n in range(60))
