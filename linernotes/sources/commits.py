@@ -4,7 +4,7 @@ Like a streaming checkpoint, this needs a file system with atomic renames, and o
 No write lists or reads what earlier ones left, beyond the buckets that it changes.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +27,7 @@ def _as_struct(schema: StructType | str) -> StructType:
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 class AppendTable:
@@ -45,31 +45,21 @@ class AppendTable:
         """Whether the label is committed."""
         return filesystem.exists(self.spark, f"{self.path}/{label}")
 
-    def append(
-        self, rows: DataFrame, label: str, prepare: Callable[[DataFrame], None] | None = None
-    ) -> None:
-        """Add all the rows or none. Nothing happens if the label is committed already.
-
-        ``prepare`` is given the written rows before any reader can see them.
-        """
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add all the rows or none. Nothing happens if the label is committed already."""
         if self.has(label):
             return
         # Two hidden levels keep the files from readers that match the first with a wildcard.
         pending = f"{self.path}/_pending/_{new_label()}"
         rows.write.save(pending, self.file_format)
-        if prepare:
-            prepare(self._load(f"{pending}/part-*"))
         filesystem.rename(self.spark, pending, f"{self.path}/{label}")
 
     def read(self, label: str = "") -> DataFrame:
         """The rows of one commit, or of all. A label that is not committed has none."""
         if not self.has(label):
             return _no_rows(self.spark, self.schema)
-        return self._load(f"{self.path}/{label}")
-
-    def _load(self, location: str) -> DataFrame:
         reader = self.spark.read.options(recursiveFileLookup=True)
-        return reader.load(location, self.file_format, self.schema)
+        return reader.load(f"{self.path}/{label}", self.file_format, self.schema)
 
 
 def hash_bucket(key: str, buckets: int) -> Column:

@@ -77,22 +77,20 @@ class FolderTopic(Topic):
 
     def publish(self, messages: DataFrame, label: str, sender: str | None = None) -> None:
         sends, note = AppendTable(self.spark, self.path, MESSAGE), f"{self.path}/_last_send"
+        if sends.has(label):
+            return
         ends = [0] * self.partitions
         if last := filesystem.read_note(self.spark, note):
-            ends = last["after" if sends.has(last["label"]) else "before"]
-
-        def note_ends(written: DataFrame) -> None:
-            reached = dict(written.groupBy("partition_id").max("msg_offset").collect())
-            after = [reached.get(number, end - 1) + 1 for number, end in enumerate(ends)]
-            send = {"label": label, "before": ends, "after": after}
-            filesystem.write_note(self.spark, note, send)
-
+            # A send that was stopped before its commit has no rows, and so moves no offset.
+            written = sends.read(last["label"]).groupBy("partition_id").max("msg_offset")
+            reached = dict(written.collect())
+            ends = [reached.get(number, end - 1) + 1 for number, end in enumerate(last["before"])]
+        filesystem.write_note(self.spark, note, {"label": label, "before": ends})
         end = F.lit(ends).cast("array<long>")[F.col("partition_id")]
         envelope = {"msg_offset": end + F.col("msg_offset"), "sent_at": F.now()}
         with short_lived_tables(self.spark):
             place = partial(_by_sender, sender=sender) if sender else _by_task
-            sent = _with_key(place(messages, len(ends))).withColumns(envelope)
-            sends.append(sent, label, note_ends)
+            sends.append(_with_key(place(messages, len(ends))).withColumns(envelope), label)
 
 
 def _by_task(messages: DataFrame, partitions: int) -> DataFrame:
