@@ -117,7 +117,7 @@ def split_trim_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playlist_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The playlists that each request names, with their artist ids in order."""
-    return _named(spark, data_dir)
+    return _named(spark, data_dir).drop("credits")
 
 
 def playlist_artist_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,20 +37,22 @@ def _token_run() -> Column:
 
 
 def playlist_lookup(requests: DataFrame, playlists: DataFrame) -> DataFrame:
-    """``(request_id, pos, playlist_id, ids)`` for each token that names a playlist.
+    """``(request_id, pos, playlist_id, ids, credits)`` for each token that names a playlist.
 
-    The rows of a long request are spread over several tasks.
+    ``credits`` is the number of ids, taken before the join so that counting shuffles no list. The
+    rows of a long request are spread over several tasks.
     """
     tokens = request_tokens(requests).withColumnRenamed("token", "playlist_id")
     ids = F.coalesce(credited_ids(), F.array()).alias("ids")
-    named = skew_join(tokens, playlists.select("playlist_id", ids), "playlist_id")
-    return fan_out(named.select(*tokens.columns, "ids"), "request_id", _token_run())
+    listed = playlists.select("playlist_id", ids).withColumn("credits", F.size("ids"))
+    named = skew_join(tokens, listed, "playlist_id").select(*tokens.columns, "ids", "credits")
+    return fan_out(named, "request_id", _token_run())
 
 
 def place_playlists(named: DataFrame) -> DataFrame:
     """Add ``first_seq``: how many credits the request's earlier tokens give."""
     in_request_order = Ordering(["request_id"], ["pos"], _token_run())
-    return with_running(named, in_request_order, first_seq=sum_before(F.size("ids")))
+    return with_running(named, in_request_order, first_seq=sum_before(F.col("credits")))
 
 
 def appearances(placed: DataFrame) -> DataFrame:
@@ -109,7 +111,7 @@ def catalog_batches(
     """Deal each request's distinct ids into lookups of ``size``; only the last may be shorter."""
     named = playlist_lookup(requests, playlists)
     # A request with many appearances is numbered in as many chunks as it takes to keep them small.
-    chunks = F.ceil(F.sum(F.size("ids")) / ROWS_PER_CHUNK).alias("chunks")
+    chunks = F.ceil(F.sum("credits") / ROWS_PER_CHUNK).alias("chunks")
     sized = skew_join(named, named.groupBy("request_id").agg(chunks), "request_id", "left")
     ids = materialise(
         sized.withColumn("id", F.explode("ids"))
@@ -139,7 +141,7 @@ def run_report(
     for counts in (
         tokens.groupBy("request_id").agg(F.count("*").alias("tokens")),
         named.groupBy("request_id").agg(
-            F.count("*").alias("playlists_found"), F.sum(F.size("ids")).alias("appearances")
+            F.count("*").alias("playlists_found"), F.sum("credits").alias("appearances")
         ),
         artists.groupBy("request_id").agg(
             F.count("*").alias("artists"),
