@@ -4,14 +4,14 @@ The cases dwell on ties, nulls and bounds, where the code and its SQL could shar
 """
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 
 from linernotes.queries import snapshot_queries
-from linernotes.schemas import FACT_COLUMNS
 from tests.awkward import GOOD_IDS, START, URIS, artist_triples, playlist, record, write_tables
 from tests.compare import assert_rows
+from tests.handmade import at, born, fact, graph, lines, replies, sent
 
 A, B, C = sorted(GOOD_IDS[:3])
 CASES = {}
@@ -21,37 +21,6 @@ def case(name, rows, **tables):
     CASES[name] = rows, tables
 
 
-def at(minutes):
-    """Minutes after ten to midnight on a Sunday."""
-    return START + timedelta(minutes=minutes)
-
-
-def born(year):
-    return f"{year}-06-01T00:00:00Z"
-
-
-def replies(*records):
-    return [(number, *own.values()) for number, own in enumerate(records)]
-
-
-def lines(*dated):
-    return [(number, at(minutes), *own.values()) for number, (minutes, own) in enumerate(dated)]
-
-
-def fact(id, file_id=0, minutes=0, **values):
-    columns = dict.fromkeys(FACT_COLUMNS) | {"human": f"Q{id}", "id": id} | values
-    return file_id, at(minutes), *columns.values()
-
-
-def graph(text):
-    """Statements between commas, each of subject, predicate, object and perhaps language."""
-    return [(*statement.split(), None)[:4] for statement in text.split(",")]
-
-
-def sent(*messages):
-    return [(0, offset, at(minutes), None, value) for offset, minutes, value in messages]
-
-
 case(
     "playlist_artist_profile",
     [("p", 3, 10.0, 2.5, 2, 120.0, 1.0), ("empty", 0, None, None, 0, None, None)],
