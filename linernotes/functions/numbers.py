@@ -12,9 +12,19 @@ def floor_div(number: Column, divisor: int) -> Column:
     return truncated - (number % divisor < 0).cast("long")
 
 
+def to_millionths(value: Column) -> Column:
+    """The nearest whole number of millionths."""
+    return F.rint(value * _FIXED_POINT_SCALE).cast("long")
+
+
+def from_millionths(count: Column) -> Column:
+    """The value of so many millionths."""
+    return count / _FIXED_POINT_SCALE
+
+
 def stable_sum(value: Column) -> Column:
     """Aggregate: a sum to six decimals that does not depend on the order of the rows.
 
     Floating-point sums differ in their last bits between runs, which is enough to flip a tie.
     """
-    return F.sum(F.rint(value * _FIXED_POINT_SCALE).cast("long")) / _FIXED_POINT_SCALE
+    return from_millionths(F.sum(to_millionths(value)))

@@ -4,11 +4,12 @@ An artist's contexts are its playlists and its catalogue tags. Each context vote
 the training artists in it, in proportion to their share, and an artist averages the votes it gets.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linernotes.functions.numbers import stable_sum
-from linernotes.operators.skew import fan_out, skew_join
+from linernotes.functions.numbers import from_millionths, to_millionths
+from linernotes.operators.skew import skew_join
+from linernotes.operators.voting import winners
 from linernotes.plans.harvest.catalog import catalog_genres
 from linernotes.plans.harvest.playlists import playlist_members
 from linernotes.plans.models.holdout import is_held_out
@@ -25,18 +26,19 @@ def _contexts(playlists: DataFrame, catalog: DataFrame) -> DataFrame:
     return listed.union(tagged).toDF("id", "context", "is_tag")
 
 
-def _context_shares(contexts: DataFrame, training: DataFrame) -> DataFrame:
-    """Each context's whole distribution of genres, as the array ``shares``."""
+def _weight() -> Column:
+    return F.when(F.col("is_tag"), TAG_WEIGHT).otherwise(1)
+
+
+def _context_votes(contexts: DataFrame, training: DataFrame) -> DataFrame:
+    """``(context, choice, vote)``: each context's weighted share of every genre, in millionths."""
     known = skew_join(contexts, training, "id")
     # A null genre counts the artists. One imaginary artist more keeps small contexts uncertain.
-    entries = known.select("context", F.explode(F.array_append("genres", None)).alias("genre"))
-    counted = F.when(F.isnotnull("genre"), F.struct("genre", "count"))
-    totals = entries.groupBy("context", "genre").count().groupBy("context").agg(
-        F.collect_list(counted).alias("counts"), (F.max("count") + 1).alias("artists")
-    )
-    artists = F.col("artists")
-    shares = F.transform("counts", lambda own: own.withField("share", own["count"] / artists))
-    return totals.select("context", shares.alias("shares"))
+    choices = F.explode(F.array_append("genres", None)).alias("choice")
+    counts = known.select("*", choices).groupBy("context", "is_tag", "choice").count()
+    artists = F.max("count").over(Window.partitionBy("context")) + 1
+    vote = to_millionths(_weight() * (F.col("count") / artists))
+    return counts.select("context", "choice", vote.alias("vote")).where(F.isnotnull("choice"))
 
 
 def predict_genres(playlists: DataFrame, catalog: DataFrame, facts: DataFrame) -> DataFrame:
@@ -44,27 +46,18 @@ def predict_genres(playlists: DataFrame, catalog: DataFrame, facts: DataFrame) -
 
     An artist that gets no vote is given the most common genre, with confidence 0.
     """
-    labels = distinct_values(facts, "genre").groupBy("id").agg(
-        F.collect_list("genre").alias("genres")
+    labels = materialise(
+        distinct_values(facts, "genre").groupBy("id").agg(F.collect_list("genre").alias("genres"))
     )
     training = labels.where(~is_held_out())
     contexts = materialise(_contexts(playlists, catalog))
-    weight = F.when(F.col("is_tag"), TAG_WEIGHT).otherwise(1)
-    asking = skew_join(contexts, training, "id", "left_anti")
-    best = (
-        fan_out(skew_join(asking, _context_shares(contexts, training), "context"), "id")
-        .select("id", "is_tag", F.inline("shares"))
-        .groupBy("id", "genre")
-        .agg(stable_sum(weight * F.col("share")).alias("votes"))
-        .groupBy("id")
-        .agg(
-            F.min_by("genre", F.struct(-F.col("votes"), "genre")).alias("genre"),
-            F.max("votes").alias("votes"),
-        )
+    asking = materialise(skew_join(contexts, training, "id", "left_anti"))
+    best = winners(asking.drop("is_tag"), _context_votes(contexts, training)).select(
+        "id", F.col("choice").alias("genre"), from_millionths(F.col("votes")).alias("votes")
     )
     credited = (
         asking.groupBy("id")
-        .agg(F.sum(weight).alias("possible"), F.every("is_tag").alias("uncredited"))
+        .agg(F.sum(_weight()).alias("possible"), F.every("is_tag").alias("uncredited"))
         .where(~F.col("uncredited"))
     )
     frequencies = training.select(F.explode("genres").alias("genre")).groupBy("genre").count()
