@@ -1,5 +1,6 @@
 """The harvest jobs on real folders, and the harvest results that SQL cannot state."""
 
+import gzip
 import json
 import os
 from collections import defaultdict
@@ -10,6 +11,7 @@ import pytest
 from linernotes.plans.enrich.jobs import enrich_files
 from linernotes.plans.harvest import jobs, queries, sql
 from linernotes.plans.harvest.catalog import CatalogTable, follower_total
+from linernotes.sources.landed import read_artists
 from linernotes.sources.tables import table, table_path
 from linernotes.sources.topics import FolderTopic
 from linernotes.streaming.services import watch_inbox
@@ -125,6 +127,26 @@ def test_harvested_files_feed_the_enricher_and_are_never_overwritten(spark, tmp_
     assert not (tmp_path / "other").exists()
 
 
+def test_a_large_dump_is_compressed_and_holds_every_record(spark, tmp_path):
+    snapshots = {
+        "playlists": [playlist(URIS[0], ["a", "b"] * 500), playlist(URIS[1], ["c"])],
+        "artist_catalog": [(2, *ANN.values())],
+    }
+    folder = write_tables(tmp_path, snapshots)
+    (tmp_path / "inbox").mkdir()
+    for number, uri in enumerate([URIS[0], URIS[0], URIS[1]]):
+        (tmp_path / "inbox" / f"{number}.txt").write_text(",".join([uri] * 60))
+    places = [table_path(folder, name) for name in snapshots]
+    jobs.harvest_files(spark, f"{folder}/inbox", *places, f"{folder}/ids", f"{folder}/records")
+
+    parts = [gzip.decompress(part.read_bytes()) for part in (tmp_path / "records").glob("part-*")]
+    dumped = [json.loads(line) for part in parts for line in part.splitlines()]
+    assert len({line.pop("_origin")["request_id"] for line in dumped}) == 2 and dumped == [ANN] * 2
+    listed = '"' + ", ".join(["a", "b"] * 30_000) + '"'
+    assert [file.read_text() for file in (tmp_path / "ids").iterdir()] == [listed] * 2
+    assert read_artists(spark, f"{folder}/records").count() == 2
+
+
 def test_catalogue_loads_may_overlap_repeat_and_stop(spark, tmp_path, awkward_dir):
     replies = table(spark, awkward_dir, "artist_catalog")
     stored = CatalogTable(spark, str(tmp_path))
