@@ -14,12 +14,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(configured or spark.sparkContext.defaultParallelism)
 
 
-def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def fan_out(rows: DataFrame, *keys: Column | str, at_least: int = 1) -> DataFrame:
     """Spread rows over all tasks before a step that multiplies them or costs much per row.
 
-    Adaptive execution sizes tasks by their input, and would give such a step too few.
+    Adaptive execution sizes tasks by their input, and would give such a step too few. A caller that
+    knows the size of the work can ask for ``at_least`` so many tasks.
     """
-    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
+    return rows.repartition(max(shuffle_width(rows.sparkSession), at_least), *keys)
 
 
 def spread(scanned: DataFrame) -> DataFrame:

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.text import null_if_empty
 from linernotes.operators.groups import top_per_group
-from linernotes.operators.skew import skew_join
+from linernotes.operators.skew import exploded, fan_out, skew_join
 from linernotes.plans.harvest.catalog import catalog_genres, follower_total, latest_records
 from linernotes.plans.harvest.playlists import credited_ids, distinct_credited_ids
 from linernotes.plans.reports.people import plausible_age
 from linernotes.plans.view.landings import distinct_values
+from linernotes.sources.scratch import materialise_measured
+
+CREDITS_PER_TASK = 500_000
 
 
 def artist_profiles(playlists: DataFrame, catalog: DataFrame, facts: DataFrame) -> DataFrame:
@@ -36,17 +39,31 @@ def artist_profiles(playlists: DataFrame, catalog: DataFrame, facts: DataFrame)
     )
 
 
-def genre_mix(playlists: DataFrame, catalog: DataFrame, limit: int = 3) -> DataFrame:
-    """Each playlist's leading catalogue genres, with their share of all its credits."""
-    credits = (
-        playlists.select("playlist_id", credited_ids().alias("ids"))
-        .withColumn("all_credits", F.size("ids"))
+def genre_mix(
+    playlists: DataFrame,
+    catalog: DataFrame,
+    limit: int = 3,
+    credits_per_task: int = CREDITS_PER_TASK,
+) -> DataFrame:
+    """Each playlist's leading catalogue genres, with their share of all its credits.
+
+    A task counts whole playlists with about ``credits_per_task`` credits, which bounds its memory.
+    """
+    listed, total = materialise_measured(
+        playlists.select("playlist_id", credited_ids().alias("ids")), F.sum(F.array_size("ids"))
+    )
+    tasks = (total or 0) // credits_per_task + 1
+    members = (
+        fan_out(listed.withColumn("all_credits", F.size("ids")), "playlist_id", at_least=tasks)
         .select("playlist_id", "all_credits", F.explode("ids").alias("id"))
+        .groupBy("playlist_id", "all_credits", "id")
+        .count()
     )
+    tagged = skew_join(exploded(members), catalog_genres(catalog), "id")
     counts = (
-        skew_join(credits, catalog_genres(catalog), "id")
+        fan_out(tagged, "playlist_id", at_least=tasks)
         .groupBy("playlist_id", "all_credits", "genre")
-        .agg(F.count("*").alias("credits"))
+        .agg(F.sum("count").alias("credits"))
     )
     share = F.col("credits") / F.col("all_credits")
     return top_per_group(counts, ["playlist_id"], [F.desc("credits"), "genre"], limit).select(
