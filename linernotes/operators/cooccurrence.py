@@ -1,20 +1,31 @@
 """Exact counts of the baskets that two or three items share.
 
 Equal baskets are counted once, with a weight. So are twins, items that are in the very same
-baskets, which is what most items of giant baskets are. The remaining pairs are made in tiles of
-bounded size and counted in each task before they are shuffled.
+baskets, which is what most items of giant baskets are. The remaining pairs are counted in full by
+the task that owns their rarer item, so only baskets and frequent pairs are ever shuffled.
 """
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.arrays import sorted_set
 from linernotes.operators.groups import top_per_group
-from linernotes.operators.skew import exploded, fan_out, skew_join
+from linernotes.operators.skew import exploded, fan_out, skew_join, spread
 from linernotes.sources.scratch import materialise
 
+# Executors run this module's functions without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STRIP = 256
 
+# A task that counts pairs is sent about as many items as this many pairs of strips have pairs.
+_TILES_PER_LANE = 64
+
 
 def ordered_pairs(rows: DataFrame, values: str, strip: int = STRIP) -> DataFrame:
     """Each row once per pair ``a`` < ``b`` of its sorted array of distinct values.
@@ -42,6 +53,50 @@ def ordered_pairs(rows: DataFrame, values: str, strip: int = STRIP) -> DataFrame
     )
 
 
+def _count_in_lane(tails: pa.Table, lanes: int, min_shared: int) -> pa.Table:
+    """The frequent pairs whose first item belongs to the lane, counted one such item at a time."""
+    lists = tails["tail"].combine_chunks()
+    items, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
+    weights = tails["weight"].to_numpy()
+    own = np.flatnonzero(items % lanes == tails["lane"][0].as_py())
+    own = own[np.argsort(items[own])]
+    found = []
+    for places in np.split(own, np.flatnonzero(np.diff(items[own])) + 1):
+        baskets = np.searchsorted(ends, places, "right")
+        lengths = ends[baskets] - places - 1
+        later = np.repeat(ends[baskets] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+        partners, slots = np.unique(items[later], return_inverse=True)
+        shared = np.bincount(slots, np.repeat(weights[baskets], lengths)).astype(np.int64)
+        kept = np.flatnonzero(shared >= min_shared)
+        found.append((np.full(len(kept), items[places[0]]), partners[kept], shared[kept]))
+    return pa.table([np.concatenate(parts) for parts in zip(*found)], ["a", "b", "shared"])
+
+
+def frequent_pairs(rows: DataFrame, values: str, min_shared: int, strip: int = STRIP) -> DataFrame:
+    """``(a, b, shared)`` for pairs ``a`` < ``b`` whose rows have enough ``weight`` in all.
+
+    The stored rows hold sorted arrays of distinct numbers. These are dealt out to lanes, and a lane
+    gets an array only once, from its first number on, however many of the numbers it owns.
+    """
+    rows, size = rows.where(F.size(values) > 1), F.size(values).cast("long")
+    sent = rows.agg(F.sum(size * F.least(size, F.lit(strip)))).first()[0] or 0
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    lanes = max(sent // (2 * _TILES_PER_LANE * strip**2) + 1, cores)
+    start = F.array_position("_lanes", F.col("lane")).cast("int")
+    tails = (
+        spread(rows)
+        .withColumn("_lanes", F.transform(values, lambda number: (number % lanes).cast("int")))
+        .withColumn("lane", F.explode(F.array_distinct(F.slice("_lanes", 1, F.size(values) - 1))))
+        .select("lane", "weight", F.slice(values, start, F.size(values)).alias("tail"))
+    )
+
+    def count(own: pa.Table) -> pa.Table:
+        return _count_in_lane(own, lanes, min_shared)
+
+    dealt = tails.repartitionById(lanes, "lane").groupBy("lane")
+    return dealt.applyInArrow(count, "a long, b long, shared long")
+
+
 class Baskets:
     """Rows ``(basket, items)`` with distinct items, prepared for counting what they share.
 
@@ -94,12 +149,8 @@ class Baskets:
         With ``nearest``, pairs may be missing that cannot be among that many most similar partners
         of either item, ties going to the smaller item.
         """
-        between = (
-            ordered_pairs(self._baskets.select("firsts", "weight"), "firsts", self.strip)
-            .groupBy("a", "b")
-            .agg(F.sum("weight").alias("shared"))
-            .where(F.col("shared") >= self.min_shared)
-        )
+        weighted = self._baskets.select("firsts", "weight")
+        between = frequent_pairs(weighted, "firsts", self.min_shared, self.strip)
         twins = self._twins.select("first_twin", "item_no")
         later = self._twins.where(F.col("item_no") != F.col("first_twin"))
         among_twins = later.select("first_twin", "first_twin", "baskets").distinct()

@@ -10,6 +10,7 @@ import pytest
 from linernotes.operators.cooccurrence import Baskets, nearest_items
 from linernotes.operators.similarity import near_texts, similar_sets
 from tests.compare import assert_rows, one_edit_apart, rows_of
+from tests.costs import stages_run
 
 BASKET = "basket int, items array<string>"
 
@@ -65,6 +66,16 @@ def test_giant_baskets_give_few_candidate_pairs(spark):
     assert Baskets(giants, 3).pairs(nearest=10).count() < 11 * len(items)
 
 
+def test_the_pairs_of_long_baskets_are_not_shuffled(spark):
+    random = Random(3)
+    rows = [[f"i{n}" for n in random.sample(range(4_000), 400)] for _ in range(40)]
+    baskets = Baskets(spark.createDataFrame(list(enumerate(rows)), BASKET), 4)
+    with stages_run(spark) as stages:
+        found = baskets.pairs().count()
+    assert found == sum(shared >= 4 for shared in shared_counts(rows, 2).values())
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100_000
+
+
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
 def test_similar_sets_include_those_exactly_at_the_threshold(spark, threshold):
     random = Random(2)
