@@ -5,6 +5,7 @@ Consumers get the columns of ``schemas.MESSAGE``. Producers give ``msg_value``,
 """
 
 from abc import ABC, abstractmethod
+from collections import Counter
 from functools import partial
 from urllib.parse import parse_qsl
 
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linernotes.functions.numbers import floor_div
 from linernotes.operators.ordering import IDS_PER_PARTITION
 from linernotes.operators.skew import skew_join
 from linernotes.schemas import MESSAGE, MESSAGE_KEY
@@ -94,13 +96,19 @@ class FolderTopic(Topic):
 
 
 def _by_task(messages: DataFrame, partitions: int) -> DataFrame:
-    """Make each task a partition, with no shuffle, and number its messages from 0."""
-    return messages.coalesce(partitions).withColumns(
-        {
-            "partition_id": F.spark_partition_id().cast("long"),
-            "msg_offset": F.monotonically_increasing_id() % IDS_PER_PARTITION,
-        }
-    )
+    """Give each task a range of one partition, with no shuffle, so any number of tasks can send.
+
+    The messages are stored to fix their order. Only the count of each task is collected.
+    """
+    stored = materialise(messages.withColumn("_serial", F.monotonically_increasing_id()))
+    task = floor_div(F.col("_serial"), IDS_PER_PARTITION)
+    sizes = Counter(dict(stored.groupBy(task).count().collect()))
+    starts = [0] * partitions
+    for number in range(max(sizes, default=0)):
+        starts.append(starts[number] + sizes[number])
+    offset = F.lit(starts)[task.cast("int")] + F.col("_serial") % IDS_PER_PARTITION
+    placed = stored.withColumns({"partition_id": task % partitions, "msg_offset": offset})
+    return placed.drop("_serial")
 
 
 def _by_sender(messages: DataFrame, partitions: int, sender: str) -> DataFrame:

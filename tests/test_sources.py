@@ -11,6 +11,7 @@ from linernotes.sources.commits import BUCKET, AppendTable, BucketedTables, buck
 from linernotes.sources.scratch import materialise, scratch_path, short_lived_tables
 from tests.awkward import START, TEXTS
 from tests.compare import assert_rows, json_lines, rows_of
+from tests.costs import stages_run
 from tests.crashes import crash_after_commit
 
 PAIR = "key string, value long"
@@ -134,6 +135,18 @@ def test_a_folder_topic_keeps_each_sender_in_order_and_leaves_no_gaps(spark, tmp
         assert [m.seq for m in own] == list(range(8)) and len({m.partition_id for m in own}) == 1
 
 
+def test_messages_without_a_sender_are_written_by_more_tasks_than_partitions(spark, tmp_path):
+    topic = topics.FolderTopic(spark, f"{tmp_path}/topic", partitions="2")
+    messages = spark.range(70, numPartitions=7).where("id NOT BETWEEN 20 AND 34")
+    with stages_run(spark) as stages:
+        topic.publish(messages.selectExpr("string(id) AS msg_value"), "send")
+    assert any(stage.numTasks() == 7 and stage.outputRecords() == 55 for stage in stages)
+    sent = topic.read().orderBy("msg_offset").collect()
+    assert sorted(int(m.msg_value) for m in sent) == [*range(20), *range(35, 70)]
+    offsets = [[m.msg_offset for m in sent if m.partition_id == number] for number in (0, 1)]
+    assert offsets == [list(range(30)), list(range(25))]
+
+
 def test_a_long_sequence_stays_on_one_partition_and_is_written_by_many_tasks(spark, tmp_path):
     topic = topics.FolderTopic(spark, f"{tmp_path}/topic")
     topic.publish(numbered(spark, 250_000, 1), "send", "sender")
